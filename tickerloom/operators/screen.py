@@ -56,7 +56,7 @@ class Rule:
     def slope(self) -> Column:
         """The least-squares slope of all short averages so far against the bar number."""
         points = f"double(bar_no - {self.short - 1})"
-        spread = f"{self.short} * {points} * ({points} * {points} - 1)"
+        spread = f"{self.short * TICKS_PER_UNIT} * {points} * ({points} * {points} - 1)"
         return F.expr(f"if(bar_no > {self.short}, 6 * double({self._trend}) / ({spread}), null)")
 
     def averages(self) -> list[Column]:

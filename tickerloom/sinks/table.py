@@ -66,7 +66,8 @@ class Table:
 
         first, *later = batches
         if first.mode == "link":
-            rows = self._reader().load(filesystem.read_text(self.spark, f"{first.folder}/target"))
+            target = filesystem.read_text(self.spark, f"{first.folder}/target")
+            rows = self._load([target], self.schema)
             if later:
                 rows = rows.withColumn("batch_no", F.lit(first.number))
                 rows = rows.unionByName(self._scan(later))
@@ -143,17 +144,16 @@ class Table:
             .save(self._next_folder(mode))
         )
 
-    def _reader(self):
-        reader = self.spark.read.format(self.file_format).options(**self.options)
-        return reader if self.schema is None else reader.schema(self.schema)
+    def _load(self, paths: list[str], schema: StructType | None, **options: str) -> DataFrame:
+        return self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         """The rows of `batches` with their `batch_no`, in the declared order of columns."""
-        reader = self._reader().option("basePath", self.location)
-        rows = reader.load([batch.folder for batch in batches]).drop("batch_mode")
-        if self.partition_by and self.schema is not None:
-            rows = rows.select(*self.schema.names, "batch_no")
-        return rows
+        folders = [batch.folder for batch in batches]
+        if self.schema is None:
+            return self._load(folders, None, basePath=self.location).drop("batch_mode")
+        numbered = StructType([*self.schema.fields]).add("batch_no", "integer")
+        return self._load(folders, numbered, basePath=self.location).selectExpr(*numbered.names)
 
     def _batches(self, marker: str = "") -> list[_Batch]:
         paths = filesystem.glob(self.spark, f"{self.location}/batch_no=*/batch_mode=*{marker}")
