@@ -52,7 +52,9 @@ def build(seed):
 def _moment(rng, day):
     """Few distinct times, so that ties and exact 24-hour gaps are common."""
     midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
-    return midnight + timedelta(hours=rng.choice([0, 0, 12, 24, 36]), microseconds=-rng.randrange(2))
+    return midnight + timedelta(
+        hours=rng.choice([0, 0, 12, 24, 36]), microseconds=-rng.randrange(2)
+    )
 
 
 def _some_symbol(rng):
@@ -100,7 +102,9 @@ def _trades(rng, bars):
             trades += [(_some_symbol(rng), day, broker, price, *shares)] * rng.choice([1, 1, 1, 2])
     for symbol, day, *_, close, volume in bars:
         if symbol == "73" and day in DAYS[-20::2]:
-            trades += [(symbol, day, "甲證券", close, volume, 0), (symbol, day, "ab", close, 0, volume)]
+            trades += [
+                (symbol, day, "甲證券", close, volume, 0), (symbol, day, "ab", close, 0, volume)
+            ]
     return trades + [("1101", DAYS[-3], "idle", Decimal(20), 0, 0)]
 
 
@@ -166,10 +170,14 @@ def _responses(rng, bars):
 
 def _report_bytes(rng):
     if rng.random() < 0.15:
-        return rng.choice([None, b"", "查無資料".encode("big5"), b"a\nb\nc\n1,\xff,1,1,1", b"a\nb\nc"])
+        return rng.choice(
+            [None, b"", "查無資料".encode("big5"), b"a\nb\nc\n1,\xff,1,1,1", b"a\nb\nc"]
+        )
 
     def half():
-        broker = rng.choice(["1020甲證券", '"9A00Ab, ""X"""', "5E22邨豐  ", "12", " ", "1020功", ""])
+        broker = rng.choice(
+            ["1020甲證券", '"9A00Ab, ""X"""', "5E22邨豐  ", "12", " ", "1020功", ""]
+        )
         numbers = [rng.choice(["24.5", " 24.55555 ", "-1"]), "1000", rng.choice(["1000", " 0"])]
         if rng.random() < 0.03:
             numbers[rng.randrange(3)] = f'"{rng.choice([*BAD_NUMBERS, ""])}"'
@@ -238,7 +246,9 @@ def _listing_pages(rng):
     for number in range(30):
         rows = [[rng.choice(["代號", "1234　title"]), "", "", "", "", "ESVUFR"], ["普通股"]]
         for symbol in rng.choices([*SYMBOLS, "9999"], k=25):
-            name = rng.choice([f"名{symbol}"] * 8 + ["A &amp; B, &quot;C&quot;", "恒\\裏", "&#131072;"])
+            name = rng.choice(
+                [f"名{symbol}"] * 8 + ["A &amp; B, &quot;C&quot;", "恒\\裏", "&#131072;"]
+            )
             industry = rng.choice([["電子", "食品"][int(symbol) % 2]] * 9 + [""])
             code = rng.choice(["ESVUFR"] * 9 + ["esvufr", "RWSCCA"])
             rows.append([f"{symbol}　{name}", "ZZ", "2022/01/03", "主板", industry, code, ""])
@@ -265,7 +275,7 @@ def _revenue_table(rng):
     layouts = [([titles, header], body)] * 4 + [([], [header, *body]), ([header], body), ([], body)]
     headers, body = rng.choice(layouts + [([titles, header, titles], body)])
     table = _table(rng, body, headers)
-    return rng.choice(["{}", "<table><tr><th>產業<th>千元<tr><td colspan=2>{}</table>"]).format(table)
+    return rng.choice([table, f"<table><tr><th>產業<th>千元<tr><td colspan=2>{table}</table>"])
 
 
 def _season_table(rng, kind):
@@ -329,5 +339,7 @@ def _statement_pages(rng):
         period = rng.choice([0, 3, 4, 8] + [12] * 6 if kind == "holdings" else [0, 1, 2] + [4] * 6)
         report_year = _either_calendar(rng, rng.randint(2022, 2024))
         fetched_at = _moment(rng, rng.choice(DAYS[::40]))
-        pages.append((_some_symbol(rng), kind, report_year, period, fetched_at, _statement(rng, kind)))
+        pages.append(
+            (_some_symbol(rng), kind, report_year, period, fetched_at, _statement(rng, kind))
+        )
     return pages

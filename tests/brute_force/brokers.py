@@ -28,7 +28,8 @@ def _records(text):
         for cells in csv.reader(lines):
             for half in (cells[1:5], cells[7:11]):
                 if cell(half, 0):
-                    numbers = decimal(cell(half, 1), 14), integer(cell(half, 2)), integer(cell(half, 3))
+                    price, buy, sell = (cell(half, position) for position in (1, 2, 3))
+                    numbers = decimal(price, 14), integer(buy), integer(sell)
                     records.append((half[0][:4], half[0][4:], *numbers))
     except csv.Error:
         return None

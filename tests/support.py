@@ -1,15 +1,19 @@
 """Helpers for writing input tables and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tickerloom.schemas import TABLES
+from tickerloom.sinks.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -66,11 +70,14 @@ def run_sql(folder, sql):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows in any order; doubles may differ in their last digits."""
-    actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
+    actual, expected = (
+        rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected)
+    )
     doubles = {i for row in actual + expected for i, v in enumerate(row) if isinstance(v, float)}
 
     def order(row):
-        return [(row[i] is not None, row[i]) for i in sorted(range(len(row)), key=doubles.__contains__)]
+        exact_first = sorted(range(len(row)), key=lambda i: i in doubles)
+        return [(row[i] is not None, row[i]) for i in exact_first]
 
     def same(a, b):
         if isinstance(a, float) and b is not None:
@@ -96,3 +103,32 @@ def settings(spark, changes):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_after(n_writes):
+    """Expect the enclosed job to be stopped right after it has finished `n_writes` table writes."""
+    write, finished = Table._write, []
+
+    def write_then_stop(table, rows, mode):
+        write(table, rows, mode)
+        finished.append(table.location)
+        if len(finished) >= n_writes:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(Table, "_write", write_then_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def land(folder, name, rows, number):
+    """Add tuples to a table as its file `number`, which arrives after those with lower numbers."""
+    path = Path(folder, f"{name}.parquet", f"part-{number}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), path)
+    os.utime(path, (1_700_000_000 + number,) * 2)
+    return str(path.parent)

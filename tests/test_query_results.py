@@ -4,13 +4,12 @@ import pytest
 
 from tests.catalog import EXACT, QUERIES, check_exact
 from tests.support import settings
-from tickerloom.operators.joins import BROADCAST_LIMIT_SETTING
-from tickerloom.operators.ordered import GROUP_LIMIT_SETTING
+from tickerloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 
 # With these limits a small market takes the paths meant for a huge one.
 AS_IF_HUGE = {
-    GROUP_LIMIT_SETTING: "7",
-    BROADCAST_LIMIT_SETTING: "0",
+    MAX_GROUP_ROWS.name: "7",
+    MAX_BROADCAST_ROWS.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

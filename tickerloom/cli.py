@@ -90,7 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
 
-    queries = _add_command(commands, "query", run_query).add_subparsers(required=True, metavar="name")
+    by_name = _add_command(commands, "query", run_query)
+    queries = by_name.add_subparsers(required=True, metavar="name")
     for name, query in QUERIES.items():
         command = _add_command(queries, name, query)
         command.set_defaults(job=run_query, name=name)

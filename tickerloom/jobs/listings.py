@@ -7,16 +7,15 @@ from tickerloom.operators.joins import lookup, not_stored
 from tickerloom.sinks.quarantine import quarantine
 from tickerloom.sinks.table import Table
 from tickerloom.sources.feeds import read_feed
-from tickerloom.sources.symbol_list import symbol_list
+from tickerloom.sources.symbol_list import read_watchlist, write_symbol_list
 from tickerloom.workspace import cached
 
 
 def build_symbol_list(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Replace the CSV list of common shares with what the latest listing pages show."""
     listed = listings.listed_shares(read_feed(spark, pages, "listing_pages"))
-    table = symbol_list(spark, output)
-    table.replace(listings.current_symbols(listed).select("symbol", "name"))
-    return table.read()
+    write_symbol_list(listings.current_symbols(listed), output)
+    return read_watchlist(spark, output)
 
 
 def update_symbol_history(spark: SparkSession, pages: str, output: str) -> DataFrame:

@@ -68,7 +68,9 @@ def company_ratios(
 
 def _answer(requests: DataFrame, pages: str, store: str, output: str) -> DataFrame:
     spark = requests.sparkSession
-    periods = fundamentals.reporting_periods(requests.withColumn("content", F.to_json(F.struct("*"))))
+    periods = fundamentals.reporting_periods(
+        requests.withColumn("content", F.to_json(F.struct("*")))
+    )
     refused = periods.where("timing = 'future'").withColumn("reason", F.lit("future_year"))
     quarantine(refused, output, "request_id", "ratio_request")
     statement_pages = read_feed(spark, pages, "statement_pages")

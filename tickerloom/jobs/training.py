@@ -21,7 +21,8 @@ def train_breakout_model(
 
     Writes `model` and `quality` under `output`, and returns the scored held-out breakouts.
     """
-    decided = materialize(breakout_success.examples(read_bars(spark, store)).dropna(subset="gained"))
+    breakouts = breakout_success.examples(read_bars(spark, store))
+    decided = materialize(breakouts.where("gained is not null"))
     saved = publish(breakout_success.fit(decided, cutoff), f"{output}/model")
     held_out = breakout_success.score(decided.where(F.col("trade_date") >= cutoff), saved)
     publish(breakout_success.quality(held_out), f"{output}/quality")

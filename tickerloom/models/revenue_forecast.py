@@ -41,7 +41,8 @@ def forecast_revenue(revenue: DataFrame, horizon: int = 3, held_out: int = 3) ->
     def seasonal(phase: str) -> str:
         own = f"filter(history, h -> h.phase = {phase})"
         total = f"aggregate({own}, 0D, (total, h) -> total + h.residual)"
-        return f"({total} + {_MARKET_WEIGHT} * {pattern}[{phase}]) / (size({own}) + {_MARKET_WEIGHT})"
+        prior = f"{_MARKET_WEIGHT} * {pattern}[{phase}]"
+        return f"({total} + {prior}) / (size({own}) + {_MARKET_WEIGHT})"
 
     recent = f"filter(history, r -> r.step > -{_RECENT})"
     level = f"""aggregate({recent}, 0D, (sum, r) -> sum + r.residual - {seasonal("r.phase")})

@@ -4,14 +4,14 @@ Records are first summed per symbol, broker and date, which Spark does before th
 calendar then bounds a broker's series in a symbol, however many records either of them has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.operators.closes import by_date
+from tickerloom.operators.joins import stored_under
 from tickerloom.operators.ordered import so_far
 from tickerloom.operators.picks import top
+from tickerloom.workspace import materialize
 
 DAY = ["symbol", "trade_date"]
 ACCOUNT = ["symbol", "broker"]
@@ -65,76 +65,6 @@ def top_brokers(trades: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def broker_concentration(
-    trades: DataFrame, windows: Sequence[int] = (1, 5, 20), n: int = 15
-) -> DataFrame:
-    """How much more the top `n` buyers took than the top `n` sellers gave, per trailing window."""
-    keys = ["symbol", "day_no", "window_days"]
-    days = trading_days(trades)
-    nets = _window_nets(trades, days, windows)
-    # Brokers with the same net are interchangeable here, which shrinks a day before it is sorted.
-    levels = nets.groupBy(*keys, "net").agg(F.expr("count(*) as tied"), F.expr("sum(buy) as buy"))
-    from_largest = Window.partitionBy(*keys).orderBy(F.abs("net").desc(), "net")
-    ahead = {
-        "buyers": F.sum(F.expr("if(net > 0, tied, 0)")).over(so_far(from_largest)),
-        "sellers": F.sum(F.expr("if(net < 0, tied, 0)")).over(so_far(from_largest)),
-    }
-    taken = f"greatest(0, least(tied, {n} + tied - if(net > 0, buyers, sellers)))"
-    return (
-        levels.withColumns(ahead)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(tied) as n_brokers"),
-            F.expr("sum(buy) as volume"),
-            F.expr(f"sum(greatest(net, 0) * {taken}) as top_bought"),
-            F.expr(f"sum(greatest(-net, 0) * {taken}) as top_sold"),
-        )
-        .join(days, ["symbol", "day_no"])
-        .selectExpr(
-            *DAY,
-            "window_days",
-            "n_brokers",
-            "volume",
-            "top_bought",
-            "top_sold",
-            "if(volume > 0, (top_bought - top_sold) / volume, null) as concentration",
-        )
-    )
-
-
-def _window_nets(trades: DataFrame, days: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """A broker's `net` and `buy` in each full window, ending at `day_no`, in which it has a row.
-
-    An active day carries the broker's recent days and speaks for the windows that end before its
-    next active day. So each window is emitted once, and no row is shuffled once per window.
-    """
-    series = Window.partitionBy(*ACCOUNT).orderBy("day_no")
-    recent = series.rangeBetween(1 - max(windows), 0)
-    last_end = "least(active_day + window_days - 1, next_day - 1, last_day_no)"
-
-    def within_window(name: str) -> str:
-        addend = f"if(day.day_no > day_no - window_days, day.{name}, 0)"
-        return f"aggregate(recent, 0L, (total, day) -> total + {addend}) as {name}"
-
-    return (
-        trades.groupBy(*DAY, "broker")
-        .agg(F.expr("sum(buy - sell) as net"), F.expr("sum(buy) as buy"))
-        .join(days, DAY)
-        .select(
-            "symbol",
-            "last_day_no",
-            F.col("day_no").alias("active_day"),
-            F.lead("day_no").over(series).alias("next_day"),
-            F.collect_list(F.struct("day_no", "net", "buy")).over(recent).alias("recent"),
-        )
-        .withColumn("window_days", F.explode(F.lit(list(windows))))
-        .selectExpr("*", "greatest(active_day, window_days) as first_end", f"{last_end} as last_end")
-        .where("first_end <= last_end")
-        .selectExpr("*", "explode(sequence(first_end, last_end)) as day_no")
-        .selectExpr("symbol", "day_no", "window_days", within_window("net"), within_window("buy"))
-    )
-
-
 def buying_streaks(trades: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of a symbol's consecutive trading days on which one broker was a net buyer."""
     # Within a run, the day number and the count of buying days rise together.
@@ -214,14 +144,16 @@ def cost_basis(trades: DataFrame) -> DataFrame:
 
 def flow_before(events: DataFrame, trades: DataFrame, days: int = 7, n: int = 3) -> DataFrame:
     """The `n` biggest net buyers in the calendar `days` before each symbol and date of `events`."""
-    lead_up = (
-        events.select(*DAY)
+    first = trades.selectExpr("min(trade_date)").scalar()
+    lead_up = materialize(
+        events.where(F.col("trade_date") > first)
+        .select(*DAY)
         .distinct()
         .selectExpr("*", f"explode(sequence(1, {days})) as days_before")
         .selectExpr("symbol", "trade_date as event_date", "trade_date - days_before as trade_date")
     )
     buyers = (
-        daily_nets(trades)
+        daily_nets(stored_under(lead_up, trades, DAY))
         .join(lead_up, DAY)
         .groupBy("symbol", F.col("event_date").alias("trade_date"), "broker")
         .agg(F.expr("sum(net) as net"), F.expr("count(*) as n_days"))

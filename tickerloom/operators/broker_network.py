@@ -72,7 +72,7 @@ def closest_partners(pairs: DataFrame) -> DataFrame:
 
 
 def _exact_fraction(numerator: str, denominator: str) -> list[Column]:
-    """A fraction's first 36 decimals as two integers: enough to tell any two counts' ratios apart."""
+    """A fraction's first 36 decimals as two integers, which tell any ratios of counts apart."""
     shift = f"{10**18}BD"
     return [
         F.expr(f"({numerator} * {shift}) div {denominator}"),
@@ -82,8 +82,7 @@ def _exact_fraction(numerator: str, denominator: str) -> list[Column]:
 
 def money_flow_rank(trades: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over net money, which runs from a net buyer to the symbol and on to net sellers."""
-    broker = "struct('broker' as node_kind, broker as node)"
-    symbol = "struct('symbol' as node_kind, symbol as node)"
+    broker, symbol = "concat('broker:', broker)", "concat('symbol:', symbol)"
     links = (
         trades.groupBy("broker", "symbol")
         .agg(F.expr("sum(price * (buy - sell)) as paid"))
@@ -93,4 +92,8 @@ def money_flow_rank(trades: DataFrame, iterations: int = 20, damping: float = 0.
             "double(abs(paid)) as weight",
         )
     )
-    return page_rank(links, iterations, damping).select("node.*", "score")
+    return page_rank(links, iterations, damping).selectExpr(
+        "substring_index(node, ':', 1) as node_kind",
+        "substr(node, instr(node, ':') + 1) as node",
+        "score",
+    )

@@ -37,12 +37,12 @@ def chart_shapes(bars: DataFrame, length: int = 63) -> DataFrame:
         .where(f"age <= {length}")
         .groupBy("symbol")
         .agg(
-            F.expr("sort_array(collect_list(struct(trade_date, close_price))) as days"),
+            F.expr("sort_array(collect_list(struct(trade_date, close_price as close))) as days"),
             F.expr("sum(close_price) as total"),
             F.expr("min(close_price) < max(close_price) as moves"),
         )
         .where(f"size(days) = {length} and moves")
-        .withColumn("gaps", F.expr(f"transform(days, d -> double(d.close_price * {length} - total))"))
+        .withColumn("gaps", F.expr(f"transform(days.close, c -> double(c * {length} - total))"))
         .withColumn("unit", F.expr(f"sqrt(aggregate(gaps, 0D, (s, g) -> s + g * g) / {length})"))
         .selectExpr("symbol", "transform(gaps, g -> g / unit) as shape")
     )

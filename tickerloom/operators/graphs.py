@@ -1,10 +1,14 @@
-"""Iterative graph steps. Each iteration is checkpointed, so none is repeated after a failure."""
+"""Iterative graph steps, checkpointed as they go so that a lost executor costs little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.settings import MAX_GROUP_ROWS
 from tickerloom.workspace import cached, materialize
 
+# The name under which PageRank carries the part of the score that every node gets alike.
+_EVEN = "<even part>"
+
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """Turn each `node`'s `parent` in a forest into its root, which is its own parent.
@@ -26,31 +30,71 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank: a `score` for each `node` that is the `source` or `target` of a link.
 
     A link of `weight` 0 only names its nodes. A node without outgoing weight hands its score
-    evenly to all nodes.
+    evenly to all nodes. The links are partitioned once and stay put; only scores are shuffled.
     """
+    spark = links.sparkSession
+    lane_size = MAX_GROUP_ROWS.of(spark)
     links = materialize(links)
     nodes = materialize(
-        links.selectExpr("stack(2, source, weight, target, 0D) as (node, weight)")
-        .groupBy("node")
-        .agg(F.expr("sum(weight) as outgoing"))
-        .withColumn("id", F.monotonically_increasing_id())
+        links.selectExpr("stack(2, source, weight, target, 0D) as (source, weight)")
+        .groupBy("source")
+        .agg(F.expr("sum(weight) as outgoing"), F.expr(f"ceil(count(*) / {lane_size}) as n_lanes"))
     )
     n_nodes = max(nodes.count(), 1)
-    shares = (
-        links.where("weight > 0")
-        .join(nodes.toDF("source", "outgoing", "id"), "source")
-        .join(nodes.selectExpr("node as target", "id as receiver"), "target")
-        .selectExpr("id", "receiver", f"{damping}D * weight / outgoing as share")
-        .unionByName(nodes.selectExpr("id", "id as receiver", "0D as share"))
+    even = spark.range(1, numPartitions=1).selectExpr(
+        f"'{_EVEN}' as source", f"ceil({n_nodes} / {lane_size}) as n_lanes"
     )
-    received = nodes.selectExpr("id", "0D as received")
-    even_part = 1 / n_nodes
-    with cached(shares):
+    most_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = min(most_parts, 1 + 8 * links.count() // lane_size)
+    lane = ["source", "lane"]
+    routes = materialize(_routes(links, nodes, even, n_nodes, damping))
+
+    held = even.withColumn("score", F.lit(1 / n_nodes))
+    with cached(routes.repartition(n_parts, *lane).sortWithinPartitions(*lane)) as routes:
         for _ in range(iterations):
-            received = materialize(
-                shares.join(F.broadcast(received), "id")
-                .groupBy(F.expr("receiver as id"))
-                .agg(F.expr(f"sum((received + {even_part!r}D) * share) as received"))
+            sent = held.selectExpr("source", "explode(sequence(0, n_lanes - 1)) as lane", "score")
+            held = materialize(
+                routes.join(sent.hint("merge"), lane)
+                .groupBy(F.expr("target as source"))
+                .agg(F.expr("max(target_lanes) as n_lanes"), F.expr("sum(score * share) as score"))
             )
-            even_part = (1 - received.selectExpr("sum(received)").first()[0]) / n_nodes
-    return nodes.join(received, "id").selectExpr("node", f"received + {even_part!r}D as score")
+    even_part = held.where(F.col("source") == _EVEN).select("score").scalar()
+    return held.where(F.col("source") != _EVEN).select(
+        F.expr("source as node"), (F.col("score") + even_part).alias("score")
+    )
+
+
+def _routes(
+    links: DataFrame, nodes: DataFrame, even: DataFrame, n_nodes: int, damping: float
+) -> DataFrame:
+    """The `share` of each source's holding that reaches each target in one iteration.
+
+    A score is what a node received along links plus the even part. The even part is carried as
+    one more node: it collects whatever is not passed along links, and it sends along the links
+    of all nodes together. An iteration is then a single join, with no total to wait for.
+
+    A source's links are dealt into `n_lanes` lanes, so that no task gets all those of a hub.
+    """
+    along = links.where("weight > 0").join(nodes, "source")
+    shares = along.selectExpr(
+        "source", "n_lanes", "target", f"{damping}D * weight / outgoing as share"
+    ).unionByName(
+        nodes.selectExpr(
+            "source",
+            "n_lanes",
+            f"'{_EVEN}' as target",
+            f"if(outgoing > 0, 1 - {damping}D, 1) / {n_nodes} as share",
+        )
+    )
+    everyone = nodes.drop("outgoing").union(even).toDF("target", "target_lanes")
+    from_even = (
+        shares.unionByName(everyone, allowMissingColumns=True)
+        .groupBy("target")
+        .agg(
+            F.expr("coalesce(sum(share), 0) as share"), F.expr("max(target_lanes) as target_lanes")
+        )
+        .withColumns({"source": F.lit(_EVEN), "n_lanes": even.select("n_lanes").scalar()})
+    )
+    return shares.unionByName(from_even, allowMissingColumns=True).selectExpr(
+        "source", "pmod(xxhash64(target), n_lanes) as lane", "target", "target_lanes", "share"
+    )

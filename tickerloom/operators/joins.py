@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.tickerloom.maxBroadcastRows"
-DEFAULT_BROADCAST_LIMIT = 2_000_000
+from tickerloom.settings import MAX_BROADCAST_ROWS
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,8 +13,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     This counts the rows, so they should be cached or materialized.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return rows.count() <= int(limit)
+    return rows.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -91,15 +91,14 @@ def industry_returns(bars: DataFrame, industries: DataFrame) -> DataFrame:
     """
     keys = ["industry", "month_start"]
     returns = materialize(monthly_returns(bars).join(industries, "symbol"))
-    summary = returns.groupBy(*keys).agg(
-        F.expr("count(*) as n_symbols"),
-        F.expr("count_if(monthly_return > 0) as n_up"),
-        F.expr("avg(monthly_return) as mean_return"),
-    )
     return (
         scan_in_order(returns, keys, ["monthly_return", "symbol"])
-        .join(summary, keys)
-        .where("2L * row_no between n_symbols and n_symbols + 2")
-        .groupBy(*summary.columns)
-        .agg(F.expr("avg(monthly_return) as median_return"))
+        .withColumn("is_middle", F.expr("2L * row_no between n_rows and n_rows + 2"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) as n_symbols"),
+            F.expr("count_if(monthly_return > 0) as n_up"),
+            F.expr("avg(monthly_return) as mean_return"),
+            F.expr("avg(monthly_return) filter (where is_middle) as median_return"),
+        )
     )

@@ -1,8 +1,8 @@
 """Window functions over groups that may be too large for one task.
 
 A window puts a whole group into one task. These operators count the groups first. Ordinary
-groups get a plain window and one shuffle. A group over `spark.tickerloom.maxGroupRows` is cut
-into blocks that run in parallel and give exactly the same rows.
+groups get a plain window and one shuffle. A group over `spark.tickerloom.maxGroupRows` is sorted
+across the cluster and cut into blocks, which run in parallel and give exactly the same rows.
 
 The input is read more than once, so materialize it first if it is costly. Keys must not be null.
 """
@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import broadcast_if_small
+from tickerloom.settings import MAX_GROUP_ROWS
 from tickerloom.workspace import materialize
 
-GROUP_LIMIT_SETTING = "spark.tickerloom.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 200_000
-
 Frames = Callable[[DataFrame, WindowSpec], DataFrame]
 
+# With more oversized groups than this they are not listed, and every group is split.
+_MAX_LISTED_GROUPS = 10_000
+
+# Blocks are placed by hash, so many small ones spread more evenly than a few full-sized ones.
+_BLOCKS_PER_LIMIT = 16
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from a group's first row through the current one."""
@@ -38,7 +42,7 @@ def scan_in_order(
     totals: Mapping[str, Column] | None = None,
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1 in `order`, then add sliding columns and running totals.
+    """Number each group's rows from 1 to `n_rows`, then add sliding columns and running totals.
 
     `frames(rows, window)` adds columns whose values depend on at most `before` earlier and
     `after` later rows. `totals` names running sums over the whole group so far, which may use
@@ -46,13 +50,17 @@ def scan_in_order(
     """
     keys = list(keys)
     addends = {name: F.coalesce(value, F.lit(0)) for name, value in (totals or {}).items()}
-    if largest_group is not None and largest_group <= _group_limit(rows):
+    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
+    if largest_group is not None and largest_group <= limit:
         ordinary, oversized = rows, None
     else:
         ordinary, oversized = _separate_oversized(rows, keys)
 
     window = Window.partitionBy(*keys).orderBy(*order)
-    whole = ordinary.withColumn(number_as, F.row_number().over(window))
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = ordinary.withColumns(
+        {number_as: F.row_number().over(window), "n_rows": F.count("*").over(everything)}
+    )
     if frames:
         whole = frames(whole, window)
     if addends:
@@ -62,8 +70,12 @@ def scan_in_order(
 
     split = _number_by_ranges(oversized, keys, order, number_as)
     if frames or addends:
-        split = _scan_blocks(split, keys, number_as, frames, before, after, addends)
-    return whole.unionByName(split)
+        size = max(limit // _BLOCKS_PER_LIMIT, before + after, 2)
+        window = Window.partitionBy(*keys, "_block").orderBy(number_as)
+        split = _in_blocks(split, number_as, size, window, frames, before, after)
+        if addends:
+            split = _carry_sums(split, keys, window, addends)
+    return whole.unionByName(split.drop("_block"))
 
 
 def with_rank(
@@ -84,17 +96,20 @@ def with_rank(
     return whole.unionByName(oversized.join(ranks, [*keys, value]))
 
 
-def _group_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
 def _separate_oversized(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of oversized groups if there are any."""
-    oversized = rows.groupBy(*keys).count().where(f"count > {_group_limit(rows)}").select(*keys)
-    if oversized.isEmpty():
+    """The rows of ordinary groups, and those of oversized groups if there are any.
+
+    Groups are told apart by a hash; a collision merely splits a group that did not need it.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(*keys).count().where(f"count > {MAX_GROUP_ROWS.of(rows.sparkSession)}")
+    found = sizes.selectExpr(key_hash).take(_MAX_LISTED_GROUPS + 1)
+    if not found:
         return rows, None
-    oversized = broadcast_if_small(materialize(oversized))
-    return rows.join(oversized, keys, "left_anti"), rows.join(oversized, keys, "left_semi")
+    if len(found) > _MAX_LISTED_GROUPS:
+        return rows.limit(0), rows
+    is_oversized = F.expr(f"{key_hash} in ({', '.join(str(row[0]) for row in found)})")
+    return rows.where(~is_oversized), rows.where(is_oversized)
 
 
 def _with_running_sums(
@@ -114,11 +129,12 @@ def _number_by_ranges(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    through = F.sum("_size").over(so_far(Window.partitionBy(*keys).orderBy("_range")))
+    group = Window.partitionBy(*keys)
+    shift = F.sum("_size").over(so_far(group.orderBy("_range"))) - F.col("_last")
     shifts = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-        .select(*keys, "_range", (through - F.col("_last")).alias("_shift"))
+        .agg(F.expr("count(*) as _size"), F.expr("max(_serial) as _last"))
+        .select(*keys, "_range", shift.alias("_shift"), F.sum("_size").over(group).alias("n_rows"))
     )
     return (
         ranged.join(broadcast_if_small(materialize(shifts)), [*keys, "_range"])
@@ -127,31 +143,26 @@ def _number_by_ranges(
     )
 
 
-def _scan_blocks(
+def _in_blocks(
     numbered: DataFrame,
-    keys: list[str],
     number: str,
+    size: int,
+    window: WindowSpec,
     frames: Frames | None,
     before: int,
     after: int,
-    addends: Mapping[str, Column],
 ) -> DataFrame:
-    """Run the windows per block; a block borrows the neighbouring rows that its frames reach."""
-    size = _group_limit(numbered)
+    """Add `_block` and run the frames in each; a block borrows the rows that they reach into."""
 
     def block_at(offset: int) -> Column:
         return F.expr(f"greatest(bigint({number}) + {offset} - 1, 0) div {size}")
 
-    window = Window.partitionBy(*keys, "_block").orderBy(number)
     blocks = numbered.withColumn(
         "_block", F.explode(F.sequence(block_at(-after), block_at(before)))
     )
     if frames:
         blocks = frames(blocks, window)
-    blocks = blocks.where(F.col("_block") == block_at(0))
-    if addends:
-        blocks = _carry_sums(blocks, keys, window, addends)
-    return blocks.drop("_block")
+    return blocks.where(F.col("_block") == block_at(0))
 
 
 def _carry_sums(
@@ -170,4 +181,6 @@ def _carry_sums(
         name: (F.col(name) + F.col("_carried")[name]).cast(local.schema[name].dataType)
         for name in addends
     }
-    return local.join(carried, [*keys, "_block"]).withColumns(sums).drop("_carried")
+    # The blocks are already partitioned for this join, so only the carried sums move.
+    joined = local.join(carried.hint("shuffle_hash"), [*keys, "_block"])
+    return joined.withColumns(sums).drop("_carried")

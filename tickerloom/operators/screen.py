@@ -2,6 +2,13 @@
 
 Everything here counts stored bars, not days: zero bars and second bars of a date take part.
 Comparisons are made on exact sums of ticks, not on floating means, so a flat series is a true tie.
+
+For an average of length n, the tests read three columns:
+
+    sum<n>     the ticks of the last n closes; null until there are n bars
+    lowest<n>  the least of the last five such sums
+    trend<n>   over all bars so far, the total of sum<n> times twice the bar's distance from the
+               middle one: the numerator of the least-squares slope
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,10 +28,16 @@ BAR_ORDER = ("trade_date", *PRICES)
 # How many of the latest short averages are searched for a dip.
 DIP_LOOKBACK = 5
 
+_WIDE = "decimal(38,0)"
+
+# A total that outgrows 64 bits is kept as two, the multiples of this and the remainders, which
+# is several times faster than a running sum of decimals.
+_CARRY = 2**31
+
 
 @dataclass(frozen=True)
 class Rule:
-    """The screen's three tests, as columns over the rows of `measure_bars`."""
+    """The screen's three tests for one pair of average lengths."""
 
     short: int = 5
     long: int = 63
@@ -43,7 +56,7 @@ class Rule:
 
     def is_rising(self) -> Column:
         """The short average slopes upwards over the whole history so far."""
-        return _holds(f"{self._trend} > 0")
+        return _holds(f"trend{self.short} > 0")
 
     def is_below(self) -> Column:
         """The short average is under the long one, which ends a breakout."""
@@ -55,19 +68,14 @@ class Rule:
 
     def slope(self) -> Column:
         """The least-squares slope of all short averages so far against the bar number."""
-        points = f"double(bar_no - {self.short - 1})"
-        spread = f"{self.short * TICKS_PER_UNIT} * {points} * ({points} * {points} - 1)"
-        return F.expr(f"if(bar_no > {self.short}, 6 * double({self._trend}) / ({spread}), null)")
+        n, points = self.short, f"double(bar_no - {self.short - 1})"
+        spread = f"{n * TICKS_PER_UNIT} * {points} * ({points} * {points} - 1)"
+        return F.expr(f"if(bar_no > {n}, 6 * double(trend{n}) / ({spread}), null)")
 
     def averages(self) -> list[Column]:
         """The short and the long average."""
         return [average(self.short), average(self.long)]
 
-    @property
-    def _trend(self) -> str:
-        """Twice the sum of (bar number - mean bar number) x short sum: the slope's numerator."""
-        return f"(2 * moment{self.short} - (bar_no + {self.short}L) * level{self.short})"
-
 
 STANDARD_RULE = Rule()
 
@@ -78,7 +86,7 @@ def _holds(condition: str) -> Column:
 
 def average(length: int) -> Column:
     """`ma<length>`: the mean of the last `length` closes, null until that many bars exist."""
-    return F.expr(f"double(sum{length}) / {length * TICKS_PER_UNIT}").alias(f"ma{length}")
+    return F.expr(f"double(sum{length}) / {length * TICKS_PER_UNIT} as ma{length}")
 
 
 def measure_bars(
@@ -90,7 +98,7 @@ def measure_bars(
     trailing: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Number each symbol's bars in `bar_no` and add, in one pass, what the callers need.
+    """Number each symbol's bars in `bar_no` and measure every one of them, in one pass.
 
     `rules` adds the columns behind those rules' tests, `lengths` those behind `average`, and
     `horizons` adds `close_after<h>` and `date_after<h>` of the bar that many later. Each of
@@ -100,8 +108,7 @@ def measure_bars(
     shorts = sorted({rule.short for rule in rules})
     lengths = sorted({*lengths, *shorts, *(rule.long for rule in rules)})
     reach = max(lengths, default=0) + DIP_LOOKBACK
-    longest_history, tick_type = _profile(bars, reach)
-    ticks = F.expr(f"cast(close_price * {TICKS_PER_UNIT} as {tick_type})")
+    longest_history, ticks = _profile(bars, reach)
     summed = {"sum": ticks, **(trailing or {})}
     spans = [(name, n) for name in summed for n in lengths]
 
@@ -122,9 +129,13 @@ def measure_bars(
         lows = {f"lowest{n}": F.min(f"sum{n}").over(recent) for n in shorts}
         return rows.drop(*[f"_{name}" for name in summed]).withColumns(lows)
 
-    running = dict(totals or {})
+    running, trends = dict(totals or {}), {}
     for n in shorts:
-        running |= {f"level{n}": F.expr(f"sum{n}"), f"moment{n}": F.expr(f"bar_no * sum{n}")}
+        running[f"_level{n}"] = F.expr(f"sum{n}")
+        running[f"_carries{n}"] = F.expr(f"(bar_no * sum{n}) div {_CARRY}")
+        running[f"_rests{n}"] = F.expr(f"(bar_no * sum{n}) % {_CARRY}")
+        moment = f"cast(_carries{n} as {_WIDE}) * {_CARRY} + _rests{n}"
+        trends[f"trend{n}"] = F.expr(f"2 * ({moment}) - cast(bar_no + {n}L as {_WIDE}) * _level{n}")
     return scan_in_order(
         bars,
         ["symbol"],
@@ -135,23 +146,53 @@ def measure_bars(
         after=max(horizons, default=0),
         totals=running,
         largest_group=longest_history,
+    ).withColumns(trends)
+
+
+def measure_last_bars(bars: DataFrame, rule: Rule) -> DataFrame:
+    """What `measure_bars` gives for each symbol's last bar, as one aggregate over numbered bars."""
+    short, long = rule.short, rule.long
+    longest_history, ticks = _profile(bars, long + DIP_LOOKBACK)
+    numbered = scan_in_order(
+        bars, ["symbol"], BAR_ORDER, number_as="bar_no", largest_group=longest_history
     )
 
+    def last(length: int, skipped: int = 0) -> str:
+        within = f"n_rows - bar_no between {skipped} and {skipped + length - 1}"
+        return f"sum(if({within} and n_rows >= {skipped + length}, ticks, null))"
+
+    # A close is part of the short sums of bars `first` to `final`, and so has their weights.
+    first, final = f"greatest(bar_no, {short})", f"least(bar_no + {short - 1}L, n_rows)"
+    weight = f"({final} - {first} + 1) * ({final} + {first} - {short} - n_rows)"
+    recent = ", ".join(last(short, skipped) for skipped in range(DIP_LOOKBACK))
+    return (
+        numbered.withColumn("ticks", ticks)
+        .groupBy("symbol")
+        .agg(
+            F.expr("count(*) as bar_no"),
+            F.expr("max(trade_date) as trade_date"),
+            F.expr("max(if(bar_no = n_rows, close_price, null)) as close_price"),
+            F.expr(f"{last(short)} as sum{short}"),
+            F.expr(f"{last(long)} as sum{long}"),
+            F.expr(f"least({recent}) as lowest{short}"),
+            F.expr(f"sum(cast(ticks * {weight} as {_WIDE})) as trend{short}"),
+        )
+    )
 
-def _profile(bars: DataFrame, reach: int) -> tuple[int, str]:
-    """The longest history, and the cheapest type in which no sum of ticks can overflow.
 
-    64-bit integers halve the cost of the windows. The largest value is the slope's numerator,
-    which grows with the square of a history's length.
+def _profile(bars: DataFrame, reach: int) -> tuple[int, Column]:
+    """The longest history, and the close in ticks of the cheapest type that cannot overflow.
+
+    64-bit integers halve the cost of the windows, and suffice unless prices are absurd.
     """
     longest, bound = (
         bars.groupBy("symbol")
         .agg(F.expr("count(*) as n"), F.expr("max(abs(close_price)) as peak"))
-        .selectExpr("coalesce(max(n), 0)", "coalesce(max(double(peak) * n * n), 0)")
+        .selectExpr("coalesce(max(n), 0)", "coalesce(max(double(peak) * n), 0)")
         .first()
     )
-    fits = 2 * bound * TICKS_PER_UNIT * reach < 2**62
-    return longest, "bigint" if fits else "decimal(18,0)"
+    tick_type = "bigint" if bound * TICKS_PER_UNIT * reach < 2**61 else "decimal(18,0)"
+    return longest, F.expr(f"cast(close_price * {TICKS_PER_UNIT} as {tick_type})")
 
 
 def moving_averages(bars: DataFrame, lengths: Sequence[int] = (5, 63)) -> DataFrame:
@@ -161,6 +202,13 @@ def moving_averages(bars: DataFrame, lengths: Sequence[int] = (5, 63)) -> DataFr
     )
 
 
+def candle_series(bars: DataFrame, lengths: Sequence[int] = (5, 20, 60)) -> DataFrame:
+    """What a candle chart draws: each bar, its direction and the averages laid over it."""
+    return measure_bars(bars, lengths=lengths).select(
+        "symbol", "bar_no", "trade_date", *PRICES, "volume", *map(average, lengths), direction()
+    )
+
+
 def breakout_history(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """Every bar on which the screen would have fired, had the history ended there."""
     return (
@@ -185,31 +233,20 @@ def first_of_each_run(breakouts: DataFrame) -> DataFrame:
 
 def verdicts(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """Each symbol's last bar, however old, with its averages, slope and the result of each test."""
-    return (
-        measure_bars(bars, rules=[rule], horizons=[1])
-        .where("close_after1 is null")
-        .select(
-            "symbol",
-            F.expr("bigint(bar_no) as n_bars"),
-            "trade_date",
-            "close_price",
-            *rule.averages(),
-            rule.slope().alias("slope"),
-            rule.is_above().alias("is_above"),
-            rule.is_rising().alias("is_rising"),
-            rule.has_dip().alias("has_dip"),
-            rule.passes().alias("passes"),
-        )
+    return measure_last_bars(bars, rule).select(
+        "symbol",
+        F.expr("bar_no as n_bars"),
+        "trade_date",
+        "close_price",
+        *rule.averages(),
+        rule.slope().alias("slope"),
+        rule.is_above().alias("is_above"),
+        rule.is_rising().alias("is_rising"),
+        rule.has_dip().alias("has_dip"),
+        rule.passes().alias("passes"),
     )
 
 
 def hits(symbols: DataFrame) -> DataFrame:
     """The rows of `verdicts` that pass the screen."""
     return symbols.where("passes").drop("n_bars", "is_above", "is_rising", "has_dip", "passes")
-
-
-def candle_series(bars: DataFrame, lengths: Sequence[int] = (5, 20, 60)) -> DataFrame:
-    """What a candle chart draws: each bar, its direction and the averages laid over it."""
-    return measure_bars(bars, lengths=lengths).select(
-        "symbol", "bar_no", "trade_date", *PRICES, "volume", *map(average, lengths), direction()
-    )

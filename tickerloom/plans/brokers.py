@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import brokers, training
 from tickerloom.models import unusual_activity
+from tickerloom.operators import broker_concentration as concentration
 from tickerloom.operators import broker_flows, broker_network, broker_sketches, broker_totals
 from tickerloom.sources.tables import read_table, table_path
 from tickerloom.streaming import aggregates
@@ -30,7 +31,7 @@ def top_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shares are moving into few hands, over 1, 5 and 20 trading days."""
-    return broker_flows.broker_concentration(_trades(spark, data_dir))
+    return concentration.broker_concentration(_trades(spark, data_dir))
 
 
 def broker_buying_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ BROKER_CO_BUYING = f"""WITH {_NETS},
 leaders AS (
     SELECT *, count(*) OVER (PARTITION BY broker) AS n_led
     FROM (SELECT * FROM nets WHERE net > 0
-          QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY net DESC, broker) <= 5)
+          QUALIFY row_number() OVER (
+              PARTITION BY symbol, trade_date ORDER BY net DESC, broker) <= 5)
 )
 SELECT a.broker AS broker_a, b.broker AS broker_b, count(*) AS n_together,
     a.n_led AS n_a, b.n_led AS n_b, count(*) / (a.n_led + b.n_led - count(*)) AS jaccard

@@ -54,7 +54,9 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median monthly return of each industry's common shares."""
     history = listings.symbol_history(materialize(_listed(spark, data_dir).where("reason is null")))
-    return market_stats.industry_returns(_bars(spark, data_dir), listings.latest_industries(history))
+    return market_stats.industry_returns(
+        _bars(spark, data_dir), listings.latest_industries(history)
+    )
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:

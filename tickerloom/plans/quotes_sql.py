@@ -102,7 +102,8 @@ latest AS (
 )
 SELECT *, 'inserted' AS outcome FROM latest ANTI JOIN stored USING (symbol, trade_date)
 UNION ALL
-SELECT *, 'updated' FROM (FROM latest EXCEPT FROM stored) SEMI JOIN stored USING (symbol, trade_date)
+SELECT *, 'updated' FROM (FROM latest EXCEPT FROM stored)
+SEMI JOIN stored USING (symbol, trade_date)
 UNION ALL
 SELECT *, 'kept' FROM (FROM latest INTERSECT FROM stored)
 UNION ALL

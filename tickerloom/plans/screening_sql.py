@@ -39,7 +39,8 @@ _SCREENED = f"WITH screened AS {screened()}"
 _WATCHED = "symbol IN (SELECT symbol FROM watchlist)"
 _MEANS = "short_mean AS ma5, long_mean AS ma63"
 
-MOVING_AVERAGES = f"{_SCREENED} SELECT symbol, bar_no, trade_date, close_price, {_MEANS} FROM screened"
+MOVING_AVERAGES = f"""{_SCREENED}
+SELECT symbol, bar_no, trade_date, close_price, {_MEANS} FROM screened"""
 
 BREAKOUT_HISTORY = f"{MOVING_AVERAGES} WHERE passes"
 

@@ -16,7 +16,9 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table on the listing, market and statement pages."""
-    archives = [table_path(data_dir, f"{kind}_pages") for kind in ("listing", "market", "statement")]
+    archives = [
+        table_path(data_dir, f"{kind}_pages") for kind in ("listing", "market", "statement")
+    ]
     return jobs.extract_tables(spark, *archives, scratch_folder(spark, "table-rows"))
 
 
@@ -89,7 +91,9 @@ def statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures on which a company's own statements and the board-wide summaries disagree."""
     market = read_table(spark, data_dir, "market_pages")
     items = statement_line_items(spark, data_dir)
-    return statement_audits.reconcile(items, BALANCE.per_company(market), INCOME.per_company(market))
+    return statement_audits.reconcile(
+        items, BALANCE.per_company(market), INCOME.per_company(market)
+    )
 
 
 def stream_statement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

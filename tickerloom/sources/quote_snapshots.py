@@ -27,7 +27,9 @@ def _with_records(snapshots: DataFrame) -> DataFrame:
     On its own, Spark's parser takes a lone object for an array and overlooks text after the
     closing bracket. Reading the body as the first of two elements rules out both.
     """
-    pair = F.from_json(F.expr("concat('[', body, ',[]]')"), f"array<array<{_RECORD}>>", _STRICT_JSON)
+    pair = F.from_json(
+        F.expr("concat('[', body, ',[]]')"), f"array<array<{_RECORD}>>", _STRICT_JSON
+    )
     complete = "size(_pair) = 2 and forall(_pair[0], record -> record is not null)"
     return (
         snapshots.withColumn("_pair", once(pair))

@@ -6,29 +6,27 @@ from tickerloom.schemas import WATCHLIST
 from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import is_parquet, read_parquet
 
-# Standard CSV quoting, with every character of a cell kept. Either line ending is read.
-_READ_OPTIONS = {
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Standard CSV quoting, with every character of a cell kept.
+_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITING = _QUOTING | {"lineSep": "\r\n"}
+# A null marker that never occurs keeps a quoted empty cell apart from a missing one.
+_READING = _QUOTING | {"multiLine": "true", "nullValue": "\0"}
 
 
-def symbol_list(spark: SparkSession, location: str) -> Table:
-    """The list that the listing job keeps at `location`."""
-    options = _READ_OPTIONS | {"lineSep": "\r\n"}
-    return Table(spark, location, WATCHLIST, file_format="csv", options=options)
+def write_symbol_list(symbols: DataFrame, location: str) -> None:
+    """Replace the list at `location` with the `symbol` and `name` of each row."""
+    table = Table(symbols.sparkSession, location, file_format="csv", options=_WRITING)
+    table.replace(symbols.select("symbol", "name"))
 
 
 def read_watchlist(spark: SparkSession, location: str) -> DataFrame:
-    """A list from CSV files, from the listing job's output, or from a `.parquet` table.
+    """A list from `write_symbol_list`, from CSV files, or from a `.parquet` table.
 
-    Both columns are text, so leading zeros stay.
+    Both columns are text, so leading zeros stay. CSV files may have either line ending.
     """
     if is_parquet(location):
         return read_parquet(spark, location, "watchlist")
-    built = symbol_list(spark, location)
-    if built.exists():
-        return built.read()
-    return spark.read.schema(WATCHLIST).options(**_READ_OPTIONS).csv(location)
+    written = Table(spark, location, WATCHLIST, file_format="csv", options=_READING)
+    if written.exists():
+        return written.read()
+    return spark.read.schema(WATCHLIST).options(**_READING).csv(location)

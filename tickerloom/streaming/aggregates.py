@@ -23,7 +23,7 @@ from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
 def track_latest_quotes(
     spark: SparkSession, snapshots: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each symbol's latest traded quote. Corrections replace it; backfills and blanks don't."""
+    """Keep each symbol's latest traded quote. A correction replaces it; a backfill does not."""
     files = stream_feed(spark, snapshots, "quote_files", pace.files_per_batch)
     shown = [f"quote.{name}" for name in ("trade_date", *PRICES, "volume", "file_id")]
     latest = (

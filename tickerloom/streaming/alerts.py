@@ -49,7 +49,8 @@ def alert_on_breakouts(
             due = first_of_each_run(breakout_history(watched(seen.read(), arrived)))
             alerts.upsert(_changes(watched(standing(), arrived), due))
 
-    for_each_batch(stream_feed(spark, bars, "daily_bars", pace.files_per_batch), revise, output, pace)
+    landed = stream_feed(spark, bars, "daily_bars", pace.files_per_batch)
+    for_each_batch(landed, revise, output, pace)
     return standing()
 
 
