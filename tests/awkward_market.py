@@ -85,6 +85,9 @@ def _bars(rng):
     for day in DAYS[-90:]:
         add("5200", day, 1010)
         add("6300", day, 1100 if day >= DAYS[-2] else 1000)
+    for step, day in enumerate(DAYS[-100:]):
+        shares = 1 if step < 30 else 1.5 if step < 60 else 3
+        add("split", day, int((6000 + step + 600 * (step > 97)) / shares))
     for day in DAYS[:4]:
         add("tiny", day, 500)
         add("blank", day, 0)
@@ -110,7 +113,7 @@ def _trades(rng, bars):
 
 def _watchlist():
     odd = [(None, "無"), ("", None), (" 1101", "padded"), ("9999", None), ("tiny", "小")]
-    repeats = [(HOT, "𠀀"), (HOT, "￥"), (HOT, None), ("6300", "六")]
+    repeats = [(HOT, "𠀀"), (HOT, "￥"), (HOT, None), ("6300", "六"), ("split", "分")]
     return [(symbol, f"名{symbol}") for symbol in SYMBOLS[1:] if symbol != "2330"] + odd + repeats
 
 

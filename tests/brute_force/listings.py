@@ -15,6 +15,8 @@ from tests.brute_force.basics import (
     html_tables,
     load,
 )
+from tests.support import run_sql
+from tickerloom.plans.screening_sql import BREAKOUT_HISTORY
 
 
 def _usable_pages(folder):
@@ -53,6 +55,17 @@ def symbol_history(folder):
     return history
 
 
+def listed_breakouts(folder):
+    versions, rows = grouped(sorted(symbol_history(folder)), lambda v: v[1]), []
+    for breakout in run_sql(folder, BREAKOUT_HISTORY).rows:
+        symbol, _, day, *_ = breakout
+        for board, _, _, name, industry, start, end, _ in versions[symbol]:
+            if start.date() <= day and (end is None or day < end.date()):
+                rows.append((*breakout, board, name, industry))
+                break
+    return rows
+
+
 def industry_returns(folder):
     returns = defaultdict(list)
     for symbol, versions in grouped(symbol_history(folder), lambda v: v[1]).items():

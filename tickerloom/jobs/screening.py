@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import screen
+from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.screen import STANDARD_RULE, Rule
 from tickerloom.operators.watchlist import watched, watchlist_history
 from tickerloom.sinks.stores import read_bars
@@ -31,7 +32,7 @@ def export_candles(spark: SparkSession, watchlist: str, store: str, output: str)
     """Screen the watchlist and write the candle-chart series of every hit."""
     bars = read_bars(spark, store)
     hits = screen.hits(screen.verdicts(watched(bars, read_watchlist(spark, watchlist))))
-    charted = watched(bars, materialize(hits.select("symbol")))
+    charted = watched(bars, broadcast_if_small(materialize(hits.select("symbol"))))
     return publish(screen.candle_series(charted), output, _BY_SYMBOL)
 
 

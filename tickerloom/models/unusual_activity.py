@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.models.broker_styles import BOARD_LOT
 from tickerloom.operators.broker_flows import ACCOUNT, DAY, by_account
 from tickerloom.operators.candles import one_bar_per_day
 
@@ -20,7 +21,8 @@ def unusual_activity(
     What is usual for a broker in a symbol is learned from its last `memory` active days before
     the day in question, of which it needs `min_days`; so later data never changes a verdict.
     Scores are standard deviations on a log scale: `size_score` for the shares traded, and
-    `participation_score` for their part of the day's volume. The cause is
+    `participation_score` for their part of the day's volume. One lot is added before taking
+    logarithms, so that swings among odd lots count for little. The cause is
 
     - 'bad_report' if the broker bought or sold more than the whole day's volume,
     - 'broker' if its participation is unusual too, or cannot be judged for lack of bars,
@@ -48,7 +50,8 @@ def unusual_activity(
         .groupBy(*DAY, "broker")
         .agg(F.expr("sum(buy) as buy"), F.expr("sum(sell) as sell"))
         .join(volumes, DAY, "left")
-        .selectExpr("*", "ln(buy + sell) as size", "ln((buy + sell) / (2D * volume)) as part")
+        .selectExpr("*", f"ln(buy + sell + {BOARD_LOT}) as size")
+        .selectExpr("*", "size - ln(volume) as part")
         .withColumns({"sizes": usual("size"), "parts": usual("part")})
         .selectExpr(
             *ACCOUNT,
@@ -57,7 +60,7 @@ def unusual_activity(
             "sell",
             "volume",
             "sizes.n as n_earlier_days",
-            "exp(sizes.mean) as usual_shares",
+            f"exp(sizes.mean) - {BOARD_LOT} as usual_shares",
             f"{score('size', 'sizes')} as size_score",
             f"{score('part', 'parts')} as participation_score",
         )

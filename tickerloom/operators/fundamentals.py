@@ -9,6 +9,7 @@ from tickerloom.functions.periods import roc_year
 from tickerloom.functions.ratios import RATIOS, ratio_columns
 from tickerloom.operators import statements
 from tickerloom.operators.closes import by_date, daily_closes, year_to_date_averages
+from tickerloom.operators.joins import broadcast_if_small, lookup
 from tickerloom.operators.ordered import with_rank
 from tickerloom.operators.picks import greatest_by
 from tickerloom.operators.watchlist import watched
@@ -41,19 +42,23 @@ def reporting_periods(requests: DataFrame) -> DataFrame:
 def answer_requests(periods: DataFrame, pages: DataFrame, bars: DataFrame) -> DataFrame:
     """The seven ratios for each row of `reporting_periods` that is not for a future year.
 
-    Only the pages that some request needs are parsed.
+    A question is answered once however often it is asked, and only its pages are parsed.
     """
-    asked = periods.where("timing <> 'future'").withColumn("month_no", F.col("n_months"))
-    season_pages = _pages_at(pages, asked, "season")
+    question = [*_SEASON, "n_months"]
+    requests = periods.where("timing <> 'future'").select("request_id", *question)
+    asked = materialize(requests.select(*question).distinct()).withColumn(
+        "month_no", F.col("n_months")
+    )
+    wanted = broadcast_if_small(asked)
+    season_pages = _pages_at(pages, wanted, "season")
     inputs = _with_other_inputs(
         asked.join(statements.line_items(season_pages), _SEASON, "left"),
         season_pages,
-        _pages_at(pages, asked, "month_no"),
-        watched(bars, asked),
-    )
-    return inputs.select(
-        "request_id", *_SEASON, "n_months", "average_close", *ratio_columns(*RATIOS)
+        _pages_at(pages, wanted, "month_no"),
+        watched(bars, wanted),
     )
+    answers = inputs.select(*question, "average_close", *ratio_columns(*RATIOS))
+    return requests.join(answers, question).select("request_id", *answers.columns)
 
 
 def annual_ratios(pages: DataFrame, bars: DataFrame) -> DataFrame:
@@ -90,8 +95,9 @@ def rank_ratios(annual: DataFrame) -> DataFrame:
 def with_latest_ratios(hits: DataFrame, pages: DataFrame, bars: DataFrame) -> DataFrame:
     """Add to each hit the ratios of its latest full year before the year of its `trade_date`."""
     hits = materialize(hits)
+    symbols = broadcast_if_small(hits.select("symbol"))
     earlier = (
-        annual_ratios(watched(pages, hits), watched(bars, hits))
+        annual_ratios(watched(pages, symbols), watched(bars, symbols))
         .join(hits.select("symbol", "trade_date"), "symbol")
         .where("fiscal_year < year(trade_date)")
         .drop("trade_date")
@@ -125,9 +131,8 @@ def daily_price_earnings(bars: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _pages_at(pages: DataFrame, asked: DataFrame, period: str) -> DataFrame:
     keys = asked.selectExpr("symbol", "fiscal_year", f"{period} as period_no").distinct()
-    return statements.with_fiscal_year(pages).join(
-        keys.where("period_no >= 1"), keys.columns, "left_semi"
-    )
+    dated = statements.with_fiscal_year(pages).where("period_no >= 1")
+    return lookup(dated, keys, keys.columns, "left_semi")
 
 
 def _with_other_inputs(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import utc_date
 from tickerloom.operators.ordered import scan_in_order
 from tickerloom.operators.picks import greatest_by, least_by
 from tickerloom.schemas import PAGE_VERSION
@@ -49,13 +50,13 @@ def symbol_history(listed: DataFrame) -> DataFrame:
         previous = F.lag(F.struct("page_no", "name", "industry")).over(window)
         return sightings.withColumn("previous", previous).withColumn("opened_by", F.expr(opened_by))
 
+    headers = listed.select("board", *PAGE_VERSION)
     pages = scan_in_order(
-        listed, ["board"], PAGE_VERSION, number_as="page_no", frames=next_page, after=1
+        headers, ["board"], PAGE_VERSION, number_as="page_no", frames=next_page, after=1
     )
-    rows = pages.selectExpr("*", "posexplode(rows) as (position, share)").select(
-        "board", "page_no", "fetched_at", "next_fetched_at", "position", "share.*"
-    )
-    sightings = materialize(least_by(rows, ["board", "page_no", "symbol"], ["position"]))
+    rows = listed.selectExpr("page_id", "posexplode(rows) as (position, share)")
+    firsts = least_by(rows.select("*", "share.*"), ["page_id", "symbol"], ["position"])
+    sightings = materialize(firsts.drop("share", "position").join(pages, "page_id"))
     return (
         scan_in_order(
             sightings,
@@ -74,6 +75,34 @@ def symbol_history(listed: DataFrame) -> DataFrame:
     )
 
 
+def history_of_pages(pages: DataFrame) -> DataFrame:
+    """The `symbol_history` of raw listing pages."""
+    return symbol_history(materialize(listed_shares(pages).where("reason is null")))
+
+
+def as_listed(events: DataFrame, history: DataFrame) -> DataFrame:
+    """The `events` whose symbol was listed when their `trade_date` ended (UTC).
+
+    Each gets the `board`, `name` and `industry` of that time; of several boards, the first.
+    """
+    day = ["symbol", "trade_date"]
+    events = materialize(events)
+    days = events.select(*day).distinct().withColumn("year", F.year("trade_date"))
+    last_day = events.select(F.max("trade_date")).scalar()
+    # Joining by year as well lets a day meet only the few versions around it.
+    versions = (
+        history.withColumn("first_day", utc_date("valid_from"))
+        .withColumn("last_day", F.coalesce(F.date_sub(utc_date("valid_to"), 1), last_day))
+        .where("first_day <= last_day")
+        .selectExpr("*", "explode(sequence(year(first_day), year(last_day))) as year")
+    )
+    valid = days.join(versions, ["symbol", "year"]).where(
+        "trade_date between first_day and last_day"
+    )
+    listed = events.join(least_by(valid, day, ["board"]), day)
+    return listed.select(*events.columns, "board", "name", "industry")
+
+
 def latest_industries(history: DataFrame) -> DataFrame:
     """Each symbol's `industry` in its most recent version, delisted or not."""
     order = [F.desc("valid_from"), F.desc("version_no"), "board"]

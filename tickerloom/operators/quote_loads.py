@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import snapshot_name
 from tickerloom.operators.candles import is_traded
-from tickerloom.operators.joins import not_stored, stored_under
+from tickerloom.operators.joins import stored_under
 from tickerloom.operators.picks import greatest_by, least_by
 from tickerloom.schemas import PRICES
-from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
+from tickerloom.sources.quote_snapshots import accepted_quotes, check_responses, snapshot_lines
 from tickerloom.workspace import materialize
 
 # On a holiday the feed repeats the day before under a new date. So a bar is known by its
@@ -24,7 +24,8 @@ BY_DATE = ("trade_date", *BY_ARRIVAL)
 
 def new_bars(quotes: DataFrame, stored: DataFrame, order: Sequence[str] = BY_DATE) -> DataFrame:
     """The first of the cached `quotes`, in `order`, for each symbol and prices not yet stored."""
-    return least_by(not_stored(quotes, stored, BAR_KEY), BAR_KEY, order)
+    known = stored_under(quotes, stored.select(*BAR_KEY), BAR_KEY)
+    return least_by(quotes, BAR_KEY, order).join(known, list(BAR_KEY), "left_anti")
 
 
 def audit_quote_files(files: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,6 +73,17 @@ def corrections_by_date(quotes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def audit_responses(responses: DataFrame) -> DataFrame:
+    """Whether each answer of the feed is 'archived', 'replaced' by a later one, or why unusable."""
+    checked = materialize(check_responses(responses).drop("body"))
+    usable = checked.where("reason is null")
+    winners = greatest_by(usable, ["board", "trade_date"], ["fetched_at", "response_id"])
+    archived = winners.selectExpr("response_id", "'archived' as standing")
+    return checked.join(archived, "response_id", "left").selectExpr(
+        "response_id", "board", "trade_date", "coalesce(reason, standing, 'replaced') as outcome"
+    )
+
+
 def standing_snapshots(archive: DataFrame) -> DataFrame:
     """The latest archived response per board and date, with the number that it replaced."""
     latest = "max(struct(fetched_at, response_id, n_records)) as latest"

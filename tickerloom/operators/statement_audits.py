@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.periods import roc_year, statement_period_key
 from tickerloom.operators import statements
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import scan_in_order
 from tickerloom.operators.statements import ITEM_LABELS, SEASON_KEY, STATEMENT_KEY
 from tickerloom.schemas import PAGE_VERSION, TOTAL
@@ -30,8 +31,9 @@ def missing_pages(periods: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(F.expr("count(*) as n_requests"))
     )
+    needed = lookup(statements.with_fiscal_year(pages), needs, key, "left_semi")
     fetched = (
-        statements.read_statements(statements.with_fiscal_year(pages).join(needs, key, "left_semi"))
+        statements.read_statements(needed)
         .groupBy(*key)
         .agg(F.expr("count(*) as n_fetched"), F.expr("any(reason is null) as is_met"))
     )

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import training
-from tickerloom.operators import bar_audits, candles, charts, closes, listings, market_stats, peers
+from tickerloom.operators import (
+    bar_audits,
+    candles,
+    charts,
+    closes,
+    listings,
+    market_stats,
+    peers,
+    splits,
+)
 from tickerloom.sources.tables import read_table, table_path
-from tickerloom.workspace import materialize, scratch_folder
+from tickerloom.workspace import scratch_folder
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_bars")
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.listed_shares(read_table(spark, data_dir, "listing_pages"))
-
-
 def average_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's year-to-date average close at every month end."""
     return closes.average_close(_bars(spark, data_dir))
@@ -41,6 +46,16 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_audits.missing_trading_days(_bars(spark, data_dir))
 
 
+def likely_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share splits and reverse splits, recognized by the step they leave in the closes."""
+    return splits.likely_splits(_bars(spark, data_dir))
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One traded bar per symbol and day, restated in today's shares."""
+    return splits.adjusted_bars(_bars(spark, data_dir))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's advancing and declining symbols, and the advance-decline line."""
     return market_stats.market_breadth(_bars(spark, data_dir))
@@ -53,7 +68,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median monthly return of each industry's common shares."""
-    history = listings.symbol_history(materialize(_listed(spark, data_dir).where("reason is null")))
+    history = listings.history_of_pages(read_table(spark, data_dir, "listing_pages"))
     return market_stats.industry_returns(
         _bars(spark, data_dir), listings.latest_industries(history)
     )
@@ -61,7 +76,8 @@ def industry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share's three best-correlated peers on its board."""
-    members = listings.current_symbols(_listed(spark, data_dir))
+    pages = read_table(spark, data_dir, "listing_pages")
+    members = listings.current_symbols(listings.listed_shares(pages))
     return peers.correlated_peers(members, _bars(spark, data_dir))
 
 

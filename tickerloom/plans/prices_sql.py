@@ -67,6 +67,40 @@ FROM steps JOIN (SELECT DISTINCT trade_date FROM daily_bars)
     ON trade_date > stopped AND trade_date < resumed
 GROUP BY symbol, resumed"""
 
+_TRADED = f"traded AS (SELECT * FROM daily_bars WHERE {ALL_PRICES_POSITIVE} {ONE_BAR_PER_DAY})"
+
+LIKELY_SPLITS = f"""WITH {_TRADED},
+terms(a, b) AS (VALUES (3, 2), (2, 1), (3, 1), (4, 1), (5, 1), (10, 1)),
+steps AS (
+    SELECT symbol, trade_date, lag(close_price) OVER w AS previous_close, close_price
+    FROM traded WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+    QUALIFY trade_date - lag(trade_date) OVER w <= 14
+        AND coalesce(lag(close_price, 2) OVER w, previous_close)
+            BETWEEN previous_close * 0.75 AND previous_close * 1.25
+        AND coalesce(lead(close_price) OVER w, close_price)
+            BETWEEN close_price * 0.75 AND close_price * 1.25
+)
+SELECT * FROM steps
+JOIN (SELECT a AS new_shares, b AS old_shares FROM terms UNION ALL SELECT b, a FROM terms)
+    ON close_price * new_shares
+        BETWEEN previous_close * old_shares * 0.95 AND previous_close * old_shares * 1.05"""
+
+_RESTATED = ", ".join(
+    f"""CAST(floor(CAST({price} * 10000 AS DOUBLE) * shrunk / grown + 0.5) / 10000
+        AS DECIMAL(18, 4)) AS {price}"""
+    for price in ("open_price", "high_price", "low_price", "close_price")
+)
+
+SPLIT_ADJUSTED_BARS = f"""WITH {_TRADED}
+SELECT symbol, trade_date, {_RESTATED},
+    CAST(floor(volume * grown / shrunk + 0.5) AS BIGINT) AS volume, grown / shrunk AS share_factor
+FROM (
+    SELECT t.*, coalesce(product(new_shares), 1) AS grown,
+        coalesce(product(old_shares), 1) AS shrunk
+    FROM traded t
+    LEFT JOIN ({LIKELY_SPLITS}) s ON s.symbol = t.symbol AND s.trade_date > t.trade_date
+    GROUP BY ALL)"""
+
 MARKET_BREADTH = f"""WITH {_CLOSES}
 SELECT *, CAST(sum(n_up - n_down) OVER (ORDER BY trade_date) AS BIGINT) AS advance_decline
 FROM (

@@ -24,6 +24,11 @@ def archive_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.archive_quotes(spark, table_path(data_dir, "quote_responses"), archive)
 
 
+def quote_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each answer of the quote feed is archived, replaced or unusable, and why."""
+    return quote_loads.audit_responses(read_table(spark, data_dir, "quote_responses"))
+
+
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed snapshots, typed and dated, with the rejects marked."""
     return quote_snapshots.normalize_quotes(read_table(spark, data_dir, "quote_files"))

@@ -57,18 +57,29 @@ def _added(table: str = "quote_files", store: str = "daily_bars", first: str = "
         PARTITION BY symbol, {_PRICES} ORDER BY {first}, landed_at, file_id, record_no) = 1)"""
 
 
+_RESPONSES = f"""(
+    SELECT *, {_ELEMENTS} AS elements,
+        CASE WHEN regexp_full_match(last_modified,
+            '(Mon|Tue|Wed|Thu|Fri|Sat|Sun), [0-9]{{2}} [A-Z][a-z]{{2}} [0-9]{{4}} [0-9:]{{8}} GMT')
+        THEN CAST(try_strptime(last_modified[6:], '%d %b %Y %H:%M:%S GMT') AS DATE)
+        END AS trade_date
+    FROM quote_responses)"""
+
 _ARCHIVED = f"""(
     SELECT *, 'trading_' || trade_date AS file_name, count(*) OVER w - 1 AS n_replaced
-    FROM (
-        SELECT *, {_ELEMENTS} AS elements,
-            CAST(try_strptime(last_modified[6:], '%d %b %Y %H:%M:%S GMT') AS DATE) AS trade_date
-        FROM quote_responses
-        WHERE http_status = 200 AND regexp_full_match(last_modified,
-            '(Mon|Tue|Wed|Thu|Fri|Sat|Sun), [0-9]{{2}} [A-Z][a-z]{{2}} [0-9]{{4}} [0-9:]{{8}} GMT'))
-    WHERE elements IS NOT NULL AND trade_date IS NOT NULL
+    FROM {_RESPONSES}
+    WHERE http_status = 200 AND elements IS NOT NULL AND trade_date IS NOT NULL
     WINDOW w AS (PARTITION BY board, trade_date)
     QUALIFY row_number() OVER (w ORDER BY fetched_at DESC, response_id DESC) = 1)"""
 
+QUOTE_RESPONSE_AUDIT = f"""
+SELECT response_id, board, trade_date,
+    CASE WHEN http_status IS DISTINCT FROM 200 THEN 'bad_status'
+         WHEN trade_date IS NULL THEN 'bad_date' WHEN elements IS NULL THEN 'bad_body'
+         WHEN response_id IN (SELECT response_id FROM {_ARCHIVED}) THEN 'archived'
+         ELSE 'replaced' END AS outcome
+FROM {_RESPONSES}"""
+
 ARCHIVE_DAILY_QUOTES = f"""
 SELECT board, trade_date, file_name, response_id, len(elements) AS n_records, n_replaced
 FROM {_ARCHIVED}"""

@@ -5,7 +5,15 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import screening, training
-from tickerloom.operators import backtest, broker_flows, fundamentals, screen, watchlist
+from tickerloom.operators import (
+    backtest,
+    broker_flows,
+    fundamentals,
+    listings,
+    screen,
+    splits,
+    watchlist,
+)
 from tickerloom.sources.tables import read_table, table_path
 from tickerloom.streaming import alerts
 from tickerloom.workspace import scratch_folder
@@ -61,6 +69,18 @@ def breakout_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen.breakout_history(_bars(spark, data_dir))
 
 
+def split_adjusted_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hits survive, and which appear, without blank bars, doubled dates and splits."""
+    listed = watchlist.watched(_bars(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+    return splits.screen_both_ways(listed)
+
+
+def listed_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breakouts of shares that were on the register that day, as they were listed then."""
+    history = listings.history_of_pages(read_table(spark, data_dir, "listing_pages"))
+    return listings.as_listed(screen.breakout_history(_bars(spark, data_dir)), history)
+
+
 def breakout_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns 5, 20 and 60 bars after breakouts, against those after all other bars."""
     return backtest.forward_returns(_bars(spark, data_dir))

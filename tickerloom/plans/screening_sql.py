@@ -1,5 +1,7 @@
 """The results of `plans.screening` in DuckDB SQL, stated directly and with no regard for scale."""
 
+from tickerloom.plans.prices_sql import SPLIT_ADJUSTED_BARS
+
 BAR_ORDER = "trade_date, open_price, high_price, low_price, close_price"
 
 
@@ -53,6 +55,14 @@ SELECT symbol, CAST(bar_no AS BIGINT) AS n_bars, trade_date, {_MEANS}, slope,
     is_above, is_rising, has_dip, passes
 FROM screened WHERE is_last"""
 
+SPLIT_ADJUSTED_SCREEN = f"""WITH adjusted AS ({SPLIT_ADJUSTED_BARS})
+SELECT * FROM (
+    SELECT symbol, passes AS passes_stored,
+        symbol IN (SELECT symbol FROM {screened("adjusted")} WHERE is_last AND passes)
+            AS passes_adjusted
+    FROM {screened()} WHERE is_last AND {_WATCHED})
+WHERE passes_stored OR passes_adjusted"""
+
 BREAKOUT_CANDLES = f"""{_SCREENED}
 SELECT symbol, bar_no, {BAR_ORDER}, volume,
     CASE WHEN bar_no >= 5 THEN avg(close_price) OVER (w ROWS 4 PRECEDING) END AS ma5,

@@ -6,12 +6,11 @@ import io
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tickerloom.functions.columns import first_that_applies, once
 from tickerloom.functions.dates import broker_report_date
 from tickerloom.functions.numbers import plain_decimal, plain_integer
-from tickerloom.sources.pages import decode
+from tickerloom.sources.documents import decoded_with
 
 # The report's layout: title lines, where a line's two records start, and a record's cells.
 _TITLE_LINES = 3
@@ -19,8 +18,7 @@ _RECORD_STARTS = (1, 7)
 _RECORD_CELLS = ("broker", "price", "buy", "sell")
 _BRANCH_CODE_LENGTH = 4
 
-_HALF = pa.struct({name: pa.string() for name in _RECORD_CELLS})
-_SPLIT = pa.struct({"is_text": pa.bool_(), "halves": pa.list_(_HALF)})
+_HALVES = pa.list_(pa.struct({name: pa.string() for name in _RECORD_CELLS}))
 
 
 def with_trade_date(reports: DataFrame) -> DataFrame:
@@ -35,28 +33,23 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     back the whole report, since a day that is stored in part would never be loaded again.
     A report without records keeps its bytes in `content`.
     """
-
-    @F.arrow_udf(from_arrow_type(_SPLIT))
-    def split_reports(contents: pa.Array) -> pa.Array:
-        texts = (decode(content, "big5hkscs") for content in contents.to_pylist())
-        return pa.array([(text is not None, _halves(text or "")) for text in texts], _SPLIT)
-
+    halves = decoded_with(_halves, _HALVES, F.col("raw_bytes"), F.lit("big5hkscs"))
     bad_number = "exists(records, r -> r.price is null or r.buy is null or r.sell is null)"
     reason = first_that_applies(
         {
             "bad_date": F.expr("trade_date is null"),
-            "bad_bytes": F.expr("not _split.is_text"),
-            "bad_record": F.expr(f"records is null or {bad_number}"),
+            "bad_bytes": F.expr("_halves is null"),
+            "bad_record": F.expr(bad_number),
             "no_data": F.expr("size(records) = 0"),
         }
     )
     return (
         with_trade_date(reports)
-        .withColumn("_split", once(split_reports("raw_bytes")))
-        .withColumn("records", once(F.transform("_split.halves", _typed)))
+        .withColumn("_halves", once(halves))
+        .withColumn("records", once(F.transform("_halves", _typed)))
         .withColumn("reason", reason)
         .selectExpr(
-            "* except (report_date, raw_bytes, _split, records)",
+            "* except (report_date, raw_bytes, _halves, records)",
             "if(reason is null, records, array()) as records",
             "if(reason is null, null, raw_bytes) as content",
         )
@@ -90,15 +83,15 @@ def _typed(half: Column) -> Column:
     )
 
 
-def _halves(text: str) -> list[tuple[str, ...]] | None:
-    """The cells of each half line that names a broker; None if the text is not CSV."""
+def _halves(text: str) -> list[tuple[str, ...]]:
+    """The cells of each half line that names a broker. Broken CSV counts as one blank record."""
     body = "".join(text.split("\n", _TITLE_LINES)[_TITLE_LINES:])
     width = len(_RECORD_CELLS)
     padding = [""] * (_RECORD_STARTS[-1] + width)
     try:
         lines = [cells + padding for cells in csv.reader(io.StringIO(body))]
     except csv.Error:
-        return None
+        return [tuple(padding[:width])]
     return [
         tuple(cells[start : start + width])
         for cells in lines

@@ -2,133 +2,131 @@
 
 import re
 from html import unescape
-from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
-    # Most of a page is runs of bare cells, which are taken in one step.
-    r"<(t[dh])>([^<]*(?:</\1><\1>[^<]*)*)</\1>"
-    r"|<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|(?i:<script\b.*?(?:</script\s*>|\Z)|<style\b.*?(?:</style\s*>|\Z))"
-    rf"|<(/?[A-Za-z][^\s/>]*)({_ATTRIBUTES})>?",
+    # Most of a page is runs of bare cells, which are taken in one step with their row's tags.
+    r"<(?:(tr><)?(t[dh])>([^<]*(?:</\2><\2>[^<]*)*)</\2>(</tr>)?"
+    r"|!--.*?(?:-->|\Z)|[!?][^>]*>?"
+    r"|(?i:script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z))"
+    rf"|(/?[A-Za-z][^\s/>]*)({_ATTRIBUTES})>?)",
     re.DOTALL,
 )
-_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=\s*["']?\s*([0-9]{1,9})""", re.IGNORECASE)
+_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=\s*["']?\s*([0-9]{1,9})""")
 
-# The largest spans that HTML honours.
-_MAX_SPAN = {"col": 1000, "row": 65534}
+# The widest cell that HTML honours.
+_MAX_COLSPAN = 1000
 
-_ROW_ENDS = {"tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "/table"}
+_SECTIONS = {"thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
+_ROW_ENDS = {"tr", "/tr", "/table"} | _SECTIONS
 _CELL_ENDS = {"td", "/td", "th", "/th"} | _ROW_ENDS
 
 
-class _Row(NamedTuple):
-    in_head: bool
-    tags: set[str]
-    texts: list[str]
-    spans: dict[int, dict[str, int]]
-
-
 class _Table:
-    """A table while it is read. `cell_start` is where the open cell's text begins."""
+    """A table while it is read. Rows are lists of cell texts, and exist once they have a cell."""
 
     def __init__(self) -> None:
-        self.rows: list[_Row] = []
-        self.row: _Row | None = None
+        self.rows: list[list[str]] = []
+        self.spans: dict[int, dict[int, tuple[int, int]]] = {}
+        self.head_rows: set[int] = set()
+        self.first_data_row: int | None = None
+        self.in_head = self.in_row = False
         self.cell_start: int | None = None
-        self.in_head = False
 
-    def row_for(self, tag: str) -> _Row:
-        if self.row is None:
-            self.row = _Row(self.in_head, set(), [], {})
-            self.rows.append(self.row)
-        self.row.tags.add(tag)
-        return self.row
+    def row_for(self, tag: str) -> list[str]:
+        if not self.in_row:
+            if self.in_head:
+                self.head_rows.add(len(self.rows))
+            self.rows.append([])
+            self.in_row = True
+        if self.first_data_row is None and tag == "td":
+            self.first_data_row = len(self.rows) - 1
+        return self.rows[-1]
+
+    def open_cell(self, tag: str, attributes: str, pieces: list[str]) -> None:
+        position, self.cell_start = len(self.row_for(tag)), len(pieces)
+        if sizes := dict(_SPAN.findall(attributes.lower())):
+            span = min(int(sizes.get("col", 1)), _MAX_COLSPAN) or 1, int(sizes.get("row", 1))
+            self.spans.setdefault(len(self.rows) - 1, {})[position] = span
 
     def close_cell(self, pieces: list[str]) -> None:
         if self.cell_start is not None:
-            self.row.texts.append("".join(pieces[self.cell_start :]).strip())
+            self.rows[-1].append("".join(pieces[self.cell_start :]).strip())
             self.cell_start = None
 
+    def expand_spans(self) -> None:
+        """Repeat the text of a spanning cell in every position that it covers."""
+        from_above: dict[int, dict[int, str]] = {}
+        for row_idx, texts in enumerate(self.rows):
+            if row_idx not in from_above and row_idx not in self.spans:
+                continue
+            placed, spans, column = from_above.get(row_idx, {}), self.spans.get(row_idx, {}), 0
+            for position, text in enumerate(texts):
+                wide, high = spans.get(position, (1, 1))
+                while wide:
+                    if column not in placed:
+                        placed[column] = text
+                        wide -= 1
+                        if high > 1:
+                            for below in range(row_idx + 1, min(row_idx + high, len(self.rows))):
+                                from_above.setdefault(below, {})[column] = text
+                    column += 1
+            texts[:] = [placed.get(column, "") for column in range(max(placed) + 1)]
+
+    def header_rows(self) -> set[int] | range:
+        """The rows in `thead` or, without one, the leading rows of only `th` cells."""
+        leading = len(self.rows) if self.first_data_row is None else self.first_data_row
+        return self.head_rows or range(leading)
+
 
 def read_tables(page: str, expand_spans: bool = True) -> list[tuple]:
     """`(table_idx, n_cols, [(row_idx, is_header, cells)])` for each table that has any text."""
     found = []
-    for rows in _source_rows(page):
-        if not any(any(row.texts) for row in rows):
+    for table in _scan(page):
+        if not any(map(any, table.rows)):
             continue
-        grid = _expand(rows) if expand_spans else [row.texts for row in rows]
-        width = max(map(len, grid))
-        padded = [cells + [""] * (width - len(cells)) for cells in grid]
-        found.append((len(found), width, list(zip(range(len(rows)), _headers(rows), padded))))
+        if expand_spans and table.spans:
+            table.expand_spans()
+        width, headers = max(map(len, table.rows)), table.header_rows()
+        rows = [
+            (row_idx, row_idx in headers, cells + [""] * (width - len(cells)))
+            for row_idx, cells in enumerate(table.rows)
+        ]
+        found.append((len(found), width, rows))
     return found
 
 
-def _source_rows(page: str) -> list[list[_Row]]:
-    """Each table's rows, tables in order of their opening tags. Omitted end tags are implied."""
-    tables, open_tables, pieces = [], [], []
+def _scan(page: str) -> list[_Table]:
+    """The page's tables in order of their opening tags. Omitted end tags are implied."""
+    tables, enclosing, table = [], [], None
+    # All text so far; an open cell owns everything from its start, nested tables included.
+    pieces: list[str] = []
     parts = iter(_MARKUP.split(page)[1:])
-    for run_tag, run, tag, attributes, text in zip(parts, parts, parts, parts, parts):
-        table = open_tables[-1] if open_tables else None
-        tag = tag and tag.lower()
-        if tag == "table":
-            if table and table.cell_start is None:
-                open_tables.pop()
-            tables.append(_Table())
-            open_tables.append(tables[-1])
-        elif table and run_tag:
+    for opens_row, run_tag, run, closes_row, tag, attributes, text in zip(*[parts] * 7):
+        if run_tag and table:
             table.close_cell(pieces)
             cells = run.split(f"</{run_tag}><{run_tag}>")
             if "&" in run:
                 cells = [unescape(cell) for cell in cells]
-            table.row_for(run_tag).texts.extend(map(str.strip, cells))
-            pieces.extend(cells)
+            table.in_row = table.in_row and not opens_row
+            table.row_for(run_tag).extend(map(str.strip, cells))
+            table.in_row = not closes_row
+            pieces += cells
+        elif tag and (tag := tag.lower()) == "table":
+            if table is None or table.cell_start is not None:
+                enclosing.append(table)
+            tables.append(table := _Table())
         elif table and tag in _CELL_ENDS:
             table.close_cell(pieces)
+            table.in_row = table.in_row and tag not in _ROW_ENDS
             if tag in ("td", "th"):
-                row = table.row_for(tag)
-                table.cell_start = len(pieces)
-                for axis, size in _SPAN.findall(attributes):
-                    span = min(max(int(size), 1), _MAX_SPAN[axis.lower()])
-                    row.spans.setdefault(len(row.texts), {}).setdefault(axis.lower(), span)
-            elif tag in _ROW_ENDS:
-                table.row = None
-                if tag == "/table":
-                    open_tables.pop()
-                elif tag not in ("tr", "/tr"):
-                    table.in_head = tag == "thead"
+                table.open_cell(tag, attributes, pieces)
+            elif tag in _SECTIONS:
+                table.in_head = tag == "thead"
+            elif tag == "/table":
+                table = enclosing.pop()
         if text:
             pieces.append(unescape(text))
-    for table in open_tables:
-        table.close_cell(pieces)
-    return [table.rows for table in tables]
-
-
-def _expand(rows: list[_Row]) -> list[list[str]]:
-    """Each row's cells, with the text of a spanning cell repeated in every position it covers."""
-    grid = []
-    from_above: dict[int, dict[int, str]] = {}
-    for row_idx, row in enumerate(rows):
-        placed = from_above.pop(row_idx, {})
-        if not placed and not row.spans:
-            grid.append(row.texts)
-            continue
-        column = 0
-        for position, text in enumerate(row.texts):
-            span = row.spans.get(position, {})
-            for _ in range(span.get("col", 1)):
-                while column in placed:
-                    column += 1
-                placed[column] = text
-                for below in range(row_idx + 1, min(row_idx + span.get("row", 1), len(rows))):
-                    from_above.setdefault(below, {})[column] = text
-        grid.append([placed.get(column, "") for column in range(max(placed) + 1)])
-    return grid
-
-
-def _headers(rows: list[_Row]) -> list[bool]:
-    """Rows in `thead` are headers or, without one, the leading rows of only `th` cells."""
-    if any(row.in_head for row in rows):
-        return [row.in_head for row in rows]
-    first_body = next((i for i, row in enumerate(rows) if "td" in row.tags), len(rows))
-    return [i < first_body for i in range(len(rows))]
+    for unclosed in tables:
+        unclosed.close_cell(pieces)
+    return tables

@@ -4,12 +4,14 @@ A page stays one Spark row. Tables, headers and labels can then be picked with a
 and no shuffle, and a refetched page is dropped before its rows are ever unfolded.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tickerloom.functions.columns import once
+from tickerloom.sources.documents import decoded_with
 from tickerloom.sources.html_grid import read_tables
 
 _ROW = pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), "cells": pa.list_(pa.string())})
@@ -49,14 +51,9 @@ def with_tables(pages: DataFrame, expand_spans: bool = True) -> DataFrame:
     Each table has `table_idx`, `n_cols` and `rows`; each row `row_idx`, `is_header` and `cells`.
     `tables` is null for a null or undecodable page.
     """
-
-    @F.arrow_udf(from_arrow_type(_TABLES))
-    def html_tables(contents: pa.Array, charsets: pa.Array) -> pa.Array:
-        texts = map(decode, contents.to_pylist(), charsets.to_pylist())
-        tables = [None if text is None else read_tables(text, expand_spans) for text in texts]
-        return pa.array(tables, _TABLES)
-
-    return pages.withColumn("tables", once(html_tables("content", "charset"))).drop("charset")
+    parse = partial(read_tables, expand_spans=expand_spans)
+    tables = decoded_with(parse, _TABLES, F.col("content"), F.col("charset"))
+    return pages.withColumn("tables", once(tables)).drop("charset")
 
 
 def with_rows(parsed: DataFrame, rows: Column) -> DataFrame:
@@ -84,14 +81,6 @@ def all_rows() -> Column:
     )
 
 
-def decode(content: bytes | None, charset: str) -> str | None:
-    """The text of `content`, or None unless every byte is valid in `charset`."""
-    try:
-        return None if content is None else content.decode(charset)
-    except UnicodeDecodeError:
-        return None
-
-
 def _listing_content(pages: DataFrame) -> DataFrame:
     return pages.withColumnRenamed("raw_bytes", "content").withColumn("charset", F.lit("cp950"))
 

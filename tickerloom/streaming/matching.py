@@ -31,13 +31,18 @@ def match_feeds(
     landed = stream_feed(spark, reports, "broker_reports", pace.files_per_batch)
     sums = [shares_traded(side).alias(side) for side in ("buy", "sell")]
     totals = usable_reports(landed).select("report_id", "symbol", "trade_date", "fetched_at", *sums)
+    quotes = quotes.withColumn("landed_micros", F.unix_micros("landed_at"))
+    totals = totals.withColumn("fetched_micros", F.unix_micros("fetched_at"))
     if max_delay:
         quotes = quotes.withWatermark("landed_at", max_delay)
         totals = totals.withWatermark("fetched_at", max_delay)
 
+    # The intervals tell Spark when it may forget a row. They follow the session's clock changes,
+    # so they are an hour wide of the mark and the last test is the exact one.
     same_day = """symbol = quoted and trade_date = quoted_on
-                  and fetched_at >= landed_at - interval 24 hours
-                  and fetched_at <= landed_at + interval 24 hours"""
+                  and fetched_at >= landed_at - interval 25 hours
+                  and fetched_at <= landed_at + interval 25 hours
+                  and abs(fetched_micros - landed_micros) <= 24 * 3600 * 1000000L"""
     matches = totals.join(quotes, F.expr(same_day)).selectExpr(
         "report_id",
         "file_id",
