@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings
-from tickerloom.operators import ordered
+from tickerloom.operators import ordered, skew
 from tickerloom.settings import MAX_GROUP_ROWS
 
 SIZES = {"hot": 400, "just over": 41, "at the limit": 40, "lone": 1}
@@ -34,7 +34,7 @@ def rows(spark, groups):
 
 @pytest.mark.parametrize("listed", [10, 1], ids=["few oversized groups", "too many to list"])
 def test_frames_and_totals_cross_block_edges(rows, groups, listed, monkeypatch):
-    monkeypatch.setattr(ordered, "_MAX_LISTED_GROUPS", listed)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
 
     def neighbours(rows, window):
         behind, ahead = F.lag("value", 3).over(window), F.lead("value", 2).over(window)

@@ -38,13 +38,15 @@ def plan_of(spark, awkward_dir, capsys):
         ("breakout_history", 1),
         ("breakout_holding_periods", 1),
         ("screen_parameter_sweep", 2),
-        ("revenue_growth", 2),
+        ("revenue_growth", 3),
         ("broker_positions", 2),
         ("broker_concentration", 2),
     ],
 )
 def test_number_of_shuffles(plan_of, name, n_shuffles):
-    assert plan_of(name).count("Exchange ") == n_shuffles
+    plan = plan_of(name)
+    only_for_small_input = plan.count("REPARTITION_BY_NUM")
+    assert plan.count("Exchange ") - only_for_small_input == n_shuffles
 
 
 @pytest.mark.parametrize("name", ["breakout_history", "normalize_quotes", "broker_cost_basis"])

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import screen
-from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.screen import STANDARD_RULE, Rule
 from tickerloom.operators.watchlist import watched, watchlist_history
 from tickerloom.sinks.stores import read_bars
 from tickerloom.sinks.table import publish
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.workspace import materialize
 
 # Files sorted like this let a reader of one symbol skip the rest by Parquet's statistics.
 _BY_SYMBOL = ("symbol", "bar_no")
@@ -32,8 +30,7 @@ def export_candles(spark: SparkSession, watchlist: str, store: str, output: str)
     """Screen the watchlist and write the candle-chart series of every hit."""
     bars = read_bars(spark, store)
     hits = screen.hits(screen.verdicts(watched(bars, read_watchlist(spark, watchlist))))
-    charted = watched(bars, broadcast_if_small(materialize(hits.select("symbol"))))
-    return publish(screen.candle_series(charted), output, _BY_SYMBOL)
+    return publish(screen.candle_series(watched(bars, hits)), output, _BY_SYMBOL)
 
 
 def export_histories(spark: SparkSession, watchlist: str, store: str, output: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.closes import by_date, daily_closes
+from tickerloom.operators.joins import lookup
 from tickerloom.schemas import BAR_COLUMNS, PRICES
 
 _LEAST = f"least({', '.join(PRICES)})"
@@ -35,10 +36,11 @@ def bar_flaws(bars: DataFrame) -> DataFrame:
         .withColumn("previous", previous)
         .selectExpr("*", "previous * 0.9 as limit_down", "previous * 1.1 as limit_up")
         .where("n_bars > 1 or lowest < limit_down or highest > limit_up")
+        .drop("lowest", "highest", "previous")
     )
     flaws = ", ".join(f"if({test}, '{name}', null)" for name, test in _FLAWS.items())
     return (
-        bars.join(suspect_days, ["symbol", "trade_date"], "left")
+        lookup(bars, suspect_days, ["symbol", "trade_date"], "left")
         .selectExpr(*BAR_COLUMNS, f"explode(array({flaws})) as flaw")
         .where("flaw is not null")
     )

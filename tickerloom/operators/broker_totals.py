@@ -19,7 +19,8 @@ def broker_market_share(trades: DataFrame) -> DataFrame:
             F.expr("count(distinct symbol) as n_symbols"),
         )
     )
-    months = brokers.groupBy("month_start").agg(F.expr("sum(turnover) as total"))
+    # One row per month.
+    months = F.broadcast(brokers.groupBy("month_start").agg(F.expr("sum(turnover) as total")))
     return (
         with_rank(brokers, ["month_start"], "turnover", "place", descending=True)
         .join(months, "month_start")
@@ -66,12 +67,9 @@ def volume_at_price(trades: DataFrame) -> DataFrame:
     symbols = levels.groupBy("symbol").agg(
         F.expr("sum(volume) as total"), F.expr("min(struct(-volume, price)).price as peak")
     )
-    return (
-        scan_in_order(levels, ["symbol"], ["price"], totals={"up_to_here": F.col("volume")})
-        .join(symbols, "symbol")
-        .selectExpr(
-            *levels.columns, "up_to_here / total as cumulative_share", "price = peak as is_peak"
-        )
+    running = scan_in_order(levels, ["symbol"], ["price"], totals={"up_to_here": F.col("volume")})
+    return lookup(running, symbols, ["symbol"], "inner").selectExpr(
+        *levels.columns, "up_to_here / total as cumulative_share", "price = peak as is_peak"
     )
 
 
@@ -82,9 +80,11 @@ def reconcile_volumes(trades: DataFrame, bars: DataFrame) -> DataFrame:
     day_bars = one_bar_per_day(
         bars.where(F.col("trade_date").between(first, last)).where("close_price > 0")
     ).selectExpr(*day, "low_price", "high_price", "volume as bar_volume")
-    reported = lookup(trades, day_bars, day, "left").selectExpr(
-        *day, "buy", "sell", "bar_volume", "price < low_price or price > high_price as is_outside"
+    levels = trades.groupBy(*day, "price").agg(
+        F.expr("count(*) as n_records"), F.expr("sum(buy) as buy"), F.expr("sum(sell) as sell")
     )
+    outside = "if(price < low_price or price > high_price, n_records, 0) as n_outside"
+    reported = levels.join(day_bars, day, "left").selectExpr(*day, "buy", "sell", outside)
     outcome = """case when buy is null then 'no_report'
                       when bar_volume is null then 'no_bar'
                       when buy <> sell then 'unbalanced'
@@ -97,7 +97,7 @@ def reconcile_volumes(trades: DataFrame, bars: DataFrame) -> DataFrame:
             F.expr("sum(buy) as buy"),
             F.expr("sum(sell) as sell"),
             F.expr("max(bar_volume) as bar_volume"),
-            F.expr("count_if(is_outside) as n_outside"),
+            F.expr("coalesce(sum(n_outside), 0) as n_outside"),
         )
         .withColumn("outcome", F.expr(outcome))
     )

@@ -1,5 +1,7 @@
 """Financial ratios of companies, from their statements and prices."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,23 @@ from tickerloom.functions.periods import roc_year
 from tickerloom.functions.ratios import RATIOS, ratio_columns
 from tickerloom.operators import statements
 from tickerloom.operators.closes import by_date, daily_closes, year_to_date_averages
-from tickerloom.operators.joins import broadcast_if_small, lookup
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import with_rank
 from tickerloom.operators.picks import greatest_by
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import PAGE_VERSION
 from tickerloom.workspace import materialize
 
-_SEASON = list(statements.SEASON_KEY)
-_MONTH = ["symbol", "fiscal_year", "month_no"]
+# The statements behind the ratios, and the column of a request that gives each one's period.
+RATIO_STATEMENTS = {
+    "balance": "season",
+    "income": "season",
+    "dividend": "season",
+    "holdings": "n_months",
+}
+
+# Requests that agree in these columns have the same answer; the months decide the season.
+_QUESTION = ["symbol", "fiscal_year", "n_months"]
 
 
 def reporting_periods(requests: DataFrame) -> DataFrame:
@@ -39,34 +49,44 @@ def reporting_periods(requests: DataFrame) -> DataFrame:
     )
 
 
+def needed_statements(periods: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Each row of `reporting_periods` once per `kind` and `period_no` that it needs."""
+    pairs = ", ".join(f"'{kind}', {period}" for kind, period in kinds.items())
+    needs = periods.selectExpr("*", f"stack({len(kinds)}, {pairs}) as (kind, period_no)")
+    return needs.where("period_no >= 1")
+
+
 def answer_requests(periods: DataFrame, pages: DataFrame, bars: DataFrame) -> DataFrame:
     """The seven ratios for each row of `reporting_periods` that is not for a future year.
 
-    A question is answered once however often it is asked, and only its pages are parsed.
+    Only the pages that some request needs are parsed, each once however often it is needed.
     """
-    question = [*_SEASON, "n_months"]
-    requests = periods.where("timing <> 'future'").select("request_id", *question)
-    asked = materialize(requests.select(*question).distinct()).withColumn(
-        "month_no", F.col("n_months")
+    key = statements.STATEMENT_KEY
+    requests = periods.where("timing <> 'future'")
+    needs = (
+        needed_statements(requests, RATIO_STATEMENTS)
+        .groupBy(*key)
+        .agg(F.expr("collect_set(n_months) as needed_for"))
     )
-    wanted = broadcast_if_small(asked)
-    season_pages = _pages_at(pages, wanted, "season")
-    inputs = _with_other_inputs(
-        asked.join(statements.line_items(season_pages), _SEASON, "left"),
-        season_pages,
-        _pages_at(pages, wanted, "month_no"),
-        watched(bars, wanted),
+    wanted = lookup(statements.with_fiscal_year(pages), needs, key, "inner")
+    read = statements.usable_statements(wanted, *RATIO_STATEMENTS)
+    inputs = _statement_inputs(read.withColumn("n_months", F.explode("needed_for")))
+    known = inputs.join(_average_closes(watched(bars, requests)), _QUESTION, "full")
+    return lookup(requests, known, _QUESTION, "left").select(
+        "request_id", *statements.SEASON_KEY, "n_months", "average_close", *ratio_columns(*RATIOS)
     )
-    answers = inputs.select(*question, "average_close", *ratio_columns(*RATIOS))
-    return requests.join(answers, question).select("request_id", *answers.columns)
 
 
 def annual_ratios(pages: DataFrame, bars: DataFrame) -> DataFrame:
-    """The seven ratios of every company and year that has a statement for its last season."""
-    year_end = pages.where("period_no = 4")
-    items = statements.line_items(year_end).withColumn("month_no", F.lit(12))
-    inputs = _with_other_inputs(items, year_end, pages.where("period_no = 12"), bars)
-    return inputs.select("symbol", "fiscal_year", *ratio_columns(*RATIOS))
+    """The seven ratios of every company and year with a year-end balance or income statement."""
+    year_end = pages.where("period_no in (4, 12) and (period_no = 12) = (kind = 'holdings')")
+    read = statements.usable_statements(year_end, *RATIO_STATEMENTS)
+    return (
+        _statement_inputs(read.withColumn("n_months", F.lit(12)))
+        .where("has_items")
+        .join(_average_closes(bars), _QUESTION, "left")
+        .select("symbol", "fiscal_year", *ratio_columns(*RATIOS))
+    )
 
 
 def rank_ratios(annual: DataFrame) -> DataFrame:
@@ -77,7 +97,8 @@ def rank_ratios(annual: DataFrame) -> DataFrame:
         .where("ratio_value is not null")
         .withColumn("level", F.round("ratio_value", 6))
     )
-    sizes = values.groupBy(*group).agg(F.expr("count(*) as n_companies"))
+    # Seven rows a year.
+    sizes = F.broadcast(values.groupBy(*group).agg(F.expr("count(*) as n_companies")))
     return (
         with_rank(values, group, "level", "rank")
         .join(sizes, group)
@@ -95,9 +116,8 @@ def rank_ratios(annual: DataFrame) -> DataFrame:
 def with_latest_ratios(hits: DataFrame, pages: DataFrame, bars: DataFrame) -> DataFrame:
     """Add to each hit the ratios of its latest full year before the year of its `trade_date`."""
     hits = materialize(hits)
-    symbols = broadcast_if_small(hits.select("symbol"))
     earlier = (
-        annual_ratios(watched(pages, symbols), watched(bars, symbols))
+        annual_ratios(watched(pages, hits), watched(bars, hits))
         .join(hits.select("symbol", "trade_date"), "symbol")
         .where("fiscal_year < year(trade_date)")
         .drop("trade_date")
@@ -129,17 +149,17 @@ def daily_price_earnings(bars: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _pages_at(pages: DataFrame, asked: DataFrame, period: str) -> DataFrame:
-    keys = asked.selectExpr("symbol", "fiscal_year", f"{period} as period_no").distinct()
-    dated = statements.with_fiscal_year(pages).where("period_no >= 1")
-    return lookup(dated, keys, keys.columns, "left_semi")
+def _statement_inputs(read: DataFrame) -> DataFrame:
+    figures = statements.page_figures(read, _QUESTION, RATIO_STATEMENTS)
+    return statements.latest_figures(figures, _QUESTION).select(
+        *_QUESTION,
+        *statements.line_item_columns(),
+        "dividend.dividend",
+        statements.insider_holding("holdings.held"),
+        F.expr("balance is not null or income is not null as has_items"),
+    )
 
 
-def _with_other_inputs(
-    items: DataFrame, season_pages: DataFrame, month_pages: DataFrame, bars: DataFrame
-) -> DataFrame:
-    return (
-        items.join(statements.company_dividends(season_pages), _SEASON, "left")
-        .join(statements.insider_holdings(month_pages), _MONTH, "left")
-        .join(year_to_date_averages(bars), _MONTH, "left")
-    )
+def _average_closes(bars: DataFrame) -> DataFrame:
+    averages = year_to_date_averages(bars).withColumnRenamed("month_no", "n_months")
+    return averages.select(*_QUESTION, "average_close")

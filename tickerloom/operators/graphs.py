@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import lookup
 from tickerloom.settings import MAX_GROUP_ROWS
 from tickerloom.workspace import cached, materialize
 
@@ -75,7 +76,7 @@ def _routes(
 
     A source's links are dealt into `n_lanes` lanes, so that no task gets all those of a hub.
     """
-    along = links.where("weight > 0").join(nodes, "source")
+    along = lookup(links.where("weight > 0"), nodes, ["source"], "inner")
     shares = along.selectExpr(
         "source", "n_lanes", "target", f"{damping}D * weight / outgoing as share"
     ).unionByName(

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import hot_keys
 from tickerloom.settings import MAX_BROADCAST_ROWS
+from tickerloom.workspace import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -16,24 +18,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """`rows`, marked for broadcast if they fit; otherwise Spark is left to shuffle them."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join `facts`, of which one key may hold a large share, to `details` with one row per key.
 
-    Spark broadcasts small `details`, and otherwise splits a hot key's partition at run time. But
-    it will not split one that a later step by the same key could reuse. Joining on the key's hash
-    as well rules out that reuse.
+    `how` is 'inner' or one of the left joins. The details are computed once, and broadcast if
+    they fit. Otherwise both sides are shuffled, except that the facts of hot keys stay where they
+    are and get the details of just those keys by broadcast.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        facts.withColumn("_hash", key_hash)
-        .join(details.withColumn("_hash", key_hash), [*keys, "_hash"], how)
-        .drop("_hash")
-    )
+    keys, details = list(keys), materialize(details)
+    if fits_broadcast(details):
+        return facts.join(F.broadcast(details), keys, how)
+    hot = None if facts.isStreaming else hot_keys(facts, keys)
+    if hot is None:
+        return facts.join(details, keys, how)
+    usual_facts, hot_facts = hot.separate(facts)
+    hot_details = F.broadcast(details.where(hot.test))
+    return usual_facts.join(details, keys, how).unionByName(hot_facts.join(hot_details, keys, how))
 
 
 def on_dates_of(batch: DataFrame, store: DataFrame) -> DataFrame:

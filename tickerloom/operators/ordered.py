@@ -12,15 +12,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import broadcast_if_small
+from tickerloom.operators.joins import lookup
+from tickerloom.operators.skew import hot_keys
 from tickerloom.settings import MAX_GROUP_ROWS
 from tickerloom.workspace import materialize
 
 Frames = Callable[[DataFrame, WindowSpec], DataFrame]
 
-# With more oversized groups than this they are not listed, and every group is split.
-_MAX_LISTED_GROUPS = 10_000
-
 # Blocks are placed by hash, so many small ones spread more evenly than a few full-sized ones.
 _BLOCKS_PER_LIMIT = 16
 
@@ -93,23 +91,15 @@ def with_rank(
     ties = materialize(oversized.groupBy(*keys, value).agg(F.count("*").alias("_tied")))
     ranks = scan_in_order(ties, keys, [order], totals={"_through": F.col("_tied")})
     ranks = ranks.select(*keys, value, F.expr("_through - _tied + 1").alias(name))
-    return whole.unionByName(oversized.join(ranks, [*keys, value]))
+    return whole.unionByName(lookup(oversized, ranks, [*keys, value], "inner"))
 
 
 def _separate_oversized(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of oversized groups if there are any.
-
-    Groups are told apart by a hash; a collision merely splits a group that did not need it.
-    """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(*keys).count().where(f"count > {MAX_GROUP_ROWS.of(rows.sparkSession)}")
-    found = sizes.selectExpr(key_hash).take(_MAX_LISTED_GROUPS + 1)
-    if not found:
+    """The rows to keep whole, and those to split if any. Splitting is right for any group."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return rows, None
-    if len(found) > _MAX_LISTED_GROUPS:
-        return rows.limit(0), rows
-    is_oversized = F.expr(f"{key_hash} in ({', '.join(str(row[0]) for row in found)})")
-    return rows.where(~is_oversized), rows.where(is_oversized)
+    return hot.separate(rows) if hot.is_complete else (rows.limit(0), rows)
 
 
 def _with_running_sums(
@@ -137,7 +127,7 @@ def _number_by_ranges(
         .select(*keys, "_range", shift.alias("_shift"), F.sum("_size").over(group).alias("n_rows"))
     )
     return (
-        ranged.join(broadcast_if_small(materialize(shifts)), [*keys, "_range"])
+        lookup(ranged, shifts, [*keys, "_range"], "inner")
         .withColumn(number_as, F.expr("int(_serial + _shift)"))
         .drop("_range", "_serial", "_shift")
     )

@@ -1,36 +1,25 @@
 """Checks on the archive of company statements: gaps, unknown labels and changed figures."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.periods import roc_year, statement_period_key
 from tickerloom.operators import statements
+from tickerloom.operators.fundamentals import RATIO_STATEMENTS, needed_statements
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import scan_in_order
 from tickerloom.operators.statements import ITEM_LABELS, SEASON_KEY, STATEMENT_KEY
 from tickerloom.schemas import PAGE_VERSION, TOTAL
 from tickerloom.workspace import materialize
 
-# The statements behind a ratio request, and the column that gives each one's period.
-_NEEDED = {
-    "balance": "season",
-    "income": "season",
-    "cash_flow": "season",
-    "dividend": "season",
-    "holdings": "n_months",
-}
+# A request also fetches the cash-flow statement, though no ratio reads it.
+_FETCHED = RATIO_STATEMENTS | {"cash_flow": "season"}
 
 
 def missing_pages(periods: DataFrame, pages: DataFrame) -> DataFrame:
     """The statements that requests need and no archived page holds, keyed as they are fetched."""
     key = list(STATEMENT_KEY)
-    kinds = ", ".join(f"'{kind}', {period}" for kind, period in _NEEDED.items())
-    needs = (
-        periods.selectExpr("*", f"stack({len(_NEEDED)}, {kinds}) as (kind, period_no)")
-        .where("period_no >= 1")
-        .groupBy(*key)
-        .agg(F.expr("count(*) as n_requests"))
-    )
+    needs = needed_statements(periods, _FETCHED).groupBy(*key).agg(F.expr("count(*) as n_requests"))
     needed = lookup(statements.with_fiscal_year(pages), needs, key, "left_semi")
     fetched = (
         statements.read_statements(needed)
@@ -89,9 +78,10 @@ def restatements(pages: DataFrame) -> DataFrame:
     def previous_page(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("old_items", F.lag("items").over(window))
 
-    def items_of(kind: str):
-        names, values = zip(*statements.figures(kind).items())
-        items = F.map_from_arrays(F.lit(list(names)), F.array(*values))
+    def items_of(kind: str) -> Column:
+        figures = statements.figures(kind)
+        figures.pop("prior_equity", None)
+        items = F.map_from_arrays(F.lit(list(figures)), F.array(*figures.values()))
         return F.when(F.col("kind") == kind, items)
 
     versions = materialize(

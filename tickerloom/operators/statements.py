@@ -3,7 +3,7 @@
 Figures are picked within each page, so only a few numbers per page ever reach a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,35 +81,41 @@ def _figure(labels: Sequence[str], cell: int = _AMOUNT_CELL, occurrence: int = 0
 
 
 def figures(kind: str) -> dict[str, Column]:
-    """The items of a 'balance' or 'income' statement, as columns over its `rows`."""
+    """What is read from a statement of one kind, as columns over its `rows`."""
+    if kind == "dividend":
+        return {"dividend": amount(F.expr(f"get(rows[0].cells, {_CASH_DIVIDEND_CELL})"))}
+    if kind == "holdings":
+        return {"held": _figure([INSIDERS_LABEL])}
     items = {item: _figure(labels) for item, labels in ITEM_LABELS[kind].items()}
     if kind == "income":
-        items["eps"] = _figure([EPS_LABEL], occurrence=1)
-    return items
+        return items | {"eps": _figure([EPS_LABEL], occurrence=1)}
+    return items | {"prior_equity": _figure(ITEM_LABELS[kind]["equity"], _PRIOR_AMOUNT_CELL)}
 
 
-def page_figures(statements: DataFrame) -> DataFrame:
-    """Each usable page's version and items, in a struct named `balance` or `income` by its kind."""
+def page_figures(statements: DataFrame, key: Sequence[str], kinds: Iterable[str]) -> DataFrame:
+    """Each usable page's `key`, and its version and figures in a struct named after its kind."""
 
-    def of_kind(kind: str, **more: Column) -> Column:
-        items = [value.alias(name) for name, value in (figures(kind) | more).items()]
-        return F.when(F.expr(f"kind = '{kind}'"), F.struct(*PAGE_VERSION, *items)).alias(kind)
+    def of_kind(kind: str) -> Column:
+        values = [value.alias(name) for name, value in figures(kind).items()]
+        return F.when(F.expr(f"kind = '{kind}'"), F.struct(*PAGE_VERSION, *values)).alias(kind)
 
-    prior_equity = _figure(ITEM_LABELS["balance"]["equity"], _PRIOR_AMOUNT_CELL)
-    return statements.withColumnRenamed("period_no", "season").select(
-        *SEASON_KEY, of_kind("balance", prior_equity=prior_equity), of_kind("income")
-    )
+    return statements.select(*key, *map(of_kind, kinds))
 
 
-def latest_figures(pages: DataFrame) -> DataFrame:
-    """The latest `balance` and `income` per company and season; its own output merges in again."""
-    return pages.groupBy(*SEASON_KEY).agg(
-        F.expr("max(balance) as balance"), F.expr("max(income) as income")
-    )
+def season_figures(statements: DataFrame) -> DataFrame:
+    """The `page_figures` of balance and income pages, by company and season."""
+    seasons = statements.withColumnRenamed("period_no", "season")
+    return page_figures(seasons, SEASON_KEY, ITEM_LABELS)
+
+
+def latest_figures(pages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of `page_figures`, the latest of each kind per `key`. The result can be merged in again."""
+    kinds = [name for name in pages.columns if name not in key]
+    return pages.groupBy(*key).agg(*[F.expr(f"max({kind}) as {kind}") for kind in kinds])
 
 
 def line_item_columns() -> list[Column]:
-    """The flat items over `latest_figures`, with the two that are derived from them."""
+    """The flat items of a `balance` and an `income` struct, and two derived from them."""
     return [
         F.expr(text)
         for text in (
@@ -128,31 +134,32 @@ def line_item_columns() -> list[Column]:
 
 def line_items(pages: DataFrame) -> DataFrame:
     """The balance and income items of each company and season."""
-    latest = latest_figures(page_figures(usable_statements(pages, *ITEM_LABELS)))
+    latest = latest_figures(season_figures(usable_statements(pages, *ITEM_LABELS)), SEASON_KEY)
     return latest.select(*SEASON_KEY, *line_item_columns())
 
 
 def company_dividends(pages: DataFrame) -> DataFrame:
     """The cash per share in the newest resolution of each dividend statement."""
-    dividend = amount(F.expr(f"get(rows[0].cells, {_CASH_DIVIDEND_CELL})")).alias("dividend")
+    dividend = figures("dividend")["dividend"].alias("dividend")
     n_rows = F.expr("bigint(size(rows)) as n_rows")
     return standing(usable_statements(pages, "dividend"), dividend, n_rows).selectExpr(
         "symbol", "fiscal_year", "period_no as season", "dividend", "n_rows", "page_id"
     )
 
 
-def insider_holdings(pages: DataFrame) -> DataFrame:
-    """The shares `held` by directors and supervisors in each month.
+def insider_holding(held: str) -> Column:
+    """A tenth of the shares held.
 
-    `insider_holding` is a tenth of that. Statements count shares in thousands, so dividing it by
-    their `shares` gives a percentage.
+    Statements count shares in thousands, so dividing this by their `shares` gives a percentage.
     """
-    held = _figure([INSIDERS_LABEL]).alias("held")
-    return standing(usable_statements(pages, "holdings"), held).selectExpr(
-        "symbol",
-        "fiscal_year",
-        "period_no as month_no",
-        "held",
-        "double(held) / 10 as insider_holding",
-        "page_id",
+    return F.expr(f"double({held}) / 10 as insider_holding")
+
+
+def insider_holdings(pages: DataFrame) -> DataFrame:
+    """The shares `held` by directors and supervisors in each month."""
+    held = figures("holdings")["held"].alias("held")
+    return (
+        standing(usable_statements(pages, "holdings"), held)
+        .withColumnRenamed("period_no", "month_no")
+        .select("symbol", "fiscal_year", "month_no", "held", insider_holding("held"), "page_id")
     )

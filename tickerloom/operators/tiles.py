@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import lookup
+
 TILE_ROWS = 1024
 
 
@@ -42,9 +44,11 @@ def map_tiles(
         seeks = tile["_seeks"]
         return match(tile.filter(seeks), tile.filter(pc.invert(seeks)).sort_by("symbol"))
 
+    # Rows that are already partitioned by group would otherwise keep all its tiles in one task.
     return (
-        rows.join(parts, group)
+        lookup(rows, parts, [group], "inner")
         .selectExpr("* except (is_candidate, _down, _across)", f"inline({tiles})")
+        .repartition(group, "_i", "_j")
         .groupBy(group, "_i", "_j")
         .applyInArrow(on_tile, schema)
     )

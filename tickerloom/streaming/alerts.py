@@ -10,7 +10,7 @@ from tickerloom.sinks.table import Table
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.symbol_list import read_watchlist
 from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
-from tickerloom.workspace import cached
+from tickerloom.workspace import cached, materialize
 
 _KEY = ["symbol", "bar_no"]
 _DETAILS = "struct(trade_date, close_price, ma5, ma63)"
@@ -46,8 +46,9 @@ def alert_on_breakouts(
     def revise(batch: DataFrame) -> None:
         with cached(watched(batch, read_watchlist(spark, watchlist))) as arrived:
             seen.append(new_bars(arrived, seen.read(), ["trade_date", "volume"]))
-            due = first_of_each_run(breakout_history(watched(seen.read(), arrived)))
-            alerts.upsert(_changes(watched(standing(), arrived), due))
+            touched = materialize(arrived.select("symbol").distinct())
+        due = first_of_each_run(breakout_history(watched(seen.read(), touched)))
+        alerts.upsert(_changes(watched(standing(), touched), due))
 
     landed = stream_feed(spark, bars, "daily_bars", pace.files_per_batch)
     for_each_batch(landed, revise, output, pace)

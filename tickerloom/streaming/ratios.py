@@ -25,18 +25,18 @@ def track_statement_ratios(
     """
     landed = stream_feed(spark, pages, "statement_pages", pace.files_per_batch)
     read = statements.read_statements(landed.where(landed["kind"].isin(*ITEM_LABELS)))
-    schema = _with_ratios(statements.page_figures(read)).schema
+    schema = _with_ratios(statements.season_figures(read)).schema
     table = Table(spark, output, schema, key=SEASON_KEY)
 
     def merge(batch: DataFrame) -> None:
         with cached(batch):
             quarantine(batch, output, "page_id", "statement")
-            figures = statements.page_figures(batch.where("reason is null"))
+            figures = statements.season_figures(batch.where("reason is null"))
             if table.exists():
                 stored = stored_under(figures, table.read(), SEASON_KEY)
                 touched = stored.join(figures, list(SEASON_KEY), "left_semi")
                 figures = figures.unionByName(touched.drop(*_RATIOS))
-            table.upsert(_with_ratios(statements.latest_figures(figures)))
+            table.upsert(_with_ratios(statements.latest_figures(figures, SEASON_KEY)))
 
     for_each_batch(read, merge, output, pace)
     page_ids = ["balance.page_id as balance_page_id", "income.page_id as income_page_id"]
