@@ -115,10 +115,11 @@ def stopping_after(n_writes):
     write, finished = Table._write, []
 
     def write_then_stop(table, rows, mode):
-        write(table, rows, mode)
+        batch = write(table, rows, mode)
         finished.append(table.location)
         if len(finished) >= n_writes:
             raise Stopped("stopped on purpose")
+        return batch
 
     with mock.patch.object(Table, "_write", write_then_stop):
         with pytest.raises(Exception, match="stopped on purpose"):

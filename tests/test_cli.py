@@ -45,11 +45,12 @@ def test_from_listing_and_snapshots_to_hits(spark, tmp_path, put, run, capsys):
     put_closes(put, {date(2023, 1, 2) + timedelta(weeks=n): 100 + n // 62 for n in range(63)})
     run("build-symbol-list --pages ~/listing --output ~/list")
     run("stream-quotes --snapshots ~/quotes --store ~/prices --files-per-batch 40")
-    run("--show 5 screen --watchlist ~/list --store ~/prices --output ~/hits")
+    run("screen --watchlist ~/list --store ~/prices --output ~/hits")
+    run("view --table ~/hits --where symbol='0050'")
 
     assert "|0050  |2024-03-11|101.0000" in capsys.readouterr().out
     assert_same_rows(
-        Table(spark, f"{tmp_path}/hits").read().select("symbol", "ma5"), [("0050", 100.2)]
+        Table.open(spark, f"{tmp_path}/hits").read().select("symbol", "ma5"), [("0050", 100.2)]
     )
 
 
@@ -75,7 +76,7 @@ def test_ratios_worked_out_by_hand(spark, tmp_path, put, run, eps, payout, price
 
     ratios = 0.15, payout, 0.05, price_earnings, 0.6, 20.0, 24.0
     assert_same_rows(
-        Table(spark, f"{tmp_path}/out").read(), [(1, "0050", 2023, 4, 12, 30.0, *ratios)]
+        Table.open(spark, f"{tmp_path}/out").read(), [(1, "0050", 2023, 4, 12, 30.0, *ratios)]
     )
 
 
@@ -91,14 +92,15 @@ def test_market_page_files(spark, tmp_path, put, run):
     page = table("公司代號|公司名稱|當月營收|||", "0050|名|1,000")
     put("pages/main/revenue/98/11.html", page, "big5")
     run("load-revenue --pages ~/pages --output ~/revenue")
-    stored = Table(spark, f"{tmp_path}/revenue").read()
+    stored = Table.open(spark, f"{tmp_path}/revenue").read()
     found = rows_of(stored.select("board", "fiscal_year", "month_no", "symbol", "revenue"))
     assert found == [("main", 2009, 11, "0050", 1000)]
 
 
 def test_a_query_by_name(spark, awkward_dir, awkward_tables, tmp_path, run):
     run(f"query reporting_periods --data-dir {awkward_dir} --output ~/out")
-    assert Table(spark, f"{tmp_path}/out").read().count() == len(awkward_tables["ratio_requests"])
+    written = Table.open(spark, f"{tmp_path}/out").read()
+    assert written.count() == len(awkward_tables["ratio_requests"])
 
 
 @pytest.mark.parametrize("command", [*cli.JOBS, "query"])

@@ -122,6 +122,10 @@ def test_the_archive_keeps_bodies_unchanged(spark, awkward_tables, awkward_dir,
     assert_same_rows(files.select("file_id", "board", "landed_at", "body"), standing)
     assert list(tmp_path.glob("*/*/trade_date=2024-*/*.json"))
 
+    board, day, _, response_id, *_ = expected_rows("archive_daily_quotes", awkward_dir)[0]
+    [retrieved] = quotes.retrieve_snapshot(spark, str(tmp_path), board, day).collect()
+    assert retrieved.body == responses[response_id][-1]
+
 
 def test_merging_by_date_survives_stops_and_late_files(
     spark, awkward_tables, awkward_dir, tmp_path
@@ -145,8 +149,9 @@ def test_the_evening_run_can_be_stopped_after_any_write(spark, awkward_dir, tmp_
         return lambda: evening.daily_close(spark, *places, f"{folder}/hits", "tonight")
 
     def tables(folder):
-        archive = snapshot_archive(spark, f"{folder}/archive").read()
-        return archive, read_bars(spark, f"{folder}/store"), Table(spark, f"{folder}/hits").read()
+        return [
+            Table.open(spark, f"{folder}/{name}").read() for name in ("archive", "store", "hits")
+        ]
 
     runner(tmp_path / "smooth")()
     run = runner(tmp_path / "stopped")
@@ -187,7 +192,7 @@ def test_repair_touches_only_its_days_and_only_once(spark, awkward_dir, tmp_path
     totals |= {row[:2]: row[-3:] for row in rows_of(brokers.repair_days(spark, reports, store))}
 
     assert brokers.repair_days(spark, reports, store).collect() == []
-    compacted = maintenance.compact_store(spark, "brokers", store)
+    compacted = maintenance.compact_table(spark, store)
     assert_same_rows(day_totals(compacted), [day + sums for day, sums in totals.items()])
 
 

@@ -29,11 +29,11 @@ def files(table):
     return {path for path in Path(table.location).rglob("*") if path.is_file()}
 
 
-def test_an_unwritten_table_is_empty_if_declared_and_missing_if_not(spark, table):
+def test_an_unwritten_table_is_empty_but_cannot_be_opened(spark, table):
     assert not table.exists()
     assert table.read().collect() == []
     with pytest.raises(FileNotFoundError):
-        Table(spark, table.location).read()
+        Table.open(spark, table.location)
 
 
 def test_upsert_replaces_all_rows_of_its_keys_and_no_others(table, rows):
@@ -42,8 +42,21 @@ def test_upsert_replaces_all_rows_of_its_keys_and_no_others(table, rows):
     table.append(rows(("b", 1)))
     table.upsert(rows(("c", 3), ("c", 4)))
     table.upsert(rows(("a", 9)).limit(0))
-    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("b", 1), ("c", 3), ("c", 4)])
-    assert table.last_write().collect() == []
+    for view in (table, Table.open(table.spark, table.location)):
+        assert_same_rows(view.read(), [("a", 2), ("b", 1), ("b", 1), ("c", 3), ("c", 4)])
+
+
+def test_append_returns_only_what_it_added(table, rows):
+    assert_same_rows(table.append(rows(("a", 1))), [("a", 1)])
+    assert table.append(rows(("a", 2)).limit(0)).collect() == []
+
+
+def test_a_table_can_compact_itself(table, rows):
+    table.compact_after = 2
+    for version in range(3):
+        table.upsert(rows(("a", version), (str(version), 0)))
+    assert all("batch_mode=replace" in path for path in table.read().inputFiles())
+    assert_same_rows(table.read(), [("a", 2), ("0", 0), ("1", 0), ("2", 0)])
 
 
 def test_an_older_version_replaces_nothing(table, rows):
@@ -57,7 +70,7 @@ def test_replace_and_compact_delete_nothing(table, rows):
     earlier, kept = table.read(), files(table)
     table.upsert(rows(("a", 2)))
     table.compact()
-    assert_same_rows(table.last_write(), [("a", 2), ("b", 1)])
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
     table.replace(rows(("z", 1)))
     assert_same_rows(table.read(), [("z", 1)])
     assert_same_rows(earlier, [("a", 1), ("b", 1)])

@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 
@@ -37,6 +38,7 @@ JOBS = {
     "build-symbol-list": listings.build_symbol_list,
     "update-symbol-history": listings.update_symbol_history,
     "archive-quotes": quotes.archive_quotes,
+    "retrieve-snapshot": quotes.retrieve_snapshot,
     "load-quotes": quotes.load_quotes,
     "merge-quotes-by-date": quotes.merge_quotes_by_date,
     "screen": screening.screen_watchlist,
@@ -69,12 +71,42 @@ JOBS = {
     "stream-statement-ratios": ratios.track_statement_ratios,
     "stream-feed-matches": matching.match_feeds,
     "adopt-history": maintenance.adopt_history,
-    "compact-store": maintenance.compact_store,
+    "compact": maintenance.compact_table,
+    "view": maintenance.view_table,
+}
+_READ_ONLY = {quotes.retrieve_snapshot, maintenance.view_table}
+
+_OPTION_HELP = {
+    "archive": "the archive of quote snapshots",
+    "as_of": "the day on which the question is asked",
+    "bars": "a Parquet folder in which daily bars land",
+    "cutoff": "the first day that is held out from training",
+    "existing": "the Parquet table to start from",
+    "held_out": "latest months kept back as a test; 0 forecasts the future",
+    "hits": "where to write the symbols that pass",
+    "long": "bars in the long average",
+    "max_delay": "how long to wait for the other feed, such as '30 days'; else for good",
+    "model": "where the model is saved",
+    "opening_bars": "a price store from which a new store is first filled",
+    "output": "where to write the result",
+    "pages": "landed pages: a folder of files or a .parquet table",
+    "reports": "landed broker reports: a folder of files or a .parquet table",
+    "requests": "a Parquet table of ratio requests",
+    "responses": "a Parquet table of the quote feed's answers",
+    "run_id": "a name for this run, such as its date; repeat it to resume",
+    "short": "bars in the short average",
+    "since": "the earliest archived date to load",
+    "snapshots": "landed quote snapshots: a folder of files or a .parquet table",
+    "store": "the price or broker store",
+    "trades": "a Parquet folder in which broker records land",
+    "watchlist": "the symbol list: headerless CSV or a .parquet table",
 }
 
+_DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENT_TYPES = {
     int: {"type": int},
-    datetime.date: {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime.date: _DATE,
+    datetime.date | None: _DATE,
     list[str]: {"nargs": "+"},
 }
 
@@ -82,13 +114,13 @@ _ARGUMENT_TYPES = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("tickerloom", description="Equity-market data jobs on Spark.")
-    parser.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in JOBS.items():
         command = _add_command(commands, name, job)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
+        _add_show(command, 20 if job in _READ_ONLY else 0)
 
     by_name = _add_command(commands, "query", run_query)
     queries = by_name.add_subparsers(required=True, metavar="name")
@@ -96,7 +128,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(queries, name, query)
         command.set_defaults(job=run_query, name=name)
         command.add_argument("--data-dir", required=True, help="the folder of the standard tables")
-        command.add_argument("--output", help="where to write the result")
+        command.add_argument("--output", help=_OPTION_HELP["output"])
+        _add_show(command, 20)
     return parser
 
 
@@ -106,6 +139,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, n_shown = options.pop("job"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickerloom").setLevel(logging.INFO)
     result = job(SparkSession.builder.getOrCreate(), **options)
     if n_shown:
         result.show(n_shown, truncate=False)
@@ -116,6 +151,10 @@ def _add_command(commands, name: str, function) -> argparse.ArgumentParser:
     return commands.add_parser(name, help=description.splitlines()[0], description=description)
 
 
+def _add_show(command: argparse.ArgumentParser, default: int) -> None:
+    command.add_argument("--show", type=int, default=default, metavar="N", help="print N rows")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
@@ -124,8 +163,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     settings = dict(_ARGUMENT_TYPES.get(parameter.annotation, {}))
     if typing.get_origin(parameter.annotation) is typing.Literal:
         settings["choices"] = typing.get_args(parameter.annotation)
+    settings["help"] = _OPTION_HELP.get(parameter.name, "")
     if parameter.default is parameter.empty:
         settings["required"] = True
-    else:
-        settings |= {"default": parameter.default, "help": f"default: {parameter.default}"}
+    elif parameter.default is not None:
+        settings["default"] = parameter.default
+        settings["help"] += " (default: %(default)s)"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)

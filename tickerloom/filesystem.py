@@ -14,10 +14,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
+    """How many files there are at or under `location`, and their total size."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -20,21 +20,18 @@ def load_reports(spark: SparkSession, watchlist: str, reports: str, store: str)
 
     Returns the records that this run added.
     """
-    trades = broker_store(spark, store)
     landed = read_feed(spark, reports, "broker_reports")
-    add_reports(landed, read_watchlist(spark, watchlist), trades)
-    return trades.last_write().select(
-        *DAY, "record_no", "broker", "price", "buy", "sell", "report_id"
-    )
+    added = add_reports(landed, read_watchlist(spark, watchlist), broker_store(spark, store))
+    return added.select(*DAY, "record_no", "broker", "price", "buy", "sell", "report_id")
 
 
-def add_reports(reports: DataFrame, watchlist: DataFrame, trades: Table) -> None:
-    """Quarantine the held-back `reports` and append the others' new days to `trades`."""
+def add_reports(reports: DataFrame, watchlist: DataFrame, trades: Table) -> DataFrame:
+    """Quarantine the held-back `reports`, and append and return the others' new records."""
     wanted = broker_loads.wanted_reports(reports, watchlist, trades.read())
     with cached(parse_reports(wanted)) as parsed:
         held_back = parsed.where("reason <> 'no_data'")
         quarantine(held_back, trades.location, "report_id", "broker_report")
-        trades.append(broker_loads.first_usable_records(parsed).select(*trades.schema.names))
+        return trades.append(broker_loads.first_usable_records(parsed).select(*trades.schema.names))
 
 
 def repair_days(spark: SparkSession, reports: str, store: str) -> DataFrame:

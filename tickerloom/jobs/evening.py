@@ -1,5 +1,7 @@
 """The evening run, from the quote feed to the list of hits."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,21 @@ def daily_close(
     store: str,
     hits: str,
     run_id: str,
+    since: datetime.date | None = None,
 ) -> DataFrame:
     """Archive the feed, load all snapshots, screen the watchlist and show what changed.
 
     Every step skips what is already done, and added bars are stamped with `run_id`. So a run
     that is started again under the same id ends with the same tables and the same summary.
+    `since` spares a long archive from being read before that date.
     """
     archive_quotes(spark, responses, archive)
     prices = price_store(spark, store)
     add_snapshots(read_feed(spark, snapshots, "quote_files"), prices, run_id=run_id)
-    archived = archived_files(snapshot_archive(spark, archive).read())
-    add_snapshots(archived, prices, source="archived_snapshot", run_id=run_id)
+    archived = snapshot_archive(spark, archive).read()
+    if since:
+        archived = archived.where(F.col("trade_date") >= since)
+    add_snapshots(archived_files(archived), prices, source="archived_snapshot", run_id=run_id)
 
     bars = watched(prices.read(), read_watchlist(spark, watchlist))
     is_new = F.col("run_id").eqNullSafe(run_id)

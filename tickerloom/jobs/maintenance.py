@@ -1,17 +1,13 @@
-"""Starting a store from existing data, and keeping it quick to read."""
+"""Starting a store from existing data, looking into tables, and keeping them quick to read."""
 
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sinks import stores
+from tickerloom.sinks.table import Table
 
-_STORES = {
-    "prices": stores.price_store,
-    "dated-prices": stores.dated_price_store,
-    "brokers": stores.broker_store,
-    "archive": stores.snapshot_archive,
-}
+_STORES = {"prices": stores.price_store, "brokers": stores.broker_store}
 
 
 def adopt_history(
@@ -23,12 +19,13 @@ def adopt_history(
     return table.read()
 
 
-def compact_store(
-    spark: SparkSession, kind: Literal["prices", "dated-prices", "brokers", "archive"], store: str
-) -> DataFrame:
-    """Rewrite a store as one batch, after which its earlier batch folders are no longer read."""
-    table = _STORES[kind](spark, store)
-    if not table.exists():
-        raise FileNotFoundError(f"no store at {store}")
-    table.compact()
-    return table.read()
+def compact_table(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite a store or other table as one batch; its earlier batches are then no longer read."""
+    opened = Table.open(spark, table)
+    opened.compact()
+    return opened.read()
+
+
+def view_table(spark: SparkSession, table: str, where: str = "true") -> DataFrame:
+    """Select current rows of a table by a SQL condition, such as "symbol = '0050'"."""
+    return Table.open(spark, table).read().where(where)

@@ -1,5 +1,6 @@
 """Jobs that take the quote feed into the archive and the price stores."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ def archive_quotes(spark: SparkSession, responses: str, archive: str) -> DataFra
     return quote_loads.standing_snapshots(table.read())
 
 
+def retrieve_snapshot(
+    spark: SparkSession, archive: str, board: str, trade_date: datetime.date
+) -> DataFrame:
+    """The archived snapshot of one board and date, with its body as the feed sent it."""
+    wanted = (F.col("board") == board) & (F.col("trade_date") == trade_date)
+    return quote_loads.archived_files(Table.open(spark, archive).read().where(wanted))
+
+
 def load_quotes(spark: SparkSession, snapshots: str, store: str) -> DataFrame:
     """Add weekday snapshots to the price store, skipping prices that it already holds.
 

@@ -13,10 +13,13 @@ def quarantine_table(spark: SparkSession, table_location: str) -> Table:
 
     `source_id` names the file, response, report or page. `record_no` is null if all of it is bad.
     """
-    return Table(spark, f"{table_location}/quarantine", _SCHEMA, key=("source", "source_id"))
+    location = f"{table_location}/quarantine"
+    return Table(spark, location, _SCHEMA, key=("source", "source_id"), partition_by=("source",))
 
 
-def quarantine(rows: DataFrame, table_location: str, id_column: str, source: str | None = None):
+def quarantine(
+    rows: DataFrame, table_location: str, id_column: str, source: str | None = None
+) -> None:
     """Keep the `content` of those `rows` that have a `reason`. Seeing one again lists it once.
 
     Without `source`, the rows name theirs in a column of that name.

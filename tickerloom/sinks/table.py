@@ -1,20 +1,24 @@
 """A table kept as a folder of numbered batches.
 
+    <location>/batch_no=1/_table.json
     <location>/batch_no=1/batch_mode=replace/part-*.parquet
+    <location>/batch_no=2/_table.json
     <location>/batch_no=2/batch_mode=upsert/part-*.parquet
 
 Each write is one ordinary Spark write into a new folder, and counts only once Spark has left
 its `_SUCCESS` marker there. So a write is seen whole or not at all, and a stop never loses what
 was stored, which Spark's overwrite modes cannot promise. Nothing is ever deleted: folders before
-the last `replace`, and unfinished ones, are ignored and may be cleared at any time.
+the last `replace` are ignored, and whoever runs the jobs may clear them.
 
 A table takes one writer at a time.
 """
 
+import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +26,10 @@ from pyspark.sql.types import StructType
 
 from tickerloom import filesystem
 
+_log = logging.getLogger(__name__)
+
 _BATCH_FOLDER = re.compile(r"/batch_no=(\d+)/batch_mode=(\w+)$")
+_LAYOUT = ("key", "partition_by", "sort_by", "file_format", "options", "compact_after")
 
 
 class _Batch(NamedTuple):
@@ -33,10 +40,11 @@ class _Batch(NamedTuple):
 
 @dataclass
 class Table:
-    """A table at `location`. Declare `schema` to be able to read it before its first write.
+    """The table at `location`. Without a `schema` it takes that of the first rows written.
 
     `key` names the non-null columns that `upsert` replaces by; a key may have many rows.
     `partition_by` makes folders and `sort_by` orders each file, so that filters skip data.
+    With `compact_after`, the table is compacted whenever it has more batches than that.
     """
 
     spark: SparkSession
@@ -47,11 +55,22 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Self:
+        """An existing table, as its latest writer defined it."""
+        table = cls(spark, location)
+        batches = table._live_batches()
+        if not batches:
+            raise FileNotFoundError(f"no table at {location}")
+        definition = json.loads(filesystem.read_text(spark, table._definition(batches[-1].number)))
+        return cls(spark, location, StructType.fromJson(definition.pop("schema")), **definition)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_batches())
@@ -60,14 +79,12 @@ class Table:
         """The current rows. The result stays as it is when the table is written again."""
         batches = self._live_batches()
         if not batches:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table at {self.location}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.createDataFrame([], self._known_schema()).limit(0)
 
         first, *later = batches
         if first.mode == "link":
             target = filesystem.read_text(self.spark, f"{first.folder}/target")
-            rows = self._load([target], self.schema)
+            rows = self._load([target], self._known_schema())
             if later:
                 rows = rows.withColumn("batch_no", F.lit(first.number))
                 rows = rows.unionByName(self._scan(later))
@@ -80,17 +97,13 @@ class Table:
             rows = (
                 rows.join(newest, list(self.key), "left")
                 .where("_newest is null or batch_no >= _newest")
-                .select(*rows.columns)
+                .selectExpr(*rows.columns)
             )
         return rows.drop("batch_no")
 
-    def last_write(self) -> DataFrame:
-        """The rows that the latest finished write brought."""
-        return self._scan(self._live_batches()[-1:]).drop("batch_no")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`."""
-        self._write(rows, "append")
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows`, and return them as stored."""
+        return self._scan([self._write(rows, "append")]).drop("batch_no")
 
     def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Let `rows` replace all stored rows of their keys.
@@ -106,7 +119,7 @@ class Table:
             rows = (
                 rows.join(stored, list(self.key), "left")
                 .where(f"_stored is null or {version} > _stored")
-                .select(*rows.columns)
+                .selectExpr(*rows.columns)
             )
         self._write(rows, "upsert")
 
@@ -125,50 +138,61 @@ class Table:
         found = filesystem.glob(self.spark, existing)
         if len(found) != 1:
             raise FileNotFoundError(f"{existing} is not one file or folder")
-        folder = self._next_folder("link")
+        folder = self._begin("link").folder
         filesystem.create_text(self.spark, f"{folder}/target", found[0])
         filesystem.create_text(self.spark, f"{folder}/_SUCCESS", "")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> _Batch:
         if self.schema is None:
             self.schema = rows.schema
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        batch = self._begin(mode)
         (
             rows.write.format(self.file_format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(self._next_folder(mode))
+            .save(batch.folder)
         )
-
-    def _load(self, paths: list[str], schema: StructType | None, **options: str) -> DataFrame:
+        _log.info("wrote %s", batch.folder)
+        if self.compact_after and len(self._live_batches()) > self.compact_after:
+            self.compact()
+        return batch
+
+    def _begin(self, mode: str) -> _Batch:
+        """Claim the next number, past those of unfinished batches too, by defining the table."""
+        claimed = filesystem.glob(self.spark, f"{self.location}/batch_no=*")
+        number = 1 + max((int(folder.rpartition("=")[2]) for folder in claimed), default=0)
+        layout = {name: getattr(self, name) for name in _LAYOUT}
+        definition = json.dumps(layout | {"schema": self.schema.jsonValue()})
+        filesystem.create_text(self.spark, self._definition(number), definition)
+        return _Batch(number, mode, f"{self.location}/batch_no={number}/batch_mode={mode}")
+
+    def _definition(self, number: int) -> str:
+        return f"{self.location}/batch_no={number}/_table.json"
+
+    def _known_schema(self) -> StructType:
+        return Table.open(self.spark, self.location).schema if self.schema is None else self.schema
+
+    def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         """The rows of `batches` with their `batch_no`, in the declared order of columns."""
-        folders = [batch.folder for batch in batches]
-        if self.schema is None:
-            return self._load(folders, None, basePath=self.location).drop("batch_mode")
-        numbered = StructType([*self.schema.fields]).add("batch_no", "integer")
-        return self._load(folders, numbered, basePath=self.location).selectExpr(*numbered.names)
-
-    def _batches(self, marker: str = "") -> list[_Batch]:
-        paths = filesystem.glob(self.spark, f"{self.location}/batch_no=*/batch_mode=*{marker}")
-        matches = (_BATCH_FOLDER.search(path.removesuffix(marker)) for path in paths)
-        return sorted(_Batch(int(found[1]), found[2], found.string) for found in matches if found)
+        numbered = StructType([*self._known_schema().fields]).add("batch_no", "integer")
+        rows = self._load([batch.folder for batch in batches], numbered, basePath=self.location)
+        return rows.selectExpr(*numbered.names)
 
     def _live_batches(self) -> list[_Batch]:
-        finished = self._batches("/_SUCCESS")
+        markers = filesystem.glob(self.spark, f"{self.location}/batch_no=*/batch_mode=*/_SUCCESS")
+        matches = (_BATCH_FOLDER.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        finished = sorted(_Batch(int(found[1]), found[2], found.string) for found in matches)
         restarts = [i for i, batch in enumerate(finished) if batch.mode == "replace"]
         return finished[max(restarts, default=0) :]
 
-    def _next_folder(self, mode: str) -> str:
-        number = max((batch.number for batch in self._batches()), default=0) + 1
-        return f"{self.location}/batch_no={number}/batch_mode={mode}"
-
 
 def publish(rows: DataFrame, location: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `location` with `rows`, and return them as stored."""

@@ -58,8 +58,8 @@ def _spread(rows: DataFrame, location: str, name: str) -> DataFrame:
     if name not in _DOCUMENT_IDS:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = filesystem.size_in_bytes(rows.sparkSession, location)
+    n_files, size = filesystem.files_and_bytes(rows.sparkSession, location)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks <= 1 or size >= cores * _ROW_GROUP_BYTES:
+    if tasks <= max(n_files, size // _ROW_GROUP_BYTES):
         return rows
     return rows.repartition(tasks, _DOCUMENT_IDS[name])

@@ -17,7 +17,7 @@ from tickerloom.sources.broker_reports import usable_reports, with_trade_date
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
+from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
 
 
 def track_latest_quotes(
@@ -80,6 +80,7 @@ def track_report_coverage(
 
 
 def _keep_current(aggregate: DataFrame, key: list[str], output: str, pace: Pace) -> DataFrame:
-    table = Table(aggregate.sparkSession, output, aggregate.schema, key=key)
+    spark = aggregate.sparkSession
+    table = Table(spark, output, aggregate.schema, key=key, compact_after=COMPACT_AFTER)
     for_each_batch(aggregate, table.upsert, output, pace)
     return table.read()

@@ -9,7 +9,7 @@ from tickerloom.schemas import DAILY_BARS, PRICE
 from tickerloom.sinks.table import Table
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
+from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
 from tickerloom.workspace import cached, materialize
 
 _KEY = ["symbol", "bar_no"]
@@ -19,13 +19,13 @@ _DETAILS = "struct(trade_date, close_price, ma5, ma63)"
 def alert_table(spark: SparkSession, location: str) -> Table:
     """Every alert ever raised; `is_standing` turns false when a late bar withdraws it.
 
-    Each write holds only what a batch changed, so `last_write` is the feed of news.
+    Each upsert holds only what a batch changed, so those folders are also a feed of the news.
     """
     schema = (
         f"symbol string, bar_no int, trade_date date, close_price {PRICE}, "
         "ma5 double, ma63 double, is_standing boolean"
     )
-    return Table(spark, location, schema, key=_KEY)
+    return Table(spark, location, schema, key=_KEY, compact_after=COMPACT_AFTER)
 
 
 def alert_on_breakouts(

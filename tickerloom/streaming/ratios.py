@@ -9,7 +9,7 @@ from tickerloom.operators.statements import ITEM_LABELS, SEASON_KEY
 from tickerloom.sinks.quarantine import quarantine
 from tickerloom.sinks.table import Table
 from tickerloom.sources.feeds import stream_feed
-from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
+from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
 from tickerloom.workspace import cached
 
 _RATIOS = ("return_on_equity", "debt_ratio", "net_worth_per_share")
@@ -26,7 +26,7 @@ def track_statement_ratios(
     landed = stream_feed(spark, pages, "statement_pages", pace.files_per_batch)
     read = statements.read_statements(landed.where(landed["kind"].isin(*ITEM_LABELS)))
     schema = _with_ratios(statements.season_figures(read)).schema
-    table = Table(spark, output, schema, key=SEASON_KEY)
+    table = Table(spark, output, schema, key=SEASON_KEY, compact_after=COMPACT_AFTER)
 
     def merge(batch: DataFrame) -> None:
         with cached(batch):

@@ -20,6 +20,9 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A stream writes a batch folder each time, so its result table is compacted after this many.
+COMPACT_AFTER = 64
+
 
 def run(writer: DataStreamWriter, table_location: str, pace: Pace) -> None:
     """Run a stream, resuming from the checkpoint kept beside the table that it feeds."""
