@@ -16,12 +16,16 @@ AS_IF_HUGE = {
 }
 SIZE_DEPENDENT = [
     "annual_ratio_ranks",
+    "bar_quality_audit",
     "breakout_candles",
     "breakout_forward_returns",
     "breakout_holding_periods",
     "broker_market_share",
     "broker_profit_ranking",
+    "broker_report_audit",
+    "fundamental_ratios",
     "industry_returns",
+    "load_broker_reports",
     "load_daily_quotes",
     "money_flow_rank",
     "screen_diagnostics",

@@ -123,14 +123,11 @@ def test_report_coverage(spark, awkward_tables, awkward_dir, watchlist, output,
     assert_same_rows(coverage, expected_rows("stream_report_coverage", awkward_dir))
 
 
-@pytest.mark.parametrize(("max_delay", "arrange"), [(None, list), ("3 days", by_arrival)])
-def test_feeds_match_across_batches(
-    spark, awkward_tables, awkward_dir, tmp_path, output, max_delay, arrange
-):
-    feeds = {
-        name: thirds(arrange(awkward_tables[name])) for name in ("quote_files", "broker_reports")
-    }
-    for number in range(3):
+def test_feeds_match_across_batches(spark, awkward_tables, awkward_dir, tmp_path, output):
+    feeds = {name: thirds(awkward_tables[name]) for name in ("quote_files", "broker_reports")}
+    for number, n_writes in enumerate([1, 2, 1]):
         locations = [land(tmp_path, name, parts[number], number) for name, parts in feeds.items()]
-        matches = matching.match_feeds(spark, *locations, output, max_delay)
+        with stopping_after(n_writes):
+            matching.match_feeds(spark, *locations, output)
+        matches = matching.match_feeds(spark, *locations, output)
     assert_same_rows(matches, expected_rows("stream_quote_broker_match", awkward_dir))

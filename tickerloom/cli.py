@@ -85,7 +85,6 @@ _OPTION_HELP = {
     "held_out": "latest months kept back as a test; 0 forecasts the future",
     "hits": "where to write the symbols that pass",
     "long": "bars in the long average",
-    "max_delay": "how long to wait for the other feed, such as '30 days'; else for good",
     "model": "where the model is saved",
     "opening_bars": "a price store from which a new store is first filled",
     "output": "where to write the result",

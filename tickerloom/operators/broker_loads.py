@@ -52,8 +52,7 @@ def audit_broker_reports(reports: DataFrame, watchlist: DataFrame, stored: DataF
                       when is_stored then 'already_stored'
                       when is_first then 'loaded' else 'duplicate' end"""
     return (
-        parsed.join(listed, "symbol", "left")
-        .join(loaded, DAY, "left")
+        lookup(lookup(parsed, listed, ["symbol"], "left"), loaded, DAY, "left")
         .join(firsts.selectExpr("report_id", "true as is_first"), "report_id", "left")
         .selectExpr("report_id", *DAY, f"{outcome} as outcome", "n_records")
     )

@@ -46,7 +46,7 @@ def scan_in_order(
     `after` later rows. `totals` names running sums over the whole group so far, which may use
     those columns; nulls count as 0. A caller that knows the `largest_group` saves a count.
     """
-    keys = list(keys)
+    rows, keys = rows.drop(number_as, "n_rows"), list(keys)
     addends = {name: F.coalesce(value, F.lit(0)) for name, value in (totals or {}).items()}
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     if largest_group is not None and largest_group <= limit:

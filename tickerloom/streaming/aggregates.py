@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_date
+from tickerloom.operators.joins import on_dates_of
 from tickerloom.operators.quote_loads import BY_DATE
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import PRICES
 from tickerloom.sinks.table import Table
-from tickerloom.sources.broker_reports import usable_reports, with_trade_date
+from tickerloom.sources.broker_reports import parse_reports
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
 from tickerloom.sources.symbol_list import read_watchlist
 from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
+from tickerloom.workspace import cached
 
 
 def track_latest_quotes(
@@ -56,31 +58,50 @@ def track_weekly_flows(
 def track_report_coverage(
     spark: SparkSession, watchlist: str, reports: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep, per day, the downloads so far and the share of the watchlist with a usable report."""
+    """Keep, per day, the downloads so far and the share of the watchlist with a usable report.
+
+    The same counts per symbol and day are kept in `symbols` under `output`.
+    """
     listed = read_watchlist(spark, watchlist)
     n_listed = listed.selectExpr("count(distinct symbol)").first()[0]
     landed = stream_feed(spark, reports, "broker_reports", pace.files_per_batch)
-    dated = with_trade_date(watched(landed, listed)).where("trade_date is not null")
-
-    downloads = dated.select(
-        "trade_date", (utc_date("fetched_at") > F.col("trade_date")).alias("is_late")
-    )
-    covered = usable_reports(dated).select("trade_date", "symbol").dropDuplicates()
-    coverage = (
-        downloads.unionByName(covered, allowMissingColumns=True)
-        .groupBy("trade_date")
+    per_symbol = (
+        parse_reports(watched(landed, listed))
+        .where("trade_date is not null")
+        .groupBy("trade_date", "symbol")
         .agg(
-            F.expr("count(is_late) as n_reports"),
-            F.expr("count_if(is_late) as n_late"),
-            F.expr("count(symbol) as n_covered"),
+            F.expr("count(*) as n_reports"),
+            F.count_if(utc_date("fetched_at") > F.col("trade_date")).alias("n_late"),
+            F.expr("any(reason is null) as is_covered"),
         )
-        .withColumn("coverage", F.expr(f"try_divide(n_covered, {n_listed})"))
     )
-    return _keep_current(coverage, ["trade_date"], output, pace)
+
+    def per_day(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("trade_date").agg(
+            F.expr("sum(n_reports) as n_reports"),
+            F.expr("sum(n_late) as n_late"),
+            F.expr("count_if(is_covered) as n_covered"),
+            F.expr(f"try_divide(count_if(is_covered), {n_listed}) as coverage"),
+        )
+
+    symbols = _result_table(per_symbol, ["trade_date", "symbol"], f"{output}/symbols")
+    days = _result_table(per_day(per_symbol), ["trade_date"], output)
+
+    def roll_up(changed: DataFrame) -> None:
+        with cached(changed):
+            symbols.upsert(changed)
+            days.upsert(per_day(on_dates_of(changed, symbols.read())))
+
+    for_each_batch(per_symbol, roll_up, output, pace)
+    return days.read()
+
+
+def _result_table(aggregate: DataFrame, key: list[str], location: str) -> Table:
+    spark, schema = aggregate.sparkSession, aggregate.schema
+    return Table(spark, location, schema, key=key, sort_by=key, compact_after=COMPACT_AFTER)
 
 
 def _keep_current(aggregate: DataFrame, key: list[str], output: str, pace: Pace) -> DataFrame:
-    spark = aggregate.sparkSession
-    table = Table(spark, output, aggregate.schema, key=key, compact_after=COMPACT_AFTER)
+    table = _result_table(aggregate, key, output)
     for_each_batch(aggregate, table.upsert, output, pace)
     return table.read()

@@ -1,60 +1,94 @@
-"""The two feeds checked against each other as they arrive."""
+"""The two feeds checked against each other as they arrive.
+
+No pair may be lost for being late, so a stream-to-stream join could never forget a row. What has
+arrived is kept in a table instead, sorted by date, and a batch reads only its own dates.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import on_dates_of
+from tickerloom.sinks.table import Table
 from tickerloom.sources.broker_reports import shares_traded, usable_reports
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
-from tickerloom.streaming.runner import CATCH_UP, Pace, run
+from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
+from tickerloom.workspace import cached
+
+_MATCHES = (
+    "report_id bigint, file_id bigint, record_no int, symbol string, trade_date date, "
+    "volume bigint, buy bigint, sell bigint, agrees boolean"
+)
+_MAX_GAP_MICROS = 24 * 3600 * 10**6
 
 
 def match_feeds(
-    spark: SparkSession,
-    snapshots: str,
-    reports: str,
-    output: str,
-    max_delay: str | None = None,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, snapshots: str, reports: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair each broker report with the quotes of its symbol and date that landed within a day.
 
-    `agrees` tells whether the report's buys and sells both equal the quote's volume. A report is
-    summed to one narrow row before the join, so its records never enter the state. By default
-    nothing is too late and the state is kept for good; `max_delay`, such as '30 days', lets Spark
-    forget rows that lie further back than that.
+    `agrees` tells whether the report's buys and sells both equal the quote's volume.
     """
-    files = stream_feed(spark, snapshots, "quote_files", pace.files_per_batch)
-    quotes = accepted_quotes(snapshot_lines(files)).selectExpr(
-        "file_id", "record_no", "symbol as quoted", "trade_date as quoted_on", "landed_at", "volume"
+    arrivals = _arrivals(
+        stream_feed(spark, snapshots, "quote_files", pace.files_per_batch),
+        stream_feed(spark, reports, "broker_reports", pace.files_per_batch),
     )
-    landed = stream_feed(spark, reports, "broker_reports", pace.files_per_batch)
-    sums = [shares_traded(side).alias(side) for side in ("buy", "sell")]
-    totals = usable_reports(landed).select("report_id", "symbol", "trade_date", "fetched_at", *sums)
-    quotes = quotes.withColumn("landed_micros", F.unix_micros("landed_at"))
-    totals = totals.withColumn("fetched_micros", F.unix_micros("fetched_at"))
-    if max_delay:
-        quotes = quotes.withWatermark("landed_at", max_delay)
-        totals = totals.withWatermark("fetched_at", max_delay)
-
-    # The intervals tell Spark when it may forget a row. They follow the session's clock changes,
-    # so they are an hour wide of the mark and the last test is the exact one.
-    same_day = """symbol = quoted and trade_date = quoted_on
-                  and fetched_at >= landed_at - interval 25 hours
-                  and fetched_at <= landed_at + interval 25 hours
-                  and abs(fetched_micros - landed_micros) <= 24 * 3600 * 1000000L"""
-    matches = totals.join(quotes, F.expr(same_day)).selectExpr(
-        "report_id",
-        "file_id",
+    matches = Table(spark, output, _MATCHES, sort_by=["trade_date"])
+    seen = Table(spark, f"{output}/arrivals", arrivals.schema, sort_by=["trade_date"])
+
+    def match(batch: DataFrame) -> None:
+        with cached(batch):
+            old, matched = on_dates_of(batch, seen.read()), on_dates_of(batch, matches.read())
+            new = batch.join(old, ["is_quote", "id", "record_no"], "left_anti")
+            pairs = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
+            unmatched = pairs.join(matched, ["report_id", "file_id", "record_no"], "left_anti")
+            # Rows are marked as seen last, so a stop in between only repeats the search.
+            matches.append(unmatched)
+            seen.append(new)
+
+    for_each_batch(arrivals, match, output, pace)
+    return matches.read()
+
+
+def _arrivals(files: DataFrame, reports: DataFrame) -> DataFrame:
+    """Quotes, and reports summed to one row each, as one stream."""
+    quotes = accepted_quotes(snapshot_lines(files)).selectExpr(
+        "true as is_quote",
+        "file_id as id",
         "record_no",
         "symbol",
         "trade_date",
+        "unix_micros(landed_at) as arrived",
         "volume",
-        "buy",
-        "sell",
-        "buy = volume and sell = volume as agrees",
     )
-    # Spark's file sink logs the files of each finished batch, so no pair is ever read twice.
-    folder = f"{output}/matches"
-    run(matches.writeStream.format("parquet").option("path", folder), output, pace)
-    return spark.read.schema(matches.schema).parquet(folder)
+    totals = (
+        usable_reports(reports)
+        .withColumns({side: shares_traded(side) for side in ("buy", "sell")})
+        .selectExpr(
+            "false as is_quote",
+            "report_id as id",
+            "0 as record_no",
+            "symbol",
+            "trade_date",
+            "unix_micros(fetched_at) as arrived",
+            "buy",
+            "sell",
+        )
+    )
+    return quotes.unionByName(totals, allowMissingColumns=True)
+
+
+def _pairs(with_reports: DataFrame, with_quotes: DataFrame) -> DataFrame:
+    day = ["symbol", "trade_date"]
+    reports = with_reports.where("not is_quote").selectExpr(
+        *day, "id as report_id", "arrived as fetched", "buy", "sell"
+    )
+    quotes = with_quotes.where("is_quote").selectExpr(
+        *day, "id as file_id", "record_no", "arrived as landed", "volume"
+    )
+    return (
+        reports.join(quotes, day)
+        .where(f"abs(fetched - landed) <= {_MAX_GAP_MICROS}")
+        .select("report_id", "file_id", "record_no", *day, "volume", "buy", "sell")
+        .withColumn("agrees", F.expr("buy = volume and sell = volume"))
+    )
