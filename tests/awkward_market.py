@@ -192,7 +192,7 @@ def _report_bytes(rng):
 
 
 def _reports(rng):
-    dates = ["", "2024/04/31", "113/04/25", "2024/4/25", "{}"] + ["{:%Y/%m/%d}"] * 50
+    dates = ["", "2024/04/31", "113/04/25", "0113/04/25", "2024/4/25", "{}"] + ["{:%Y/%m/%d}"] * 50
     return [
         (
             _some_symbol(rng),

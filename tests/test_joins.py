@@ -5,13 +5,13 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, settings
 from tickerloom.operators.joins import lookup, not_stored
-from tickerloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from tickerloom.settings import MAX_BROADCAST_VALUES, MAX_GROUP_ROWS
 
 KEYS = ["symbol", "day"]
 LIMITS = {
     "broadcast": {},
-    "shuffle": {MAX_BROADCAST_ROWS.name: "1"},
-    "hot keys apart": {MAX_BROADCAST_ROWS.name: "1", MAX_GROUP_ROWS.name: "5"},
+    "shuffle": {MAX_BROADCAST_VALUES.name: "1"},
+    "hot keys apart": {MAX_BROADCAST_VALUES.name: "1", MAX_GROUP_ROWS.name: "5"},
 }
 
 

@@ -1,62 +1,85 @@
 """Each query against its SQL or brute-force twin, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from tests.catalog import EXACT, QUERIES, check_exact
 from tests.support import settings
-from tickerloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from tickerloom.settings import MAX_BROADCAST_VALUES, MAX_GROUP_ROWS
 
 # With these limits a small market takes the paths meant for a huge one.
 AS_IF_HUGE = {
     MAX_GROUP_ROWS.name: "7",
-    MAX_BROADCAST_ROWS.name: "0",
+    MAX_BROADCAST_VALUES.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
-SIZE_DEPENDENT = [
-    "annual_ratio_ranks",
-    "bar_quality_audit",
-    "breakout_candles",
-    "breakout_forward_returns",
-    "breakout_holding_periods",
-    "broker_market_share",
-    "broker_profit_ranking",
-    "broker_report_audit",
-    "fundamental_ratios",
-    "industry_returns",
-    "load_broker_reports",
-    "load_daily_quotes",
-    "money_flow_rank",
-    "screen_diagnostics",
-    "screen_parameter_sweep",
-    "statement_restatements",
-    "symbol_history",
-    "upsert_bars_by_date",
-    "volume_at_price",
-    "watchlist_history",
-]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_awkward_market(spark, awkward_dir, name):
-    assert check_exact(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_market(spark, sample_dir, name):
-    check_exact(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_split_groups_and_no_broadcasts(spark, awkward_dir, name):
+
+
+@contextmanager
+def side_by_side(request, check):
+    """Start `check(name)` for a class's selected tests, as one small query leaves cores idle."""
+    names = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward_dir):
+    with side_by_side(request, lambda name: check_exact(spark, name, awkward_dir)) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample_dir):
+    with side_by_side(request, lambda name: check_exact(spark, name, sample_dir)) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty_dir):
+    def check(name):
+        if name in EXACT:
+            check_exact(spark, name, empty_dir)
+        else:
+            assert QUERIES[name](spark, empty_dir).collect() == []
+
+    with side_by_side(request, check) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="class")
+def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):
-        check_exact(spark, name, awkward_dir)
+        yield
+
+
+class TestAwkwardMarket:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, on_awkward, name):
+        assert on_awkward[name].result() > 0
+
+
+class TestSampleMarket:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, on_sample, name):
+        on_sample[name].result()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+class TestSplitGroupsAndNoBroadcasts:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result(self, on_awkward, name):
+        assert on_awkward[name].result() > 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in EXACT:
-        check_exact(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, on_empty, name):
+        on_empty[name].result()

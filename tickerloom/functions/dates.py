@@ -1,5 +1,7 @@
 """Dates as the feeds write them. None of these depends on the session's time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def broker_report_date(text: Column | str) -> Column:
     return F.translate(F.regexp_extract(text, _SLASHED_DATE, 0), "/", "-").try_cast("date")
 
 
+def date_sql(day: datetime.date | None) -> str:
+    """A date as a SQL literal. Unlike `lit`, this also takes the early years of mistyped dates."""
+    return f"date'{day.isoformat()}'" if day else "date(null)"
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether `day` is a Saturday or Sunday. There is no holiday calendar."""
     return F.weekday(day) > 4

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import date_sql
 from tickerloom.models.broker_styles import BOARD_LOT
 from tickerloom.operators.broker_flows import ACCOUNT, DAY, by_account
 from tickerloom.operators.candles import one_bar_per_day
@@ -28,8 +29,8 @@ def unusual_activity(
     - 'broker' if its participation is unusual too, or cannot be judged for lack of bars,
     - 'market' if it only kept pace with a busy day.
     """
-    first = trades.selectExpr("min(trade_date)").first()[0]
-    traded = bars.where(F.col("trade_date") >= first).where("close_price > 0 and volume > 0")
+    first = date_sql(trades.selectExpr("min(trade_date)").first()[0])
+    traded = bars.where(f"trade_date >= {first} and close_price > 0 and volume > 0")
     volumes = one_bar_per_day(traded).select(*DAY, "volume")
     earlier = by_account().rowsBetween(-memory, -1)
 

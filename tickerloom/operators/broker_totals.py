@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import date_sql
 from tickerloom.functions.numbers import ratio
 from tickerloom.operators.candles import one_bar_per_day
 from tickerloom.operators.joins import lookup
@@ -76,9 +77,9 @@ def volume_at_price(trades: DataFrame) -> DataFrame:
 def reconcile_volumes(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Each symbol's day in the broker store against its bar, within the broker store's dates."""
     day = ["symbol", "trade_date"]
-    first, last = trades.selectExpr("min(trade_date)", "max(trade_date)").first()
+    first, last = map(date_sql, trades.selectExpr("min(trade_date)", "max(trade_date)").first())
     day_bars = one_bar_per_day(
-        bars.where(F.col("trade_date").between(first, last)).where("close_price > 0")
+        bars.where(f"trade_date between {first} and {last} and close_price > 0")
     ).selectExpr(*day, "low_price", "high_price", "volume as bar_volume")
     levels = trades.groupBy(*day, "price").agg(
         F.expr("count(*) as n_records"), F.expr("sum(buy) as buy"), F.expr("sum(sell) as sell")

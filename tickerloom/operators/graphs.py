@@ -45,6 +45,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     even = spark.range(1, numPartitions=1).selectExpr(
         f"'{_EVEN}' as source", f"ceil({n_nodes} / {lane_size}) as n_lanes"
     )
+    # Spark does not merge cached partitions, so a small graph is given only a few.
     most_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_parts = min(most_parts, 1 + 8 * links.count() // lane_size)
     lane = ["source", "lane"]
@@ -92,7 +93,8 @@ def _routes(
         shares.unionByName(everyone, allowMissingColumns=True)
         .groupBy("target")
         .agg(
-            F.expr("coalesce(sum(share), 0) as share"), F.expr("max(target_lanes) as target_lanes")
+            F.expr("coalesce(sum(share), 0) as share"),
+            F.expr("max(target_lanes) as target_lanes"),
         )
         .withColumns({"source": F.lit(_EVEN), "n_lanes": even.select("n_lanes").scalar()})
     )

@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import date_sql
 from tickerloom.operators.skew import hot_keys
-from tickerloom.settings import MAX_BROADCAST_ROWS
+from tickerloom.settings import MAX_BROADCAST_VALUES
 from tickerloom.workspace import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of a few narrow columns is short enough to send to every executor.
+    """Whether a table of keys and numbers is small enough to send to every executor.
 
     This counts the rows, so they should be cached or materialized.
     """
-    return rows.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession)
+    return rows.count() * len(rows.columns) <= MAX_BROADCAST_VALUES.of(rows.sparkSession)
 
 
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -37,12 +38,12 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str)
 
 
 def on_dates_of(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """The rows of `store` on the trade dates of `batch`; other dates' folders are not read.
+    """The rows of `store` on the trade dates of `batch`; the scan skips other dates.
 
     The calendar bounds the list of dates.
     """
     dates = batch.agg(F.collect_set("trade_date")).first()[0]
-    return store.where(F.col("trade_date").isin(dates))
+    return store.where(f"trade_date in ({', '.join(map(date_sql, dates or [None]))})")
 
 
 def stored_under(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,11 +53,11 @@ def stored_under(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> Dat
     shuffle the whole store for each day's load. The key hashes of a small batch cut the store
     down while it is scanned. A large batch gets the store as it is.
     """
-    if not fits_broadcast(batch):
-        return store
     key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(batch.select(key_hash.alias("_hash")))
-    return store.join(hashes, key_hash == F.col("_hash"), "left_semi")
+    hashes = batch.select(key_hash.alias("_hash"))
+    if not fits_broadcast(hashes):
+        return store
+    return store.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
 
 
 def not_stored(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:

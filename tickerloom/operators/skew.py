@@ -36,6 +36,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not found:
         return None
     first_columns, hashes = zip(*found)
-    # The hashes decide; naming the first column's values as well lets a scan skip other data.
-    listed = F.expr(f"{key_hash} in ({', '.join(map(str, hashes))})")
-    return HotKeys(F.col(keys[0]).isin(set(first_columns)) & listed, len(found) < MAX_LISTED_KEYS)
+    test = F.expr(f"{key_hash} in ({', '.join(map(str, hashes))})")
+    if all(isinstance(value, str) for value in first_columns):
+        # The hashes decide; naming the symbols or boards as well lets a scan skip other data.
+        test = F.col(keys[0]).isin(set(first_columns)) & test
+    return HotKeys(test, len(found) < MAX_LISTED_KEYS)

@@ -19,5 +19,5 @@ class Setting(NamedTuple):
 # The most rows of one key that a single task is given; a larger group is split.
 MAX_GROUP_ROWS = Setting("spark.tickerloom.maxGroupRows", 200_000)
 
-# The most rows of a few narrow columns that are broadcast; a longer table is shuffled.
-MAX_BROADCAST_ROWS = Setting("spark.tickerloom.maxBroadcastRows", 2_000_000)
+# The most values, rows times columns, that are broadcast; a larger table is shuffled.
+MAX_BROADCAST_VALUES = Setting("spark.tickerloom.maxBroadcastValues", 4_000_000)
