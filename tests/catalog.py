@@ -27,6 +27,11 @@ def expected_rows(name, folder):
 
 def check_exact(spark, name, folder):
     """Compare a query with its stated result, and return how many rows that has."""
-    expected = expected_rows(name, folder)
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+    result = QUERIES[name](spark, folder)
+    if name in SQL:
+        columns, expected = run_sql(folder, SQL[name])
+        assert result.columns == columns
+    else:
+        expected = BRUTE_FORCE[name](folder)
+    assert_same_rows(result, expected)
     return len(expected)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import broker_loads, broker_sketches
-from tickerloom.operators.broker_loads import DAY
 from tickerloom.operators.joins import lookup, on_dates_of
+from tickerloom.schemas import DAY
 from tickerloom.sinks.quarantine import quarantine
 from tickerloom.sinks.stores import broker_store, read_trades
 from tickerloom.sinks.table import Table, publish
@@ -58,4 +58,4 @@ def summarize_reach(spark: SparkSession, store: str, output: str) -> DataFrame:
     """
     sketches = publish(broker_sketches.monthly_reach_sketches(read_trades(spark, store)), output)
     spans = F.expr("explode(array(date_format(month_start, 'yyyy-MM'), 'all'))")
-    return broker_sketches.estimate_reach(sketches.withColumn("span", spans), F.col("span"))
+    return broker_sketches.estimate_reach(sketches, spans)

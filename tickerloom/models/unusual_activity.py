@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_sql
 from tickerloom.models.broker_styles import BOARD_LOT
-from tickerloom.operators.broker_flows import ACCOUNT, DAY, by_account
+from tickerloom.operators.broker_flows import ACCOUNT, by_account
 from tickerloom.operators.candles import one_bar_per_day
+from tickerloom.schemas import DAY
 
 # An account's spread is blended with this many days of a typical spread of log sizes, so that
 # a few equal days do not make the next small change look extreme.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.closes import by_date, daily_closes
 from tickerloom.operators.joins import lookup
-from tickerloom.schemas import BAR_COLUMNS, PRICES
+from tickerloom.schemas import BAR_COLUMNS, DAY, PRICES
 
 _LEAST = f"least({', '.join(PRICES)})"
 _GREATEST = f"greatest({', '.join(PRICES)})"
@@ -40,7 +40,7 @@ def bar_flaws(bars: DataFrame) -> DataFrame:
     )
     flaws = ", ".join(f"if({test}, '{name}', null)" for name, test in _FLAWS.items())
     return (
-        lookup(bars, suspect_days, ["symbol", "trade_date"], "left")
+        lookup(bars, suspect_days, DAY, "left")
         .selectExpr(*BAR_COLUMNS, f"explode(array({flaws})) as flaw")
         .where("flaw is not null")
     )

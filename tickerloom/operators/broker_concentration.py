@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.broker_flows import DAY
+from tickerloom.schemas import DAY
 
 _SHARD_RESULT = (
     "symbol string, trade_date date, window_days int, n_brokers bigint, volume bigint, "

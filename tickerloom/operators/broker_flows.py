@@ -11,9 +11,9 @@ from tickerloom.operators.closes import by_date
 from tickerloom.operators.joins import stored_under
 from tickerloom.operators.ordered import so_far
 from tickerloom.operators.picks import top
+from tickerloom.schemas import DAY
 from tickerloom.workspace import materialize
 
-DAY = ["symbol", "trade_date"]
 ACCOUNT = ["symbol", "broker"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import lookup, on_dates_of
 from tickerloom.operators.picks import least_by
 from tickerloom.operators.watchlist import watched
+from tickerloom.schemas import DAY
 from tickerloom.sources.broker_reports import (
     parse_reports,
     report_records,
@@ -14,7 +15,6 @@ from tickerloom.sources.broker_reports import (
 )
 from tickerloom.workspace import materialize
 
-DAY = ["symbol", "trade_date"]
 BY_ARRIVAL = ["fetched_at", "report_id"]
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.broker_flows import DAY, daily_nets
+from tickerloom.operators.broker_flows import daily_nets
 from tickerloom.operators.graphs import follow_to_roots, page_rank
 from tickerloom.operators.picks import least_by, top
+from tickerloom.schemas import DAY
 from tickerloom.workspace import materialize
 
 

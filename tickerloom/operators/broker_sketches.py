@@ -19,7 +19,8 @@ def monthly_reach_sketches(trades: DataFrame) -> DataFrame:
 
 def estimate_reach(sketches: DataFrame, span_name: Column) -> DataFrame:
     """Merge each broker's monthly sketches into the spans that `span_name` assigns them to."""
-    return sketches.groupBy("broker", span_name.alias("span_name")).agg(
+    spans = sketches.withColumn("span_name", span_name)
+    return spans.groupBy("broker", "span_name").agg(
         F.expr("sum(n_records) as n_records"),
         F.expr("hll_sketch_estimate(hll_union_agg(symbols)) as n_symbols"),
         F.expr("hll_sketch_estimate(hll_union_agg(symbol_days)) as n_symbol_days"),

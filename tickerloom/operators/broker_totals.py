@@ -8,6 +8,7 @@ from tickerloom.functions.numbers import ratio
 from tickerloom.operators.candles import one_bar_per_day
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import scan_in_order, with_rank
+from tickerloom.schemas import DAY
 from tickerloom.workspace import materialize
 
 
@@ -76,16 +77,15 @@ def volume_at_price(trades: DataFrame) -> DataFrame:
 
 def reconcile_volumes(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Each symbol's day in the broker store against its bar, within the broker store's dates."""
-    day = ["symbol", "trade_date"]
     first, last = map(date_sql, trades.selectExpr("min(trade_date)", "max(trade_date)").first())
     day_bars = one_bar_per_day(
         bars.where(f"trade_date between {first} and {last} and close_price > 0")
-    ).selectExpr(*day, "low_price", "high_price", "volume as bar_volume")
-    levels = trades.groupBy(*day, "price").agg(
+    ).selectExpr(*DAY, "low_price", "high_price", "volume as bar_volume")
+    levels = trades.groupBy(*DAY, "price").agg(
         F.expr("count(*) as n_records"), F.expr("sum(buy) as buy"), F.expr("sum(sell) as sell")
     )
     outside = "if(price < low_price or price > high_price, n_records, 0) as n_outside"
-    reported = levels.join(day_bars, day, "left").selectExpr(*day, "buy", "sell", outside)
+    reported = levels.join(day_bars, DAY, "left").selectExpr(*DAY, "buy", "sell", outside)
     outcome = """case when buy is null then 'no_report'
                       when bar_volume is null then 'no_bar'
                       when buy <> sell then 'unbalanced'
@@ -93,7 +93,7 @@ def reconcile_volumes(trades: DataFrame, bars: DataFrame) -> DataFrame:
     # A union stands in for a full outer join, which Spark could not split on a busy day.
     return (
         reported.unionByName(day_bars, allowMissingColumns=True)
-        .groupBy(*day)
+        .groupBy(*DAY)
         .agg(
             F.expr("sum(buy) as buy"),
             F.expr("sum(sell) as sell"),

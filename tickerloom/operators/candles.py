@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.picks import greatest_by
-from tickerloom.schemas import PRICES
+from tickerloom.schemas import DAY, PRICES
 
 
 def direction() -> Column:
@@ -22,7 +22,7 @@ def is_traded() -> Column:
 def one_bar_per_day(bars: DataFrame) -> DataFrame:
     """Of a symbol's bars on one date, the greatest by close, open, high and then low price."""
     order = ["close_price", "open_price", "high_price", "low_price"]
-    return greatest_by(bars, ["symbol", "trade_date"], order)
+    return greatest_by(bars, DAY, order)
 
 
 def period_candles(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_date
 from tickerloom.operators.ordered import scan_in_order
 from tickerloom.operators.picks import greatest_by, least_by
-from tickerloom.schemas import PAGE_VERSION
+from tickerloom.schemas import DAY, PAGE_VERSION
 from tickerloom.sources.pages import parse_listing_pages, with_rows
 from tickerloom.workspace import materialize
 
@@ -85,9 +85,8 @@ def as_listed(events: DataFrame, history: DataFrame) -> DataFrame:
 
     Each gets the `board`, `name` and `industry` of that time; of several boards, the first.
     """
-    day = ["symbol", "trade_date"]
     events = materialize(events)
-    days = events.select(*day).distinct().withColumn("year", F.year("trade_date"))
+    days = events.select(*DAY).distinct().withColumn("year", F.year("trade_date"))
     last_day = events.select(F.max("trade_date")).scalar()
     # Joining by year as well lets a day meet only the few versions around it.
     versions = (
@@ -99,7 +98,7 @@ def as_listed(events: DataFrame, history: DataFrame) -> DataFrame:
     valid = days.join(versions, ["symbol", "year"]).where(
         "trade_date between first_day and last_day"
     )
-    listed = events.join(least_by(valid, day, ["board"]), day)
+    listed = events.join(least_by(valid, DAY, ["board"]), DAY)
     return listed.select(*events.columns, "board", "name", "industry")
 
 

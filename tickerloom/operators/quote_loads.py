@@ -9,7 +9,7 @@ from tickerloom.functions.dates import snapshot_name
 from tickerloom.operators.candles import is_traded
 from tickerloom.operators.joins import stored_under
 from tickerloom.operators.picks import greatest_by, least_by
-from tickerloom.schemas import PRICES
+from tickerloom.schemas import DAY, PRICES
 from tickerloom.sources.quote_snapshots import accepted_quotes, check_responses, snapshot_lines
 from tickerloom.workspace import materialize
 
@@ -56,20 +56,19 @@ def corrections_by_date(quotes: DataFrame, stored: DataFrame) -> DataFrame:
     The latest record wins, unless the stored bar came from a record at least as late.
     `outcome` is 'inserted', 'updated', or 'kept' if the record only confirms the stored bar.
     """
-    key = ["symbol", "trade_date"]
     values = f"struct({', '.join(PRICES)}, volume)"
     arrival = f"struct({', '.join(BY_ARRIVAL)})"
     traded = quotes.where(is_traded())
-    standing = stored_under(traded, stored, key).selectExpr(
-        *key, f"{values} as stored_values", f"{arrival} as stored_arrival"
+    standing = stored_under(traded, stored, DAY).selectExpr(
+        *DAY, f"{values} as stored_values", f"{arrival} as stored_arrival"
     )
     outcome = f"""case when stored_values is null then 'inserted'
                        when stored_values = {values} then 'kept' else 'updated' end"""
     return (
-        greatest_by(traded, key, BY_ARRIVAL)
-        .join(standing, key, "left")
+        greatest_by(traded, DAY, BY_ARRIVAL)
+        .join(standing, DAY, "left")
         .where(f"stored_arrival is null or {arrival} > stored_arrival")
-        .selectExpr(*key, *PRICES, "volume", f"{outcome} as outcome", *BY_ARRIVAL)
+        .selectExpr(*DAY, *PRICES, "volume", f"{outcome} as outcome", *BY_ARRIVAL)
     )
 
 

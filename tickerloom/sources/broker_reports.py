@@ -33,7 +33,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     back the whole report, since a day that is stored in part would never be loaded again.
     A report without records keeps its bytes in `content`.
     """
-    halves = decoded_with(_halves, _HALVES, F.col("raw_bytes"), F.lit("big5hkscs"))
+    halves = decoded_with(_split_lines, _HALVES, F.col("raw_bytes"), F.lit("big5hkscs"))
     bad_number = "exists(records, r -> r.price is null or r.buy is null or r.sell is null)"
     reason = first_that_applies(
         {
@@ -83,7 +83,7 @@ def _typed(half: Column) -> Column:
     )
 
 
-def _halves(text: str) -> list[tuple[str, ...]]:
+def _split_lines(text: str) -> list[tuple[str, ...]]:
     """The cells of each half line that names a broker. Broken CSV counts as one blank record."""
     body = "".join(text.split("\n", _TITLE_LINES)[_TITLE_LINES:])
     width = len(_RECORD_CELLS)

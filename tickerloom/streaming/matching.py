@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import on_dates_of
+from tickerloom.schemas import DAY
 from tickerloom.sinks.table import Table
 from tickerloom.sources.broker_reports import shares_traded, usable_reports
 from tickerloom.sources.feeds import stream_feed
@@ -79,16 +80,15 @@ def _arrivals(files: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _pairs(with_reports: DataFrame, with_quotes: DataFrame) -> DataFrame:
-    day = ["symbol", "trade_date"]
     reports = with_reports.where("not is_quote").selectExpr(
-        *day, "id as report_id", "arrived as fetched", "buy", "sell"
+        *DAY, "id as report_id", "arrived as fetched", "buy", "sell"
     )
     quotes = with_quotes.where("is_quote").selectExpr(
-        *day, "id as file_id", "record_no", "arrived as landed", "volume"
+        *DAY, "id as file_id", "record_no", "arrived as landed", "volume"
     )
     return (
-        reports.join(quotes, day)
+        reports.join(quotes, DAY)
         .where(f"abs(fetched - landed) <= {_MAX_GAP_MICROS}")
-        .select("report_id", "file_id", "record_no", *day, "volume", "buy", "sell")
+        .select("report_id", "file_id", "record_no", *DAY, "volume", "buy", "sell")
         .withColumn("agrees", F.expr("buy = volume and sell = volume"))
     )
