@@ -1,4 +1,4 @@
-"""Days on which a broker traded far more of a symbol than it usually does."""
+"""Days on which a broker traded far more of a symbol than usual, or changed sides in it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tickerloom.operators.broker_flows import ACCOUNT, by_account
 from tickerloom.operators.candles import one_bar_per_day
 from tickerloom.schemas import DAY
 
-# An account's spread is blended with this many days of a typical spread of log sizes, so that
+# An account's spread is blended with this many days of a typical spread, so that
 # a few equal days do not make the next small change look extreme.
 _PRIOR_DAYS = 5
 _PRIOR_VARIANCE = 1.0
@@ -18,17 +18,19 @@ _PRIOR_VARIANCE = 1.0
 def unusual_activity(
     trades: DataFrame, bars: DataFrame, threshold: float = 3.0, min_days: int = 5, memory: int = 60
 ) -> DataFrame:
-    """The days whose `size_score` reaches `threshold`, with the likely `cause`.
+    """The days on which a broker departs from its habits in a symbol, with the likely `cause`.
 
-    What is usual for a broker in a symbol is learned from its last `memory` active days before
-    the day in question, of which it needs `min_days`; so later data never changes a verdict.
-    Scores are standard deviations on a log scale: `size_score` for the shares traded, and
-    `participation_score` for their part of the day's volume. One lot is added before taking
-    logarithms, so that swings among odd lots count for little. The cause is
+    The habits are learned from its last `memory` active days before the day in question, of which
+    it needs `min_days`; so later data never changes a verdict. Scores are standard deviations:
 
-    - 'bad_report' if the broker bought or sold more than the whole day's volume,
-    - 'broker' if its participation is unusual too, or cannot be judged for lack of bars,
-    - 'market' if it only kept pace with a busy day.
+    - `size_score` of the log of the shares traded, plus one lot so that odd lots count for little,
+    - `participation_score` of the log of their part of the day's volume,
+    - `side_score` of net shares over all shares, which runs from -1 (selling) to 1 (buying).
+
+    A day is flagged if its size score reaches `threshold`. The cause is then 'bad_report' if the
+    broker bought or sold more than the day's whole volume, 'market' if it only kept pace with a
+    busy day, and else 'broker'. A day of at least the usual size is also flagged, as a 'reversal',
+    if its side score is that far from 0.
     """
     first = date_sql(trades.selectExpr("min(trade_date)").first()[0])
     traded = bars.where(f"trade_date >= {first} and close_price > 0 and volume > 0")
@@ -44,7 +46,8 @@ def unusual_activity(
         variance = f"({squares}) / ({past}.n - 1 + {_PRIOR_DAYS}) * (1 + 1 / {past}.n)"
         return f"if({past}.n >= {min_days}, ({value} - {past}.mean) / sqrt({variance}), null)"
 
-    cause = f"""case when greatest(buy, sell) > volume then 'bad_report'
+    cause = f"""case when size_score < {threshold} then 'reversal'
+                     when greatest(buy, sell) > volume then 'bad_report'
                      when participation_score < {threshold * 2 / 3} then 'market'
                      else 'broker' end"""
     return (
@@ -53,8 +56,8 @@ def unusual_activity(
         .agg(F.expr("sum(buy) as buy"), F.expr("sum(sell) as sell"))
         .join(volumes, DAY, "left")
         .selectExpr("*", f"ln(buy + sell + {BOARD_LOT}) as size")
-        .selectExpr("*", "size - ln(volume) as part")
-        .withColumns({"sizes": usual("size"), "parts": usual("part")})
+        .selectExpr("*", "size - ln(volume) as part", "(buy - sell) / (buy + sell) as side")
+        .withColumns({"sizes": usual("size"), "parts": usual("part"), "sides": usual("side")})
         .selectExpr(
             *ACCOUNT,
             "trade_date",
@@ -65,7 +68,8 @@ def unusual_activity(
             f"exp(sizes.mean) - {BOARD_LOT} as usual_shares",
             f"{score('size', 'sizes')} as size_score",
             f"{score('part', 'parts')} as participation_score",
+            f"{score('side', 'sides')} as side_score",
         )
-        .where(f"size_score >= {threshold}")
+        .where(f"size_score >= {threshold} or (size_score >= 0 and abs(side_score) >= {threshold})")
         .withColumn("cause", F.expr(cause))
     )

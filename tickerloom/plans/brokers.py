@@ -107,7 +107,7 @@ def broker_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_broker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a broker traded far more of a symbol than it usually does."""
+    """Days on which a broker traded far more of a symbol than usual, or changed sides in it."""
     return unusual_activity.unusual_activity(_trades(spark, data_dir), _bars(spark, data_dir))
 
 
