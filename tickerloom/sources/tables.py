@@ -45,21 +45,29 @@ def stream_parquet(
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
+    return _spread(reader.parquet(stream_pattern(location)), location, name)
+
+
+def stream_pattern(location: str) -> str:
+    """A pattern that matches just `location`, as a file stream refuses the path of one file."""
     folder, separator, last = location.rstrip("/").rpartition("/")
-    return _spread(reader.parquet(f"{folder}{separator}{{{last}}}"), location, name)
+    return f"{folder}{separator}{{{last}}}"
 
 
 def _spread(rows: DataFrame, location: str, name: str) -> DataFrame:
+    return share_out(rows, location, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else rows
+
+
+def share_out(
+    rows: DataFrame, location: str, by: str, task_bytes: int = _BYTES_WORTH_A_TASK
+) -> DataFrame:
     """Share out documents that lie in fewer row groups than there are cores to parse them.
 
     A larger table already scans in parallel and is not shuffled.
     """
-    if name not in _DOCUMENT_IDS:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_files, size = filesystem.files_and_bytes(rows.sparkSession, location)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    tasks = min(cores, size // task_bytes)
     if tasks <= max(n_files, size // _ROW_GROUP_BYTES):
         return rows
-    return rows.repartition(tasks, _DOCUMENT_IDS[name])
+    return rows.repartition(tasks, by)
