@@ -14,6 +14,7 @@ texts are never merged even if their digests collide.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.llm.columns import WHITE_SPACE, doc_id, sha256, whole_text
 from tickerloom.llm.scratch import land, save, session_settings
@@ -53,13 +54,14 @@ def find_copies(
     that the index has seen must stay where they are. A stopped run resumes where it was.
     """
     pace = runner.Pace(files_per_batch)
-    documents = spark.read.parquet(source)
+    schema = spark.read.parquet(source).select("doc_id", "text").schema
+    documents = spark.read.schema(schema).parquet(source)
     ledger = f"{index}/ledger"
     keepers = Table(
         spark, f"{index}/keepers", _KEEPERS, key=["digest"], compact_after=runner.COMPACT_AFTER
     )
 
-    entries = _stream(spark, stream_pattern(source), documents.schema, pace).select(
+    entries = _stream(spark, stream_pattern(source), schema, pace).select(
         doc_id(),
         F.length(whole_text()).alias("length"),
         _locator(),
@@ -103,7 +105,9 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _stream(spark: SparkSession, location: str, schema, pace: runner.Pace) -> DataFrame:
+def _stream(
+    spark: SparkSession, location: str, schema: StructType | str, pace: runner.Pace
+) -> DataFrame:
     options = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
     # By default a stream ignores files that are a week older than the newest one it has seen.
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(location)

@@ -39,7 +39,7 @@ _CONTEXTS = (
     r"://[^\s:/@]*:([^\s/@]+)@",
     r"(?:Bearer|Authorization: Basic) +([A-Za-z0-9+/_.=~-]+)",
 )
-_PLACEHOLDER = re.compile(r"<[^<>]*>|\$?\{.*\}|\$[A-Z_]+|%\w+%|[*xX.#_-]+|[A-Za-z_.]+[(\[].*")
+_PLACEHOLDER = re.compile(r"<[\w -]*>?|\$?\{.*\}|\$[A-Z_]+|%\w+%|[*xX.#_-]+|[A-Za-z_.]+[(\[].*")
 _PROSE = re.compile(r"[^\W\d_]+(?:[ '-][^\W\d_]+)*[!?:]?")
 _SHORTEST_VALUE = 4
 
