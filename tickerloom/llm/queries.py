@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import exact_dedup, mixing, packing, secret_scan, token_counts
+from tickerloom.llm import (
+    embedding_dedup,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    repeated_spans,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
 from tickerloom.llm.columns import word_count
 from tickerloom.llm.scratch import save
 from tickerloom.llm.tokenizing import ID_TYPE, TokenizerFile
@@ -46,6 +56,23 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and what is left."""
+    return repeated_spans.remove_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) as n_removed",
+        "bigint(size(spans)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 on pairs of words."""
+    method = near_dedup.MinHash(words=2)
+    return near_dedup.find_near_copies(read_documents(spark, data_dir), method)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as spans, with counts and a digest of those found by shape."""
 
@@ -67,6 +94,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group under a cosine of 0.95."""
+    return embedding_dedup.find_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix of the sources takes, at the corpus's own size."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
@@ -77,6 +109,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for judging models."""
+    return F.expr("crc32(string(doc_id)) % 5 <=> 0")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model for the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.fit(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    score = toxicity_model(spark, data_dir).score()
+    return (
+        read_documents(spark, data_dir)
+        .select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+        .withColumn("predicted", F.expr("int(score >= 0.5)"))
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_and_list(read_documents(spark, data_dir))
