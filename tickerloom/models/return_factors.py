@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.closes import return_matrix
 
-# Up to this many dates the basis spans them all, and one pass gives the exact answer. A longer
-# calendar gets a narrow basis that is refined pass by pass.
-FULL_BASIS_DAYS = 1024
-_NARROW_BASIS = 48
-_MAX_PASSES = 200
-_TOLERANCE = 1e-3
+# Each pass over the symbols adds this many directions to the basis.
+_BLOCK = 64
+_TOLERANCE = 1e-4
 
 # A factor this much weaker than the first is rounding noise beyond the matrix's rank.
 _NOISE = 1e-12
@@ -36,18 +33,21 @@ class Factors(NamedTuple):
     strengths: np.ndarray
 
 
-def fit(series: DataFrame, n_factors: int = 3, full_basis_days: int = FULL_BASIS_DAYS) -> Factors:
-    """Learn the factors from materialized `return_series` by subspace iteration."""
+def fit(series: DataFrame, n_factors: int = 3, max_passes: int = 40) -> Factors:
+    """Learn the factors from materialized `return_series` by block Krylov iteration.
+
+    Raises `ArithmeticError` rather than return factors that have not converged in `max_passes`.
+    """
     days = np.sort(series.selectExpr("explode(days) as day").distinct().toArrow()["day"].to_numpy())
     if len(days) < n_factors:
         return Factors(days, np.zeros((len(days), n_factors)), np.zeros(n_factors))
 
-    if len(days) <= full_basis_days:
-        basis = np.eye(len(days))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(days), _NARROW_BASIS)))[0]
-    for _ in range(_MAX_PASSES):
-        image = _gram_times(series, days, basis)
+    basis = image = np.empty((len(days), 0))
+    directions = np.random.default_rng(0).normal(size=(len(days), _BLOCK))
+    for _ in range(max_passes):
+        fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
+        directions = _gram_times(series, days, fresh)
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, directions])
         strengths, mix = np.linalg.eigh(basis.T @ image)
         strengths, mix = strengths[::-1][:n_factors], mix[:, ::-1][:, :n_factors]
         vectors = basis @ mix
@@ -55,7 +55,8 @@ def fit(series: DataFrame, n_factors: int = 3, full_basis_days: int = FULL_BASIS
         errors = np.linalg.norm(image @ mix - vectors * strengths, axis=0)
         if np.all(errors <= _TOLERANCE * strengths + noise):
             break
-        basis = np.linalg.qr(image)[0]
+    else:
+        raise ArithmeticError(f"the factors did not converge in {max_passes} passes")
 
     # Signs are arbitrary; each factor's biggest day is made positive so that reruns agree.
     signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(n_factors)])

@@ -1,17 +1,18 @@
 """Monthly revenue forecasts: a trend, a seasonal pattern and a recent level for each company.
 
-All three are fitted to log revenue by grouped aggregates. A company's pattern for a calendar
-month is pulled towards the market's, which also stands in where it has no such month yet.
+All three are fitted to log revenue by grouped aggregates over the whole history, in which a month
+weighs less the older it is. A company's pattern for a calendar month is pulled towards the
+market's, which also stands in where it has no such month yet.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.periods import calendar_month, month_index
 from tickerloom.workspace import materialize
 
-# Months of history that a fit looks at, and how many of the latest set the level.
-_MEMORY = 60
+# After how many months a month's weight has halved, and how many of the latest set the level.
+_HALF_LIFE = 36
 _RECENT = 4
 
 # Flattens the trend of a short history; it is added to the sum of squared months.
@@ -33,23 +34,25 @@ def forecast_revenue(revenue: DataFrame, horizon: int = 3, held_out: int = 3) ->
     origin = (months.selectExpr("max(month)").first()[0] or 0) - held_out
     months = months.selectExpr("symbol", f"month - ({origin}) as step", "revenue")
 
-    residuals = _detrend(months.where(f"step between {1 - _MEMORY} and 0 and revenue > 0"))
+    residuals = _detrend(months.where("step <= 0 and revenue > 0"))
     # Twelve numbers, one per calendar month.
-    market = dict(residuals.groupBy("phase").agg(F.expr("avg(residual)")).collect())
+    mean = F.expr("zeroifnull(try_divide(sum(weight * residual), sum(weight)))")
+    market = dict(residuals.groupBy("phase").agg(mean).collect())
     pattern = f"array({', '.join(f'{market.get(phase, 0.0)!r}D' for phase in range(12))})"
 
     def seasonal(phase: str) -> str:
         own = f"filter(history, h -> h.phase = {phase})"
-        total = f"aggregate({own}, 0D, (total, h) -> total + h.residual)"
+        total = f"aggregate({own}, 0D, (total, h) -> total + h.weight * h.residual)"
+        weight = f"aggregate({own}, {_MARKET_WEIGHT}D, (total, h) -> total + h.weight)"
         prior = f"{_MARKET_WEIGHT} * {pattern}[{phase}]"
-        return f"({total} + {prior}) / (size({own}) + {_MARKET_WEIGHT})"
+        return f"({total} + {prior}) / {weight}"
 
     recent = f"filter(history, r -> r.step > -{_RECENT})"
     level = f"""aggregate({recent}, 0D, (sum, r) -> sum + r.residual - {seasonal("r.phase")})
                 / greatest(size({recent}), 1)"""
     fits = (
         residuals.groupBy("symbol", "intercept", "trend")
-        .agg(F.expr("sort_array(collect_list(struct(step, phase, residual))) as history"))
+        .agg(F.expr("sort_array(collect_list(struct(step, phase, weight, residual))) as history"))
         .withColumn("level", F.expr(level))
     )
     predicted = f"exp(intercept + trend * step + level + {seasonal('int(step % 12)')})"
@@ -72,18 +75,21 @@ def forecast_revenue(revenue: DataFrame, horizon: int = 3, held_out: int = 3) ->
 
 
 def _detrend(history: DataFrame) -> DataFrame:
-    """Add each company's line through log revenue, and each month's `residual` and `phase`."""
-    company = Window.partitionBy("symbol")
-    moments = {
-        "mean_step": F.avg("step"),
-        "mean_log": F.avg("log_revenue"),
-        "spread": F.regr_sxx("log_revenue", "step"),
-        "co_spread": F.regr_sxy("log_revenue", "step"),
-    }
+    """Add each company's line through log revenue, and a month's `weight`, `phase` and `residual`."""
+
+    def total(value: str) -> Column:
+        return F.expr(f"sum(weight * {value})").over(Window.partitionBy("symbol"))
+
+    def mean(value: str) -> Column:
+        return F.try_divide(total(value), total("1"))
+
+    spread = total("(step - mean_step) * (step - mean_step)")
+    co_spread = total("(step - mean_step) * (log_revenue - mean_log)")
     return (
         history.selectExpr("*", "ln(revenue) as log_revenue", "int(pmod(step, 12)) as phase")
-        .withColumns({name: moment.over(company) for name, moment in moments.items()})
-        .selectExpr("*", f"co_spread / (spread + {_TREND_PENALTY}) as trend")
+        .selectExpr("*", f"pow(2, step / {_HALF_LIFE}) as weight")
+        .withColumns({"mean_step": mean("step"), "mean_log": mean("log_revenue")})
+        .withColumn("trend", co_spread / (spread + _TREND_PENALTY))
         .selectExpr("*", "mean_log - trend * mean_step as intercept")
         .selectExpr("*", "log_revenue - intercept - trend * step as residual")
     )

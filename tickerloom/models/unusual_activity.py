@@ -1,6 +1,6 @@
 """Days on which a broker traded far more of a symbol than usual, or changed sides in it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import date_sql
@@ -16,12 +16,12 @@ _PRIOR_VARIANCE = 1.0
 
 
 def unusual_activity(
-    trades: DataFrame, bars: DataFrame, threshold: float = 3.0, min_days: int = 5, memory: int = 60
+    trades: DataFrame, bars: DataFrame, threshold: float = 3.0, min_days: int = 5
 ) -> DataFrame:
     """The days on which a broker departs from its habits in a symbol, with the likely `cause`.
 
-    The habits are learned from its last `memory` active days before the day in question, of which
-    it needs `min_days`; so later data never changes a verdict. Scores are standard deviations:
+    The habits are learned from all of its active days before the day in question, of which it
+    needs `min_days`; so later data never changes a verdict. Scores are standard deviations:
 
     - `size_score` of the log of the shares traded, plus one lot so that odd lots count for little,
     - `participation_score` of the log of their part of the day's volume,
@@ -35,7 +35,7 @@ def unusual_activity(
     first = date_sql(trades.selectExpr("min(trade_date)").first()[0])
     traded = bars.where(f"trade_date >= {first} and close_price > 0 and volume > 0")
     volumes = one_bar_per_day(traded).select(*DAY, "volume")
-    earlier = by_account().rowsBetween(-memory, -1)
+    earlier = by_account().rowsBetween(Window.unboundedPreceding, -1)
 
     def usual(value: str) -> Column:
         moments = {"n": F.count(value), "mean": F.avg(value), "variance": F.var_pop(value)}
