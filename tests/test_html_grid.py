@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force.basics import html_tables
-from tickerloom.sources.html_grid import read_tables
+from tickerloom.sources.html_grid import PageTooLarge, read_tables
 
 
 def cells(page, **options):
@@ -33,12 +33,22 @@ def cells(page, **options):
             [[["a", "b", "b", "c"], ["a", "d", "", "c"]]],
         ),
         ("<table><tr><td colspan=0>a<td colspan=x>b<td data-colspan=3>c", [[["a", "b", "c"]]]),
+        ('<table><td title="set colspan=3">a<td COLSPAN="02" colspan=3>b', [[["a", "b", "b"]]]),
+        ("<table><td colspan=0000000001500 rowspan=99999999999999999999>a", [[["a"] * 1500]]),
+        ("<table><td><style-box>a</style-box><td>b", [[["a", "b"]]]),
+        ("<table><td>a<script x='>'>&lt;<td></SCRIPT><style>b</style>", [[["a&lt;<td>b"]]]),
     ],
 )
 def test_cells(page, expected):
     assert cells(page) == expected
 
 
+@pytest.mark.parametrize(("width", "more_rows"), [(12345678901, 0), (99999, 999)])
+def test_a_page_with_too_many_cells_is_refused_rather_than_clipped(width, more_rows):
+    with pytest.raises(PageTooLarge):
+        read_tables(f"<table><td colspan={width}>a" + "<tr><td>" * more_rows)
+
+
 def test_spans_can_be_left_alone():
     assert cells("<table><tr><td colspan=3>a<tr><td>b<td>c", expand_spans=False) == [
         [["a", ""], ["b", "c"]]

@@ -247,6 +247,7 @@ def test_tables_that_lack_a_label_are_reported(spark, tmp_path):
 
 def test_unreadable_pages_are_quarantined_with_a_reason(spark, tmp_path):
     contents = [None, b"<table><td>\xff", b"<p>busy</p>", b"<table><td>fine"]
+    contents.append(b"<table><td colspan=99999999999>wide")
     archives = [
         write_table(tmp_path, "listing_pages", [(n, "A", NOON, c) for n, c in enumerate(contents)]),
         write_table(tmp_path, "market_pages", []),
@@ -259,6 +260,7 @@ def test_unreadable_pages_are_quarantined_with_a_reason(spark, tmp_path):
             ("listing", 0, "null_page"),
             ("listing", 1, "undecodable"),
             ("listing", 2, "no_tables"),
+            ("listing", 4, "too_large"),
             ("statement", 0, "null_page"),
         ],
     )

@@ -88,6 +88,7 @@ def _split_lines(text: str) -> list[tuple[str, ...]]:
     body = "".join(text.split("\n", _TITLE_LINES)[_TITLE_LINES:])
     width = len(_RECORD_CELLS)
     padding = [""] * (_RECORD_STARTS[-1] + width)
+    csv.field_size_limit(max(csv.field_size_limit(), len(body)))
     try:
         lines = [cells + padding for cells in csv.reader(io.StringIO(body))]
     except csv.Error:

@@ -8,20 +8,41 @@ _MARKUP = re.compile(
     # Most of a page is runs of bare cells, which are taken in one step with their row's tags.
     r"<(?:(tr><)?(t[dh])>([^<]*(?:</\2><\2>[^<]*)*)</\2>(</tr>)?"
     r"|!--.*?(?:-->|\Z)|[!?][^>]*>?"
-    r"|(?i:script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z))"
+    rf"|(?i:(script|style)(?=[\s/>]){_ATTRIBUTES}>?(.*?)(?:</\5\s*>|\Z))"
     rf"|(/?[A-Za-z][^\s/>]*)({_ATTRIBUTES})>?)",
     re.DOTALL,
 )
-_SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=\s*["']?\s*([0-9]{1,9})""")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SPAN_SIZE = re.compile(r"""["']?\s*0*([0-9]*)""")
 
-# The widest cell that HTML honours.
-_MAX_COLSPAN = 1000
+# A few bytes of spans can ask for more cells than any machine holds. Such a page is refused whole.
+MAX_CELLS = 10_000_000
 
 _SECTIONS = {"thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 _ROW_ENDS = {"tr", "/tr", "/table"} | _SECTIONS
 _CELL_ENDS = {"td", "/td", "th", "/th"} | _ROW_ENDS
 
 
+class PageTooLarge(Exception):
+    """The page's tables, spans expanded and rows padded, have more than `MAX_CELLS` cells."""
+
+
+def _check_size(n_cells: float) -> None:
+    if n_cells > MAX_CELLS:
+        raise PageTooLarge
+
+
+def _span(attributes: str) -> tuple[int, int]:
+    """A cell's width and height. Of repeated attributes the first counts."""
+    values = dict(reversed(_ATTRIBUTE.findall(attributes.lower())))
+    wide, high = (
+        float(_SPAN_SIZE.match(values.get(name, ""))[1] or 1) for name in ("colspan", "rowspan")
+    )
+    _check_size(wide)
+    # A span ends with its table, which cannot have more rows than this.
+    return int(wide), int(min(high, MAX_CELLS))
+
+
 class _Table:
     """A table while it is read. Rows are lists of cell texts, and exist once they have a cell."""
 
@@ -45,9 +66,8 @@ class _Table:
 
     def open_cell(self, tag: str, attributes: str, pieces: list[str]) -> None:
         position, self.cell_start = len(self.row_for(tag)), len(pieces)
-        if sizes := dict(_SPAN.findall(attributes.lower())):
-            span = min(int(sizes.get("col", 1)), _MAX_COLSPAN) or 1, int(sizes.get("row", 1))
-            self.spans.setdefault(len(self.rows) - 1, {})[position] = span
+        if "span" in attributes.lower():
+            self.spans.setdefault(len(self.rows) - 1, {})[position] = _span(attributes)
 
     def close_cell(self, pieces: list[str]) -> None:
         if self.cell_start is not None:
@@ -63,6 +83,7 @@ class _Table:
             placed, spans, column = from_above.get(row_idx, {}), self.spans.get(row_idx, {}), 0
             for position, text in enumerate(texts):
                 wide, high = spans.get(position, (1, 1))
+                _check_size((column + wide) * len(self.rows))
                 while wide:
                     if column not in placed:
                         placed[column] = text
@@ -81,13 +102,15 @@ class _Table:
 
 def read_tables(page: str, expand_spans: bool = True) -> list[tuple]:
     """`(table_idx, n_cols, [(row_idx, is_header, cells)])` for each table that has any text."""
-    found = []
+    found, n_cells = [], 0
     for table in _scan(page):
         if not any(map(any, table.rows)):
             continue
         if expand_spans and table.spans:
             table.expand_spans()
         width, headers = max(map(len, table.rows)), table.header_rows()
+        n_cells += width * len(table.rows)
+        _check_size(n_cells)
         rows = [
             (row_idx, row_idx in headers, cells + [""] * (width - len(cells)))
             for row_idx, cells in enumerate(table.rows)
@@ -102,7 +125,7 @@ def _scan(page: str) -> list[_Table]:
     # All text so far; an open cell owns everything from its start, nested tables included.
     pieces: list[str] = []
     parts = iter(_MARKUP.split(page)[1:])
-    for opens_row, run_tag, run, closes_row, tag, attributes, text in zip(*[parts] * 7):
+    for opens_row, run_tag, run, closes_row, _, code, tag, attributes, text in zip(*[parts] * 9):
         if run_tag and table:
             table.close_cell(pieces)
             cells = run.split(f"</{run_tag}><{run_tag}>")
@@ -112,6 +135,8 @@ def _scan(page: str) -> list[_Table]:
             table.row_for(run_tag).extend(map(str.strip, cells))
             table.in_row = not closes_row
             pieces += cells
+        elif code:
+            pieces.append(code)
         elif tag and (tag := tag.lower()) == "table":
             if table is None or table.cell_start is not None:
                 enclosing.append(table)

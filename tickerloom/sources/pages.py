@@ -4,15 +4,13 @@ A page stays one Spark row. Tables, headers and labels can then be picked with a
 and no shuffle, and a refetched page is dropped before its rows are ever unfolded.
 """
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import once
 from tickerloom.sources.documents import decoded_with
-from tickerloom.sources.html_grid import read_tables
+from tickerloom.sources.html_grid import PageTooLarge, read_tables
 
 _ROW = pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), "cells": pa.list_(pa.string())})
 _TABLE = pa.struct({"table_idx": pa.int32(), "n_cols": pa.int32(), "rows": pa.list_(_ROW)})
@@ -49,9 +47,16 @@ def with_tables(pages: DataFrame, expand_spans: bool = True) -> DataFrame:
     """Add `tables`, read from the bytes in `content` with the codec named in `charset`.
 
     Each table has `table_idx`, `n_cols` and `rows`; each row `row_idx`, `is_header` and `cells`.
-    `tables` is null for a null or undecodable page.
+    `tables` is null for a null or undecodable page, and holds just a null for one with more cells
+    than a row can hold.
     """
-    parse = partial(read_tables, expand_spans=expand_spans)
+
+    def parse(page: str) -> list[tuple | None]:
+        try:
+            return read_tables(page, expand_spans)
+        except PageTooLarge:
+            return [None]
+
     tables = decoded_with(parse, _TABLES, F.col("content"), F.col("charset"))
     return pages.withColumn("tables", once(tables)).drop("charset")
 
@@ -64,6 +69,7 @@ def with_rows(parsed: DataFrame, rows: Column) -> DataFrame:
     reason = """case when content is null then 'null_page'
                      when tables is null then 'undecodable'
                      when size(tables) = 0 then 'no_tables'
+                     when tables[0] is null then 'too_large'
                      when rows is null or size(rows) = 0 then 'no_rows' end"""
     return (
         parsed.withColumn("rows", once(rows))

@@ -19,18 +19,25 @@ _KEYS = {
 }
 _RECORD = f"struct<{', '.join(f'{key}: string' for key in _KEYS.values())}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNQUOTED_NUMBER = (
+    rf'("(?:{"|".join(_KEYS.values())})"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
 
 
 def _with_records(snapshots: DataFrame) -> DataFrame:
     """Add `records`, null unless `body` is exactly one complete JSON array of objects.
 
     On its own, Spark's parser takes a lone object for an array and overlooks text after the
-    closing bracket. Reading the body as the first of two elements rules out both.
+    closing bracket. So the body is read as the first of two elements. The second holds the body's
+    own hash, which the body cannot supply. Numbers are quoted first, as the parser would otherwise
+    rewrite them in its own notation.
     """
-    pair = F.from_json(
-        F.expr("concat('[', body, ',[]]')"), f"array<array<{_RECORD}>>", _STRICT_JSON
-    )
-    complete = "size(_pair) = 2 and forall(_pair[0], record -> record is not null)"
+    as_text = F.regexp_replace("body", _UNQUOTED_NUMBER, '$1"$2"')
+    seal = F.format_string(f',[{{"{_KEYS["symbol"]}":"%s"}}]]', F.md5("body"))
+    pair = F.from_json(F.concat(F.lit("["), as_text, seal), f"array<array<{_RECORD}>>", _STRICT_JSON)
+    complete = f"""size(_pair) = 2 and get(_pair[1], 0).{_KEYS["symbol"]} = md5(body)
+        and forall(_pair[0], record -> record is not null)"""
     return (
         snapshots.withColumn("_pair", once(pair))
         .withColumn("records", F.expr(f"if({complete}, _pair[0], null)"))
