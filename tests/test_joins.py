@@ -4,19 +4,22 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, rows_of, settings
-from tickerloom.operators.joins import lookup, not_stored
-from tickerloom.settings import MAX_BROADCAST_VALUES, MAX_GROUP_ROWS
+from tickerloom.operators import skew
+from tickerloom.operators.joins import fits_broadcast, join_groups, lookup, not_stored
+from tickerloom.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 KEYS = ["symbol", "day"]
 LIMITS = {
     "broadcast": {},
-    "shuffle": {MAX_BROADCAST_VALUES.name: "1"},
-    "hot keys apart": {MAX_BROADCAST_VALUES.name: "1", MAX_GROUP_ROWS.name: "5"},
+    "shuffle": {MAX_BROADCAST_BYTES.name: "1"},
+    "hot keys apart": {MAX_BROADCAST_BYTES.name: "1", MAX_GROUP_ROWS.name: "5"},
+    "too many hot keys": {MAX_BROADCAST_BYTES.name: "1", MAX_GROUP_ROWS.name: "1"},
 }
 
 
 @pytest.fixture(params=LIMITS)
-def sides(request, spark):
+def sides(request, spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 5)
     counts = {("a", 1): 30, ("a", 2): 1, ("a", None): 9, (None, 1): 9, ("b", 1): 9, ("c", 1): 2}
     facts = [dict(zip(KEYS, key), n=n) for key, count in counts.items() for n in range(count)]
     details = [dict(zip(KEYS, key), detail=str(key)) for key in [("a", 1), ("a", 2), ("z", 1)]]
@@ -34,3 +37,25 @@ def test_not_stored(sides):
     batch, store = sides
     expected = [row for row in rows_of(batch) if row[:2] not in [("a", 1), ("a", 2)]]
     assert_same_rows(not_stored(batch, store, KEYS), expected)
+
+
+def test_join_groups(sides):
+    left, right = sides[0], sides[0].where("n < 7").withColumnRenamed("n", "m")
+    assert_same_rows(join_groups(left, right, KEYS), left.join(right, KEYS))
+
+
+def test_hot_keys_beyond_the_list_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, LIMITS["hot keys apart"] | shuffled):
+        facts = spark.range(4000).selectExpr("id % 4 as key", "id")
+        joined = lookup(facts, spark.range(4).toDF("key"), ["key"], "inner")
+        per_task = joined.selectExpr("key", "spark_partition_id() as task").groupBy("key", "task")
+        assert max(row["count"] for row in per_task.count().collect()) < 250
+
+
+def test_broadcasts_are_measured_in_bytes(spark):
+    with settings(spark, {MAX_BROADCAST_BYTES.name: "1000"}):
+        assert fits_broadcast(spark.range(100))
+        assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 1000) as name"))
+        assert not fits_broadcast(spark.range(1).selectExpr("array_repeat(0L, 200) as months"))

@@ -7,12 +7,12 @@ import pytest
 
 from tests.catalog import EXACT, QUERIES, check_exact
 from tests.support import settings
-from tickerloom.settings import MAX_BROADCAST_VALUES, MAX_GROUP_ROWS
+from tickerloom.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 # With these limits a small market takes the paths meant for a huge one.
 AS_IF_HUGE = {
     MAX_GROUP_ROWS.name: "7",
-    MAX_BROADCAST_VALUES.name: "0",
+    MAX_BROADCAST_BYTES.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

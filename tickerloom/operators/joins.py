@@ -1,22 +1,34 @@
 """Joins for uneven sides: a small batch against a large store, and keys that may be hot."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tickerloom.functions.dates import date_sql
 from tickerloom.operators.skew import hot_keys
-from tickerloom.settings import MAX_BROADCAST_VALUES
+from tickerloom.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tickerloom.workspace import materialize
 
+# Where hot keys cannot be listed, the rows of every key are dealt into at most this many lanes.
+_LANES = 1024
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of keys and numbers is small enough to send to every executor.
+    """Whether a table is small enough to send to every executor.
 
-    This counts the rows, so they should be cached or materialized.
+    This measures the rows, so they should be cached or materialized.
     """
-    return rows.count() * len(rows.columns) <= MAX_BROADCAST_VALUES.of(rows.sparkSession)
+    row_bytes = F.lit(8 * len(rows.columns)).cast("long")
+    for column in rows.schema:
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(column.name))
+        elif not isinstance(column.dataType, AtomicType):
+            # A nested value takes a word for each element, and at least two characters as text.
+            row_bytes += 4 * F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,19 +36,56 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str)
 
     `how` is 'inner' or one of the left joins. The details are computed once, and broadcast if
     they fit. Otherwise both sides are shuffled, except that the facts of hot keys stay where they
-    are and get the details of just those keys by broadcast.
+    are and get the details of just those keys by broadcast. With too many hot keys for that, all
+    facts are dealt into lanes, and each lane that a key uses gets a copy of its details.
     """
     keys, details = list(keys), materialize(details)
     if fits_broadcast(details):
         return facts.join(F.broadcast(details), keys, how)
-    hot = None if facts.isStreaming else hot_keys(facts, keys)
+    hot = hot_keys(facts, keys)
     if hot is None:
         return facts.join(details, keys, how)
+    if not hot.is_complete:
+        dealt = facts.withColumn("_lane", _lane(facts, F.lit(_LANES)))
+        copies = dealt.select(*keys, "_lane").distinct().join(details, keys)
+        return dealt.join(copies, [*keys, "_lane"], how).drop("_lane")
     usual_facts, hot_facts = hot.separate(facts)
     hot_details = F.broadcast(details.where(hot.test))
     return usual_facts.join(details, keys, how).unionByName(hot_facts.join(hot_details, keys, how))
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on either side. Both are read twice.
+
+    The pairs of such a key are made in a grid of tiles, each of which suits one task.
+    """
+    keys, side = list(keys), math.isqrt(MAX_GROUP_ROWS.of(left.sparkSession))
+    tile = {"_across": "_is_left", "_down": "not _is_left"}
+    grids = materialize(
+        left.selectExpr(*keys, "true as _is_left")
+        .union(right.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(*[F.expr(f"ceil(count_if({test}) / {side}) as {axis}") for axis, test in tile.items()])
+        .where("_across * _down > 1")
+    )
+    if grids.isEmpty():
+        return left.join(right, keys)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids, keys, "left")
+            .fillna(1, [own, other])
+            .withColumn(own, _lane(rows, F.col(own)))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+        )
+
+    return dealt(left, *tile).join(dealt(right, *reversed(tile)), [*keys, *tile]).drop(*tile)
+
+
+def _lane(rows: DataFrame, n_lanes: Column) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), n_lanes)
+
+
 def on_dates_of(batch: DataFrame, store: DataFrame) -> DataFrame:
     """The rows of `store` on the trade dates of `batch`; the scan skips other dates.
 

@@ -19,5 +19,8 @@ class Setting(NamedTuple):
 # The most rows of one key that a single task is given; a larger group is split.
 MAX_GROUP_ROWS = Setting("spark.tickerloom.maxGroupRows", 200_000)
 
-# The most values, rows times columns, that are broadcast; a larger table is shuffled.
-MAX_BROADCAST_VALUES = Setting("spark.tickerloom.maxBroadcastValues", 4_000_000)
+# The most bytes that are broadcast; a larger table is shuffled.
+MAX_BROADCAST_BYTES = Setting("spark.tickerloom.maxBroadcastBytes", 32 << 20)
+
+# A table that is written in many small batches is compacted once it has more than this many.
+MAX_LIVE_BATCHES = Setting("spark.tickerloom.maxLiveBatches", 64)
