@@ -40,6 +40,7 @@ def plan_of(spark, awkward_dir, capsys):
         ("screen_parameter_sweep", 2),
         ("revenue_growth", 3),
         ("broker_positions", 2),
+        ("top_brokers", 2),
         ("broker_concentration", 2),
     ],
 )

@@ -57,11 +57,9 @@ def top_brokers(trades: DataFrame, n: int = 5) -> DataFrame:
     nets = (
         daily_nets(trades).where("net <> 0").selectExpr("*", "if(net > 0, 'buy', 'sell') as side")
     )
-    sides = nets.groupBy(*keys).agg(F.expr("sum(net) as side_net"))
-    return (
-        top(nets, keys, [F.abs("net").desc(), "broker"], n)
-        .join(sides, keys)
-        .selectExpr(*keys, "place", "broker", "net", "net / side_net as side_share")
+    totalled = nets.withColumn("side_net", F.sum("net").over(Window.partitionBy(*keys)))
+    return top(totalled, keys, [F.abs("net").desc(), "broker"], n).selectExpr(
+        *keys, "place", "broker", "net", "net / side_net as side_share"
     )
 
 

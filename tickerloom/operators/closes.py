@@ -5,7 +5,6 @@ every symbol's series, so windows by symbol are safe however many bars a symbol
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import price_return
-from tickerloom.schemas import PRICE
 
 # Statistics of returns need about a quarter's worth of trading days to mean anything.
 MIN_RETURNS = 63
@@ -98,18 +96,28 @@ def average_close(bars: DataFrame) -> DataFrame:
 def exponential_averages(bars: DataFrame, lengths: Sequence[int] = (5, 63)) -> DataFrame:
     """`ema<length>` over each symbol's whole series, starting from its first close."""
 
-    def smooth(series: pa.Table) -> pa.Table:
-        series = series.sort_by("trade_date")
-        closes = series["close_price"].cast(pa.float64()).to_numpy().tolist()
-        for length in lengths:
-            series = series.append_column(f"ema{length}", _smoothed(closes, 2 / (length + 1)))
-        return series
+    @F.arrow_udf("array<double>")
+    def smooth(closes: pa.Array, weights: pa.Array) -> pa.Array:
+        return _smoothed(closes, weights[0].as_py())
 
-    averages = ", ".join(f"ema{length} double" for length in lengths)
-    schema = f"symbol string, trade_date date, close_price {PRICE}, {averages}"
-    return daily_closes(bars).groupBy("symbol").applyInArrow(smooth, schema)
+    closes = F.col("days.close_price").cast("array<double>")
+    averages = {f"ema{length}": smooth(closes, F.lit(2 / (length + 1))) for length in lengths}
+    return (
+        daily_closes(bars)
+        .groupBy("symbol")
+        .agg(F.expr("sort_array(collect_list(struct(trade_date, close_price))) as days"))
+        .withColumns(averages)
+        .select("symbol", F.inline(F.arrays_zip("days", *averages)))
+        .select("symbol", "days.*", *averages)
+    )
 
 
-def _smoothed(closes: list[float], weight: float) -> pa.Array:
-    steps = accumulate(closes, lambda level, close: level + weight * (close - level))
-    return pa.array(list(steps), pa.float64())
+def _smoothed(series: pa.Array, weight: float) -> pa.Array:
+    """One step of the recurrence serves the same day of every symbol in the batch."""
+    levels = series.flatten().to_numpy().copy()
+    bounds = series.offsets.to_numpy() - series.offsets[0].as_py()
+    n_days = np.diff(bounds)
+    for day in range(1, n_days.max()):
+        today = bounds[:-1][n_days > day] + day
+        levels[today] = levels[today - 1] + weight * (levels[today] - levels[today - 1])
+    return pa.ListArray.from_arrays(bounds, levels)

@@ -9,6 +9,7 @@ from tickerloom.workspace import cached, materialize
 
 # The name under which PageRank carries the part of the score that every node gets alike.
 _EVEN = "<even part>"
+_CHECKPOINT_EVERY = 5
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -53,13 +54,15 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     held = even.withColumn("score", F.lit(1 / n_nodes))
     with cached(routes.repartition(n_parts, *lane).sortWithinPartitions(*lane)) as routes:
-        for _ in range(iterations):
+        for iteration in range(1, iterations + 1):
             sent = held.selectExpr("source", "explode(sequence(0, n_lanes - 1)) as lane", "score")
-            held = materialize(
+            held = (
                 routes.join(sent.hint("merge"), lane)
                 .groupBy(F.expr("target as source"))
                 .agg(F.expr("max(target_lanes) as n_lanes"), F.expr("sum(score * share) as score"))
             )
+            if iteration % _CHECKPOINT_EVERY == 0 or iteration == iterations:
+                held = materialize(held)
     even_part = held.where(F.col("source") == _EVEN).select("score").scalar()
     return held.where(F.col("source") != _EVEN).select(
         F.expr("source as node"), (F.col("score") + even_part).alias("score")

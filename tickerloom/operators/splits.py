@@ -17,8 +17,8 @@ from tickerloom.workspace import materialize
 # New shares for old ones. Their inverses, the reverse splits, are looked for as well.
 SPLIT_TERMS = ((3, 2), (2, 1), (3, 1), (4, 1), (5, 1), (10, 1))
 
-# How far a move may be from a split's exact ratio, and how many days it may span.
-_TOLERANCE = "0.05"
+# A split's day may also see an ordinary move of this size. The step may span this many days.
+_TOLERANCE = "0.1"
 _MAX_GAP_DAYS = 14
 
 
@@ -32,10 +32,11 @@ def _with_splits(bars: DataFrame) -> DataFrame:
         for new, old in both_ways
     )
     # A mistyped close jumps away and straight back, whereas a split has calm days on both sides.
+    # So a step at either end of a history does not count until another bar confirms it.
     is_step = f"""4 * abs(close_price - previous_close) > previous_close
         and datediff(trade_date, previous_date) <= {_MAX_GAP_DAYS}
-        and (4 * abs(earlier_close - previous_close) > previous_close) is not true
-        and (4 * abs(next_close - close_price) > close_price) is not true"""
+        and 4 * abs(earlier_close - previous_close) <= previous_close
+        and 4 * abs(next_close - close_price) <= close_price"""
     window = by_date()
     neighbours = {
         "previous_date": F.lag("trade_date").over(window),
@@ -51,7 +52,7 @@ def _with_splits(bars: DataFrame) -> DataFrame:
 
 
 def likely_splits(bars: DataFrame) -> DataFrame:
-    """The days on which a close stepped by very nearly the ratio of a usual split."""
+    """The days on which a close stepped by about the ratio of a usual split, and stayed there."""
     return (
         _with_splits(bars)
         .where("split is not null")

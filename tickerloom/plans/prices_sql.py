@@ -75,15 +75,13 @@ steps AS (
     SELECT symbol, trade_date, lag(close_price) OVER w AS previous_close, close_price
     FROM traded WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
     QUALIFY trade_date - lag(trade_date) OVER w <= 14
-        AND coalesce(lag(close_price, 2) OVER w, previous_close)
-            BETWEEN previous_close * 0.75 AND previous_close * 1.25
-        AND coalesce(lead(close_price) OVER w, close_price)
-            BETWEEN close_price * 0.75 AND close_price * 1.25
+        AND lag(close_price, 2) OVER w BETWEEN previous_close * 0.75 AND previous_close * 1.25
+        AND lead(close_price) OVER w BETWEEN close_price * 0.75 AND close_price * 1.25
 )
 SELECT * FROM steps
 JOIN (SELECT a AS new_shares, b AS old_shares FROM terms UNION ALL SELECT b, a FROM terms)
     ON close_price * new_shares
-        BETWEEN previous_close * old_shares * 0.95 AND previous_close * old_shares * 1.05"""
+        BETWEEN previous_close * old_shares * 0.9 AND previous_close * old_shares * 1.1"""
 
 _RESTATED = ", ".join(
     f"""CAST(floor(CAST({price} * 10000 AS DOUBLE) * shrunk / grown + 0.5) / 10000
