@@ -5,10 +5,13 @@ import re
 import pytest
 
 from tests.support import settings
+from tickerloom.operators import broker_loads, fundamentals, joins, statement_audits
 from tickerloom.operators.quote_loads import new_bars
 from tickerloom.plans.catalog import QUERIES
+from tickerloom.settings import MAX_BROADCAST_BYTES
+from tickerloom.sources.broker_reports import parse_reports
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import read_table, table_path
 
 
 @pytest.fixture
@@ -80,3 +83,46 @@ def test_a_small_load_cuts_the_store_down_before_any_shuffle(spark, awkward_dir,
     plan = plan_of(new_bars(quotes, read_table(spark, awkward_dir, "daily_bars")))
     above_the_store = plan[plan.index("BroadcastHashJoin") : plan.index("daily_bars.parquet")]
     assert "Exchange" not in above_the_store
+
+
+def shuffles_carrying(rows, *columns):
+    """How many of a plan's shuffles move any of `columns`."""
+
+    def count(node):
+        names = node.schema().fieldNames() if node.nodeName() == "Exchange" else []
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return any(name in columns for name in names) + sum(map(count, children))
+
+    return count(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.fixture
+def huge_table(spark, awkward_dir):
+    """A reader of tables, in a session in which nothing at all may be broadcast."""
+    no_broadcasts = {MAX_BROADCAST_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts):
+        yield lambda name: spark.read.parquet(table_path(awkward_dir, name))
+
+
+def test_statement_pages_are_never_shuffled(huge_table, monkeypatch):
+    # Without the join's checkpoint, the plan reaches all the way down to the pages.
+    monkeypatch.setattr(joins, "materialize", lambda rows: rows)
+    requests, pages, bars = map(huge_table, ["ratio_requests", "statement_pages", "daily_bars"])
+    periods = fundamentals.reporting_periods(requests)
+    for result in (
+        fundamentals.answer_requests(periods, pages, bars),
+        statement_audits.missing_pages(periods, pages),
+    ):
+        assert shuffles_carrying(result, "symbol") > 0
+        assert shuffles_carrying(result, "html", "content", "tables", "rows") == 0
+
+
+def test_a_broker_report_is_shuffled_once(huge_table):
+    reports, watchlist, stored = map(huge_table, ["broker_reports", "watchlist", "broker_trades"])
+    days = broker_loads.wanted_days(reports, watchlist, stored)
+    parsed = parse_reports(broker_loads.reports_for(days, reports))
+    for result in (
+        broker_loads.first_usable_records(parsed, days),
+        broker_loads.fuller_reports(reports, stored),
+    ):
+        assert shuffles_carrying(result, "raw_bytes", "content", "records") == 1

@@ -27,11 +27,11 @@ def load_reports(spark: SparkSession, watchlist: str, reports: str, store: str)
 
 def add_reports(reports: DataFrame, watchlist: DataFrame, trades: Table) -> DataFrame:
     """Quarantine the held-back `reports`, and append and return the others' new records."""
-    wanted = broker_loads.wanted_reports(reports, watchlist, trades.read())
-    with cached(parse_reports(wanted)) as parsed:
-        held_back = parsed.where("reason <> 'no_data'")
-        quarantine(held_back, trades.location, "report_id", "broker_report")
-        return trades.append(broker_loads.first_usable_records(parsed).select(*trades.schema.names))
+    days = broker_loads.wanted_days(reports, watchlist, trades.read())
+    with cached(parse_reports(broker_loads.reports_for(days, reports))) as parsed:
+        quarantine(broker_loads.held_back(parsed, days), trades.location, "report_id", "broker_report")
+        records = broker_loads.first_usable_records(parsed, days)
+        return trades.append(records.select(*trades.schema.names))
 
 
 def repair_days(spark: SparkSession, reports: str, store: str) -> DataFrame:

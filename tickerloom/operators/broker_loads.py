@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import lookup, on_dates_of
+from tickerloom.operators.joins import lookup, on_dates_of, stored_under
 from tickerloom.operators.picks import least_by
-from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import DAY
 from tickerloom.sources.broker_reports import (
     parse_reports,
@@ -24,17 +23,32 @@ def day_totals(trades: DataFrame, *more: str) -> DataFrame:
     return trades.groupBy(*DAY).agg(*map(F.expr, totals))
 
 
-def wanted_reports(reports: DataFrame, watchlist: DataFrame, stored: DataFrame) -> DataFrame:
-    """The reports worth decoding: those of watched symbols whose day is not stored yet."""
-    dated = with_trade_date(reports)
-    stored_days = on_dates_of(dated, stored).select(*DAY).distinct()
-    return lookup(watched(dated, watchlist), stored_days, DAY, "left_anti")
+def wanted_days(reports: DataFrame, watchlist: DataFrame, stored: DataFrame) -> DataFrame:
+    """The watched symbols' days that have a report and are not stored yet, from keys alone.
+
+    Reports without a real date share a day whose `trade_date` is null.
+    """
+    days = with_trade_date(reports).select(*DAY).distinct()
+    stored_days = on_dates_of(days, stored).select(*DAY).distinct()
+    listed = days.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
+    return materialize(listed.join(stored_days, DAY, "left_anti"))
+
+
+def reports_for(days: DataFrame, reports: DataFrame) -> DataFrame:
+    """At least the reports of some materialized `days`. Their bytes are never shuffled."""
+    return stored_under(days, with_trade_date(reports), DAY)
+
+
+def held_back(parsed: DataFrame, days: DataFrame) -> DataFrame:
+    """The faulty reports of those `days`."""
+    faulty = parsed.where("reason <> 'no_data'").withColumn("day", F.struct(*DAY))
+    return faulty.join(days.select(F.struct(*DAY).alias("day")), "day", "left_semi")
 
 
-def first_usable_records(parsed: DataFrame) -> DataFrame:
-    """The records of the earliest usable report of each symbol and date."""
+def first_usable_records(parsed: DataFrame, days: DataFrame) -> DataFrame:
+    """The records of the earliest usable report of each of those `days`, in one shuffle."""
     usable = parsed.where("reason is null").drop("reason", "content")
-    return report_records(least_by(usable, DAY, BY_ARRIVAL))
+    return report_records(least_by(usable, DAY, BY_ARRIVAL).join(days, DAY))
 
 
 def audit_broker_reports(reports: DataFrame, watchlist: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,8 +77,8 @@ def fuller_reports(reports: DataFrame, stored: DataFrame) -> DataFrame:
 
     The stored day's totals come along as `n_before`, `buy_before` and `sell_before`.
     """
-    dated = with_trade_date(reports)
-    totals = day_totals(on_dates_of(dated, stored))
-    before = totals.toDF(*DAY, "n_before", "buy_before", "sell_before")
-    fuller = usable_reports(lookup(dated, before, DAY, "inner")).where("size(records) > n_before")
-    return least_by(fuller, DAY, [F.size("records").desc(), *BY_ARRIVAL])
+    totals = day_totals(on_dates_of(with_trade_date(reports), stored))
+    before = materialize(totals.toDF(*DAY, "n_before", "buy_before", "sell_before"))
+    usable = usable_reports(reports_for(before, reports))
+    fullest = least_by(usable, DAY, [F.size("records").desc(), *BY_ARRIVAL])
+    return fullest.join(before, DAY).where("size(records) > n_before")

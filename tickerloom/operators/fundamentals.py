@@ -11,7 +11,7 @@ from tickerloom.functions.periods import roc_year
 from tickerloom.functions.ratios import RATIOS, ratio_columns
 from tickerloom.operators import statements
 from tickerloom.operators.closes import by_date, daily_closes, year_to_date_averages
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.joins import lookup, stored_under
 from tickerloom.operators.ordered import with_rank
 from tickerloom.operators.picks import greatest_by
 from tickerloom.operators.watchlist import watched
@@ -56,22 +56,30 @@ def needed_statements(periods: DataFrame, kinds: Mapping[str, str]) -> DataFrame
     return needs.where("period_no >= 1")
 
 
+def pages_for(needs: DataFrame, pages: DataFrame) -> DataFrame:
+    """At least the pages of some materialized `needs`, picked without shuffling any."""
+    return stored_under(needs, statements.with_fiscal_year(pages), statements.STATEMENT_KEY)
+
+
 def answer_requests(periods: DataFrame, pages: DataFrame, bars: DataFrame) -> DataFrame:
     """The seven ratios for each row of `reporting_periods` that is not for a future year.
 
-    Only the pages that some request needs are parsed, each once however often it is needed.
+    Pages are parsed where they are scanned, each once however often it is needed, and only their
+    figures are joined.
     """
     key = statements.STATEMENT_KEY
     requests = periods.where("timing <> 'future'")
-    needs = (
-        needed_statements(requests, RATIO_STATEMENTS)
-        .groupBy(*key)
-        .agg(F.expr("collect_set(n_months) as needed_for"))
+    needs = needed_statements(requests, RATIO_STATEMENTS).select(*key, "n_months").distinct()
+    needs = materialize(needs)
+    read = statements.usable_statements(pages_for(needs, pages), *RATIO_STATEMENTS)
+    inputs = _statement_inputs(
+        statements.latest_figures(statements.page_figures(read, key, RATIO_STATEMENTS), key)
+        .join(needs, list(key))
+        .drop("kind", "period_no")
     )
-    wanted = lookup(statements.with_fiscal_year(pages), needs, key, "inner")
-    read = statements.usable_statements(wanted, *RATIO_STATEMENTS)
-    inputs = _statement_inputs(read.withColumn("n_months", F.explode("needed_for")))
-    known = inputs.join(_average_closes(watched(bars, requests)), _QUESTION, "full")
+    years = bars.withColumn("fiscal_year", F.year("trade_date"))
+    closes = _average_closes(stored_under(needs, years, ["symbol", "fiscal_year"]))
+    known = inputs.join(closes.join(needs, _QUESTION, "left_semi"), _QUESTION, "full")
     return lookup(requests, known, _QUESTION, "left").select(
         "request_id", *statements.SEASON_KEY, "n_months", "average_close", *ratio_columns(*RATIOS)
     )
@@ -81,8 +89,9 @@ def annual_ratios(pages: DataFrame, bars: DataFrame) -> DataFrame:
     """The seven ratios of every company and year with a year-end balance or income statement."""
     year_end = pages.where("period_no in (4, 12) and (period_no = 12) = (kind = 'holdings')")
     read = statements.usable_statements(year_end, *RATIO_STATEMENTS)
+    full_years = read.withColumn("n_months", F.lit(12))
     return (
-        _statement_inputs(read.withColumn("n_months", F.lit(12)))
+        _statement_inputs(statements.page_figures(full_years, _QUESTION, RATIO_STATEMENTS))
         .where("has_items")
         .join(_average_closes(bars), _QUESTION, "left")
         .select("symbol", "fiscal_year", *ratio_columns(*RATIOS))
@@ -117,7 +126,7 @@ def with_latest_ratios(hits: DataFrame, pages: DataFrame, bars: DataFrame) -> Da
     """Add to each hit the ratios of its latest full year before the year of its `trade_date`."""
     hits = materialize(hits)
     earlier = (
-        annual_ratios(watched(pages, hits), watched(bars, hits))
+        annual_ratios(stored_under(hits, pages, ["symbol"]), watched(bars, hits))
         .join(hits.select("symbol", "trade_date"), "symbol")
         .where("fiscal_year < year(trade_date)")
         .drop("trade_date")
@@ -149,8 +158,7 @@ def daily_price_earnings(bars: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _statement_inputs(read: DataFrame) -> DataFrame:
-    figures = statements.page_figures(read, _QUESTION, RATIO_STATEMENTS)
+def _statement_inputs(figures: DataFrame) -> DataFrame:
     return statements.latest_figures(figures, _QUESTION).select(
         *_QUESTION,
         *statements.line_item_columns(),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.periods import roc_year, statement_period_key
 from tickerloom.operators import statements
-from tickerloom.operators.fundamentals import RATIO_STATEMENTS, needed_statements
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.fundamentals import RATIO_STATEMENTS, needed_statements, pages_for
 from tickerloom.operators.ordered import scan_in_order
 from tickerloom.operators.statements import ITEM_LABELS, SEASON_KEY, STATEMENT_KEY
 from tickerloom.schemas import PAGE_VERSION, TOTAL
@@ -20,9 +19,9 @@ def missing_pages(periods: DataFrame, pages: DataFrame) -> DataFrame:
     """The statements that requests need and no archived page holds, keyed as they are fetched."""
     key = list(STATEMENT_KEY)
     needs = needed_statements(periods, _FETCHED).groupBy(*key).agg(F.expr("count(*) as n_requests"))
-    needed = lookup(statements.with_fiscal_year(pages), needs, key, "left_semi")
+    needs = materialize(needs)
     fetched = (
-        statements.read_statements(needed)
+        statements.read_statements(pages_for(needs, pages))
         .groupBy(*key)
         .agg(F.expr("count(*) as n_fetched"), F.expr("any(reason is null) as is_met"))
     )
