@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of
 from tickerloom import cli
+from tickerloom.sinks.quarantine import quarantine_table
 from tickerloom.sinks.stores import read_trades
 from tickerloom.sinks.table import Table
 
@@ -97,6 +98,25 @@ def test_market_page_files(spark, tmp_path, put, run):
     assert found == [("main", 2009, 11, "0050", 1000)]
 
 
+@pytest.mark.parametrize("command", ["load-quotes", "stream-quotes"])
+def test_an_empty_file_is_quarantined_like_a_cut_one(spark, tmp_path, put, run, command):
+    put("quotes/主 板%/trading_2024-01-02", "")
+    put("quotes/主 板%/trading_2024-01-03", "[{")
+    for _ in range(2):
+        run(f"{command} --snapshots ~/quotes --store ~/prices")
+    rejects = quarantine_table(spark, f"{tmp_path}/prices").read().select("reason", "content")
+    assert_same_rows(rejects, [("bad_body", b""), ("bad_body", b"[{")])
+
+
+@pytest.mark.parametrize("command", ["load-statements", "stream-statement-ratios"])
+def test_empty_and_misfiled_pages_are_quarantined(spark, tmp_path, put, run, command):
+    put("pages/balance/112/4/0050.html", "")
+    put("pages/balance/latest/0050.html", "lost")
+    run(f"{command} --pages ~/pages --output ~/out")
+    rejects = quarantine_table(spark, f"{tmp_path}/out").read().select("reason", "content")
+    assert_same_rows(rejects, [("no_tables", b""), ("bad_path", b"lost")])
+
+
 def test_a_query_by_name(spark, awkward_dir, awkward_tables, tmp_path, run):
     run(f"query reporting_periods --data-dir {awkward_dir} --output ~/out")
     written = Table.open(spark, f"{tmp_path}/out").read()

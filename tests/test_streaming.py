@@ -1,12 +1,17 @@
 """Streams that are cut into batches, stopped midway and restarted give the one-batch result."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.catalog import expected_rows
-from tests.support import assert_same_rows, land, stopping_after
+from tests.support import assert_same_rows, land, settings, stopping_after
 from tickerloom.jobs.maintenance import adopt_history
 from tickerloom.operators.broker_loads import day_totals
+from tickerloom.settings import MAX_LIVE_BATCHES
 from tickerloom.sinks.quarantine import quarantine_table
+from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import table_path
 from tickerloom.streaming import aggregates, alerts, ingest, matching, ratios
 from tickerloom.streaming.runner import Pace
@@ -118,7 +123,7 @@ def test_report_coverage(spark, awkward_tables, awkward_dir, watchlist, output,
         job,
         "broker_reports",
         awkward_tables["broker_reports"],
-        writes_per_batch=1,
+        writes_per_batch=2,
     )
     assert_same_rows(coverage, expected_rows("stream_report_coverage", awkward_dir))
 
@@ -131,3 +136,37 @@ def test_feeds_match_across_batches(spark, awkward_tables, awkward_dir, tmp_path
             matching.match_feeds(spark, *locations, output)
         matches = matching.match_feeds(spark, *locations, output)
     assert_same_rows(matches, expected_rows("stream_quote_broker_match", awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "job", "static", "source", "side_table"),
+    [
+        ("stream_breakout_alerts", alerts.alert_on_breakouts, "watchlist", "daily_bars", "bars"),
+        (
+            "stream_report_coverage",
+            aggregates.track_report_coverage,
+            "watchlist",
+            "broker_reports",
+            "reports",
+        ),
+        (
+            "stream_quote_broker_match",
+            matching.match_feeds,
+            "quote_files",
+            "broker_reports",
+            "arrivals",
+        ),
+    ],
+)
+def test_many_batches_leave_few_live_folders_and_no_state(
+    spark, awkward_tables, awkward_dir, tmp_path, output, name, job, static, source, side_table
+):
+    for number in range(6):
+        landed = land(tmp_path, source, awkward_tables[source][number::6], number)
+    with settings(spark, {MAX_LIVE_BATCHES.name: "2"}):
+        result = job(spark, table_path(awkward_dir, static), landed, output, FILE_BY_FILE)
+    assert_same_rows(result, expected_rows(name, awkward_dir))
+    assert not Path(output, "checkpoint/state").exists()
+    for table in (output, f"{output}/{side_table}"):
+        files = " ".join(Table.open(spark, table).read().inputFiles())
+        assert len(set(re.findall(r"batch_no=\d+", files))) <= 2

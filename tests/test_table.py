@@ -1,12 +1,14 @@
 """Appends, upserts and replacements, and what a stop leaves behind."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from tickerloom import filesystem
 from tickerloom.sinks.table import Table
 
 
@@ -77,6 +79,16 @@ def test_replace_and_compact_delete_nothing(table, rows):
     assert kept <= files(table)
 
 
+def test_batches_before_the_last_replace_are_not_even_listed(table, rows):
+    for write in (table.append, table.append, table.replace):
+        write(rows(("a", 1)))
+    with mock.patch.object(filesystem, "glob", wraps=filesystem.glob) as glob:
+        table.append(rows(("b", 1)))
+        assert_same_rows(table.read(), [("a", 1), ("b", 1)])
+    searched = {call.args[1].removeprefix(table.location).split("/")[1] for call in glob.mock_calls}
+    assert searched == {"_restarts", "batch_no=3", "batch_no=4"}
+
+
 def test_a_failed_write_is_invisible(table, rows):
     table.append(rows(("a", 1)))
     with pytest.raises(Exception, match="disk gone"):

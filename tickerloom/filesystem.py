@@ -14,6 +14,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getFileStatus(path).getModificationTime()
+
+
 def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
     """How many files there are at or under `location`, and their total size."""
     filesystem, path = _resolve(spark, location)

@@ -1,14 +1,16 @@
 """The evening run, from the quote feed to the list of hits."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.quotes import add_snapshots, archive_quotes
+from tickerloom.jobs.quotes import add_archived, add_snapshots, archive_quotes
 from tickerloom.operators import screen
 from tickerloom.operators.quote_loads import archived_files
 from tickerloom.operators.watchlist import watched
+from tickerloom.sinks.ledger import handle_new
 from tickerloom.sinks.stores import price_store, snapshot_archive
 from tickerloom.sinks.table import publish
 from tickerloom.sources.feeds import read_feed
@@ -31,32 +33,32 @@ def daily_close(
 
     Every step skips what is already done, and added bars are stamped with `run_id`. So a run
     that is started again under the same id ends with the same tables and the same summary.
-    `since` spares a long archive from being read before that date.
+    No answer or snapshot is parsed on a second evening, and `since` also spares a long archive from
+    being scanned before that date.
     """
     archive_quotes(spark, responses, archive)
-    prices = price_store(spark, store)
-    add_snapshots(read_feed(spark, snapshots, "quote_files"), prices, run_id=run_id)
     archived = snapshot_archive(spark, archive).read()
     if since:
         archived = archived.where(F.col("trade_date") >= since)
-    add_snapshots(archived_files(archived), prices, source="archived_snapshot", run_id=run_id)
+    prices = price_store(spark, store)
+    for origin, files, add in (
+        ("landed", read_feed(spark, snapshots, "quote_files"), add_snapshots),
+        ("archived", archived_files(archived), add_archived),
+    ):
+        load = partial(add, prices=prices, run_id=run_id)
+        handle_new(files, ["file_id", "landed_at"], f"{store}/handled/{origin}", load)
 
     bars = watched(prices.read(), read_watchlist(spark, watchlist))
-    is_new = F.col("run_id").eqNullSafe(run_id)
-    after = materialize(screen.verdicts(bars))
+    both = materialize(screen.verdicts_before_and_after(bars, F.col("run_id").eqNullSafe(run_id)))
+    after = both.where("is_after").drop("is_after")
     publish(screen.hits(after), hits)
 
-    before = screen.verdicts(bars.where(~is_new)).selectExpr("symbol", "passes as passed_before")
-    added = bars.where(is_new).groupBy("symbol").agg(F.expr("count(*) as n_added"))
-    return (
-        after.join(before, "symbol", "left")
-        .join(added, "symbol", "left")
-        .selectExpr(
-            "symbol",
-            "n_bars",
-            "coalesce(n_added, 0) as n_added",
-            "trade_date as last_date",
-            "passed_before is true as passed_before",
-            "passes",
-        )
+    before = both.where("not is_after").selectExpr("symbol", "n_bars as n_old", "passes as passed")
+    return after.join(before, "symbol", "left").selectExpr(
+        "symbol",
+        "n_bars",
+        "n_bars - coalesce(n_old, 0) as n_added",
+        "trade_date as last_date",
+        "passed is true as passed_before",
+        "passes",
     )

@@ -10,28 +10,45 @@ from tickerloom.operators import quote_loads
 from tickerloom.operators.candles import is_traded, one_bar_per_day
 from tickerloom.operators.joins import not_stored, on_dates_of
 from tickerloom.schemas import BAR_COLUMNS
+from tickerloom.sinks.ledger import handle_new
 from tickerloom.sinks.quarantine import quarantine
-from tickerloom.sinks.stores import dated_price_store, price_store, read_bars, snapshot_archive
+from tickerloom.sinks.stores import (
+    dated_price_store,
+    price_store,
+    read_bars,
+    response_log,
+    snapshot_archive,
+)
 from tickerloom.sinks.table import Table
 from tickerloom.sources.feeds import read_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, check_responses, snapshot_lines
+from tickerloom.sources.tables import is_parquet
 from tickerloom.workspace import cached
 
 
 def archive_quotes(spark: SparkSession, responses: str, archive: str) -> DataFrame:
-    """File each usable answer of the quote feed under its publication date.
+    """File the latest usable answer of the quote feed under each board and publication date.
 
-    Returns the snapshot that now stands for each board and date, which is the latest one.
+    Returns the snapshots that now stand, each with the number of answers that it replaced.
     """
-    table = snapshot_archive(spark, archive)
-    with cached(check_responses(read_feed(spark, responses, "quote_responses"))) as checked:
-        rejects = checked.withColumnRenamed("body", "content")
-        quarantine(rejects, archive, "response_id", "quote_response")
-        usable = checked.where("reason is null").select(*table.schema.names)
-        if table.exists():
-            usable = not_stored(usable, on_dates_of(usable, table.read()), ["response_id"])
-        table.append(usable)
-    return quote_loads.standing_snapshots(table.read())
+    snapshots, log = snapshot_archive(spark, archive), response_log(spark, archive)
+
+    def file_away(answers: DataFrame) -> None:
+        with cached(check_responses(answers)) as checked:
+            rejects = checked.withColumnRenamed("body", "content")
+            quarantine(rejects, archive, "response_id", "quote_response")
+            usable = checked.where("reason is null").select(*snapshots.schema.names)
+            rivals = usable
+            if log.exists():
+                logged = on_dates_of(usable, log.read())
+                usable = not_stored(usable, logged, ["response_id"])
+                rivals = usable.unionByName(logged, allowMissingColumns=True)
+            snapshots.upsert(quote_loads.latest_responses(rivals).where("body is not null"))
+            log.append(usable.drop("body"))
+
+    landed = read_feed(spark, responses, "quote_responses")
+    handle_new(landed, ["response_id"], f"{archive}/handled", file_away)
+    return quote_loads.standing_snapshots(log.read())
 
 
 def retrieve_snapshot(
@@ -45,11 +62,19 @@ def retrieve_snapshot(
 def load_quotes(spark: SparkSession, snapshots: str, store: str) -> DataFrame:
     """Add weekday snapshots to the price store, skipping prices that it already holds.
 
-    Returns the whole store. Loading twice equals loading once.
+    `snapshots` may also be an archive. Returns the whole store. Loading twice equals loading once.
     """
-    prices = price_store(spark, store)
-    add_snapshots(read_feed(spark, snapshots, "quote_files"), prices)
-    return prices.read().drop("run_id")
+    prices, archive = price_store(spark, store), snapshot_archive(spark, snapshots)
+    if not is_parquet(snapshots) and archive.exists():
+        add_archived(quote_loads.archived_files(archive.read()), prices)
+    else:
+        add_snapshots(read_feed(spark, snapshots, "quote_files"), prices)
+    return prices.read().select(*BAR_COLUMNS, "file_id")
+
+
+def add_archived(files: DataFrame, prices: Table, run_id: str | None = None) -> None:
+    """`add_snapshots` for files from an archive, whose ids are those of the feed's answers."""
+    add_snapshots(files, prices, quote_loads.BY_BOARD, "archived_snapshot", run_id)
 
 
 def add_snapshots(
@@ -62,9 +87,10 @@ def add_snapshots(
     """Quarantine what is bad in `files` and append their new bars to `prices`."""
     with cached(snapshot_lines(files)) as lines:
         quarantine(lines, prices.location, "file_id", source)
-        added = quote_loads.new_bars(accepted_quotes(lines), prices.read(), order)
+        quotes = accepted_quotes(lines)
+        added = quote_loads.new_bars(quotes, prices.read(symbols_of=quotes), order)
         stamp = F.lit(run_id).cast("string").alias("run_id")
-        prices.append(added.select(*BAR_COLUMNS, "file_id", stamp))
+        prices.append(added.select(*BAR_COLUMNS, "file_id", "record_no", stamp))
 
 
 def merge_quotes_by_date(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import fundamentals, statements
 from tickerloom.schemas import PAGE_VERSION
-from tickerloom.sinks.quarantine import quarantine
+from tickerloom.sinks.ledger import handle_new
+from tickerloom.sinks.quarantine import quarantine, quarantine_misfiled
 from tickerloom.sinks.stores import read_bars
 from tickerloom.sinks.table import Table, publish
 from tickerloom.sources.feeds import read_feed
@@ -20,6 +21,8 @@ def extract_tables(
     spark: SparkSession, listing_pages: str, market_pages: str, statement_pages: str, output: str
 ) -> DataFrame:
     """Write every row of every HTML table in the three page archives."""
+    quarantine_misfiled(spark, market_pages, "market", output)
+    quarantine_misfiled(spark, statement_pages, "statement", output)
     parsed = parse_archive(
         read_feed(spark, listing_pages, "listing_pages"),
         read_feed(spark, market_pages, "market_pages"),
@@ -32,11 +35,21 @@ def extract_tables(
 
 def load_statements(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Merge company pages into the statement table. A later page replaces its statement whole."""
+    quarantine_misfiled(spark, pages, "statement", output)
+    return merge_statements(read_feed(spark, pages, "statement_pages"), output)
+
+
+def merge_statements(landed: DataFrame, output: str) -> DataFrame:
+    """Merge those `landed` pages that the table at `output` has not handled yet."""
     key = statements.STATEMENT_KEY
-    table = Table(spark, output, key=key, sort_by=key)
-    with cached(statements.read_statements(read_feed(spark, pages, "statement_pages"))) as read:
-        quarantine(read, output, "page_id", "statement")
-        table.upsert(statements.statement_rows(read.where("reason is null")), PAGE_VERSION)
+    table = Table(landed.sparkSession, output, key=key, sort_by=key)
+
+    def merge(pages: DataFrame) -> None:
+        with cached(statements.read_statements(pages)) as read:
+            quarantine(read, output, "page_id", "statement")
+            table.upsert(statements.statement_rows(read.where("reason is null")), PAGE_VERSION)
+
+    handle_new(landed, PAGE_VERSION, f"{output}/handled", merge)
     return table.read().drop("fetched_at")
 
 

@@ -1,6 +1,7 @@
 """Jobs that keep the board-wide summary tables.
 
-In each, a later page replaces the rows of its own board and period and no others.
+In each, a later page replaces the rows of its own board and period and no others. A page that
+an earlier run has handled is not parsed again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import summaries, summary_trends
 from tickerloom.operators.summaries import Summary
 from tickerloom.schemas import PAGE_VERSION
-from tickerloom.sinks.quarantine import quarantine
+from tickerloom.sinks.ledger import handle_new
+from tickerloom.sinks.quarantine import quarantine, quarantine_misfiled
 from tickerloom.sinks.table import Table, publish
 from tickerloom.sources.feeds import read_feed
 from tickerloom.workspace import cached
@@ -47,12 +49,23 @@ def lacking_labels(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/lacking_labels", key=("page_id",))
 
 
-def _load(spark: SparkSession, summary: Summary, pages: str, output: str) -> DataFrame:
+def merge_summaries(summary: Summary, landed: DataFrame, output: str) -> DataFrame:
+    """Merge those `landed` pages of one kind that the table at `output` has not handled yet."""
+    spark = landed.sparkSession
     table = Table(spark, output, key=summary.page_key, sort_by=summary.page_key)
-    with cached(summary.read(read_feed(spark, pages, "market_pages"))) as read:
-        quarantine(read, output, "page_id", "market")
-        if "lacking" in read.columns:
-            gaps = read.selectExpr("page_id", *summary.page_key, "inline(lacking)")
-            lacking_labels(spark, output).upsert(gaps)
-        table.upsert(summary.standing_rows(read), PAGE_VERSION)
+
+    def merge(pages: DataFrame) -> None:
+        with cached(summary.read(pages)) as read:
+            quarantine(read, output, "page_id", "market")
+            if "lacking" in read.columns:
+                gaps = read.selectExpr("page_id", *summary.page_key, "inline(lacking)")
+                lacking_labels(spark, output).upsert(gaps)
+            table.upsert(summary.standing_rows(read), PAGE_VERSION)
+
+    handle_new(landed.where(summary.accepts()), PAGE_VERSION, f"{output}/handled", merge)
     return table.read().drop("fetched_at")
+
+
+def _load(spark: SparkSession, summary: Summary, pages: str, output: str) -> DataFrame:
+    quarantine_misfiled(spark, pages, "market", output)
+    return merge_summaries(summary, read_feed(spark, pages, "market_pages"), output)

@@ -20,6 +20,8 @@ BAR_KEY = ("symbol", *PRICES)
 # Which of several records with the same key wins.
 BY_ARRIVAL = ("landed_at", "file_id", "record_no")
 BY_DATE = ("trade_date", *BY_ARRIVAL)
+# An archive has one snapshot per board and date, whenever that was fetched.
+BY_BOARD = ("trade_date", "board", "record_no")
 
 
 def new_bars(quotes: DataFrame, stored: DataFrame, order: Sequence[str] = BY_DATE) -> DataFrame:
@@ -75,19 +77,23 @@ def corrections_by_date(quotes: DataFrame, stored: DataFrame) -> DataFrame:
 def audit_responses(responses: DataFrame) -> DataFrame:
     """Whether each answer of the feed is 'archived', 'replaced' by a later one, or why unusable."""
     checked = materialize(check_responses(responses).drop("body"))
-    usable = checked.where("reason is null")
-    winners = greatest_by(usable, ["board", "trade_date"], ["fetched_at", "response_id"])
+    winners = latest_responses(checked.where("reason is null"))
     archived = winners.selectExpr("response_id", "'archived' as standing")
     return checked.join(archived, "response_id", "left").selectExpr(
         "response_id", "board", "trade_date", "coalesce(reason, standing, 'replaced') as outcome"
     )
 
 
-def standing_snapshots(archive: DataFrame) -> DataFrame:
-    """The latest archived response per board and date, with the number that it replaced."""
+def latest_responses(usable: DataFrame) -> DataFrame:
+    """The answer that stands for each board and date."""
+    return greatest_by(usable, ["board", "trade_date"], ["fetched_at", "response_id"])
+
+
+def standing_snapshots(log: DataFrame) -> DataFrame:
+    """The latest logged response per board and date, with the number that it replaced."""
     latest = "max(struct(fetched_at, response_id, n_records)) as latest"
     return (
-        archive.groupBy("board", "trade_date")
+        log.groupBy("board", "trade_date")
         .agg(F.expr(latest), F.expr("count(*) - 1 as n_replaced"))
         .select(
             "board",
@@ -101,8 +107,8 @@ def standing_snapshots(archive: DataFrame) -> DataFrame:
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """The standing snapshots in the shape of landed files, ready to load."""
-    return greatest_by(archive, ["board", "trade_date"], ["fetched_at", "response_id"]).select(
+    """The archived snapshots in the shape of landed files, ready to load."""
+    return archive.select(
         F.col("response_id").alias("file_id"),
         "board",
         snapshot_name(F.col("trade_date")).alias("file_name"),

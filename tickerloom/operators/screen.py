@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import TICKS_PER_UNIT
 from tickerloom.operators.candles import direction
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import scan_in_order, so_far
 from tickerloom.schemas import PRICES
 
@@ -149,13 +150,9 @@ def measure_bars(
     ).withColumns(trends)
 
 
-def measure_last_bars(bars: DataFrame, rule: Rule) -> DataFrame:
-    """What `measure_bars` gives for each symbol's last bar, as one aggregate over numbered bars."""
+def _measure_last_bars(numbered: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
+    """What `measure_bars` gives for each history's last bar, as one aggregate over numbered bars."""
     short, long = rule.short, rule.long
-    longest_history, ticks = _profile(bars, long + DIP_LOOKBACK)
-    numbered = scan_in_order(
-        bars, ["symbol"], BAR_ORDER, number_as="bar_no", largest_group=longest_history
-    )
 
     def last(length: int, skipped: int = 0) -> str:
         within = f"n_rows - bar_no between {skipped} and {skipped + length - 1}"
@@ -165,21 +162,24 @@ def measure_last_bars(bars: DataFrame, rule: Rule) -> DataFrame:
     first, final = f"greatest(bar_no, {short})", f"least(bar_no + {short - 1}L, n_rows)"
     weight = f"({final} - {first} + 1) * ({final} + {first} - {short} - n_rows)"
     recent = ", ".join(last(short, skipped) for skipped in range(DIP_LOOKBACK))
-    return (
-        numbered.withColumn("ticks", ticks)
-        .groupBy("symbol")
-        .agg(
-            F.expr("count(*) as bar_no"),
-            F.expr("max(trade_date) as trade_date"),
-            F.expr("max(if(bar_no = n_rows, close_price, null)) as close_price"),
-            F.expr(f"{last(short)} as sum{short}"),
-            F.expr(f"{last(long)} as sum{long}"),
-            F.expr(f"least({recent}) as lowest{short}"),
-            F.expr(f"sum(cast(ticks * {weight} as {_WIDE})) as trend{short}"),
-        )
+    return numbered.groupBy(*keys).agg(
+        F.expr("count(*) as bar_no"),
+        F.expr("max(trade_date) as trade_date"),
+        F.expr("max(if(bar_no = n_rows, close_price, null)) as close_price"),
+        F.expr(f"{last(short)} as sum{short}"),
+        F.expr(f"{last(long)} as sum{long}"),
+        F.expr(f"least({recent}) as lowest{short}"),
+        F.expr(f"sum(cast(ticks * {weight} as {_WIDE})) as trend{short}"),
     )
 
 
+def _numbered(bars: DataFrame, rule: Rule, **totals: Column) -> DataFrame:
+    longest, ticks = _profile(bars, rule.long + DIP_LOOKBACK)
+    return scan_in_order(
+        bars, ["symbol"], BAR_ORDER, number_as="bar_no", totals=totals, largest_group=longest
+    ).withColumn("ticks", ticks)
+
+
 def _profile(bars: DataFrame, reach: int) -> tuple[int, Column]:
     """The longest history, and the close in ticks of the cheapest type that cannot overflow.
 
@@ -233,8 +233,29 @@ def first_of_each_run(breakouts: DataFrame) -> DataFrame:
 
 def verdicts(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """Each symbol's last bar, however old, with its averages, slope and the result of each test."""
-    return measure_last_bars(bars, rule).select(
-        "symbol",
+    return _judge(_numbered(bars, rule), ["symbol"], rule)
+
+
+def verdicts_before_and_after(
+    bars: DataFrame, is_new: Column, rule: Rule = STANDARD_RULE
+) -> DataFrame:
+    """The `verdicts` without the new bars and with them (`is_after`), from a single sort."""
+    bars = bars.withColumn("is_new", is_new)
+    added = bars.where("is_new").groupBy("symbol").agg(F.expr("count(*) as n_new"))
+    numbered = _numbered(
+        lookup(bars, added, ["symbol"], "left"), rule, new_so_far=F.col("is_new").cast("int")
+    )
+    eras = """inline(array(
+        struct(true as is_after, bar_no, n_rows),
+        struct(false as is_after, int(bar_no - new_so_far) as bar_no,
+               n_rows - coalesce(n_new, 0) as n_rows)))"""
+    both = numbered.selectExpr("symbol", "trade_date", "close_price", "ticks", "is_new", eras)
+    return _judge(both.where("is_after or not is_new"), ["symbol", "is_after"], rule)
+
+
+def _judge(numbered: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
+    return _measure_last_bars(numbered, keys, rule).select(
+        *keys,
         F.expr("bar_no as n_bars"),
         "trade_date",
         "close_price",

@@ -67,14 +67,20 @@ class Summary:
         """The columns in which a page and its refetches agree."""
         return ["board", *self.period_key]
 
+    def archive_key(self) -> list[str]:
+        """The `page_key` as expressions that line up with those of every other kind of page."""
+        kind, period = f"'{self.kind}' as kind", f"int({self.period or 'null'}) as period_no"
+        return ["'market' as source", "board as subject", kind, "fiscal_year", period]
+
+    def accepts(self) -> Column:
+        """Whether a page is of this kind and for a real period."""
+        is_real = f"period_no between 1 and {self.n_periods}" if self.period else "true"
+        return F.expr(f"kind = '{self.kind}' and {is_real}")
+
     def own_pages(self, pages: DataFrame) -> DataFrame:
-        """The pages of this kind that are for a real period."""
-        pages = with_fiscal_year(pages.where(f"kind = '{self.kind}'"))
-        if self.period is None:
-            return pages
-        return pages.where(f"period_no between 1 and {self.n_periods}").withColumnRenamed(
-            "period_no", self.period
-        )
+        """The pages that it accepts."""
+        pages = with_fiscal_year(pages.where(self.accepts()))
+        return pages.withColumnRenamed("period_no", self.period) if self.period else pages
 
     def read(self, pages: DataFrame) -> DataFrame:
         """Each page of this kind with its `rows`, or the `reason` that it yields none."""
@@ -195,3 +201,9 @@ FULL_REVENUE = Summary("revenue", lambda pages: _revenue_rows(pages, True), "mon
 BALANCE = Summary("balance", lambda pages: _season_rows(pages, BALANCE_LABELS), "season", 4)
 INCOME = Summary("income", lambda pages: _season_rows(pages, INCOME_LABELS), "season", 4)
 DIVIDENDS = Summary("dividend", _dividend_cells)
+STORED_SUMMARIES = (FULL_REVENUE, BALANCE, INCOME, DIVIDENDS)
+
+
+def has_reader() -> Column:
+    """Whether any kind of summary accepts a page; never null."""
+    return F.greatest(F.lit(False), *(summary.accepts() for summary in STORED_SUMMARIES))

@@ -24,3 +24,6 @@ MAX_BROADCAST_BYTES = Setting("spark.tickerloom.maxBroadcastBytes", 32 << 20)
 
 # A table that is written in many small batches is compacted once it has more than this many.
 MAX_LIVE_BATCHES = Setting("spark.tickerloom.maxLiveBatches", 64)
+
+# Into how many folders a new store of bars deals its symbols. A load reads only those it touches.
+SYMBOL_BUCKETS = Setting("spark.tickerloom.symbolBuckets", 16)

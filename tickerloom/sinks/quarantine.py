@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.settings import MAX_LIVE_BATCHES
 from tickerloom.sinks.table import Table
+from tickerloom.sources.feeds import read_misfiled
+from tickerloom.sources.tables import is_parquet
 
 _SCHEMA = "source string, source_id bigint, record_no int, reason string, content binary"
 
@@ -13,8 +16,14 @@ def quarantine_table(spark: SparkSession, table_location: str) -> Table:
 
     `source_id` names the file, response, report or page. `record_no` is null if all of it is bad.
     """
-    location = f"{table_location}/quarantine"
-    return Table(spark, location, _SCHEMA, key=("source", "source_id"), partition_by=("source",))
+    return Table(
+        spark,
+        f"{table_location}/quarantine",
+        _SCHEMA,
+        key=("source", "source_id"),
+        partition_by=("source",),
+        compact_after=MAX_LIVE_BATCHES.of(spark),
+    )
 
 
 def quarantine(
@@ -22,11 +31,14 @@ def quarantine(
 ) -> None:
     """Keep the `content` of those `rows` that have a `reason`. Seeing one again lists it once.
 
-    Without `source`, the rows name theirs in a column of that name.
+    Without `source`, the rows name theirs in a column of that name. They are read twice.
     """
+    rejected = rows.where("reason is not null")
+    if not rejected.count():
+        return
     record_no = F.col("record_no") if "record_no" in rows.columns else F.lit(None).cast("int")
     quarantine_table(rows.sparkSession, table_location).upsert(
-        rows.where("reason is not null").select(
+        rejected.select(
             F.col("source") if source is None else F.lit(source).alias("source"),
             F.expr(f"{id_column} as source_id"),
             record_no.alias("record_no"),
@@ -34,3 +46,10 @@ def quarantine(
             F.expr("binary(content) as content"),
         )
     )
+
+
+def quarantine_misfiled(spark: SparkSession, pages: str, source: str, table_location: str) -> None:
+    """Keep the raw 'market' or 'statement' pages whose path does not tell their period."""
+    if not is_parquet(pages):
+        misfiled = read_misfiled(spark, pages, f"{source}_pages")
+        quarantine(misfiled.withColumn("reason", F.lit("bad_path")), table_location, "page_id", source)

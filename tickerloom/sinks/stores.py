@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
+from tickerloom.settings import MAX_LIVE_BATCHES, SYMBOL_BUCKETS
 from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import is_parquet
 
+_RESPONSE = "board string, trade_date date, response_id bigint, fetched_at timestamp, n_records bigint"
+
 
 def price_store(spark: SparkSession, location: str) -> Table:
     """Daily bars, never holding a symbol's four prices twice.
 
-    `file_id` names the snapshot that a bar came from, and `run_id` the run that added it.
+    `file_id` and `record_no` name the record that a bar came from, and `run_id` the run that added it.
     """
-    schema = f"{schemas.DAILY_BARS}, file_id bigint, run_id string"
-    return Table(spark, location, schema, sort_by=("symbol", "trade_date"))
+    schema = f"{schemas.DAILY_BARS}, file_id bigint, record_no int, run_id string"
+    return Table(spark, location, schema, buckets=SYMBOL_BUCKETS.of(spark), sort_by=schemas.DAY)
 
 
 def dated_price_store(spark: SparkSession, location: str) -> Table:
@@ -38,12 +41,12 @@ def broker_store(spark: SparkSession, location: str) -> Table:
 
 
 def snapshot_archive(spark: SparkSession, location: str) -> Table:
-    """Usable answers of the quote feed, bodies unchanged, as JSON lines in a folder per date."""
+    """One answer of the quote feed per board and date, unchanged, as JSON lines filed by date."""
     return Table(
         spark,
         location,
-        "board string, trade_date date, response_id bigint, fetched_at timestamp, "
-        "n_records bigint, body string",
+        f"{_RESPONSE}, body string",
+        key=("board", "trade_date"),
         partition_by=("trade_date",),
         sort_by=("board",),
         file_format="json",
@@ -51,17 +54,24 @@ def snapshot_archive(spark: SparkSession, location: str) -> Table:
     )
 
 
+def response_log(spark: SparkSession, archive: str) -> Table:
+    """Every usable answer that was offered to an archive, replaced ones too, without its body."""
+    location, limit = f"{archive}/responses", MAX_LIVE_BATCHES.of(spark)
+    return Table(spark, location, _RESPONSE, sort_by=("trade_date",), compact_after=limit)
+
+
 def read_bars(spark: SparkSession, location: str) -> DataFrame:
     """The bars of a price store, or of a plain table whose name ends in `.parquet`."""
-    return _read_existing(price_store(spark, location)).select(*schemas.BAR_COLUMNS)
+    return read_existing(price_store(spark, location)).select(*schemas.BAR_COLUMNS)
 
 
 def read_trades(spark: SparkSession, location: str) -> DataFrame:
     """The records of a broker store, or of a plain table whose name ends in `.parquet`."""
-    return _read_existing(broker_store(spark, location)).select(*schemas.TRADE_COLUMNS)
+    return read_existing(broker_store(spark, location)).select(*schemas.TRADE_COLUMNS)
 
 
-def _read_existing(store: Table) -> DataFrame:
+def read_existing(store: Table) -> DataFrame:
+    """All columns of a store that must exist, or of a plain table in its place."""
     if is_parquet(store.location):
         return store.spark.read.schema(store.schema).parquet(store.location)
     if not store.exists():

@@ -4,11 +4,13 @@
     <location>/batch_no=1/batch_mode=replace/part-*.parquet
     <location>/batch_no=2/_table.json
     <location>/batch_no=2/batch_mode=upsert/part-*.parquet
+    <location>/_restarts/1
 
 Each write is one ordinary Spark write into a new folder, and counts only once Spark has left
 its `_SUCCESS` marker there. So a write is seen whole or not at all, and a stop never loses what
 was stored, which Spark's overwrite modes cannot promise. Nothing is ever deleted: folders before
-the last `replace` are ignored, and whoever runs the jobs may clear them.
+the last `replace` are ignored, and whoever runs the jobs may clear them. They are not even listed,
+since each `replace` leaves its number in `_restarts`.
 
 A table takes one writer at a time.
 """
@@ -18,9 +20,10 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count, takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +32,7 @@ from tickerloom import filesystem
 _log = logging.getLogger(__name__)
 
 _BATCH_FOLDER = re.compile(r"/batch_no=(\d+)/batch_mode=(\w+)$")
-_LAYOUT = ("key", "partition_by", "sort_by", "file_format", "options", "compact_after")
+_LAYOUT = ("key", "partition_by", "buckets", "sort_by", "file_format", "options", "compact_after")
 
 
 class _Batch(NamedTuple):
@@ -44,6 +47,7 @@ class Table:
 
     `key` names the non-null columns that `upsert` replaces by; a key may have many rows.
     `partition_by` makes folders and `sort_by` orders each file, so that filters skip data.
+    `buckets` makes that many folders by a hash of `symbol`; a table keeps the number it began with.
     With `compact_after`, the table is compacted whenever it has more batches than that.
     """
 
@@ -52,6 +56,7 @@ class Table:
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    buckets: int = 0
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -60,36 +65,44 @@ class Table:
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
+        if self.buckets and (definition := self._latest_definition()):
+            self.buckets = definition.get("buckets", 0)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
         """An existing table, as its latest writer defined it."""
-        table = cls(spark, location)
-        batches = table._live_batches()
-        if not batches:
+        definition = cls(spark, location)._latest_definition()
+        if definition is None:
             raise FileNotFoundError(f"no table at {location}")
-        definition = json.loads(filesystem.read_text(spark, table._definition(batches[-1].number)))
         return cls(spark, location, StructType.fromJson(definition.pop("schema")), **definition)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_batches())
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays as it is when the table is written again."""
+    def read(self, symbols_of: DataFrame | None = None) -> DataFrame:
+        """The current rows. The result stays as it is when the table is written again.
+
+        With `symbols_of`, buckets that hold none of those rows' symbols are left out.
+        """
         batches = self._live_batches()
         if not batches:
             return self.spark.createDataFrame([], self._known_schema()).limit(0)
 
+        def scan(some: Sequence[_Batch]) -> DataFrame:
+            if symbols_of is None or not self.buckets:
+                return self._scan(some)
+            return self._scan(some, symbols_of.agg(F.collect_set(self._bucket())).first()[0])
+
         first, *later = batches
         if first.mode == "link":
             target = filesystem.read_text(self.spark, f"{first.folder}/target")
             rows = self._load([target], self._known_schema())
             if later:
                 rows = rows.withColumn("batch_no", F.lit(first.number))
-                rows = rows.unionByName(self._scan(later))
+                rows = rows.unionByName(scan(later))
         else:
-            rows = self._scan(batches)
+            rows = scan(batches)
 
         upserts = [batch for batch in later if batch.mode == "upsert"]
         if upserts:
@@ -145,27 +158,31 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> _Batch:
         if self.schema is None:
             self.schema = rows.schema
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        folders = list(self.partition_by)
+        if self.buckets:
+            rows, folders = rows.withColumn("bucket", self._bucket()), [*folders, "bucket"]
+        if folders:
+            rows = rows.hint("rebalance", *folders)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         batch = self._begin(mode)
         (
             rows.write.format(self.file_format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
+            .partitionBy(*folders)
             .save(batch.folder)
         )
         _log.info("wrote %s", batch.folder)
+        if mode == "replace":
+            filesystem.create_text(self.spark, f"{self.location}/_restarts/{batch.number}", "")
         if self.compact_after and len(self._live_batches()) > self.compact_after:
             self.compact()
         return batch
 
     def _begin(self, mode: str) -> _Batch:
         """Claim the next number, past those of unfinished batches too, by defining the table."""
-        claimed = filesystem.glob(self.spark, f"{self.location}/batch_no=*")
-        number = 1 + max((int(folder.rpartition("=")[2]) for folder in claimed), default=0)
+        number = 1 + max(self._recent_numbers(), default=0)
         layout = {name: getattr(self, name) for name in _LAYOUT}
         definition = json.dumps(layout | {"schema": self.schema.jsonValue()})
         filesystem.create_text(self.spark, self._definition(number), definition)
@@ -174,20 +191,52 @@ class Table:
     def _definition(self, number: int) -> str:
         return f"{self.location}/batch_no={number}/_table.json"
 
+    def _latest_definition(self) -> dict | None:
+        batches = self._live_batches()
+        if not batches:
+            return None
+        return json.loads(filesystem.read_text(self.spark, self._definition(batches[-1].number)))
+
     def _known_schema(self) -> StructType:
         return Table.open(self.spark, self.location).schema if self.schema is None else self.schema
 
     def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(symbol), {self.buckets}))")
+
+    def _scan(self, batches: Sequence[_Batch], buckets: list[int] | None = None) -> DataFrame:
         """The rows of `batches` with their `batch_no`, in the declared order of columns."""
         numbered = StructType([*self._known_schema().fields]).add("batch_no", "integer")
+        names = numbered.fieldNames()
+        if self.buckets:
+            numbered.add("bucket", "integer")
         rows = self._load([batch.folder for batch in batches], numbered, basePath=self.location)
-        return rows.selectExpr(*numbered.names)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.selectExpr(*names)
+
+    def _recent_numbers(self) -> list[int]:
+        """The numbers claimed since the last noted `replace`, which follow it without a gap."""
+        restarts = filesystem.glob(self.spark, f"{self.location}/_restarts/*")
+        first = max((int(path.rpartition("/")[2]) for path in restarts), default=1)
+        claimed = takewhile(
+            lambda number: filesystem.exists(self.spark, f"{self.location}/batch_no={number}"),
+            count(first),
+        )
+        # Only if a `replace` was stopped before its note and the older folders are gone.
+        return list(claimed) or [
+            int(folder.rpartition("=")[2])
+            for folder in filesystem.glob(self.spark, f"{self.location}/batch_no=*")
+        ]
 
     def _live_batches(self) -> list[_Batch]:
-        markers = filesystem.glob(self.spark, f"{self.location}/batch_no=*/batch_mode=*/_SUCCESS")
+        markers = (
+            marker
+            for number in self._recent_numbers()
+            for marker in filesystem.glob(self.spark, f"{self.location}/batch_no={number}/*/_SUCCESS")
+        )
         matches = (_BATCH_FOLDER.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
         finished = sorted(_Batch(int(found[1]), found[2], found.string) for found in matches)
         restarts = [i for i, batch in enumerate(finished) if batch.mode == "replace"]

@@ -9,44 +9,94 @@ A location whose name ends in `.parquet` is a table. Any other is a folder of ra
     statement_pages  <kind>/<year>/<period>/<symbol>[.<anything>].html
 
 A raw file's time of arrival is its modification time, and its id a hash of that and its path.
+Spark's own reader skips files of no bytes, so those are looked up separately.
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom import filesystem
 from tickerloom.sources.tables import is_parquet, read_parquet, stream_parquet
 
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# What the path of a page must yield. Other feeds judge their names as they parse.
+_WELL_FILED = {
+    "market_pages": "report_year is not null",
+    "statement_pages": "report_year is not null and period_no is not null",
+}
+
 
 def read_feed(spark: SparkSession, location: str, name: str) -> DataFrame:
     """What has landed at `location`, with the columns of the standard table `name`."""
     if is_parquet(location) or name not in _LAYOUTS:
         return read_parquet(spark, location, name)
-    return _LAYOUTS[name](_raw_files(spark.read, location))
+    return _as_table(_all_files(spark, location), name).where(_WELL_FILED.get(name, "true"))
 
 
 def stream_feed(
     spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same as a stream, oldest file first."""
+    """The same as a stream, oldest file first, but without `read_empty_files`."""
     if is_parquet(location) or name not in _LAYOUTS:
         return stream_parquet(spark, location, name, files_per_batch)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _LAYOUTS[name](_raw_files(reader, location))
+    return _as_table(_raw_files(reader, location), name).where(_WELL_FILED.get(name, "true"))
+
+
+def read_empty_files(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """The raw files of no bytes, if there are any, with the columns of the table `name`."""
+    if is_parquet(location) or name not in _LAYOUTS:
+        return None
+    empty = _empty_files(_raw_files(spark.read, location))
+    return None if empty is None else _as_table(empty, name).where(_WELL_FILED.get(name, "true"))
+
+
+def read_misfiled(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The `page_id` and `content` of the raw pages that `read_feed` cannot place."""
+    pages = _as_table(_all_files(spark, location), name).where(f"not ({_WELL_FILED[name]})")
+    return pages.select("page_id", F.col(pages.columns[-1]).alias("content"))
 
 
 def _raw_files(reader, location: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_RAW_FILE).option("recursiveFileLookup", "true")
-    return files.load(location).selectExpr(
-        "xxhash64(path, modificationTime) as id",
-        "modificationTime as fetched_at",
-        "reverse(split(path, '/')) as parts",
-        "content",
+    return files.load(location)
+
+
+def _all_files(spark: SparkSession, location: str) -> DataFrame:
+    files = _raw_files(spark.read, location)
+    empty = _empty_files(files)
+    return files if empty is None else files.unionByName(empty)
+
+
+def _empty_files(files: DataFrame) -> DataFrame | None:
+    """The files that Spark has listed but does not scan. No content is read to find them."""
+    spark = files.sparkSession
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = [row.path for row in listed.join(files, "path", "left_anti").collect()]
+    if not empty:
+        return None
+    times = [filesystem.modified_millis(spark, path) for path in empty]
+    return spark.createDataFrame(pa.table({"path": empty, "millis": times})).selectExpr(
+        "path", "timestamp_millis(millis) as modificationTime", "0L as length", "x'' as content"
+    )
+
+
+def _as_table(files: DataFrame, name: str) -> DataFrame:
+    return _LAYOUTS[name](
+        files.selectExpr(
+            "xxhash64(path, modificationTime) as id",
+            "modificationTime as fetched_at",
+            "reverse(split(path, '/')) as parts",
+            "content",
+        )
     )
 
 
@@ -97,7 +147,7 @@ def _market_pages(files: DataFrame) -> DataFrame:
         _stem().try_cast("int").alias("period_no"),
         "fetched_at",
         F.col("content").alias("raw_bytes"),
-    ).where("report_year is not null")
+    )
 
 
 def _statement_pages(files: DataFrame) -> DataFrame:
@@ -109,7 +159,7 @@ def _statement_pages(files: DataFrame) -> DataFrame:
         _part(1).try_cast("int").alias("period_no"),
         "fetched_at",
         F.col("content").cast("string").alias("html"),
-    ).where("report_year is not null and period_no is not null")
+    )
 
 
 _LAYOUTS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -106,6 +106,7 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
         .withColumn("reason", F.expr(reason))
         .selectExpr(
             "file_id",
+            "board",
             "landed_at",
             "outcome",
             "position + 1 as record_no",

@@ -8,14 +8,14 @@ from tickerloom.sources.tables import is_parquet, read_parquet
 
 # Standard CSV quoting, with every character of a cell kept.
 _QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_WRITING = _QUOTING | {"lineSep": "\r\n"}
+CSV_WRITING = _QUOTING | {"lineSep": "\r\n"}
 # A null marker that never occurs keeps a quoted empty cell apart from a missing one.
-_READING = _QUOTING | {"multiLine": "true", "nullValue": "\0"}
+CSV_READING = _QUOTING | {"multiLine": "true", "nullValue": "\0"}
 
 
 def write_symbol_list(symbols: DataFrame, location: str) -> None:
     """Replace the list at `location` with the `symbol` and `name` of each row."""
-    table = Table(symbols.sparkSession, location, file_format="csv", options=_WRITING)
+    table = Table(symbols.sparkSession, location, file_format="csv", options=CSV_WRITING)
     table.replace(symbols.select("symbol", "name"))
 
 
@@ -26,7 +26,7 @@ def read_watchlist(spark: SparkSession, location: str) -> DataFrame:
     """
     if is_parquet(location):
         return read_parquet(spark, location, "watchlist")
-    written = Table(spark, location, WATCHLIST, file_format="csv", options=_READING)
+    written = Table(spark, location, WATCHLIST, file_format="csv", options=CSV_READING)
     if written.exists():
         return written.read()
-    return spark.read.schema(WATCHLIST).options(**_READING).csv(location)
+    return spark.read.schema(WATCHLIST).options(**CSV_READING).csv(location)

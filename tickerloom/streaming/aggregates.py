@@ -1,8 +1,8 @@
-"""Tables kept current by streaming aggregations.
+"""Tables of totals that streams keep current.
 
-Spark's state store holds the running values, and each batch upserts the rows that it changed.
-There is no watermark, as nothing may be dropped for being late. The state has a row per result
-key, never one per record.
+There is no watermark, as nothing may be dropped for being late. For quotes and weekly flows,
+Spark's state store holds one row per row of the result, and each batch upserts those that it
+changed. Coverage would need a row per symbol and day there, so it uses a table and no state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,22 @@ from tickerloom.functions.dates import utc_date
 from tickerloom.operators.joins import on_dates_of
 from tickerloom.operators.quote_loads import BY_DATE
 from tickerloom.operators.watchlist import watched
-from tickerloom.schemas import PRICES
-from tickerloom.sinks.table import Table
+from tickerloom.schemas import DAY, PRICES
 from tickerloom.sources.broker_reports import parse_reports
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
-from tickerloom.workspace import cached
+from tickerloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    for_each_batch,
+    for_each_landing,
+    stream_table,
+)
+from tickerloom.workspace import materialize
+
+_DOWNLOADS = "report_id bigint, symbol string, trade_date date, is_late boolean, is_usable boolean"
+_COVERAGE = "trade_date date, n_reports bigint, n_late bigint, n_covered bigint, coverage double"
 
 
 def track_latest_quotes(
@@ -60,48 +68,35 @@ def track_report_coverage(
 ) -> DataFrame:
     """Keep, per day, the downloads so far and the share of the watchlist with a usable report.
 
-    The same counts per symbol and day are kept in `symbols` under `output`.
+    A line for each download is kept in `reports` under `output`, in a folder per date. A batch adds
+    the lines that are not there yet, and counts its own dates again.
     """
     listed = read_watchlist(spark, watchlist)
     n_listed = listed.selectExpr("count(distinct symbol)").first()[0]
-    landed = stream_feed(spark, reports, "broker_reports", pace.files_per_batch)
-    per_symbol = (
-        parse_reports(watched(landed, listed))
-        .where("trade_date is not null")
-        .groupBy("trade_date", "symbol")
-        .agg(
-            F.expr("count(*) as n_reports"),
-            F.count_if(utc_date("fetched_at") > F.col("trade_date")).alias("n_late"),
-            F.expr("any(reason is null) as is_covered"),
+    seen = stream_table(spark, f"{output}/reports", _DOWNLOADS, partition_by=["trade_date"])
+    days = stream_table(spark, output, _COVERAGE, key=["trade_date"])
+
+    def count(batch: DataFrame) -> None:
+        downloads = materialize(
+            parse_reports(batch)
+            .where("trade_date is not null")
+            .withColumn("is_late", utc_date("fetched_at") > F.col("trade_date"))
+            .selectExpr("report_id", *DAY, "is_late", "reason is null as is_usable")
         )
-    )
-
-    def per_day(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("trade_date").agg(
-            F.expr("sum(n_reports) as n_reports"),
-            F.expr("sum(n_late) as n_late"),
-            F.expr("count_if(is_covered) as n_covered"),
-            F.expr(f"try_divide(count_if(is_covered), {n_listed}) as coverage"),
+        known = on_dates_of(downloads, seen.read())
+        added = seen.append(watched(downloads, listed).join(known, "report_id", "left_anti"))
+        totals = known.unionByName(added).groupBy("trade_date").agg(
+            F.expr("count(*) as n_reports"),
+            F.expr("count_if(is_late) as n_late"),
+            F.expr("count(distinct if(is_usable, symbol, null)) as n_covered"),
         )
+        days.upsert(totals.selectExpr("*", f"try_divide(n_covered, {n_listed}) as coverage"))
 
-    symbols = _result_table(per_symbol, ["trade_date", "symbol"], f"{output}/symbols")
-    days = _result_table(per_day(per_symbol), ["trade_date"], output)
-
-    def roll_up(changed: DataFrame) -> None:
-        with cached(changed):
-            symbols.upsert(changed)
-            days.upsert(per_day(on_dates_of(changed, symbols.read())))
-
-    for_each_batch(per_symbol, roll_up, output, pace)
+    for_each_landing(spark, reports, "broker_reports", count, output, pace)
     return days.read()
 
 
-def _result_table(aggregate: DataFrame, key: list[str], location: str) -> Table:
-    spark, schema = aggregate.sparkSession, aggregate.schema
-    return Table(spark, location, schema, key=key, sort_by=key, compact_after=COMPACT_AFTER)
-
-
 def _keep_current(aggregate: DataFrame, key: list[str], output: str, pace: Pace) -> DataFrame:
-    table = _result_table(aggregate, key, output)
+    table = stream_table(aggregate.sparkSession, output, aggregate.schema, key=key, sort_by=key)
     for_each_batch(aggregate, table.upsert, output, pace)
     return table.read()

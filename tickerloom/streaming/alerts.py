@@ -6,10 +6,10 @@ from tickerloom.operators.quote_loads import new_bars
 from tickerloom.operators.screen import breakout_history, first_of_each_run
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import DAILY_BARS, PRICE
+from tickerloom.settings import SYMBOL_BUCKETS
 from tickerloom.sinks.table import Table
-from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
+from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_landing, stream_table
 from tickerloom.workspace import cached, materialize
 
 _KEY = ["symbol", "bar_no"]
@@ -25,7 +25,7 @@ def alert_table(spark: SparkSession, location: str) -> Table:
         f"symbol string, bar_no int, trade_date date, close_price {PRICE}, "
         "ma5 double, ma63 double, is_standing boolean"
     )
-    return Table(spark, location, schema, key=_KEY, compact_after=COMPACT_AFTER)
+    return stream_table(spark, location, schema, key=_KEY)
 
 
 def alert_on_breakouts(
@@ -34,24 +34,25 @@ def alert_on_breakouts(
     """Keep an alert for the first bar of each run of breakouts, as bars arrive in any order.
 
     The slope spans a whole history and a late bar renumbers all later ones, so the bars seen so
-    far are kept in a table and the symbols in a batch are screened afresh. Returns the standing
-    alerts.
+    far are kept in a table. A batch reads its own symbols' buckets once, and screens those symbols
+    afresh. Returns the standing alerts.
     """
     alerts = alert_table(spark, output)
-    seen = Table(spark, f"{output}/bars", DAILY_BARS, sort_by=("symbol",))
+    buckets = SYMBOL_BUCKETS.of(spark)
+    seen = stream_table(spark, f"{output}/bars", DAILY_BARS, buckets=buckets, sort_by=["symbol"])
 
     def standing() -> DataFrame:
         return alerts.read().where("is_standing").drop("is_standing")
 
     def revise(batch: DataFrame) -> None:
         with cached(watched(batch, read_watchlist(spark, watchlist))) as arrived:
-            seen.append(new_bars(arrived, seen.read(), ["trade_date", "volume"]))
             touched = materialize(arrived.select("symbol").distinct())
-        due = first_of_each_run(breakout_history(watched(seen.read(), touched)))
+            earlier = materialize(watched(seen.read(symbols_of=touched), touched))
+            added = seen.append(new_bars(arrived, earlier, ["trade_date", "volume"]))
+        due = first_of_each_run(breakout_history(earlier.unionByName(added)))
         alerts.upsert(_changes(watched(standing(), touched), due))
 
-    landed = stream_feed(spark, bars, "daily_bars", pace.files_per_batch)
-    for_each_batch(landed, revise, output, pace)
+    for_each_landing(spark, bars, "daily_bars", revise, output, pace)
     return standing()
 
 

@@ -4,15 +4,17 @@ Their duplicate rules have no time bound, so a watermark would change the result
 would grow forever. The store itself is the state, which also makes a repeated batch add nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.brokers import add_reports
 from tickerloom.jobs.quotes import add_snapshots
 from tickerloom.operators.quote_loads import BY_ARRIVAL
+from tickerloom.schemas import BAR_COLUMNS
 from tickerloom.sinks.stores import broker_store, price_store
-from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
+from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_landing
 
 
 def ingest_quotes(
@@ -23,9 +25,9 @@ def ingest_quotes(
     Returns the whole store.
     """
     prices = price_store(spark, store)
-    files = stream_feed(spark, snapshots, "quote_files", pace.files_per_batch)
-    for_each_batch(files, lambda batch: add_snapshots(batch, prices, BY_ARRIVAL), store, pace)
-    return prices.read().drop("run_id")
+    load = partial(add_snapshots, prices=prices, order=BY_ARRIVAL)
+    for_each_landing(spark, snapshots, "quote_files", load, store, pace)
+    return prices.read().select(*BAR_COLUMNS, "file_id")
 
 
 def ingest_reports(
@@ -40,6 +42,5 @@ def ingest_reports(
     def load(batch: DataFrame) -> None:
         add_reports(batch, read_watchlist(spark, watchlist), trades)
 
-    landed = stream_feed(spark, reports, "broker_reports", pace.files_per_batch)
-    for_each_batch(landed, load, store, pace)
+    for_each_landing(spark, reports, "broker_reports", load, store, pace)
     return trades.read()

@@ -1,19 +1,18 @@
 """The two feeds checked against each other as they arrive.
 
 No pair may be lost for being late, so a stream-to-stream join could never forget a row. What has
-arrived is kept in a table instead, sorted by date, and a batch reads only its own dates.
+arrived is kept in a table instead, in a folder per date, and a batch reads only its own dates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import on_dates_of
+from tickerloom.operators.joins import join_groups, on_dates_of
 from tickerloom.schemas import DAY
-from tickerloom.sinks.table import Table
 from tickerloom.sources.broker_reports import shares_traded, usable_reports
 from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
-from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch
+from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch, stream_table
 from tickerloom.workspace import cached
 
 _MATCHES = (
@@ -34,8 +33,8 @@ def match_feeds(
         stream_feed(spark, snapshots, "quote_files", pace.files_per_batch),
         stream_feed(spark, reports, "broker_reports", pace.files_per_batch),
     )
-    matches = Table(spark, output, _MATCHES, sort_by=["trade_date"])
-    seen = Table(spark, f"{output}/arrivals", arrivals.schema, sort_by=["trade_date"])
+    matches = stream_table(spark, output, _MATCHES, partition_by=["trade_date"])
+    seen = stream_table(spark, f"{output}/arrivals", arrivals.schema, partition_by=["trade_date"])
 
     def match(batch: DataFrame) -> None:
         with cached(batch):
@@ -86,8 +85,13 @@ def _pairs(with_reports: DataFrame, with_quotes: DataFrame) -> DataFrame:
     quotes = with_quotes.where("is_quote").selectExpr(
         *DAY, "id as file_id", "record_no", "arrived as landed", "volume"
     )
+    # A report can reach two spells of 48 hours, so it never meets quotes that landed long before.
+    spell = f"floor(({{}}) / {2 * _MAX_GAP_MICROS}BD)"
+    reach = ", ".join(spell.format(f"fetched {sign} {_MAX_GAP_MICROS}") for sign in "-+")
+    reports = reports.selectExpr("*", f"explode(array({reach})) as spell")
+    quotes = quotes.selectExpr("*", f"{spell.format('landed')} as spell")
     return (
-        reports.join(quotes, DAY)
+        join_groups(reports, quotes, [*DAY, "spell"])
         .where(f"abs(fetched - landed) <= {_MAX_GAP_MICROS}")
         .select("report_id", "file_id", "record_no", *DAY, "volume", "buy", "sell")
         .withColumn("agrees", F.expr("buy = volume and sell = volume"))

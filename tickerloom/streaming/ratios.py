@@ -6,10 +6,9 @@ from tickerloom.functions.ratios import ratio_columns
 from tickerloom.operators import statements
 from tickerloom.operators.joins import stored_under
 from tickerloom.operators.statements import ITEM_LABELS, SEASON_KEY
-from tickerloom.sinks.quarantine import quarantine
-from tickerloom.sinks.table import Table
-from tickerloom.sources.feeds import stream_feed
-from tickerloom.streaming.runner import CATCH_UP, COMPACT_AFTER, Pace, for_each_batch
+from tickerloom.schemas import STATEMENT_PAGES
+from tickerloom.sinks.quarantine import quarantine, quarantine_misfiled
+from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_landing, stream_table
 from tickerloom.workspace import cached
 
 _RATIOS = ("return_on_equity", "debt_ratio", "net_worth_per_share")
@@ -23,13 +22,16 @@ def track_statement_ratios(
     Each stored row also holds the figures and versions of its two standing pages. A batch is
     merged with them by keeping the later of each, which is safe to repeat.
     """
-    landed = stream_feed(spark, pages, "statement_pages", pace.files_per_batch)
-    read = statements.read_statements(landed.where(landed["kind"].isin(*ITEM_LABELS)))
-    schema = _with_ratios(statements.season_figures(read)).schema
-    table = Table(spark, output, schema, key=SEASON_KEY, compact_after=COMPACT_AFTER)
 
-    def merge(batch: DataFrame) -> None:
-        with cached(batch):
+    def read(landed: DataFrame) -> DataFrame:
+        return statements.read_statements(landed.where(landed["kind"].isin(*ITEM_LABELS)))
+
+    no_pages = spark.createDataFrame([], STATEMENT_PAGES)
+    schema = _with_ratios(statements.season_figures(read(no_pages))).schema
+    table = stream_table(spark, output, schema, key=SEASON_KEY)
+
+    def merge(landed: DataFrame) -> None:
+        with cached(read(landed)) as batch:
             quarantine(batch, output, "page_id", "statement")
             figures = statements.season_figures(batch.where("reason is null"))
             if table.exists():
@@ -38,7 +40,8 @@ def track_statement_ratios(
                 figures = figures.unionByName(touched.drop(*_RATIOS))
             table.upsert(_with_ratios(statements.latest_figures(figures, SEASON_KEY)))
 
-    for_each_batch(read, merge, output, pace)
+    quarantine_misfiled(spark, pages, "statement", output)
+    for_each_landing(spark, pages, "statement_pages", merge, output, pace)
     page_ids = ["balance.page_id as balance_page_id", "income.page_id as income_page_id"]
     return table.read().selectExpr(*SEASON_KEY, *page_ids, *_RATIOS)
 

@@ -3,8 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tickerloom.settings import MAX_LIVE_BATCHES
+from tickerloom.sinks.ledger import handle_new
+from tickerloom.sinks.table import Table
+from tickerloom.sources.feeds import read_empty_files, stream_feed
 
 
 @dataclass(frozen=True)
@@ -20,8 +26,10 @@ class Pace:
 
 CATCH_UP = Pace()
 
-# A stream writes a batch folder each time, so its result table is compacted after this many.
-COMPACT_AFTER = 64
+
+def stream_table(spark: SparkSession, location: str, schema: StructType | str, **layout) -> Table:
+    """A table that gets a batch folder from each micro-batch, and so compacts itself."""
+    return Table(spark, location, schema, compact_after=MAX_LIVE_BATCHES.of(spark), **layout)
 
 
 def run(writer: DataStreamWriter, table_location: str, pace: Pace) -> None:
@@ -44,3 +52,23 @@ def for_each_batch(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: handle(rows))
     run(writer, table_location, pace)
+
+
+def for_each_landing(
+    spark: SparkSession,
+    feed: str,
+    name: str,
+    handle: Callable[[DataFrame], object],
+    table_location: str,
+    pace: Pace,
+) -> None:
+    """`for_each_batch` over what lands at `feed` as the table `name`, files of no bytes included."""
+
+    def handle_all(batch: DataFrame) -> None:
+        handle(batch)
+        empty = read_empty_files(spark, feed, name)
+        if empty is not None:
+            handle_new(empty, empty.columns[:1], f"{table_location}/handled/empty", handle)
+
+    landed = stream_feed(spark, feed, name, pace.files_per_batch)
+    for_each_batch(landed, handle_all, table_location, pace)
