@@ -19,14 +19,17 @@ from tests.support import run_sql
 from tickerloom.plans.screening_sql import BREAKOUT_HISTORY
 
 
+def shares_on(page):
+    tables = html_tables(decoded(page.raw_bytes, "cp950"), spans=False)
+    rows = [row.cells for table in tables for row in table][1:]
+    return [(c[0][:4], c[0][5:], c[4]) for c in rows if cell(c, 5) == "ESVUFR"]
+
+
 def _usable_pages(folder):
     """Per board, `(page, shares)` in order, for the pages that list any."""
     boards = defaultdict(list)
     for page in by_version(load(folder, "listing_pages")):
-        tables = html_tables(decoded(page.raw_bytes, "cp950"), spans=False)
-        rows = [row.cells for table in tables for row in table][1:]
-        shares = [(c[0][:4], c[0][5:], c[4]) for c in rows if cell(c, 5) == "ESVUFR"]
-        if shares:
+        if shares := shares_on(page):
             boards[page.board].append((page, shares))
     return boards
 

@@ -1,10 +1,12 @@
 """Company statements and ratios."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cache
 from itertools import pairwise
 from operator import add, sub
+from statistics import mean, median
 from types import SimpleNamespace
 
 from tests.brute_force import summaries
@@ -217,6 +219,19 @@ def annual_ratio_ranks(folder):
     return ranks
 
 
+def ratio_quintile_returns(folder):
+    fifths = grouped(annual_ratio_ranks(folder), lambda row: (*row[1:3], 1 + 5 * row[5] // row[4]))
+    rows = []
+    for (year, name, quintile), members in fifths.items():
+        first, last = date(year + 1, 4, 1), date(year + 2, 3, 31)
+        histories = (daily_closes(folder).get(member[0], []) for member in members)
+        held = ([close for day, close in days if first <= day <= last] for days in histories)
+        returns = [float(closes[-1] / closes[0] - 1) for closes in held if len(closes) > 1]
+        middles = (mean(returns), median(returns)) if returns else (None, None)
+        rows.append((year, name, quintile, len(members), len(returns), *middles))
+    return rows
+
+
 def breakouts_with_fundamentals(folder):
     rows = []
     for symbol, day, close, *_ in run_sql(folder, BREAKOUT_SCREEN).rows:

@@ -66,6 +66,20 @@ def _season_rows(page):
                     yield table_idx, row.idx, _fields(page.kind, header, row.cells)
 
 
+def _dividend_cells(page):
+    for table_idx, table in enumerate(market_tables(page)):
+        header = cell([row.cells for row in reversed(table) if row.is_header], 0)
+        for row in table:
+            if not row.is_header and 6 <= len(row.cells) <= 20:
+                for col_idx, text in enumerate(row.cells):
+                    yield table_idx, row.idx, col_idx, cell(header, col_idx), text
+
+
+def rows_on(page):
+    readers = {"revenue": _revenue_rows, "dividend": _dividend_cells}
+    return list(readers.get(page.kind, _season_rows)(page))
+
+
 def _pages(folder, kind):
     periods = range(1, 13 if kind == "revenue" else 5)
     pages = by_version(load(folder, "market_pages"))
@@ -77,8 +91,7 @@ def _stacked(folder, kind):
     standing = {}
     for page in _pages(folder, kind):
         key = page.board, year_of(page), page.period_no
-        found = _revenue_rows(page) if kind == "revenue" else _season_rows(page)
-        rows = [(page.page_id, t, r, *key, *fields.values()) for t, r, fields in found]
+        rows = [(page.page_id, t, r, *key, *fields.values()) for t, r, fields in rows_on(page)]
         standing[key] = rows or standing.get(key, [])
     return [row for rows in standing.values() for row in rows]
 
@@ -114,18 +127,10 @@ def market_income_statement(folder):
 def market_dividends(folder):
     standing = {}
     for page in by_version(load(folder, "market_pages")):
-        if page.kind != "dividend":
-            continue
-        key, cells = (page.board, year_of(page)), []
-        for table_idx, table in enumerate(market_tables(page)):
-            header = cell([row.cells for row in reversed(table) if row.is_header], 0)
-            cells += [
-                (page.page_id, table_idx, row.idx, col_idx, *key, cell(header, col_idx), text)
-                for row in table
-                if not row.is_header and 6 <= len(row.cells) <= 20
-                for col_idx, text in enumerate(row.cells)
-            ]
-        standing[key] = cells or standing.get(key, [])
+        if page.kind == "dividend":
+            key = page.board, year_of(page)
+            cells = [(page.page_id, *found[:3], *key, *found[3:]) for found in rows_on(page)]
+            standing[key] = cells or standing.get(key, [])
     return [row for cells in standing.values() for row in cells]
 
 

@@ -1,6 +1,6 @@
 """Every query, paired by name with the SQL or the brute-force function that states its result."""
 
-from tests.brute_force import brokers, listings, statements, summaries
+from tests.brute_force import archives, brokers, listings, statements, summaries
 from tests.support import assert_same_rows, run_sql
 from tickerloom.plans import brokers_sql, prices_sql, quotes_sql, screening_sql
 from tickerloom.plans.catalog import QUERIES
@@ -13,7 +13,7 @@ SQL = {
 }
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (brokers, listings, statements, summaries)
+    for module in (archives, brokers, listings, statements, summaries)
     for name in QUERIES
     if hasattr(module, name)
 }

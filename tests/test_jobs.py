@@ -3,22 +3,36 @@
 All snapshots, reports and pages here, the broken ones too, are made up for the tests.
 """
 
+import csv
 import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.catalog import expected_rows
-from tests.support import assert_same_rows, rows_of, stopping_after, write_table
-from tickerloom.jobs import brokers, evening, listings, maintenance, quotes, statements, summaries
+from tests.support import Stopped, assert_same_rows, rows_of, stopping_after, write_table
+from tickerloom.jobs import (
+    brokers,
+    evening,
+    exports,
+    financials,
+    listings,
+    maintenance,
+    quotes,
+    statements,
+    summaries,
+)
 from tickerloom.operators.broker_loads import day_totals
 from tickerloom.operators.quote_loads import archived_files
 from tickerloom.sinks.quarantine import quarantine_table
 from tickerloom.sinks.stores import read_bars, read_trades, snapshot_archive
 from tickerloom.sinks.table import Table
-from tickerloom.sources.symbol_list import read_watchlist
+from tickerloom.sources import pages as page_source
+from tickerloom.sources.symbol_list import read_watchlist, write_symbol_list
 from tickerloom.sources.tables import table_path
 
 NOON = datetime(2024, 1, 8, 12, tzinfo=UTC)
@@ -59,6 +73,24 @@ def test_a_bar_is_known_by_its_prices(spark, tmp_path):
     )
 
 
+def test_a_load_reads_only_the_buckets_of_its_symbols(spark, tmp_path):
+    def load(number, body):
+        file = (number, "A", "trading_2024-01-02", NOON, body)
+        landed = write_table(tmp_path / str(number), "quote_files", [file])
+        quotes.load_quotes(spark, landed, f"{tmp_path}/store")
+
+    load(1, json.dumps([{"Code": f"{code:04}"} for code in range(200)]))
+    files = list(tmp_path.glob("store/*/*/bucket=*/*.parquet"))
+    others = [file for file in files if "0050" not in pq.read_table(file)["symbol"].to_pylist()]
+    assert (len(files), len(others)) == (16, 15)
+    for file in others:
+        file.write_bytes(b"spoilt, so that reading it would fail")
+    load(2, snapshot(10, 11, 9, 10, 100))
+    [added] = tmp_path.glob("store/batch_no=2/*/bucket=*/*.parquet")
+    assert pq.read_table(added)["symbol"].to_pylist() == ["0050"]
+    assert not Path(tmp_path, "store/quarantine").exists()
+
+
 def test_bad_snapshots_and_records_are_quarantined_once(spark, tmp_path):
     records = [{"Code": "1"}, {}, {"Code": "2", "LowestPrice": "--"}]
     files = [
@@ -127,6 +159,65 @@ def test_the_archive_keeps_bodies_unchanged(spark, awkward_tables, awkward_dir,
     assert retrieved.body == responses[response_id][-1]
 
 
+def test_the_archive_holds_only_the_latest_body_and_can_be_loaded(spark, tmp_path):
+    archive, header = f"{tmp_path}/archive", "Fri, 05 Jan 2024 21:00:00 GMT"
+    for hour in (2, 3, 1, 2):
+        answer = (hour, "A", NOON + timedelta(hours=hour), 200, header, snapshot(1, 1, 1, hour))
+        offered = write_table(tmp_path / str(hour), "quote_responses", [answer])
+        standing = quotes.archive_quotes(spark, offered, archive)
+    assert rows_of(standing.select("response_id", "n_replaced")) == [(3, 2)]
+    assert rows_of(Table.open(spark, archive).read().select("body")) == [(snapshot(1, 1, 1, 3),)]
+    for _ in range(2):
+        stored = quotes.load_quotes(spark, archive, f"{tmp_path}/store")
+    assert rows_of(stored.select("close_price", "file_id")) == [(3, 3)]
+
+
+def test_financial_pages_are_loaded_by_period_and_parsed_once(spark, tmp_path):
+    html = "<table><td>0050</table><table><td>股本<td>5</table>"
+    pages = [(n, "0050", "balance", 113, season, NOON, html) for n, season in enumerate([1, 2, 2])]
+    archives = [
+        write_table(tmp_path, "market_pages", [(9, "A", "revenue", 113, 13, NOON, b"")]),
+        write_table(tmp_path, "statement_pages", pages),
+    ]
+
+    def parsed_by_load(**options):
+        with mock.patch.object(page_source, "with_tables", wraps=page_source.with_tables) as parser:
+            stored = financials.load_financial_pages(spark, *archives, f"{tmp_path}/out", **options)
+        parsed = [row.page_id for call in parser.call_args_list for row in call.args[0].collect()]
+        return sorted(parsed), sorted(row.page_id for row in stored.collect())
+
+    assert parsed_by_load(kind="balance", year=2024, period=2) == ([1, 2], [2])
+    assert parsed_by_load() == ([0], [0, 2])
+    assert parsed_by_load() == ([], [0, 2])
+    assert quarantined(spark, f"{tmp_path}/out", "source_id", "reason") == [(9, "bad_key")]
+
+
+def test_exports_open_with_ordinary_readers(spark, awkward_dir, tmp_path):
+    symbols = [("0050", 'A, "B"'), ("0050", 'A, "B"'), ("0051", " 恒 ")]
+    for listed in ([("1101", "old")], symbols):
+        write_symbol_list(spark.createDataFrame(listed, ["symbol", "name"]), f"{tmp_path}/list")
+    exports.export_store(spark, "symbols", f"{tmp_path}/list", f"{tmp_path}/csv")
+    text = b"".join(file.read_bytes() for file in tmp_path.glob("csv/*.csv")).decode()
+    assert sorted(map(tuple, csv.reader(text.split("\r\n")[:-1]))) == symbols
+    assert len(spark.read.csv(f"{tmp_path}/csv", escape='"').columns) == 2
+
+    store = adopted(spark, "prices", table_path(awkward_dir, "daily_bars"), tmp_path)
+    stored = quotes.load_quotes(spark, table_path(awkward_dir, "quote_files"), store)
+    exports.export_store(spark, "prices", store, f"{tmp_path}/parquet")
+    exported = pq.read_table(f"{tmp_path}/parquet", columns=stored.columns)
+    assert_same_rows(stored, [tuple(row.values()) for row in exported.to_pylist()])
+    assert Path(tmp_path, "parquet/_SUCCESS").exists()
+
+
+def test_an_export_spoils_no_other_and_is_marked_only_when_checked(spark, awkward_dir, tmp_path):
+    places = "brokers", table_path(awkward_dir, "broker_trades"), f"{tmp_path}/out"
+    with mock.patch.object(exports, "materialize", side_effect=Stopped), pytest.raises(Stopped):
+        exports.export_store(spark, *places)
+    assert list(tmp_path.glob("out/*.parquet")) and not Path(tmp_path, "out/_SUCCESS").exists()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        exports.export_store(spark, *places)
+
+
 def test_merging_by_date_survives_stops_and_late_files(
     spark, awkward_tables, awkward_dir, tmp_path
 ):
@@ -153,9 +244,14 @@ def test_the_evening_run_can_be_stopped_after_any_write(spark, awkward_dir, tmp_
             Table.open(spark, f"{folder}/{name}").read() for name in ("archive", "store", "hits")
         ]
 
-    runner(tmp_path / "smooth")()
+    smooth_run = runner(tmp_path / "smooth")
+    smooth_run()
+    with mock.patch.multiple(quotes, snapshot_lines=None, check_responses=None):
+        # With the parsers taken away, a second run shows that it needs neither.
+        smooth_run()
     run = runner(tmp_path / "stopped")
-    for n_writes in range(1, 8):
+    # Finished steps are skipped, so the count starts again with the archive, each load and the hits.
+    for n_writes in [1, 2, 3, 4, 1, 2, 3, 1, 2, 3, 1]:
         with stopping_after(n_writes):
             run()
     assert_same_rows(run(), expected_rows("daily_close_run", awkward_dir))

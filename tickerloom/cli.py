@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.jobs import (
     brokers,
     evening,
+    exports,
+    financials,
     listings,
     maintenance,
     quotes,
@@ -56,6 +58,7 @@ JOBS = {
     "load-balance": summaries.load_balance,
     "load-income": summaries.load_income,
     "load-dividends": summaries.load_dividends,
+    "load-financial-pages": financials.load_financial_pages,
     "combine-fundamentals": summaries.combine_fundamentals,
     "train-breakout-model": training.train_breakout_model,
     "score-open-breakouts": training.score_open_breakouts,
@@ -71,6 +74,7 @@ JOBS = {
     "stream-statement-ratios": ratios.track_statement_ratios,
     "stream-feed-matches": matching.match_feeds,
     "adopt-history": maintenance.adopt_history,
+    "export": exports.export_store,
     "compact": maintenance.compact_table,
     "view": maintenance.view_table,
 }
@@ -89,6 +93,7 @@ _OPTION_HELP = {
     "opening_bars": "a price store from which a new store is first filled",
     "output": "where to write the result",
     "pages": "landed pages: a folder of files or a .parquet table",
+    "period": "a month, or for seasonal pages a season",
     "reports": "landed broker reports: a folder of files or a .parquet table",
     "requests": "a Parquet table of ratio requests",
     "responses": "a Parquet table of the quote feed's answers",
@@ -104,6 +109,7 @@ _OPTION_HELP = {
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENT_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     datetime.date: _DATE,
     datetime.date | None: _DATE,
     list[str]: {"nargs": "+"},

@@ -1,12 +1,16 @@
-"""What became of the screen's signals: later returns, other lengths, and holding periods."""
+"""Whether signals paid: the screen's later returns and portfolio, and returns by financial ratio."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import price_return
+from tickerloom.functions.numbers import price_return, ratio
+from tickerloom.operators.closes import by_date, daily_closes, with_previous_close
+from tickerloom.operators.ordered import scan_in_order, so_far
 from tickerloom.operators.screen import STANDARD_RULE, Rule, measure_bars
+from tickerloom.schemas import DAY
+from tickerloom.workspace import materialize
 
 SWEEP_RULES = tuple(Rule(short, long) for short in (3, 5, 10, 20) for long in (21, 42, 63, 126))
 
@@ -92,3 +96,69 @@ def holding_periods(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
         )
         .withColumn("gain", price_return("exit_close", "entry_close"))
     )
+
+
+def portfolio(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
+    """The daily value of holding every open signal in equal parts, against the whole market.
+
+    A symbol is held from the day after its entry through the day of its exit. Entries and exits are
+    sorted in among the closes and summed along, so no range join is needed. Costs, dividends and
+    splits are ignored.
+    """
+    steps = (
+        holding_periods(bars, rule)
+        .selectExpr("symbol", "stack(2, entry_date + 1, 1, exit_date + 1, -1) as (trade_date, step)")
+        .where("trade_date is not null")
+        .groupBy(*DAY)
+        .agg(F.expr("sum(step) as step"))
+    )
+    growth = ratio("close_price", "previous_close")
+    # One row per date, so the calendar bounds this window.
+    to_date = so_far(Window.orderBy("trade_date"))
+    values = {
+        f"{side}_value": F.product(f"{side}_growth").over(to_date) for side in ("portfolio", "market")
+    }
+    return (
+        with_previous_close(daily_closes(bars))
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumns({"growth": growth, "is_held": F.sum("step").over(by_date()) > 0})
+        .where("close_price is not null")
+        .groupBy("trade_date")
+        .agg(
+            F.expr("count(growth) filter (where is_held) as n_held"),
+            F.expr("coalesce(avg(growth) filter (where is_held), 1) as portfolio_growth"),
+            F.expr("coalesce(avg(growth), 1) as market_growth"),
+        )
+        .withColumns(values)
+        .withColumn("share_of_peak", F.col("portfolio_value") / F.max("portfolio_value").over(to_date))
+    )
+
+
+def quintile_returns(ranks: DataFrame, bars: DataFrame) -> DataFrame:
+    """The returns of each fifth of the `rank_ratios`, over the twelve months from the next 1 April.
+
+    The median is read off by position, since Spark's own would hold a whole group in one task.
+    """
+    returns = (
+        daily_closes(bars)
+        .groupBy("symbol", F.expr("year(add_months(trade_date, -3)) - 1 as fiscal_year"))
+        .agg(
+            F.expr("min_by(close_price, trade_date) as bought"),
+            F.expr("if(count(*) > 1, max_by(close_price, trade_date), null) as sold"),
+        )
+        .withColumn("gain", price_return("sold", "bought"))
+    )
+    keys = ["fiscal_year", "ratio", "quintile"]
+    members = materialize(
+        ranks.withColumn("quintile", F.expr("int(1 + 5 * n_below div n_companies)"))
+        .join(returns, ["symbol", "fiscal_year"], "left")
+        .select(*keys, "symbol", "gain")
+    )
+    medians = (
+        scan_in_order(members.where("gain is not null"), keys, ["gain", "symbol"])
+        .where("2L * row_no between n_rows and n_rows + 2")
+        .groupBy(*keys)
+        .agg(F.expr("avg(gain) as median_return"))
+    )
+    totals = ("count(*) as n_members", "count(gain) as n_returns", "avg(gain) as mean_return")
+    return members.groupBy(*keys).agg(*map(F.expr, totals)).join(medians, keys, "left")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.plans import (
+    archives,
     brokers,
     listings,
     prices,
@@ -16,9 +17,11 @@ from tickerloom.plans import (
     summaries,
 )
 
+_MODULES = (listings, quotes, screening, prices, statements, summaries, reports, brokers, archives)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (listings, quotes, screening, prices, statements, summaries, reports, brokers)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

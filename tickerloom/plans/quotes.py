@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import evening, quotes
 from tickerloom.operators import quote_loads
+from tickerloom.operators.joins import lookup
+from tickerloom.schemas import BAR_COLUMNS
 from tickerloom.sinks.stores import price_store
 from tickerloom.sources import quote_snapshots
 from tickerloom.sources.tables import read_table, table_path
@@ -40,6 +42,16 @@ def load_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.load_quotes(spark, snapshots, _new_store(spark, data_dir))
 
 
+def rebuild_prices_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price store made from the quote archive alone, each bar with the record behind it."""
+    archive, store = scratch_folder(spark, "archive"), scratch_folder(spark, "prices")
+    standing = quotes.archive_quotes(spark, table_path(data_dir, "quote_responses"), archive)
+    quotes.load_quotes(spark, archive, store)
+    origins = standing.selectExpr("response_id as file_id", "board", "file_name")
+    rebuilt = lookup(price_store(spark, store).read(), origins, ["file_id"], "inner")
+    return rebuilt.select(*BAR_COLUMNS, "board", "file_name", "record_no")
+
+
 def quote_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each snapshot is skipped, or how many records it adds, repeats and loses."""
     files = read_table(spark, data_dir, "quote_files")

@@ -88,6 +88,15 @@ NORMALIZE_QUOTES = f"SELECT * EXCLUDE (landed_at) FROM {_records()}"
 
 LOAD_DAILY_QUOTES = f"SELECT * FROM {_added()} UNION ALL SELECT {_BAR}, NULL FROM daily_bars"
 
+REBUILD_PRICES_FROM_ARCHIVE = f"""
+WITH snapshots AS (
+    SELECT response_id AS file_id, board, file_name, fetched_at AS landed_at, body FROM {_ARCHIVED}
+)
+SELECT {_BAR}, board, file_name, record_no
+FROM {_accepted("snapshots")} JOIN snapshots USING (file_id)
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, {_PRICES} ORDER BY trade_date, board, record_no) = 1"""
+
 INGEST_QUOTES_STREAM = f"SELECT * FROM {_added(first='landed_at')}"
 
 QUOTE_FILE_AUDIT = f"""WITH records AS {_records()}, added AS {_added()},

@@ -96,6 +96,11 @@ def breakout_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.holding_periods(_bars(spark, data_dir))
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screen as one portfolio: its daily value against the market, and its share of its peak."""
+    return backtest.portfolio(_bars(spark, data_dir))
+
+
 def breakouts_with_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screen's hits with the seven ratios of their latest full year."""
     bars = _bars(spark, data_dir)

@@ -128,6 +128,24 @@ SELECT s.symbol, s.bar_no AS entry_bar, s.trade_date AS entry_date, s.close_pric
     CASE WHEN s.close_price > 0 AND later.close_price > 0 THEN {_GAIN} END AS gain
 FROM entries s LEFT JOIN screened later ON later.symbol = s.symbol AND later.bar_no = exit_bar"""
 
+PORTFOLIO_BACKTEST = f"""WITH holdings AS MATERIALIZED ({BREAKOUT_HOLDING_PERIODS}),
+growths AS (
+    SELECT trade_date, price / lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) AS growth,
+        EXISTS (FROM holdings h WHERE h.symbol = c.symbol AND entry_date < trade_date
+                    AND coalesce(exit_date, trade_date) >= trade_date) AS is_held
+    FROM (SELECT symbol, trade_date, CAST(max(close_price) AS DOUBLE) AS price
+          FROM daily_bars WHERE close_price > 0 GROUP BY ALL) c
+), days AS (
+    SELECT trade_date, count(growth) FILTER (is_held) AS n_held,
+        coalesce(avg(growth) FILTER (is_held), 1) AS portfolio_growth,
+        coalesce(avg(growth), 1) AS market_growth
+    FROM growths GROUP BY trade_date
+)
+SELECT *, portfolio_value / max(portfolio_value) OVER (ORDER BY trade_date) AS share_of_peak
+FROM (SELECT *, product(portfolio_growth) OVER (ORDER BY trade_date) AS portfolio_value,
+          product(market_growth) OVER (ORDER BY trade_date) AS market_value
+      FROM days)"""
+
 BROKER_FLOW_BEFORE_BREAKOUTS = f"""{_SCREENED},
 nets AS (
     SELECT b.symbol, b.trade_date, broker, CAST(sum(buy - sell) AS BIGINT) AS net,

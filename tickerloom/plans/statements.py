@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import statements as jobs
-from tickerloom.operators import fundamentals, statement_audits, statements
+from tickerloom.operators import backtest, fundamentals, statement_audits, statements
 from tickerloom.operators.summaries import BALANCE, INCOME
 from tickerloom.sources.tables import read_table, table_path
 from tickerloom.streaming import ratios
@@ -65,6 +65,12 @@ def annual_ratio_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamentals.rank_ratios(fundamentals.annual_ratios(_pages(spark, data_dir), bars))
 
 
+def ratio_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next year's returns of the companies in each fifth of each ratio."""
+    bars = read_table(spark, data_dir, "daily_bars")
+    return backtest.quintile_returns(annual_ratio_ranks(spark, data_dir), bars)
+
+
 def daily_price_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's price-earnings ratio on the annual earnings known before that day."""
     bars = read_table(spark, data_dir, "daily_bars")
