@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from tickerloom.llm.columns import WHITE_SPACE, doc_id, sha256, whole_text
 from tickerloom.llm.scratch import land, save, session_settings
-from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import stream_pattern
 from tickerloom.streaming import runner
 from tickerloom.workspace import scratch_folder
@@ -57,9 +56,7 @@ def find_copies(
     schema = spark.read.parquet(source).select("doc_id", "text").schema
     documents = spark.read.schema(schema).parquet(source)
     ledger = f"{index}/ledger"
-    keepers = Table(
-        spark, f"{index}/keepers", _KEEPERS, key=["digest"], compact_after=runner.COMPACT_AFTER
-    )
+    keepers = runner.stream_table(spark, f"{index}/keepers", _KEEPERS, key=["digest"])
 
     entries = _stream(spark, stream_pattern(source), schema, pace).select(
         doc_id(),

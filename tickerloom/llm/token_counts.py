@@ -11,10 +11,10 @@ from tickerloom.llm.batches import by_bytes
 from tickerloom.llm.columns import doc_id, sha256, whole_text
 from tickerloom.llm.scratch import save
 from tickerloom.llm.tokenizing import SLICE_BYTES, Encoder, TokenizerFile
+from tickerloom.settings import MAX_LIVE_BATCHES
 from tickerloom.sinks.table import Table
 
 _CACHE = "tokenizer string, digest binary, n_tokens bigint"
-_COMPACT_AFTER = 32
 
 
 def count_tokens(
@@ -31,8 +31,8 @@ def count_tokens(
     appended, in one write that is seen whole or not at all. Ids are only passed through, so they
     may be null or repeated.
     """
-    version = tokenizer.version()
-    table = Table(docs.sparkSession, cache, _CACHE, compact_after=_COMPACT_AFTER)
+    spark, version = docs.sparkSession, tokenizer.version()
+    table = Table(spark, cache, _CACHE, compact_after=MAX_LIVE_BATCHES.of(spark))
 
     def stored() -> DataFrame:
         return table.read().where(F.col("tokenizer") == version).drop("tokenizer")
