@@ -29,6 +29,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition reserves megabytes of disk, however little state it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _LOCATOR = "struct<file: string, position: bigint>"
 _LEDGER = f"doc_id bigint, length int, locator {_LOCATOR}, sha256 binary, digest binary"
