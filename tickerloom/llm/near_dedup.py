@@ -19,6 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +30,13 @@ from tickerloom.llm.scratch import save
 from tickerloom.llm.shingles import CirculantMinHash, overlaps, shingle_hashes
 
 _SIGNED = pa.schema(
-    {"doc_id": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64(), "signature": pa.binary()}
+    {
+        "doc_id": pa.int64(),
+        "digest": pa.binary(),
+        "n_bytes": pa.int64(),
+        "n_shingles": pa.int64(),
+        "signature": pa.binary(),
+    }
 )
 # About this many members of a family, besides its first, sit in every one of its tiles.
 _TIES = 8
@@ -40,15 +47,15 @@ class MinHash:
     """Documents are linked from a Jaccard similarity of `threshold` on shingles of `words`.
 
     There are enough bands of `band_rows` coordinates that a pair right at the threshold shares no
-    bucket with a chance of `miss_rate` at most. A side of a tile holds about `tile_shingles`
-    shingles or `tile_rows` documents, whichever is less; these two never change the result.
+    bucket with a chance of `miss_rate` at most. A side of a tile holds about `tile_bytes` of
+    text or `tile_rows` documents, whichever is less; these two never change the result.
     """
 
     words: int = 5
     threshold: float = 0.8
     band_rows: int = 6
     miss_rate: float = 1e-6
-    tile_shingles: int = 300_000
+    tile_bytes: int = 1 << 20
     tile_rows: int = 500
     seed: int = 0
 
@@ -64,12 +71,12 @@ class MinHash:
 
     def lanes(self, weight: Column) -> Column:
         """Into how many sides of a tile nodes of this total weight are dealt."""
-        return F.ceil(weight / self.tile_shingles)
+        return F.ceil(weight / self.tile_bytes)
 
     def weight(self) -> Column:
         """The room that a node takes in a tile."""
-        least = math.ceil(self.tile_shingles / self.tile_rows)
-        return F.least(F.greatest("n_shingles", F.lit(least)), F.lit(self.tile_shingles))
+        least = math.ceil(self.tile_bytes / self.tile_rows)
+        return F.least(F.greatest("n_bytes", F.lit(least)), F.lit(self.tile_bytes))
 
 
 def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -82,7 +89,7 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     texts = docs.select(doc_id(), sha256(text_bytes()).alias("digest"), text_bytes())
     signed = save(_sign(texts, method), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
-    distinct = linkable.groupBy("digest", "n_shingles", "signature").agg(
+    distinct = linkable.groupBy("digest", "n_bytes", "n_shingles", "signature").agg(
         F.expr("min(doc_id) as first_id")
     )
     nodes = distinct.withColumns({"node": F.monotonically_increasing_id(), "weight": method.weight()})
@@ -121,7 +128,8 @@ def _sign(texts: DataFrame, method: MinHash) -> DataFrame:
                 hashes = shingle_hashes(text.as_py(), method.words)
                 sizes.append(len(hashes))
                 signatures.append(bytes(hasher.minima(hashes).astype("u1")) if len(hashes) else None)
-            yield pa.record_batch([batch["doc_id"], batch["digest"], sizes, signatures], _SIGNED)
+            known = batch["doc_id"], batch["digest"], pc.binary_length(batch["text"])
+            yield pa.record_batch([*known, sizes, signatures], _SIGNED)
 
     return texts.mapInArrow(sign, from_arrow_schema(_SIGNED))
 
