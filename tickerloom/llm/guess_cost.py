@@ -5,11 +5,11 @@ spans. Each part costs the base-2 logarithm of the guesses needed for it, and dy
 finds the cheapest cut. Time and memory grow in proportion to the length of the value.
 """
 
+import heapq
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
-from math import log2
+from itertools import chain, product
+from math import inf, log2
 from typing import NamedTuple
 
 # Widely used passwords and their stems, roughly in order of popularity.
@@ -38,7 +38,7 @@ _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|
 _DAY_AND_MONTH = f"(?:{_DAY}[-/._]?{_MONTH}|{_MONTH}[-/._]?{_DAY})"
 # Forms of a date, each with about the number of dates that it can spell.
 _DATE_FORMS = [
-    (re.compile(f"(?=({form}))"), log2(count))
+    (re.compile(form), log2(count))
     for form, count in (
         (_YEAR, 200),
         (f"{_DAY_AND_MONTH}[-/._]?[0-9]{{2}}", 2 * 366 * 100),
@@ -76,20 +76,24 @@ class GuessModel:
 
     def segment(self, value: str) -> list[Part]:
         """The parts of the cheapest cut, in order."""
-        ending_at = defaultdict(list)
-        for part in self.patterns(value):
-            ending_at[part.end].append(part)
-
-        cheapest, last_parts = [0.0], [None]
-        brute = Part("brute_force", 0, 0, _BITS_PER_PART)
-        for end, character in enumerate(value, 1):
-            # The best brute-force span up to here either goes on or starts at this character.
-            if cheapest[brute.start] + brute.bits > cheapest[-1] + _BITS_PER_PART:
-                brute = Part("brute_force", end - 1, end - 1, _BITS_PER_PART)
-            brute = brute._replace(end=end, bits=brute.bits + character_bits(character))
-            best = min([*ending_at[end], brute], key=lambda part: cheapest[part.start] + part.bits)
-            cheapest.append(cheapest[best.start] + best.bits)
-            last_parts.append(best)
+        # For each length of prefix, the cost of its cheapest cut so far and that cut's last part.
+        cheapest, last_parts = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
+
+        def consider(part: Part) -> None:
+            if (cost := cheapest[part.start] + part.bits) < cheapest[part.end]:
+                cheapest[part.end], last_parts[part.end] = cost, part
+
+        patterns = self.patterns(value)
+        pattern, brute = next(patterns, None), Part("brute_force", 0, 0, _BITS_PER_PART)
+        for at, character in enumerate(value):
+            while pattern and pattern.start == at:
+                consider(pattern)
+                pattern = next(patterns, None)
+            # The best brute-force span through this character either goes on or starts with it.
+            if cheapest[brute.start] + brute.bits > cheapest[at] + _BITS_PER_PART:
+                brute = Part("brute_force", at, at, _BITS_PER_PART)
+            brute = brute._replace(end=at + 1, bits=brute.bits + character_bits(character))
+            consider(brute)
 
         parts, end = [], len(value)
         while end:
@@ -98,26 +102,27 @@ class GuessModel:
         return parts[::-1]
 
     def patterns(self, value: str) -> Iterator[Part]:
-        """Every part other than brute force that a cut could use."""
-        found = chain(
+        """Every part other than brute force that a cut could use, in order of their starts."""
+        found = heapq.merge(
             self._words(value),
             _dates(value),
             self._repeats(value),
             self._walks(value, "keyboard_walk", _key_step, log2(len(_KEY_STEPS))),
             self._walks(value, "sequence", _alphabet_step, 1.0),
+            key=lambda part: part.start,
         )
         return (part._replace(bits=part.bits + _BITS_PER_PART) for part in found)
 
     def _words(self, value: str) -> Iterator[Part]:
         lower = value.translate(_LOWER_CASE)
-        for spelling in dict.fromkeys([lower, lower.translate(_LOOK_ALIKES)]):
-            for start in range(len(value)):
-                last = min(len(value), start + self._longest)
-                for end in range(start + _SHORTEST_PATTERN, last + 1):
-                    if rank := self._ranks.get(spelling[start:end]):
-                        swaps = sum(map(str.__ne__, spelling[start:end], lower[start:end]))
-                        bits = log2(rank) + swaps + _case_bits(value[start:end])
-                        yield Part("word", start, end, bits)
+        spellings = dict.fromkeys([lower, lower.translate(_LOOK_ALIKES)])
+        for start in range(len(value)):
+            ends = range(start + _SHORTEST_PATTERN, min(len(value), start + self._longest) + 1)
+            for spelling, end in product(spellings, ends):
+                if rank := self._ranks.get(spelling[start:end]):
+                    swaps = sum(map(str.__ne__, spelling[start:end], lower[start:end]))
+                    bits = log2(rank) + swaps + _case_bits(value[start:end])
+                    yield Part("word", start, end, bits)
 
     def _repeats(self, value: str) -> Iterator[Part]:
         for found in _REPEAT.finditer(value):
@@ -126,7 +131,7 @@ class GuessModel:
             yield Part("repeat", *found.span(), unit_bits + log2(times))
 
     def _walks(self, value: str, kind: str, step_between, turn_bits: float) -> Iterator[Part]:
-        """A walk costs its first character, its length, and the place and direction of each turn."""
+        """A walk costs its first character, its length, and each turn's place and direction."""
         steps = list(map(step_between, value, value[1:]))
         for start in range(len(steps)):
             turns = 0
@@ -157,8 +162,10 @@ def _case_bits(word: str) -> float:
 
 
 def _dates(value: str) -> Iterator[Part]:
-    for form, bits in _DATE_FORMS:
-        yield from (Part("date", *found.span(1), bits) for found in form.finditer(value))
+    for digit in re.finditer("[0-9]", value):
+        for form, bits in _DATE_FORMS:
+            if found := form.match(value, digit.start()):
+                yield Part("date", *found.span(), bits)
 
 
 def _key_step(one: str, other: str) -> tuple[int, int] | None:
