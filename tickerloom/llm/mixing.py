@@ -34,7 +34,12 @@ def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def plan_copies(
-    docs: DataFrame, weights: DataFrame, size: Column, share: float = 1.0, max_copies: int = 3
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    share: float = 1.0,
+    max_copies: int = 3,
+    per_token: bool = False,
 ) -> DataFrame:
     """For each `row` of `docs`: `size`, `source_size`, `target`, `rate` and its number of `copies`.
 
@@ -42,7 +47,8 @@ def plan_copies(
     stops at `max_copies` times its source's size, and the excess is shared again by weight. Null is
     a source like any other, and a source without a weight gives nothing. Copies are the rate
     rounded down or up. A source that shrinks loses its long documents first, and one that grows
-    repeats them first.
+    repeats them first. With `per_token` the entropy is that of tokens rather than documents, which
+    gives all documents of a source the same rate.
 
     A row of null or zero `size` costs nothing and keeps one copy. Repeated rows are separate
     documents. `doc_id` only breaks ties among documents of one source and size, and may be null.
@@ -55,7 +61,9 @@ def plan_copies(
     ).withColumn("lane", F.pmod("draw", F.lit(_LANES)))
     cell, lane = ["source", "size"], ["source", "size", "lane"]
     lanes = save(sized.groupBy(*lane).agg(F.expr("count(*) as in_lane")), "lanes")
-    cells = save(lanes.groupBy(*cell).agg(F.expr("sum(in_lane) as n")), "cells")
+    # What the tilt is multiplied by in a document's rate.
+    lever = F.expr("sign(size)" if per_token else "double(size)").alias("lever")
+    cells = save(lanes.groupBy(*cell, lever).agg(F.expr("sum(in_lane) as n")), "cells")
 
     sources = _solve_tilts(cells, _targets(cells, weights, share, max_copies), max_copies)
     rated = cells.join(sources, "source").withColumn("rate", _rate(max_copies))
@@ -89,7 +97,7 @@ def _source_key() -> Column:
 
 
 def _rate(max_copies: int) -> Column:
-    return F.least(F.expr("exp(tilt * size)"), F.lit(float(max_copies)))
+    return F.least(F.expr("exp(tilt * lever)"), F.lit(float(max_copies)))
 
 
 def _targets(cells: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -103,8 +111,8 @@ def _targets(cells: DataFrame, weights: DataFrame, share: float, max_copies: int
         cells.groupBy("source")
         .agg(
             F.expr("sum(n * size) as source_size"),
-            F.expr("try_divide(sum(double(n) * size * size), sum(n * size)) as typical_size"),
-            F.expr("min(nullif(size, 0)) as least_size"),
+            F.expr("try_divide(sum(lever * n * size), sum(n * size)) as typical_lever"),
+            F.expr("min(nullif(lever, 0)) as least_lever"),
         )
         .join(weights, "source", "left")
         .withColumn("weight", F.expr("greatest(weight, 0)"))
@@ -134,10 +142,10 @@ def _solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataF
         "log_ratio", F.expr("if(target > 0, ln(target / source_size), -1000D)")
     ).selectExpr(
         *fixed,
-        "zeroifnull((least(log_ratio, 0) - 1) / least_size) as low",
-        f"zeroifnull({math.log(max_copies) + 1}D / least_size) as high",
+        "zeroifnull((least(log_ratio, 0) - 1) / least_lever) as low",
+        f"zeroifnull({math.log(max_copies) + 1}D / least_lever) as high",
         "case when target = 0 then low when target >= cap then high "
-        "else log_ratio / typical_size end as tilt",
+        "else log_ratio / typical_lever end as tilt",
     )
     for _ in range(_MAX_STEPS):
         sums = (
@@ -146,7 +154,7 @@ def _solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataF
             .groupBy(*fixed, "low", "high", "tilt")
             .agg(
                 F.expr("sum(rate * n * size) as tokens"),
-                F.expr(f"sum(if(rate < {max_copies}, rate * n * size * size, 0)) as hessian"),
+                F.expr(f"sum(if(rate < {max_copies}, rate * n * size * lever, 0)) as hessian"),
             )
         )
         stepped = sums.selectExpr(
