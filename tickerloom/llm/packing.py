@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -91,6 +91,17 @@ def pack(
     )
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per segment of `sequences`, with its `sequence_id` and the `ids` that lie there."""
+
+    def with_ids(segment: Column) -> Column:
+        width = ID_TYPE.itemsize
+        ids = F.col("input_ids").substr(segment.offset * width + 1, segment.length * width)
+        return segment.withField("ids", ids)
+
+    return sequences.select("sequence_id", F.inline(F.transform("segments", with_ids)))
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, limits: Limits
 ) -> Iterator[Piece]:

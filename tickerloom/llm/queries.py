@@ -16,7 +16,7 @@ from tickerloom.llm import (
 )
 from tickerloom.llm.columns import word_count
 from tickerloom.llm.scratch import save
-from tickerloom.llm.tokenizing import ID_TYPE, TokenizerFile
+from tickerloom.llm.tokenizing import TokenizerFile
 from tickerloom.sources.tables import share_out, table_path
 from tickerloom.workspace import scratch_folder
 
@@ -132,18 +132,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_and_list(read_documents(spark, data_dir))
+    pieces = packing.list_pieces(pack_documents(read_documents(spark, data_dir)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def pack_and_list(docs: DataFrame) -> DataFrame:
-    """Pack `docs`, and list every piece with a checksum of the ids that its sequence holds."""
-
-    def listed(segment: Column) -> Column:
-        width = ID_TYPE.itemsize
-        ids = F.col("input_ids").substr(segment.offset * width + 1, segment.length * width)
-        return segment.withField("ids_crc32", F.crc32(ids))
-
-    sequences = packing.pack(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return sequences.select("sequence_id", F.inline(F.transform("segments", listed))).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Training sequences of 2,048 tokens, each document followed by its end mark."""
+    return packing.pack(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
