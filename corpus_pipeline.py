@@ -8,7 +8,7 @@ but the last hand on the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.llm import exact_dedup, mixing, near_dedup, queries, toxicity
+from tickerloom.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from tickerloom.llm.columns import word_count
 from tickerloom.llm.scratch import save
 
@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, each copy by itself, in sequences of 2,048 tokens, and list the pieces."""
-    return queries.pack_and_list(docs)
+    """Place every row, each copy by itself, in sequences of 2,048 tokens, as pieces with their ids."""
+    return packing.list_pieces(queries.pack_documents(docs))
 
 
 STAGES = [
