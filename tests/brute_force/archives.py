@@ -73,7 +73,8 @@ def load_financial_pages(folder):
 
 def export_stores(folder):
     bars = [(bar[0], bar[1], bar[5], bar[6]) for bar in run_sql(folder, LOAD_DAILY_QUOTES).rows]
-    trades = [(t.symbol, t.trade_date, t.price, t.buy + t.sell) for t in load(folder, "broker_trades")]
+    earlier = load(folder, "broker_trades")
+    trades = [(t.symbol, t.trade_date, t.price, t.buy + t.sell) for t in earlier]
     trades += [(t[0], t[1], t[4], t[5] + t[6]) for t in brokers.load_broker_reports(folder)]
     manifest = []
     for symbol, rows in grouped(listings.build_symbol_list(folder), lambda row: row[0]).items():

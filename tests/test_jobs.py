@@ -250,7 +250,7 @@ def test_the_evening_run_can_be_stopped_after_any_write(spark, awkward_dir, tmp_
         # With the parsers taken away, a second run shows that it needs neither.
         smooth_run()
     run = runner(tmp_path / "stopped")
-    # Finished steps are skipped, so the count starts again with the archive, each load and the hits.
+    # Finished steps are skipped, so the count restarts for the archive, each load and the hits.
     for n_writes in [1, 2, 3, 4, 1, 2, 3, 1, 2, 3, 1]:
         with stopping_after(n_writes):
             run()

@@ -24,7 +24,8 @@ def test_nothing_may_follow_the_array(spark, tail):
 
 def test_unquoted_numbers_are_read_as_they_are_written(spark):
     body = """[{"Code":50,"ClosingPrice":12345678.5,"TradeVolume" : 7 },
-        {"Code":1.50,"ClosingPrice":0.0005,"Name":"\\"Code\\":1,"}, {"Code":"C","ClosingPrice":1e3}]"""
+        {"Code":1.50,"ClosingPrice":0.0005,"Name":"\\"Code\\":1,"},
+        {"Code":"C","ClosingPrice":1e3}]"""
     assert quotes_in(spark, body) == [
         ("50", Decimal("12345678.5"), 7, False),
         ("1.50", Decimal("0.0005"), 0, False),

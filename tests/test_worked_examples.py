@@ -37,7 +37,7 @@ def trades(spark):
     """Records of one symbol from `(day, broker, price, buy, sell)`."""
 
     def make(*records):
-        rows = [("A", day(n), broker, Decimal(price), *sides) for n, broker, price, *sides in records]
+        rows = [("A", day(n), name, Decimal(price), *sides) for n, name, price, *sides in records]
         return frame(spark, "broker_trades", rows)
 
     return make
@@ -139,7 +139,8 @@ def test_beta_against_a_market_that_moves_half_as_much(bars):
 
 def test_response_outcomes(spark):
     noon, header = datetime(2024, 1, 5, 12, tzinfo=UTC), "Fri, 05 Jan 2024 21:00:00 GMT"
-    answers = [(200, header, "[]")] * 2 + [(500, None, ""), (200, "today", "[]"), (200, header, "[")]
+    answers = [(200, header, "[]")] * 2
+    answers += [(500, None, ""), (200, "today", "[]"), (200, header, "[")]
     rows = [(n, "A", noon, *answer) for n, answer in enumerate(answers)]
     outcomes = ["replaced", "archived", "bad_status", "bad_date", "bad_body"]
     audit = audit_responses(frame(spark, "quote_responses", rows))
@@ -147,7 +148,9 @@ def test_response_outcomes(spark):
 
 
 def test_a_top_broker_s_share_counts_those_left_out(trades):
-    records = trades((0, "a", 9, 50, 20), (0, "b", 9, 30, 0), (0, "c", 9, 15, 0), (0, "d", 9, 0, 75))
+    records = trades(
+        (0, "a", 9, 50, 20), (0, "b", 9, 30, 0), (0, "c", 9, 15, 0), (0, "d", 9, 0, 75)
+    )
     assert_same_rows(
         broker_flows.top_brokers(records, n=1).select("side", "broker", "net", "side_share"),
         [("buy", "a", 30, 0.4), ("sell", "d", -75, 1)],
@@ -155,8 +158,12 @@ def test_a_top_broker_s_share_counts_those_left_out(trades):
 
 
 def test_cost_basis_averages_buys_and_notes_overselling(trades):
-    records = trades((0, "a", 10, 100, 0), (1, "a", 99, 0, 50), (2, "a", 16, 100, 0), (0, "b", 9, 5, 8))
-    assert_same_rows(broker_flows.cost_basis(records), [("A", "a", 150, 0, 14), ("A", "b", 0, 3, None)])
+    records = trades(
+        (0, "a", 10, 100, 0), (1, "a", 99, 0, 50), (2, "a", 16, 100, 0), (0, "b", 9, 5, 8)
+    )
+    assert_same_rows(
+        broker_flows.cost_basis(records), [("A", "a", 150, 0, 14), ("A", "b", 0, 3, None)]
+    )
 
 
 def test_a_streak_spans_closed_days_but_not_days_sat_out(trades):

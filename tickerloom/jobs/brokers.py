@@ -29,7 +29,8 @@ def add_reports(reports: DataFrame, watchlist: DataFrame, trades: Table) -> Data
     """Quarantine the held-back `reports`, and append and return the others' new records."""
     days = broker_loads.wanted_days(reports, watchlist, trades.read())
     with cached(parse_reports(broker_loads.reports_for(days, reports))) as parsed:
-        quarantine(broker_loads.held_back(parsed, days), trades.location, "report_id", "broker_report")
+        held_back = broker_loads.held_back(parsed, days)
+        quarantine(held_back, trades.location, "report_id", "broker_report")
         records = broker_loads.first_usable_records(parsed, days)
         return trades.append(records.select(*trades.schema.names))
 

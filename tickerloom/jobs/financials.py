@@ -45,8 +45,8 @@ def load_financial_pages(
         return reduce(DataFrame.where, chosen, read_feed(spark, location, f"{source}_pages"))
 
     market = offered(market_pages, "market")
-    unread = market.where(~has_reader()).selectExpr("*", "raw_bytes as content", "'bad_key' as reason")
-    quarantine(unread, output, "page_id", "market")
+    unread = market.where(~has_reader()).withColumnRenamed("raw_bytes", "content")
+    quarantine(unread.withColumn("reason", F.lit("bad_key")), output, "page_id", "market")
     tables = [
         merge_summaries(summary, market, f"{output}/{summary.kind}").selectExpr(
             "page_id", *summary.archive_key()

@@ -75,7 +75,7 @@ def forecast_revenue(revenue: DataFrame, horizon: int = 3, held_out: int = 3) ->
 
 
 def _detrend(history: DataFrame) -> DataFrame:
-    """Add each company's line through log revenue, and a month's `weight`, `phase` and `residual`."""
+    """Add a company's line through log revenue, and a month's `weight`, `phase` and `residual`."""
 
     def total(value: str) -> Column:
         return F.expr(f"sum(weight * {value})").over(Window.partitionBy("symbol"))

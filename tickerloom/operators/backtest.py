@@ -1,4 +1,4 @@
-"""Whether signals paid: the screen's later returns and portfolio, and returns by financial ratio."""
+"""Whether signals paid: the screen's returns and portfolio, and returns by financial ratio."""
 
 from collections.abc import Sequence
 
@@ -107,7 +107,7 @@ def portfolio(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """
     steps = (
         holding_periods(bars, rule)
-        .selectExpr("symbol", "stack(2, entry_date + 1, 1, exit_date + 1, -1) as (trade_date, step)")
+        .selectExpr("*", "stack(2, entry_date + 1, 1, exit_date + 1, -1) as (trade_date, step)")
         .where("trade_date is not null")
         .groupBy(*DAY)
         .agg(F.expr("sum(step) as step"))
@@ -116,8 +116,10 @@ def portfolio(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     # One row per date, so the calendar bounds this window.
     to_date = so_far(Window.orderBy("trade_date"))
     values = {
-        f"{side}_value": F.product(f"{side}_growth").over(to_date) for side in ("portfolio", "market")
+        "portfolio_value": F.product("portfolio_growth").over(to_date),
+        "market_value": F.product("market_growth").over(to_date),
     }
+    peak = F.max("portfolio_value").over(to_date)
     return (
         with_previous_close(daily_closes(bars))
         .unionByName(steps, allowMissingColumns=True)
@@ -130,7 +132,7 @@ def portfolio(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
             F.expr("coalesce(avg(growth), 1) as market_growth"),
         )
         .withColumns(values)
-        .withColumn("share_of_peak", F.col("portfolio_value") / F.max("portfolio_value").over(to_date))
+        .withColumn("share_of_peak", F.col("portfolio_value") / peak)
     )
 
 

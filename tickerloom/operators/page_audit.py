@@ -24,8 +24,9 @@ def audit_pages(listing: DataFrame, market: DataFrame, statements: DataFrame) ->
         n_rows = "if(reason is null, bigint(size(rows)), 0) as n_rows"
         return read.selectExpr(*key, *PAGE_VERSION, "reason", n_rows)
 
+    summaries = (REVENUE, BALANCE, INCOME, DIVIDENDS)
     parts = [
-        *(verdicts(s.read(market), *s.archive_key()) for s in (REVENUE, BALANCE, INCOME, DIVIDENDS)),
+        *(verdicts(summary.read(market), *summary.archive_key()) for summary in summaries),
         verdicts(listed_shares(listing), "'listing'", "board", "null", "null", "null"),
         verdicts(read_statements(statements), "'statement'", "symbol", *PAGE_KEY[2:]),
     ]
@@ -44,7 +45,7 @@ def audit_pages(listing: DataFrame, market: DataFrame, statements: DataFrame) ->
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Whether each page that stands `after` a load was 'added', 'kept' or has 'replaced' another."""
+    """Whether each page standing `after` a load was 'added', 'kept' or has 'replaced' another."""
     previous = _with_slot(before).selectExpr("slot", "page_id as previous_page_id")
     outcome = """case when previous_page_id is null then 'added'
                       when previous_page_id = page_id then 'kept' else 'replaced' end"""

@@ -151,7 +151,7 @@ def measure_bars(
 
 
 def _measure_last_bars(numbered: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
-    """What `measure_bars` gives for each history's last bar, as one aggregate over numbered bars."""
+    """What `measure_bars` gives for each history's last bar, as one aggregate."""
     short, long = rule.short, rule.long
 
     def last(length: int, skipped: int = 0) -> str:

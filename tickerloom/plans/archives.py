@@ -17,7 +17,8 @@ PREVIOUS_LOAD = datetime.date(2024, 7, 3)
 def load_financial_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that stand in the financial tables, and what the latest load did for each."""
     pages = (table_path(data_dir, name) for name in ("market_pages", "statement_pages"))
-    load = partial(financials.load_financial_pages, spark, *pages, scratch_folder(spark, "financials"))
+    output = scratch_folder(spark, "financials")
+    load = partial(financials.load_financial_pages, spark, *pages, output)
     return page_audit.changes_between(load(fetched_before=PREVIOUS_LOAD), load())
 
 
@@ -37,6 +38,7 @@ def export_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.adopt_history(spark, "brokers", given("broker_trades"), stores["brokers"])
     brokers.load_reports(spark, given("watchlist"), given("broker_reports"), stores["brokers"])
     manifests = (
-        exports.export_store(spark, kind, store, f"{store}-export") for kind, store in stores.items()
+        exports.export_store(spark, kind, store, f"{store}-export")
+        for kind, store in stores.items()
     )
     return reduce(DataFrame.union, manifests)

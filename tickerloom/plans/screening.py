@@ -97,7 +97,7 @@ def breakout_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screen as one portfolio: its daily value against the market, and its share of its peak."""
+    """The screen as one portfolio: its daily value against the market and against its peak."""
     return backtest.portfolio(_bars(spark, data_dir))
 
 

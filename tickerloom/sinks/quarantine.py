@@ -52,4 +52,5 @@ def quarantine_misfiled(spark: SparkSession, pages: str, source: str, table_loca
     """Keep the raw 'market' or 'statement' pages whose path does not tell their period."""
     if not is_parquet(pages):
         misfiled = read_misfiled(spark, pages, f"{source}_pages")
-        quarantine(misfiled.withColumn("reason", F.lit("bad_path")), table_location, "page_id", source)
+        rejected = misfiled.withColumn("reason", F.lit("bad_path"))
+        quarantine(rejected, table_location, "page_id", source)

@@ -7,13 +7,16 @@ from tickerloom.settings import MAX_LIVE_BATCHES, SYMBOL_BUCKETS
 from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import is_parquet
 
-_RESPONSE = "board string, trade_date date, response_id bigint, fetched_at timestamp, n_records bigint"
+_RESPONSE = (
+    "board string, trade_date date, response_id bigint, fetched_at timestamp, n_records bigint"
+)
 
 
 def price_store(spark: SparkSession, location: str) -> Table:
     """Daily bars, never holding a symbol's four prices twice.
 
-    `file_id` and `record_no` name the record that a bar came from, and `run_id` the run that added it.
+    `file_id` and `record_no` name the record that a bar came from, and `run_id` the run that added
+    it.
     """
     schema = f"{schemas.DAILY_BARS}, file_id bigint, record_no int, run_id string"
     return Table(spark, location, schema, buckets=SYMBOL_BUCKETS.of(spark), sort_by=schemas.DAY)

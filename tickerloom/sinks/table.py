@@ -232,11 +232,8 @@ class Table:
         ]
 
     def _live_batches(self) -> list[_Batch]:
-        markers = (
-            marker
-            for number in self._recent_numbers()
-            for marker in filesystem.glob(self.spark, f"{self.location}/batch_no={number}/*/_SUCCESS")
-        )
+        patterns = (f"{self.location}/batch_no={n}/*/_SUCCESS" for n in self._recent_numbers())
+        markers = (path for pattern in patterns for path in filesystem.glob(self.spark, pattern))
         matches = (_BATCH_FOLDER.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
         finished = sorted(_Batch(int(found[1]), found[2], found.string) for found in matches)
         restarts = [i for i, batch in enumerate(finished) if batch.mode == "replace"]

@@ -35,7 +35,8 @@ def _with_records(snapshots: DataFrame) -> DataFrame:
     """
     as_text = F.regexp_replace("body", _UNQUOTED_NUMBER, '$1"$2"')
     seal = F.format_string(f',[{{"{_KEYS["symbol"]}":"%s"}}]]', F.md5("body"))
-    pair = F.from_json(F.concat(F.lit("["), as_text, seal), f"array<array<{_RECORD}>>", _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), as_text, seal)
+    pair = F.from_json(wrapped, f"array<array<{_RECORD}>>", _STRICT_JSON)
     complete = f"""size(_pair) = 2 and get(_pair[1], 0).{_KEYS["symbol"]} = md5(body)
         and forall(_pair[0], record -> record is not null)"""
     return (

@@ -62,7 +62,7 @@ def for_each_landing(
     table_location: str,
     pace: Pace,
 ) -> None:
-    """`for_each_batch` over what lands at `feed` as the table `name`, files of no bytes included."""
+    """`for_each_batch` over what lands at `feed` as the table `name`, empty files included."""
 
     def handle_all(batch: DataFrame) -> None:
         handle(batch)
