@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go, then exact copies, then near copies. What is left is mixed to the sources' target
-weights and packed. Each stage is written as Parquet and read again by the next, so losing an
+Toxic documents go, then exact copies, then near copies. What is left is mixed to the sources'
+target weights and packed. Each stage is written as Parquet and read again by the next, so losing an
 executor costs part of one stage at most. A stage treats odd rows as its operator documents, and all
 but the last hand on the columns that they were given.
 """
@@ -24,7 +24,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group at 0.8 on five-word shingles, and all rows without words."""
+    """Keep the smallest id of each group at 0.8 on five-word shingles, and wordless rows."""
     return near_dedup.drop_near_copies(docs)
 
 
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, each copy by itself, in sequences of 2,048 tokens, as pieces with their ids."""
+    """Place every row, each copy by itself, in sequences of 2,048 tokens; list pieces and ids."""
     return packing.list_pieces(queries.pack_documents(docs))
 
 
