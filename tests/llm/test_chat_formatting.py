@@ -18,7 +18,7 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
 
 def converted(spark, records, layouts=LAYOUTS):
-    rows = [(n, r if r is None or isinstance(r, str) else json.dumps(r)) for n, r in enumerate(records)]
+    rows = [(n, json.dumps(r) if isinstance(r, dict) else r) for n, r in enumerate(records)]
     return canonical_turns(table(spark, rows, RECORDS), layouts).orderBy("conv_id").collect()
 
 
@@ -78,7 +78,8 @@ def test_the_template_and_its_mask(spark):
 
 def test_hostile_texts_come_back_exactly(spark):
     rng = random.Random(1)
-    fragments = [*"\\#0123:\n é😀", "### ", "</turn>", "</turn>\n", "</", "turn>", "### assistant:\n"]
+    fragments = [*"\\#0123:\n é😀", "### ", "</turn>", "</turn>\n", "</", "turn>"]
+    fragments.append("### assistant:\n")
 
     def hostile():
         return "".join(rng.choices(fragments, k=rng.randrange(8)))
@@ -88,7 +89,8 @@ def test_hostile_texts_come_back_exactly(spark):
         for _ in range(1000)
     ]
     chats += [[("assistant", "long\\ " * 200_000)], EXCHANGE * 1000]
-    formatted = format_chats(spark.createDataFrame(list(enumerate(chats)), CHATS)).orderBy("conv_id")
+    rows = spark.createDataFrame(list(enumerate(chats)), CHATS)
+    formatted = format_chats(rows).orderBy("conv_id")
     text, spans = F.col("formatted"), F.col("loss_spans")
     assert formatted.select(parse_turns(text), loss_text(text, spans)).collect() == [
         (turns, "".join(said for role, said in turns if role == "assistant")) for turns in chats

@@ -36,7 +36,8 @@ def test_links_of_dense_groups_are_counted_once(spark, tile_rows):
     rng = np.random.default_rng(1)
     apart = unit(rng.standard_normal((200, 48)))
     around = turned(rng, np.repeat(apart[:1], 150, axis=0), 0.975)
-    vectors = rng.permutation(np.vstack([apart, around, around[:5], 3 * around[:5], apart[[7] * 40]]))
+    copies = [around[:5], 3 * around[:5], apart[[7] * 40]]
+    vectors = rng.permutation(np.vstack([apart, around, *copies]))
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = find_near_vectors(rows, miss_rate=1e-8, tile_rows=tile_rows)
     assert bag(found) == bag(brute_force(vectors))

@@ -20,7 +20,8 @@ def brute_force(rows, width):
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(sets, 2)
-        if None not in (one, other) and a and 100 * len(a & b) >= 80 * (len(a) + len(b) - len(a & b))
+        if None not in (one, other) and a
+        if 100 * len(a & b) >= 80 * (len(a) + len(b) - len(a & b))
     ]
     roots = smallest_reachable([name for name, _ in rows], links)
     return [(name, len(found), roots[name], roots[name] == name) for name, found in sets]

@@ -31,7 +31,10 @@ def digest(content: bytes) -> str:
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.exact_copies, queries_sql.EXACT_COPIES), (queries.near_copies, queries_sql.NEAR_COPIES)],
+    [
+        (queries.exact_copies, queries_sql.EXACT_COPIES),
+        (queries.near_copies, queries_sql.NEAR_COPIES),
+    ],
     ids=["exact copies", "near copies"],
 )
 def test_copies_match_their_sql(spark, sample_dir, query, sql):
@@ -68,7 +71,8 @@ def test_document_secrets(spark, sample_dir, texts):
 
 def test_source_mix(spark, sample_dir, texts):
     mix = queries.source_mix(spark, sample_dir).toPandas()
-    assert dict(zip(mix.doc_id, mix["size"])) == {n: len(t.encode().split()) for n, t in texts.items()}
+    sizes = {name: len(text.encode().split()) for name, text in texts.items()}
+    assert dict(zip(mix.doc_id, mix["size"])) == sizes
     assert (mix.taken <= 3 * mix["size"]).all()
     sources = mix.groupby(["source_size", "target"], as_index=False).taken.sum()
     assert sources.target.sum() == pytest.approx(mix["size"].sum())

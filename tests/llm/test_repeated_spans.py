@@ -3,7 +3,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -51,7 +50,8 @@ def test_the_index_equals_sorted_suffixes(texts):
     index = build_index(data, bounds)
     assert tuple(index.suffixes) == starts
     assert tuple(index.bwt) == before
-    assert list(index.lcp) == [len(os.path.commonprefix(p)) for p in zip((b"", *suffixes), suffixes)]
+    neighbours = zip((b"", *suffixes), suffixes)
+    assert list(index.lcp) == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
 @settings(max_examples=200, deadline=None, database=None)

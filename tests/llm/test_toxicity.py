@@ -40,8 +40,11 @@ def test_composition_chains_outputs_and_multiplies_weights():
     def every_second(odd, symbol):
         return Arc(not odd, INSULT if odd and symbol == PERSON else OTHER, 2)
 
-    abuse = Transducer.from_rule(0, lambda _, symbol: Arc(0, ABUSE if symbol == INSULT else OTHER, 3))
-    assert Transducer.from_rule(False, every_second).compose(abuse).score([(PERSON, 0.5)] * 5) == 6
+    def abuse(state, symbol):
+        return Arc(state, ABUSE if symbol == INSULT else OTHER, 3)
+
+    both = Transducer.from_rule(False, every_second).compose(Transducer.from_rule(0, abuse))
+    assert both.score([(PERSON, 0.5)] * 5) == 6
 
 
 def test_the_filter_judges_clauses_and_keeps_odd_rows(spark):
@@ -55,12 +58,13 @@ def test_insults_and_their_stems_are_learned_but_not_their_company(spark):
     rng = random.Random(1)
     insults = ["zorp", *(f"blarg{ending}" for ending in "abcdefghijklmnopqrstuvwxy")]
     rows = [(n, prose(rng, 30)) for n in range(600)] + [(600, "harmless"), (601, "harmless too")]
-    rows += [(-n, f"{prose(rng, 30)} {rng.choice([insults[0], rng.choice(insults)])}") for n in range(1, 60)]
+    for n in range(1, 60):
+        rows.append((-n, f"{prose(rng, 30)} {rng.choice([insults[0], rng.choice(insults)])}"))
     rows += [(-n, "harmless zorp") for n in range(60, 90)]
     labels = [(name, int(name < 0)) for name, _ in rows] + [(None, 1), (9001, None), (9002, 0)]
     model = fit(table(spark, rows + ODD_ROWS), table(spark, labels * 2, LABELS))
-    unseen = table(spark, [(1, "ka Zorp lo"), (2, "ka blargz lo"), (3, "ka harmless lo"), (4, None)])
-    assert {row.doc_id for row in drop_toxic(unseen, model).collect()} == {3, 4}
+    unseen = [(1, "ka Zorp lo"), (2, "ka blargz lo"), (3, "ka harmless lo"), (4, None)]
+    assert {row.doc_id for row in drop_toxic(table(spark, unseen), model).collect()} == {3, 4}
 
 
 def test_without_both_kinds_of_label_the_prior_stands(spark):

@@ -62,7 +62,7 @@ class CrossPolytope:
         return np.stack([self._probe(padded, table) for table in range(self.tables)], axis=1)
 
     def _probe(self, padded: np.ndarray, table: int) -> np.ndarray:
-        """Add one hash at a time, keeping the choices of vertices that stray least from the best."""
+        """Add one hash at a time, keeping the vertices that together stray least from the best."""
         random = np.random.default_rng([self.seed, table])
         height, count = padded.shape
         codes, costs = np.full((count, 1), table), np.zeros((count, 1), np.float32)

@@ -24,6 +24,7 @@ from tickerloom.llm.scratch import save
 # A table has 2 ** 8 times as many buckets as there are vectors, so few meet by chance at any size.
 _SPARE_BITS = 8
 _VECTORS_AT_ONCE = 1024
+_FOUND = "node long, first_id long, links long, label long"
 _USABLE = (
     "vec_id is not null and exists(embedding, x -> x <> 0) "
     "and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
@@ -61,9 +62,9 @@ def find_near_vectors(
     hasher = CrossPolytope.tuned(dimension, bits, probes, threshold, miss_rate)
 
     hashed = save(_with_buckets(nodes, hasher), "hashed")
-    tiles = _tiles(hashed, hasher, tile_rows).repartition("tile").sortWithinPartitions("tile", "rank")
+    tiles = _tiles(hashed, hasher, tile_rows).repartition("tile")
     verify = partial(_verify, hasher=hasher, threshold=threshold)
-    found = save(tiles.mapInArrow(verify, "node long, first_id long, links long, label long"), "found")
+    found = save(tiles.sortWithinPartitions("tile", "rank").mapInArrow(verify, _FOUND), "found")
 
     degrees = found.groupBy("node").agg(F.expr("sum(links) as links"))
     totals = nodes.join(degrees, "node", "left").selectExpr(
@@ -78,7 +79,7 @@ def find_near_vectors(
 
 
 def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
-    """The vectors as rows padded with zeros, each scaled by a power of two so that none overflows."""
+    """The vectors as rows padded with zeros, scaled by powers of two against overflow."""
     lengths = pc.list_value_length(embeddings).to_numpy()
     matrix = np.zeros((len(embeddings), dimension))
     matrix[np.arange(dimension) < lengths[:, None]] = embeddings.flatten().to_numpy()
@@ -103,14 +104,15 @@ def _tiles(hashed: DataFrame, hasher: CrossPolytope, tile_rows: int) -> DataFram
     sizes = visits.groupBy("bucket").agg(
         F.expr("count(*) as n"), F.expr(f"any(visit % {hasher.probes} = 0) as has_owner")
     )
-    shared = sizes.where("n > 1 and has_owner").selectExpr("bucket", f"ceil(n / {tile_rows}) as lanes")
+    lanes = F.ceil(F.col("n") / tile_rows).alias("lanes")
+    shared = sizes.where("n > 1 and has_owner").select("bucket", lanes)
     met = save(visits.join(save(shared, "shared-buckets"), "bucket"), "visits")
     return (
         met.join(hashed, "node")
         .withColumn("lane", F.expr("pmod(xxhash64(node), lanes)"))
         .withColumn("facing", F.expr("explode(sequence(0L, lanes - 1))"))
         .selectExpr(
-            "xxhash64(bucket, size(embedding), least(lane, facing), greatest(lane, facing)) as tile",
+            "xxhash64(bucket, size(embedding), sort_array(array(lane, facing))) as tile",
             "struct(first_id, xxhash64(embedding) as tie) as rank",
             "tinyint(sign(lane - facing)) as side",
             *("visit", "node", "first_id", "copies", "embedding", "buckets"),
@@ -128,7 +130,8 @@ def _verify(
         sides, visits, copies = (batch[name].to_numpy() for name in ("side", "visit", "copies"))
         links, labels = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for tile in map(slice, bounds[:-1], bounds[1:]):
-            ones, others = _links(vectors[tile], buckets[tile], sides[tile], visits[tile], threshold)
+            members = (column[tile] for column in (vectors, buckets, sides, visits))
+            ones, others = _links(*members, threshold)
             if len(ones):
                 np.add.at(links[tile], ones, copies[tile][others])
                 np.add.at(links[tile], others, copies[tile][ones])
@@ -139,7 +142,11 @@ def _verify(
 
 
 def _links(
-    vectors: np.ndarray, buckets: np.ndarray, sides: np.ndarray, visits: np.ndarray, threshold: float
+    vectors: np.ndarray,
+    buckets: np.ndarray,
+    sides: np.ndarray,
+    visits: np.ndarray,
+    threshold: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the linked pairs that are this tile's to count."""
     tables, probes = np.divmod(visits, buckets.shape[2])

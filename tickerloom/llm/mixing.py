@@ -22,7 +22,7 @@ from tickerloom.llm.scratch import save
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 
-# The documents of a cell are numbered in this many lanes, as one cell may be a huge group of copies.
+# A cell's documents are numbered in this many lanes, as a cell may be a huge group of copies.
 _LANES = 1024
 
 
@@ -43,12 +43,12 @@ def plan_copies(
 ) -> DataFrame:
     """For each `row` of `docs`: `size`, `source_size`, `target`, `rate` and its number of `copies`.
 
-    The sources divide `share` of all tokens by `weights`, a table of `source` and `weight`. A target
-    stops at `max_copies` times its source's size, and the excess is shared again by weight. Null is
-    a source like any other, and a source without a weight gives nothing. Copies are the rate
-    rounded down or up. A source that shrinks loses its long documents first, and one that grows
-    repeats them first. With `per_token` the entropy is that of tokens rather than documents, which
-    gives all documents of a source the same rate.
+    The sources divide `share` of all tokens by `weights`, a table of `source` and `weight`. A
+    target stops at `max_copies` times its source's size, and the excess is shared again by weight.
+    Null is a source like any other, and a source without a weight gives nothing. Copies are the
+    rate rounded down or up. A source that shrinks loses its long documents first, and one that
+    grows repeats them first. With `per_token` the entropy is that of tokens rather than documents,
+    which gives all documents of a source the same rate.
 
     A row of null or zero `size` costs nothing and keeps one copy. Repeated rows are separate
     documents. `doc_id` only breaks ties among documents of one source and size, and may be null.

@@ -92,8 +92,8 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     distinct = linkable.groupBy("digest", "n_bytes", "n_shingles", "signature").agg(
         F.expr("min(doc_id) as first_id")
     )
-    nodes = distinct.withColumns({"node": F.monotonically_increasing_id(), "weight": method.weight()})
-    nodes = save(nodes, "nodes")
+    nodes = distinct.withColumn("node", F.monotonically_increasing_id())
+    nodes = save(nodes.withColumn("weight", method.weight()), "nodes")
 
     members = save(_shared_buckets(nodes, method), "buckets")
     families = members.groupBy("node").agg(F.expr("min(first_node) as family"))
@@ -127,7 +127,8 @@ def _sign(texts: DataFrame, method: MinHash) -> DataFrame:
             for text in batch["text"]:
                 hashes = shingle_hashes(text.as_py(), method.words)
                 sizes.append(len(hashes))
-                signatures.append(bytes(hasher.minima(hashes).astype("u1")) if len(hashes) else None)
+                minima = hasher.minima(hashes) if len(hashes) else hashes
+                signatures.append(minima.astype(np.uint8).tobytes())
             known = batch["doc_id"], batch["digest"], pc.binary_length(batch["text"])
             yield pa.record_batch([*known, sizes, signatures], _SIGNED)
 
@@ -137,7 +138,7 @@ def _sign(texts: DataFrame, method: MinHash) -> DataFrame:
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
     """Each `node` in each `bucket` that holds others too, with that bucket's `first_node`."""
     rows = method.band_rows
-    placed = nodes.select("*", F.explode(F.lit(list(range(method.bands)))).alias("band")).selectExpr(
+    placed = nodes.withColumn("band", F.explode(F.lit(list(range(method.bands))))).selectExpr(
         f"xxhash64(band, substring(signature, 1 + band * {rows}, {rows})) as bucket", "node"
     )
     ends = placed.groupBy("bucket").agg(F.expr("min(node) as first_node"), F.expr("count(*) as n"))

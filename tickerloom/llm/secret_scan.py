@@ -30,7 +30,9 @@ _SHAPES = {
 SHAPE_KINDS = tuple(_SHAPES)
 KINDS = (*SHAPE_KINDS, "strong", "weak")
 
-_NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+_NAME = (
+    r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 # Places where a credential may stand. The group that takes part in a match is the value.
 _CONTEXTS = (

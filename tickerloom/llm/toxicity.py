@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted finite-state grammar, with its lexicon learned from labels.
 
-`transducers` scores each clause, and a document's evidence is the sum over its clauses. Labels serve
-two ends. They extend a small English lexicon of insults to whatever words and stems mark toxic
-documents in this corpus, in any language. They also set the curve that turns evidence into a
+`transducers` scores each clause, and a document's evidence is the sum over its clauses. Labels
+serve two ends. They extend a small English lexicon of insults to whatever words and stems mark
+toxic documents in this corpus, in any language. They also set the curve that turns evidence into a
 probability, and how much more evidence a long text needs, since it holds more chance matches.
 """
 
@@ -35,7 +35,9 @@ ENGLISH_CUES = {
     transducers.REPORT: "said says wrote called calling claimed reported quoted shouted accused",
     transducers.QUOTE: '" “ ” „ « »',
 }
-ENGLISH_INSULTS = "idiot moron imbecile cretin stupid scum loser bastard asshole jerk".split()
+ENGLISH_INSULTS = dict.fromkeys(
+    "idiot moron imbecile cretin stupid scum loser bastard asshole jerk".split(), 0.9
+)
 
 _WORD = re.compile(r"\w+(?:'\w+)*")
 _TOKEN = re.compile(rf"{_WORD.pattern}|[^\w\s,]")
@@ -62,10 +64,10 @@ _TERM_COUNTS = pa.schema(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A `lexicon` of insults with their weights, the grammar, and a logistic curve over evidence."""
+    """A `lexicon` of weighted insults, the grammar, and a logistic curve over evidence."""
 
-    lexicon: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(ENGLISH_INSULTS, 0.9))
-    cues: Mapping[str, str] = field(default_factory=lambda: ENGLISH_CUES)
+    lexicon: Mapping[str, float] = field(default_factory=ENGLISH_INSULTS.copy)
+    cues: Mapping[str, str] = field(default_factory=ENGLISH_CUES.copy)
     grammar: transducers.Grammar = transducers.Grammar()
     bias: float = -4.0
     slope: float = 5.0
@@ -102,7 +104,7 @@ class ClauseReader:
         self._triggers.make_automaton()
 
     def clause_scores(self, text: str) -> list[float]:
-        """Scores for the clauses of lower-case `text`. Those with no insult or violence have none."""
+        """Scores for those clauses of lower-case `text` that may hold an insult or violence."""
         hits = [
             end
             for end, length in self._triggers.iter(text)
@@ -131,9 +133,9 @@ def fit(
     """Adapt `prior` to the `text` of those `docs` that `labels` mark as `toxic` (1) or not (0).
 
     It learns from at most `max_examples` labelled ids, chosen by hash, which bounds what is
-    broadcast and what is gathered for the fit. Copies count once, or else every word of a much copied
-    text would seem to be an insult. Null labels and ids are ignored, and an id with both labels is
-    toxic. Without examples of both kinds the prior is returned.
+    broadcast and what is gathered for the fit. Copies count once, or else every word of a much
+    copied text would seem to be an insult. Null labels and ids are ignored, and an id with both
+    labels is toxic. Without examples of both kinds the prior is returned.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
@@ -220,7 +222,7 @@ def _leaning_terms(examples: DataFrame, toxic_share: float) -> pa.Table:
 
 
 def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
-    """For each term in a batch, its number of clean examples, its toxic ones and its forms there."""
+    """For each term in a batch, its count of clean examples, its toxic ones and its forms."""
     texts = (list(set(_WORD.findall(_folded(text)))) for text in examples["text"])
     by_example = pa.array(texts, pa.list_(pa.string()), size=len(examples))
     words = by_example.flatten().dictionary_encode()
@@ -234,8 +236,8 @@ def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
     term, holder = np.divmod(pairs[run_bounds(pairs)[:-1]], len(examples))
     is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[holder]
     toxic_words = words.indices.filter(examples["toxic"].take(pc.list_parent_indices(by_example)))
-    forms = np.bincount(of_word.take(toxic_words.unique()).flatten(), minlength=len(terms.dictionary))
     clean = np.bincount(term[~is_toxic], minlength=len(terms.dictionary))
+    forms = np.bincount(of_word.take(toxic_words.unique()).flatten(), minlength=len(clean))
     bounds = np.searchsorted(term[is_toxic], np.arange(len(clean) + 1))
     toxic = pa.ListArray.from_arrays(bounds, examples["doc_id"].take(holder[is_toxic]))
     return pa.record_batch([terms.dictionary, clean, toxic, forms], _TERM_COUNTS)
@@ -268,7 +270,7 @@ def _weigh_terms(terms: pa.Table, toxic_share: float) -> dict[str, float]:
 
 
 def _calibrate(model: ToxicityModel, scored: pa.Table) -> ToxicityModel:
-    """Logistic regression on evidence and length, drawn gently towards the model's present curve."""
+    """Logistic regression on evidence and length, drawn gently towards the present curve."""
     inputs = np.column_stack([np.ones(len(scored)), scored["evidence"], scored["length"]])
     prior, pull = np.array([model.bias, model.slope, model.length_slope]), 0.1
     curve = np.zeros_like(prior)

@@ -2,8 +2,8 @@
 
 Each word of a clause is first given a symbol. The transducers read symbols, write symbols for the
 next one, and put a weight on every arc. Composition multiplies the weights, and an arc that writes
-`ABUSE` adds its weight to the score of the clause. So "you idiot" outscores "idiot", which outscores
-"not an idiot" and "he said idiot", and "kill" scores only with someone to aim at.
+`ABUSE` adds its weight to the score of the clause. So "you idiot" outscores "idiot", which
+outscores "not an idiot" and "he said idiot", and "kill" scores only with someone to aim at.
 """
 
 from collections.abc import Callable, Hashable, Iterable
