@@ -43,10 +43,15 @@ class Excerpts(NamedTuple):
         return parts._replace(start=parts.start + done, n_windows=n_windows)
 
 
+def words_at(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, with the first byte lowest."""
+    padded = np.concatenate([data, np.zeros(WORD_BYTES, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=1)
+
+
 def cut_excerpts(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Excerpts:
     """The excerpts of the texts that `bounds` mark off in `data`, for these sizes in bytes."""
-    padded = np.concatenate([data, np.zeros(WORD_BYTES, np.uint8)])
-    words = np.ndarray(len(data), "<u8", padded, strides=1)
+    words = words_at(data)
     changes, places = _minimizers(words, len(data) - window + 1, window - anchor + 1)
 
     # Windows that would run past the end of their text are left out.

@@ -2,9 +2,12 @@
 
 This is the construction of Bauer, Cox and Rosone (2013) with its extension to the LCP array (Cox,
 Garofalo, Rosone and Sciortino, 2016). No suffixes are ever compared. Each step takes one more symbol
-from the end of every string, finds where the longer suffix belongs by counting symbols in the
+from the end of every string, finds where the longer suffix belongs from that symbol's rank in the
 transform so far, and merges the new entries into both arrays in one sequential pass.
 
+The transform is kept as a sorted array of entries, each a symbol above the bits of its row. A rank
+is then a binary search, and an entry's neighbours are the nearest rows with the same symbol.
+
 The work grows with the total size times the length of the strings, so it suits many short strings.
 """
 
@@ -12,14 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-_END = 0
-
 
 class CollectionIndex(NamedTuple):
     """Three arrays over all non-empty suffixes in sorted order, ties going by string.
 
-    `suffixes` says where each starts in the data, `bwt` is the byte before it or -1 at the start of
-    a string, and `lcp` counts the bytes that it has in common with the suffix above it.
+    `suffixes` says where each starts in the data, `bwt` is the symbol before it or -1 at the start of
+    a string, and `lcp` counts the symbols that it has in common with the suffix above it.
     """
 
     suffixes: np.ndarray
@@ -28,78 +29,81 @@ class CollectionIndex(NamedTuple):
 
 
 def build_index(data: np.ndarray, bounds: np.ndarray) -> CollectionIndex:
-    """Index the non-empty strings that `bounds` mark off in the bytes of `data`."""
-    alphabet = np.flatnonzero(np.bincount(data))
-    codes = np.zeros(256, np.min_scalar_type(len(alphabet)))
-    codes[alphabet] = np.arange(1, len(alphabet) + 1)
-    # The symbol that precedes each position; before a string stands its end mark.
-    preceding = np.roll(codes[data], 1)
-    preceding[bounds[:-1]] = _END
-
-    # At first there is only the empty suffix of each string. `lcp` has a closing zero throughout.
-    n_strings = len(bounds) - 1
-    bwt = codes[data[bounds[1:] - 1]]
-    lcp = np.zeros(n_strings + 1, np.min_scalar_type(np.diff(bounds).max()))
-    rows, starts = np.arange(n_strings), bounds[1:]
-    while len(rows):
-        order, rows, above, below = _extend(bwt, lcp, rows, n_strings)
-        starts = starts[order] - 1
-        is_old = np.ones(len(lcp) + len(rows), bool)
-        is_old[rows] = False
-        bwt, lcp = _merge(bwt, is_old[:-1], rows, preceding[starts]), _merge(lcp, is_old, rows, above)
-        lcp[rows + 1] = below
-        goes_on = preceding[starts] != _END
-        rows, starts = rows[goes_on], starts[goes_on]
-
-    before = np.append(-1, alphabet)[bwt]
-    return CollectionIndex(_locate(bwt, bounds)[n_strings:], before[n_strings:], lcp[n_strings:-1])
-
-
-def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, n_strings: int) -> tuple:
-    """Prefix the suffixes at ascending `rows` with their symbols.
-
-    Gives their new order, their rows after the merge, and their common prefixes with the neighbours
-    above and below. Those neighbours stem from the nearest rows that hold the same symbol.
-    """
-    by_symbol = np.argsort(bwt, kind="stable")
-    is_active = np.zeros(len(bwt), bool)
-    is_active[rows] = True
-    ranks = np.flatnonzero(is_active.take(by_symbol))
-    here = by_symbol[ranks]
-    above = _common_prefix(bwt, lcp, by_symbol.take(ranks - 1, mode="clip"), here)
-    below = _common_prefix(bwt, lcp, here, by_symbol.take(ranks + 1, mode="clip"))
-    n_finished = n_strings - len(rows)
-    return np.searchsorted(rows, here), ranks - n_finished + n_strings, above, below
-
-
-def _common_prefix(
-    bwt: np.ndarray, lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray
-) -> np.ndarray:
-    """What two rows share once extended: a symbol more than the least value between them."""
-    shared = np.zeros(len(upper), lcp.dtype)
-    alike = np.flatnonzero((upper < lower) & (bwt[upper] == bwt[lower]))
-    if len(alike):
+    """Index the strings that `bounds` mark off in `data`, whose symbols are numbers from 0 up."""
+    lengths = np.diff(bounds)
+    transform = _Transform(lengths, int(data.max()))
+    # The row of each string's longest suffix so far. Columns are lined up at the strings' starts,
+    # so that a short string joins late and the arrays stay small for as long as they can.
+    rows = np.arange(len(lengths))
+    for column in reversed(range(lengths.max())):
+        reach = np.flatnonzero(lengths > column)
+        rows[reach] = transform.extend(rows[reach], data[bounds[reach] + column])
+    return transform.finish(bounds, rows)
+
+
+class _Transform:
+    """The arrays while they grow. The first rows are the strings' empty suffixes."""
+
+    def __init__(self, lengths: np.ndarray, greatest_symbol: int) -> None:
+        self._n_strings = len(lengths)
+        self._row_bits = int(len(lengths) + lengths.sum()).bit_length()
+        self._row_mask = (1 << self._row_bits) - 1
+        entry_bits = self._row_bits + greatest_symbol.bit_length()
+        self._entries = np.empty(0, np.int32 if entry_bits < 32 else np.int64)
+        # One more than there are rows, so that the last row has a zero below it.
+        self._lcp = np.zeros(len(lengths) + 1, np.min_scalar_type(lengths.max()))
+
+    def extend(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Add the suffixes made by putting `symbols` before those at `rows`, and give their rows."""
+        new = (symbols.astype(np.int64) << self._row_bits | rows).astype(self._entries.dtype)
+        order = np.argsort(new)
+        smaller = np.searchsorted(self._entries, new[order])
+        ranks = smaller + np.arange(len(new))
+        places = ranks + self._n_strings
+
+        is_old = np.ones(len(self._lcp) + len(new), bool)
+        is_old[places] = False
+        entries = _merge(self._entries, is_old[self._n_strings : -1], ranks, new[order])
+        above, below = (self._common_prefix(entries, ranks + step) for step in (0, 1))
+        self._lcp = _merge(self._lcp, is_old, places, above)
+        self._lcp[places + 1] = below
+
+        # Every old row moves down by the number of new rows above it.
+        gaps = np.diff(np.concatenate([[-self._n_strings], smaller, [len(self._entries)]]))
+        entries += np.arange(len(gaps), dtype=entries.dtype).repeat(gaps).take(entries & self._row_mask)
+        self._entries = entries
+        new_rows = np.empty_like(places)
+        new_rows[order] = places
+        return new_rows
+
+    def _common_prefix(self, entries: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """What the suffixes made from the entries at `ranks` share with those just above them.
+
+        If the symbols agree, that is one more than the least value between the two entries' rows.
+        """
+        upper, lower = (entries.take(ranks - step, mode="clip") for step in (1, 0))
+        alike = np.flatnonzero((upper < lower) & (upper ^ lower <= self._row_mask))
         # From the bottom up, so that `reduceat` has nothing to scan between two ranges.
-        alike = alike[np.argsort(-upper[alike])]
-        edges = np.column_stack([upper[alike], lower[alike]]).ravel() + 1
-        shared[alike] = np.minimum.reduceat(lcp, edges)[::2] + 1
-    return shared
-
-
-def _merge(old: np.ndarray, is_old: np.ndarray, rows: np.ndarray, new: np.ndarray) -> np.ndarray:
+        alike = alike[np.argsort(upper[alike] & self._row_mask)[::-1]]
+        edges = (np.array([upper[alike], lower[alike]]).ravel("F") & self._row_mask) + 1
+        shared = np.zeros(len(ranks), self._lcp.dtype)
+        shared[alike] = np.minimum.reduceat(self._lcp, edges)[::2] + 1
+        return shared
+
+    def finish(self, bounds: np.ndarray, rows: np.ndarray) -> CollectionIndex:
+        """Locate all suffixes by following each string from the row of its whole self."""
+        shorter, lengths = self._entries & self._row_mask, np.diff(bounds)
+        suffixes = np.empty(len(shorter), np.int64)
+        for column in range(lengths.max()):
+            reach = np.flatnonzero(lengths > column)
+            ranks = rows[reach] - self._n_strings
+            suffixes[ranks], rows[reach] = bounds[reach] + column, shorter[ranks]
+        bwt = np.full(len(self._lcp) - 1, -1)
+        bwt[shorter] = self._entries >> self._row_bits
+        return CollectionIndex(suffixes, bwt[self._n_strings :], self._lcp[self._n_strings : -1])
+
+
+def _merge(old: np.ndarray, is_old: np.ndarray, places: np.ndarray, new: np.ndarray) -> np.ndarray:
     merged = np.empty(len(is_old), old.dtype)
-    merged[is_old], merged[rows] = old, new
+    merged[is_old], merged[places] = old, new
     return merged
-
-
-def _locate(bwt: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where each row's suffix starts, by walking every string backwards through the transform."""
-    longer = np.empty(len(bwt), np.int64)
-    longer[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
-    suffixes = np.empty(len(bwt), np.int64)
-    rows, starts = np.arange(len(bounds) - 1), bounds[1:]
-    while len(rows):
-        suffixes[rows] = starts
-        goes_on = bwt[rows] != _END
-        rows, starts = longer[rows[goes_on]], starts[goes_on] - 1
-    return suffixes

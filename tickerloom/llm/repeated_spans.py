@@ -17,12 +17,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.anchors import WORD_BYTES, cut_excerpts
+from tickerloom.llm.anchors import WORD_BYTES, cut_excerpts, words_at
 from tickerloom.llm.batches import by_bytes, cut_bytes, flat_bytes, ranges, run_bounds, whole_groups
 from tickerloom.llm.collection_bwt import build_index
 from tickerloom.llm.columns import doc_id, sha256, text_bytes
@@ -164,15 +165,25 @@ def _search(distinct: DataFrame, window: int) -> DataFrame:
 
 
 def _search_block(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Index some excerpts, and read their repeated windows off the common prefixes.
+
+    A symbol is up to eight bytes, which divides the number of columns by as much. An excerpt gives a
+    string for each offset within a symbol, so every window is whole symbols in exactly one string.
+    """
     data, bounds = flat_bytes(block["text"])
-    index = build_index(data, bounds)
     owners = np.repeat(np.arange(len(block)), np.diff(bounds))
+    size = max(size for size in range(1, WORD_BYTES + 1) if window % size == 0)
+    starts = ranges(bounds[:-1], np.minimum(size, np.diff(bounds) - window + 1))
+    lengths = (bounds[owners[starts] + 1] - starts) // size
+    places = starts.repeat(lengths) + size * ranges(np.zeros_like(lengths), lengths)
+    symbols, _ = pd.factorize(words_at(data)[places] & np.uint64(256**size - 1))
+    index = build_index(symbols, np.append(0, np.cumsum(lengths)))
 
     # Suffixes that share a window form an interval of the index, which counts its occurrences.
-    intervals = np.cumsum(index.lcp < window)
-    occurrences = np.bincount(intervals, block["copies"].to_numpy()[owners[index.suffixes]])
-    repeated = np.sort(index.suffixes[occurrences[intervals] > 1])
-    repeated = repeated[repeated + window <= bounds[owners[repeated] + 1]]
+    suffixes, intervals = places[index.suffixes], np.cumsum(index.lcp < window // size)
+    occurrences = np.bincount(intervals, block["copies"].to_numpy()[owners[suffixes]])
+    repeated = suffixes[occurrences[intervals] > 1]
+    repeated = np.sort(repeated[repeated + window <= bounds[owners[repeated] + 1]])
 
     runs = run_bounds(repeated - np.arange(len(repeated)))
     first, last = repeated[runs[:-1]], repeated[runs[1:] - 1]
