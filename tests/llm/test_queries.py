@@ -76,7 +76,7 @@ def test_source_mix(spark, sample_dir, texts):
     assert (mix.taken <= 3 * mix["size"]).all()
     sources = mix.groupby(["source_size", "target"], as_index=False).taken.sum()
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
-    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.02)
+    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.002)
 
 
 def test_toxicity_on_held_out_labels(spark, large_dir):

@@ -17,11 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import once
 from tickerloom.llm.scratch import save
 
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 
+# What may be added to a number of documents before it is rounded down, the plainest first.
+_NUDGES = [0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9]
+
 # A cell's documents are numbered in this many lanes, as a cell may be a huge group of copies.
 _LANES = 1024
 
@@ -179,24 +183,35 @@ def _round_cells(rated: DataFrame) -> DataFrame:
     """How many documents of each cell get their rate rounded up.
 
     A source's cells are rounded from the longest documents down, and each passes the tokens that it
-    missed on to the next. Short documents so make up for the rounding of long ones. A source has
-    at most one cell for each size up to that of its longest document.
+    missed on to the next. Short documents so make up for the rounding of long ones. Of a few points
+    from which to round up, a source uses the one that ends closest to its target. It has at most
+    one cell for each size up to that of its longest document.
     """
-    wanted = "(cell.rate - floor(cell.rate)) * cell.n + done.owed / cell.size"
-    granted = f"bigint(least(cell.n, greatest(0, round({wanted}))))"
+
+    def wanted(owed: str) -> str:
+        return f"((cell.rate - floor(cell.rate)) * cell.n + {owed} / greatest(cell.size, 1))"
+
+    def granted(owed: str) -> str:
+        most = "if(cell.rate = floor(cell.rate), 0, cell.n)"
+        return f"least({most}, greatest(0, floor({wanted(owed)} + nudge)))"
+
+    def still(owed: str) -> str:
+        return f"({wanted(owed)} - {granted(owed)}) * greatest(cell.size, 1)"
+
+    best_nudge = f"""array_min(transform(nudges, (nudge, place) -> struct(
+        round(abs(aggregate(cells, 0D, (owed, cell) -> {still("owed")}))), place, nudge as nudge
+    ))).nudge"""
     rounded_up = f"""aggregate(
         cells,
-        named_struct('owed', 0D, 'counts', cast(array() as array<bigint>)),
-        (done, cell) -> if(
-            cell.rate = floor(cell.rate),
-            named_struct('owed', done.owed, 'counts', concat(done.counts, array(0L))),
-            named_struct(
-                'owed', ({wanted} - {granted}) * cell.size,
-                'counts', concat(done.counts, array({granted})))),
-        done -> done.counts)"""
+        struct(0D as owed, cast(array() as array<bigint>) as counts),
+        (done, cell) -> struct(
+            {still("done.owed")} as owed,
+            concat(done.counts, array({granted("done.owed")})) as counts)).counts"""
     return (
         rated.groupBy("source")
         .agg(F.expr("sort_array(collect_list(struct(size, n, rate)), false) as cells"))
+        .withColumn("nudges", F.lit(_NUDGES))
+        .withColumn("nudge", once(F.expr(best_nudge)))
         .selectExpr("source", "cells.size as size", f"{rounded_up} as n_rounded_up")
         .selectExpr("source", "inline(arrays_zip(size, n_rounded_up))")
     )
