@@ -6,6 +6,7 @@ Equal windows therefore have equal anchors. Neighbouring windows mostly share th
 of windows is an excerpt. Every window lies in exactly one excerpt.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -31,6 +32,10 @@ class Excerpts(NamedTuple):
         """Some of the excerpts."""
         return Excerpts(*(column[chosen] for column in self))
 
+    def slices(self, size: int) -> Iterator[Self]:
+        """All of them, at most `size` at a time."""
+        return (self.take(slice(first, first + size)) for first in range(0, len(self.text), size))
+
     def joined(self, most_windows: int) -> Self:
         """Join neighbours with equal anchors, as in a long run of one symbol, up to a size."""
         skipped = self.start - (np.cumsum(self.n_windows) - self.n_windows)
@@ -60,7 +65,8 @@ def cut_excerpts(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int)
     starts, n_windows = edges[:-1], np.diff(edges)
     starts, n_windows = starts[n_windows > 0], n_windows[n_windows > 0]
     texts = np.searchsorted(bounds, starts, "right") - 1
-    texts, starts, n_windows = (values[starts < ends[texts]] for values in (texts, starts, n_windows))
+    inside = starts < ends[texts]
+    texts, starts, n_windows = texts[inside], starts[inside], n_windows[inside]
 
     places = places[np.searchsorted(changes, starts, "right") - 1]
     hashes = np.full(len(places), anchor, np.uint64)

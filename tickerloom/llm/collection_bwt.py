@@ -1,9 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013) with its extension to the LCP array (Cox,
-Garofalo, Rosone and Sciortino, 2016). No suffixes are ever compared. Each step takes one more symbol
-from the end of every string, finds where the longer suffix belongs from that symbol's rank in the
-transform so far, and merges the new entries into both arrays in one sequential pass.
+Garofalo, Rosone and Sciortino, 2016). No suffixes are ever compared. Each step takes one more
+symbol from the end of every string, finds where the longer suffix belongs from that symbol's rank
+in the transform so far, and merges the new entries into both arrays in one sequential pass.
 
 The transform is kept as a sorted array of entries, each a symbol above the bits of its row. A rank
 is then a binary search, and an entry's neighbours are the nearest rows with the same symbol.
@@ -19,8 +19,8 @@ import numpy as np
 class CollectionIndex(NamedTuple):
     """Three arrays over all non-empty suffixes in sorted order, ties going by string.
 
-    `suffixes` says where each starts in the data, `bwt` is the symbol before it or -1 at the start of
-    a string, and `lcp` counts the symbols that it has in common with the suffix above it.
+    `suffixes` says where each starts in the data, `bwt` is the symbol before it or -1 at the start
+    of a string, and `lcp` counts the symbols that it has in common with the suffix above it.
     """
 
     suffixes: np.ndarray
@@ -54,7 +54,7 @@ class _Transform:
         self._lcp = np.zeros(len(lengths) + 1, np.min_scalar_type(lengths.max()))
 
     def extend(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Add the suffixes made by putting `symbols` before those at `rows`, and give their rows."""
+        """Add the suffixes made by putting `symbols` before those at `rows`; give their rows."""
         new = (symbols.astype(np.int64) << self._row_bits | rows).astype(self._entries.dtype)
         order = np.argsort(new)
         smaller = np.searchsorted(self._entries, new[order])
@@ -70,8 +70,8 @@ class _Transform:
 
         # Every old row moves down by the number of new rows above it.
         gaps = np.diff(np.concatenate([[-self._n_strings], smaller, [len(self._entries)]]))
-        entries += np.arange(len(gaps), dtype=entries.dtype).repeat(gaps).take(entries & self._row_mask)
-        self._entries = entries
+        moves = np.arange(len(gaps), dtype=entries.dtype).repeat(gaps)
+        self._entries = entries + moves.take(entries & self._row_mask)
         new_rows = np.empty_like(places)
         new_rows[order] = places
         return new_rows

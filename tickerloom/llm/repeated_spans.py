@@ -30,7 +30,8 @@ from tickerloom.llm.columns import doc_id, sha256, text_bytes
 from tickerloom.llm.scratch import save
 
 _COUNTING_BYTES = 8 << 20
-_CUTTING_BYTES = 256 << 10
+_CUTTING_BYTES = 1 << 20
+_EXCERPTS_PER_BATCH = 4096
 _BLOCK_EXCERPTS = 384
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -82,7 +83,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 
 def _repeated_anchors(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    """For each `route` to a text, those of its `anchors` that occur more than once in the corpus."""
+    """For each `route` to a text, those of its `anchors` that recur in the corpus."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _COUNTING_BYTES):
@@ -117,13 +118,15 @@ def _cut(sources: DataFrame, window: int, anchor_size: int) -> DataFrame:
             data, bounds = flat_bytes(batch["text"])
             found = cut_excerpts(data, bounds, window, anchor_size)
             if "anchors" in batch.column_names:
-                found = found.take(np.flatnonzero(pc.is_in(found.anchor, batch["anchors"].flatten())))
-            found = found.joined(window)
-            lengths = found.n_windows + window - 1
-            strings = cut_bytes(data[ranges(found.start, lengths)], np.append(0, np.cumsum(lengths)))
-            starts = (batch["start"].to_numpy() - bounds[:-1])[found.text] + found.start
-            columns = [batch["row"].take(found.text), starts, strings.cast(pa.binary()), found.anchor]
-            yield pa.record_batch(columns, ["row", "start", "text", "anchor"])
+                is_wanted = pc.is_in(found.anchor, batch["anchors"].flatten())
+                found = found.take(np.flatnonzero(is_wanted))
+            shifts = batch["start"].to_numpy() - bounds[:-1]
+            for some in found.joined(window).slices(_EXCERPTS_PER_BATCH):
+                lengths = some.n_windows + window - 1
+                texts = cut_bytes(data[ranges(some.start, lengths)], np.append(0, lengths.cumsum()))
+                place = batch["row"].take(some.text), shifts[some.text] + some.start
+                columns = [*place, texts.cast(pa.binary()), some.anchor]
+                yield pa.record_batch(columns, ["row", "start", "text", "anchor"])
 
     excerpts = sources.mapInArrow(cut, "row binary, start long, text binary, anchor long")
     return excerpts.withColumn("excerpt", F.substring(sha256(F.col("text")), 1, 16))
@@ -167,8 +170,9 @@ def _search(distinct: DataFrame, window: int) -> DataFrame:
 def _search_block(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Index some excerpts, and read their repeated windows off the common prefixes.
 
-    A symbol is up to eight bytes, which divides the number of columns by as much. An excerpt gives a
-    string for each offset within a symbol, so every window is whole symbols in exactly one string.
+    A symbol is up to eight bytes, which divides the number of columns by as much. An excerpt gives
+    a string for each offset within a symbol, so every window is whole symbols in exactly one
+    string.
     """
     data, bounds = flat_bytes(block["text"])
     owners = np.repeat(np.arange(len(block)), np.diff(bounds))
@@ -194,7 +198,7 @@ def _search_block(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 def _merged(pieces: str) -> Column:
     """Maximal runs. The pieces cover different windows, so their ends ascend with their starts."""
-    firsts = f"filter({pieces}, (piece, i) -> (piece.start <= get({pieces}, i - 1).end) is not true)"
+    firsts = f"filter({pieces}, (piece, i) -> i = 0 or piece.start > get({pieces}, i - 1).end)"
     lasts = f"filter({pieces}, (piece, i) -> (piece.end >= get({pieces}, i + 1).start) is not true)"
     return F.expr(f"zip_with({firsts}, {lasts}, (a, b) -> struct(a.start as start, b.end as end))")
 
