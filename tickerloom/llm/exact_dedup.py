@@ -72,7 +72,8 @@ def find_copies(
         state = _elect(_stream(spark, f"{ledger}/rows", _LEDGER, pace), "digest")
         runner.for_each_batch(state, keepers.upsert, keepers.location, pace)
 
-    judged = spark.read.schema(_LEDGER).parquet(f"{ledger}/rows").join(keepers.read(), "digest")
+    seen = spark.read.schema(_LEDGER).parquet(f"{ledger}/rows")
+    judged = seen.join(save(keepers.read(), "keepers"), "digest")
     return _confirm(save(judged, "judged"), documents).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -143,7 +144,7 @@ def _confirm(judged: DataFrame, documents: DataFrame) -> DataFrame:
 
     originals = fetched.where(_is_keeper()).selectExpr("digest", "content as original")
     differing = fetched.join(originals.hint("merge"), "digest").where("content <> original")
-    collided = save(differing.select("digest").distinct(), "collisions")
+    collided = save(differing.select("digest"), "collisions").distinct()
     if collided.isEmpty():
         return judged
     mixed = fetched.join(collided, "digest", "left_semi").drop("group_size", "keeper")
