@@ -24,7 +24,7 @@ SLICE_BYTES = 4 << 20
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
-_STRINGS_PER_CALL = 2_000
+_WORDS_PER_CALL = 64
 
 # Steps of a tokenizer file under which no token crosses a cut made by `_word_bounds`.
 _LOCAL_NORMALIZERS = [
@@ -81,6 +81,12 @@ class TokenizerFile:
             )
         )
 
+    def special_token(self) -> tuple[str, int] | None:
+        """The string and id of a token that is cut out of a text before anything else is done."""
+        tokens = json.loads(self.content)["added_tokens"]
+        fitting = (token for token in tokens if token["special"] and not token["normalized"])
+        return next(((token["content"], token["id"]) for token in fitting), None)
+
     def whole_words(self) -> list[str]:
         """The words of a vocabulary that marks word ends, most frequent first."""
         model = json.loads(self.content)["model"]
@@ -104,7 +110,8 @@ class Encoder:
     def __init__(self, file: TokenizerFile) -> None:
         self._file = file
         self._by_word = file.keeps_words_apart()
-        self._library: Callable[[list[str]], list[list[int]]] | None = None
+        self._separator = file.special_token() if self._by_word else None
+        self._library: Callable[[str], list[int]] | None = None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,34 +121,45 @@ class Encoder:
         parts = cut_bytes(data, bounds).dictionary_encode()
         distinct = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, id_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(parts.indices))
-        return ids.view(ID_TYPE), id_bounds[np.searchsorted(bounds, text_bounds)] // ID_TYPE.itemsize
+        id_bounds = id_bounds[np.searchsorted(bounds, text_bounds)]
+        return ids.view(ID_TYPE), id_bounds // ID_TYPE.itemsize
 
     def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        self._library = self._library or _open(self._file)
         found = list(map(self._known.get, parts))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _STRINGS_PER_CALL):
-            some = missing[first : first + _STRINGS_PER_CALL]
-            strings = [parts[at].decode(errors="replace") for at in some]
-            for at, ids in zip(some, self._library(strings)):
-                found[at] = np.array(ids, ID_TYPE).tobytes()
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            some = missing[first : first + _WORDS_PER_CALL]
+            for at, ids in zip(some, self._ask_for_each([parts[at] for at in some])):
+                found[at] = ids
                 if len(self._known) < _REMEMBERED_WORDS and len(parts[at]) < _REMEMBERED_WORD_BYTES:
-                    self._known[parts[at]] = found[at]
+                    self._known[parts[at]] = ids
         return found
 
+    def _ask_for_each(self, parts: list[bytes]) -> list[bytes]:
+        """One call serves many words with a special token between them, unless they hold it."""
+        if self._separator:
+            content, number = self._separator
+            ids = self._ask(content.encode().join(parts))
+            cuts = (np.flatnonzero(ids == number) * ID_TYPE.itemsize).tolist()
+            if len(cuts) == len(parts) - 1:
+                data, starts = ids.tobytes(), (cut + ID_TYPE.itemsize for cut in cuts)
+                return [data[start:stop] for start, stop in zip([0, *starts], [*cuts, len(data)])]
+        return [self._ask(part).tobytes() for part in parts]
+
+    def _ask(self, text: bytes) -> np.ndarray:
+        self._library = self._library or _open(self._file)
+        return np.array(self._library(text.decode(errors="replace")), ID_TYPE)
+
 
-def _open(file: TokenizerFile) -> Callable[[list[str]], list[list[int]]]:
+def _open(file: TokenizerFile) -> Callable[[str], list[int]]:
     """The library's encoder, on the one core that a task has."""
     if file.library == "sentencepiece":
-        processor = sentencepiece.SentencePieceProcessor(model_proto=file.content)
-        return lambda strings: processor.encode(strings, num_threads=1)
+        return sentencepiece.SentencePieceProcessor(model_proto=file.content).encode
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda strings: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-    ]
+    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
