@@ -27,17 +27,24 @@ END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (1, 2, 3)
 
 _BYTES_WORTH_A_TASK = 1 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `embeddings` and `conversations`."""
+    """One of `documents`, `labels`, `embeddings` and `conversations`.
+
+    Their rows are large and an Arrow batch is held several times over, so unless the session has
+    chosen a size for those batches, it is given a small one.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, shared out if they lie in too few row groups to keep the cores busy."""
-    location = table_path(data_dir, "documents")
-    return share_out(spark.read.parquet(location), location, "doc_id", _BYTES_WORTH_A_TASK)
+    docs = read_table(spark, data_dir, "documents")
+    return share_out(docs, table_path(data_dir, "documents"), "doc_id", _BYTES_WORTH_A_TASK)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
