@@ -28,9 +28,9 @@ def wanted_days(reports: DataFrame, watchlist: DataFrame, stored: DataFrame) ->
 
     Reports without a real date share a day whose `trade_date` is null.
     """
-    days = with_trade_date(reports).select(*DAY).distinct()
+    days = with_trade_date(reports).select(*DAY)
     stored_days = on_dates_of(days, stored).select(*DAY).distinct()
-    listed = days.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
+    listed = days.distinct().join(watchlist, "symbol", "left_semi")
     return materialize(listed.join(stored_days, DAY, "left_anti"))
 
 
