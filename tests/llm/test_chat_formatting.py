@@ -52,6 +52,12 @@ def test_optional_fields_nulls_and_unknown_records(spark):
     assert [(row.layout, row.turns) for row in found[2:]] == [(None, None)] * 4
 
 
+def test_a_very_long_turn_is_read_whole(spark):
+    record = "to_json(named_struct('prompt', '', 'completion', repeat('x', int(id)))) as record"
+    records = spark.range(21_000_000, 21_000_001).selectExpr("id as conv_id", record)
+    assert canonical_turns(records).selectExpr("length(turns[1].text)").head() == (21_000_000,)
+
+
 def test_a_layout_can_be_added_unless_it_is_ambiguous(spark):
     asking = Layout("ask", [Turn("user", ["ask.text"])])
     assert converted(spark, [{"ask": {"text": "Hi"}}], [*LAYOUTS, asking])[0].turns == EXCHANGE[:1]

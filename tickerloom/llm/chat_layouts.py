@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TURNS = "array<struct<role: string, text: string>>"
+# By default the parser refuses a string of more than 20 million characters.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
 
 
 @dataclass(frozen=True)
@@ -128,8 +130,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """For each row its `conv_id`, and the `fingerprint`, `layout` and `turns` of its JSON `record`.
 
     Fields that no layout reads do not count, so metadata does no harm. Null roles and texts become
-    empty. A record that is null, malformed or of an unknown layout keeps its row, with null
-    `layout` and `turns`; its `paths` show what a layout for it would have to read.
+    empty. A record that is null, malformed, beyond Spark's 128 MiB for a variant or of an unknown
+    layout keeps its row, with null `layout` and `turns`; its `paths` show what a layout for it
+    would have to read.
     """
     names: dict[str, str] = {}
     for layout in layouts:
@@ -144,9 +147,10 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     for layout in layouts:
         mapped = F.concat(*(part.turns(record) for part in layout.parts))
         turns = F.when(F.col("layout") == layout.name, mapped).otherwise(turns)
+    fields = F.from_json("record", "map<string, variant>", _JSON_OPTIONS)
     read_paths = F.array_join(F.array_intersect(F.lit(known), "paths"), "\n")
     return (
-        records.select("conv_id", F.try_parse_json("record").alias("record"))
+        records.select("conv_id", F.to_variant_object(fields).alias("record"))
         .withColumn("paths", F.sort_array(_paths_below(record, None, depth)))
         .withColumn("fingerprint", F.sha2(read_paths, 256))
         .withColumn("layout", _look_up(names, F.col("fingerprint")))
