@@ -103,6 +103,15 @@ def test_hostile_texts_come_back_exactly(spark):
     ]
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    role = "if(id % 2 = 0, 'user', 'assistant') as role"
+    rows = spark.range(60_000).selectExpr("1L as conv_id", "id as turn", role, "id || 'é' as text")
+    found = audit(format_chats(gather_turns(rows))).first()
+    answers = "".join(f"{turn}é" for turn in range(1, 60_000, 2))
+    assert found.n_turns == 60_000
+    assert found.loss_sha256 == hashlib.sha256(answers.encode()).hexdigest()
+
+
 def test_an_empty_table_and_no_python(spark):
     result = audit(format_chats(canonical_turns(table(spark, [], RECORDS))))
     assert not python_steps(result)

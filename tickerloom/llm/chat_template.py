@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.arrays import let, states_before
+
 _OPEN, _AFTER_ROLE, _CLOSE = "### ", ":\n", "</turn>\n"
 
 # The backslash comes first: it is escaped before the others and restored after them.
@@ -36,19 +38,19 @@ def format_chats(chats: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -
             turn.role.isin(*loss_roles).alias("bears_loss"),
         )
 
-    def advance(done: Column, piece: Column) -> Column:
-        start, length = done.position + F.octet_length(piece.head), F.octet_length(piece.body)
-        span = F.array(F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(piece.bears_loss, F.concat(done.spans, span)).otherwise(done.spans)
-        return F.struct((start + length + len(_CLOSE)).alias("position"), spans.alias("spans"))
+    def advance(position: Column, piece: Column) -> Column:
+        return position + F.octet_length(piece.head) + F.octet_length(piece.body) + len(_CLOSE)
+
+    def loss_span(position: Column, piece: Column) -> Column:
+        start, length = position + F.octet_length(piece.head), F.octet_length(piece.body)
+        return F.when(piece.bears_loss, F.struct(start.alias("start"), length.alias("length")))
 
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    beginning = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
+    positions = states_before(F.col("pieces"), F.lit(0), advance)
     texts = F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, F.lit(_CLOSE)))
     return chats.select("conv_id", F.transform("turns", piece).alias("pieces")).select(
         "conv_id",
         F.array_join(texts, "").alias("formatted"),
-        F.aggregate("pieces", beginning, advance).spans.alias("loss_spans"),
+        F.array_compact(F.zip_with(positions, "pieces", loss_span)).alias("loss_spans"),
     )
 
 
@@ -74,8 +76,7 @@ def loss_text(formatted: Column, spans: Column) -> Column:
         texts = F.transform(spans, lambda span: data.substr(span.start + 1, span.length))
         return F.array_join(texts.cast("array<string>"), "")
 
-    # Binding the bytes to a lambda variable encodes the text once rather than for each span.
-    return _restore(F.transform(F.array(formatted.cast("binary")), under_mask)[0], _TEXT_CONTROLS)
+    return _restore(let(formatted.cast("binary"), under_mask), _TEXT_CONTROLS)
 
 
 def audit(formatted: DataFrame) -> DataFrame:
