@@ -13,11 +13,13 @@ then rounded into whole copies. Nothing is random, so reruns agree.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import once
+from tickerloom.llm.arrays import states_before
 from tickerloom.llm.scratch import save
 
 _TOLERANCE = 1e-6
@@ -188,30 +190,36 @@ def _round_cells(rated: DataFrame) -> DataFrame:
     one cell for each size up to that of its longest document.
     """
 
-    def wanted(owed: str) -> str:
-        return f"((cell.rate - floor(cell.rate)) * cell.n + {owed} / greatest(cell.size, 1))"
-
-    def granted(owed: str) -> str:
-        most = "if(cell.rate = floor(cell.rate), 0, cell.n)"
-        return f"least({most}, greatest(0, floor({wanted(owed)} + nudge)))"
-
-    def still(owed: str) -> str:
-        return f"({wanted(owed)} - {granted(owed)}) * greatest(cell.size, 1)"
-
-    best_nudge = f"""array_min(transform(nudges, (nudge, place) -> struct(
-        round(abs(aggregate(cells, 0D, (owed, cell) -> {still("owed")}))), place, nudge as nudge
-    ))).nudge"""
-    rounded_up = f"""aggregate(
-        cells,
-        struct(0D as owed, cast(array() as array<bigint>) as counts),
-        (done, cell) -> struct(
-            {still("done.owed")} as owed,
-            concat(done.counts, array({granted("done.owed")})) as counts)).counts"""
+    def outcome(nudge: Column, place: Column) -> Column:
+        missed = F.aggregate("cells", F.lit(0.0), partial(_still_owed, nudge))
+        return F.struct(F.round(F.abs(missed)), place, nudge.alias("nudge"))
+
+    def rounded(owed: Column, cell: Column) -> Column:
+        n_rounded_up = _granted(F.col("nudge"), owed, cell)
+        return F.struct(cell.size.alias("size"), n_rounded_up.alias("n_rounded_up"))
+
+    owed = states_before(F.col("cells"), F.lit(0.0), partial(_still_owed, F.col("nudge")))
     return (
         rated.groupBy("source")
         .agg(F.expr("sort_array(collect_list(struct(size, n, rate)), false) as cells"))
-        .withColumn("nudges", F.lit(_NUDGES))
-        .withColumn("nudge", once(F.expr(best_nudge)))
-        .selectExpr("source", "cells.size as size", f"{rounded_up} as n_rounded_up")
-        .selectExpr("source", "inline(arrays_zip(size, n_rounded_up))")
+        .withColumn("nudge", once(F.array_min(F.transform(F.lit(_NUDGES), outcome)).nudge))
+        .select("source", F.inline(F.zip_with(owed, "cells", rounded)))
     )
+
+
+def _unit(cell: Column) -> Column:
+    return F.greatest(cell.size, F.lit(1))
+
+
+def _wanted(owed: Column, cell: Column) -> Column:
+    """How many documents rounded up would meet a cell's rate and pay the tokens `owed`."""
+    return (cell.rate - F.floor(cell.rate)) * cell.n + owed / _unit(cell)
+
+
+def _granted(nudge: Column, owed: Column, cell: Column) -> Column:
+    most = F.when(cell.rate == F.floor(cell.rate), 0).otherwise(cell.n)
+    return F.least(most, F.greatest(F.lit(0), F.floor(_wanted(owed, cell) + nudge)))
+
+
+def _still_owed(nudge: Column, owed: Column, cell: Column) -> Column:
+    return (_wanted(owed, cell) - _granted(nudge, owed, cell)) * _unit(cell)
