@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
+from tickerloom.llm.scratch import session_settings
 from tickerloom.llm.toxicity import ClauseReader, ToxicityModel, drop_toxic, fit
 from tickerloom.llm.transducers import ABUSE, INSULT, OTHER, PERSON, Arc, Transducer
 
@@ -67,6 +68,16 @@ def test_insults_and_their_stems_are_learned_but_not_their_company(spark):
     assert {row.doc_id for row in drop_toxic(table(spark, unseen), model).collect()} == {3, 4}
 
 
+def test_a_stem_is_learned_when_no_two_of_its_forms_share_a_batch(spark):
+    rng = random.Random(1)
+    rows = [(n, prose(rng, 10)) for n in range(100)]
+    rows += [(-n, f"{prose(rng, 10)} blarg{n}") for n in range(1, 21)]
+    labels = [(name, int(name < 0)) for name, _ in rows]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        model = fit(table(spark, rows), table(spark, labels, LABELS))
+    assert "blarg*" in model.lexicon
+
+
 def test_without_both_kinds_of_label_the_prior_stands(spark):
     assert fit(table(spark, [(1, "a")]), table(spark, [(1, 0)], LABELS)) == ToxicityModel()
     assert fit(table(spark, []), table(spark, [], LABELS)) == ToxicityModel()

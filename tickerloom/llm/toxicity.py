@@ -49,7 +49,6 @@ _LEAST_FORMS = 3
 
 # How strongly a term must lean to toxic examples, as a log-likelihood ratio, to be considered.
 _LEAST_LEANING = 5.0
-_MAX_TERMS = 20_000
 _LEAST_CREDIT = 0.1
 _EM_STEPS = 10
 # A term is weighed as if it had also been seen in this many more clean examples.
@@ -58,7 +57,12 @@ _NEWTON_STEPS = 50
 _COUNTING_BYTES = 8 << 20
 _FAMILY_WORDS = 3
 _TERM_COUNTS = pa.schema(
-    {"term": pa.string(), "clean": pa.int64(), "toxic": pa.list_(pa.int64()), "forms": pa.int64()}
+    {
+        "term": pa.string(),
+        "clean": pa.int64(),
+        "toxic": pa.list_(pa.int64()),
+        "forms": pa.list_(pa.string()),
+    }
 )
 
 
@@ -129,13 +133,16 @@ def fit(
     labels: DataFrame,
     prior: ToxicityModel = ToxicityModel(),
     max_examples: int = 200_000,
+    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Adapt `prior` to the `text` of those `docs` that `labels` mark as `toxic` (1) or not (0).
 
     It learns from at most `max_examples` labelled ids, chosen by hash, which bounds what is
-    broadcast and what is gathered for the fit. Copies count once, or else every word of a much
-    copied text would seem to be an insult. Null labels and ids are ignored, and an id with both
-    labels is toxic. Without examples of both kinds the prior is returned.
+    broadcast and what is gathered for the fit. All their terms are counted, and the `max_terms`
+    that lean most to the toxic side compete for the lexicon. How the rows are partitioned does not
+    matter. Copies count once, or else every word of a much copied text would seem to be an insult.
+    Null labels and ids are ignored, and an id with both labels is toxic. Without examples of both
+    kinds the prior is returned.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
@@ -157,7 +164,7 @@ def fit(
 
     examples = texts.join(F.broadcast(originals), "doc_id")
     toxic_share = counts[True] / sum(counts.values())
-    learned = _weigh_terms(_leaning_terms(examples, toxic_share), toxic_share)
+    learned = _weigh_terms(_leaning_terms(examples, toxic_share, max_terms), toxic_share)
     model = replace(prior, lexicon={**prior.lexicon, **learned})
     scored = examples.groupBy("doc_id", "toxic").agg(
         F.max(F.log1p(model.evidence())).alias("evidence"), F.max(_length()).alias("length")
@@ -193,7 +200,7 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:length] + _STEM_MARK for length in _STEM_LENGTHS if length < len(word))]
 
 
-def _leaning_terms(examples: DataFrame, toxic_share: float) -> pa.Table:
+def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
     """Each `term` that leans to toxic examples, with their ids and its number of `clean` ones."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,19 +217,22 @@ def _leaning_terms(examples: DataFrame, toxic_share: float) -> pa.Table:
         .groupBy("term")
         .agg(
             F.expr("sum(clean) as clean"),
-            F.expr("max(forms) as forms"),
+            F.expr("size(array_distinct(flatten(collect_list(forms)))) as forms"),
             F.expr("sort_array(array_distinct(flatten(collect_list(toxic)))) as toxic"),
         )
         .where((share > (1 + 2 * toxic_share) / 3) & (leaning >= _LEAST_LEANING))
         .where(~F.col("term").endswith(_STEM_MARK) | (F.col("forms") >= _LEAST_FORMS))
         .orderBy(leaning.desc(), "term")
-        .limit(_MAX_TERMS)
+        .limit(max_terms)
         .toArrow()
     )
 
 
 def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
-    """For each term in a batch, its count of clean examples, its toxic ones and its forms."""
+    """For each term in a batch, its count of `clean` examples and the ids of its `toxic` ones.
+
+    Its `forms` are words of the toxic ones that it stands for, as many as a stem needs to qualify.
+    """
     texts = (list(set(_WORD.findall(_folded(text)))) for text in examples["text"])
     by_example = pa.array(texts, pa.list_(pa.string()), size=len(examples))
     words = by_example.flatten().dictionary_encode()
@@ -235,14 +245,25 @@ def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
     pairs = np.sort(held.flatten().to_numpy().astype(np.int64) * len(examples) + holders)
     term, holder = np.divmod(pairs[run_bounds(pairs)[:-1]], len(examples))
     is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[holder]
-    toxic_words = words.indices.filter(examples["toxic"].take(pc.list_parent_indices(by_example)))
     clean = np.bincount(term[~is_toxic], minlength=len(terms.dictionary))
-    forms = np.bincount(of_word.take(toxic_words.unique()).flatten(), minlength=len(clean))
-    bounds = np.searchsorted(term[is_toxic], np.arange(len(clean) + 1))
-    toxic = pa.ListArray.from_arrays(bounds, examples["doc_id"].take(holder[is_toxic]))
+    toxic = _lists_by(term[is_toxic], examples["doc_id"].take(holder[is_toxic]), len(clean))
+
+    in_toxic = examples["toxic"].take(pc.list_parent_indices(by_example))
+    toxic_words = words.indices.filter(in_toxic).unique()
+    their_terms = of_word.take(toxic_words)
+    spellings = words.dictionary.take(toxic_words.take(pc.list_parent_indices(their_terms)))
+    forms = _lists_by(their_terms.flatten().to_numpy(), spellings, len(clean))
+    forms = pc.list_slice(forms, 0, _LEAST_FORMS)
     return pa.record_batch([terms.dictionary, clean, toxic, forms], _TERM_COUNTS)
 
 
+def _lists_by(numbers: np.ndarray, values: pa.Array, size: int) -> pa.ListArray:
+    """For each number below `size`, the values that bear it."""
+    order = np.argsort(numbers, kind="stable")
+    bounds = np.searchsorted(numbers[order], np.arange(size + 1))
+    return pa.ListArray.from_arrays(bounds, values.take(order))
+
+
 def _weigh_terms(terms: pa.Table, toxic_share: float) -> dict[str, float]:
     """How far each term lifts the chance of toxicity, from 0 (not at all) to 1 (to certainty).
 
