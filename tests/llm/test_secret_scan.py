@@ -92,3 +92,10 @@ def test_shapes_match_plain_regular_expressions(spark):
 
 def test_an_empty_table(spark):
     assert find_secrets(table(spark, [])).collect() == []
+
+
+def test_a_very_long_value_is_cut_without_gaps_up_to_its_end():
+    value = random.Random(1).randbytes(50_000).hex() + "password"
+    parts = GuessModel().segment(value)
+    assert "".join(value[part.start : part.end] for part in parts) == value
+    assert parts[-1][:3] == ("word", 100_000, 100_008)

@@ -7,8 +7,9 @@ finds the cheapest cut. Time and memory grow in proportion to the length of the
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain, product
+from itertools import chain
 from math import inf, log2
 from typing import NamedTuple
 
@@ -69,6 +70,10 @@ class GuessModel:
         known = (word for word in chain(COMMON_PASSWORDS, words) if len(word) >= _SHORTEST_PATTERN)
         self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys(known), 1)}
         self._longest = max(map(len, self._ranks))
+        # The lengths of the words that begin with the same few letters.
+        self._lengths: dict[str, set[int]] = {}
+        for word in self._ranks:
+            self._lengths.setdefault(word[:_SHORTEST_PATTERN], set()).add(len(word))
 
     def bits(self, value: str) -> float:
         """The cost of the cheapest cut; 0 for the empty value."""
@@ -76,29 +81,32 @@ class GuessModel:
 
     def segment(self, value: str) -> list[Part]:
         """The parts of the cheapest cut, in order."""
-        # For each length of prefix, the cost of its cheapest cut so far and that cut's last part.
-        cheapest, last_parts = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
+        # For each length of prefix, the cost of its cheapest cut so far, and the kind and start of
+        # that cut's last part. Flat arrays keep this small for a value of megabytes.
+        cheapest = array("d", [0]) + array("d", [inf]) * len(value)
+        kinds, starts = [""] * len(cheapest), array("q", [0]) * len(cheapest)
 
-        def consider(part: Part) -> None:
-            if (cost := cheapest[part.start] + part.bits) < cheapest[part.end]:
-                cheapest[part.end], last_parts[part.end] = cost, part
+        def consider(kind: str, start: int, end: int, bits: float) -> None:
+            if (cost := cheapest[start] + bits) < cheapest[end]:
+                cheapest[end], kinds[end], starts[end] = cost, kind, start
 
         patterns = self.patterns(value)
-        pattern, brute = next(patterns, None), Part("brute_force", 0, 0, _BITS_PER_PART)
+        pattern, brute_start, brute_bits = next(patterns, None), 0, _BITS_PER_PART
         for at, character in enumerate(value):
             while pattern and pattern.start == at:
-                consider(pattern)
+                consider(*pattern)
                 pattern = next(patterns, None)
             # The best brute-force span through this character either goes on or starts with it.
-            if cheapest[brute.start] + brute.bits > cheapest[at] + _BITS_PER_PART:
-                brute = Part("brute_force", at, at, _BITS_PER_PART)
-            brute = brute._replace(end=at + 1, bits=brute.bits + character_bits(character))
-            consider(brute)
+            if cheapest[brute_start] + brute_bits > cheapest[at] + _BITS_PER_PART:
+                brute_start, brute_bits = at, _BITS_PER_PART
+            brute_bits += character_bits(character)
+            consider("brute_force", brute_start, at + 1, brute_bits)
 
         parts, end = [], len(value)
         while end:
-            parts.append(last_parts[end])
-            end = parts[-1].start
+            start = starts[end]
+            parts.append(Part(kinds[end], start, end, cheapest[end] - cheapest[start]))
+            end = start
         return parts[::-1]
 
     def patterns(self, value: str) -> Iterator[Part]:
@@ -117,12 +125,13 @@ class GuessModel:
         lower = value.translate(_LOWER_CASE)
         spellings = dict.fromkeys([lower, lower.translate(_LOOK_ALIKES)])
         for start in range(len(value)):
-            ends = range(start + _SHORTEST_PATTERN, min(len(value), start + self._longest) + 1)
-            for spelling, end in product(spellings, ends):
-                if rank := self._ranks.get(spelling[start:end]):
-                    swaps = sum(map(str.__ne__, spelling[start:end], lower[start:end]))
-                    bits = log2(rank) + swaps + _case_bits(value[start:end])
-                    yield Part("word", start, end, bits)
+            for spelling in spellings:
+                for length in self._lengths.get(spelling[start : start + _SHORTEST_PATTERN], ()):
+                    end = start + length
+                    if end <= len(value) and (rank := self._ranks.get(spelling[start:end])):
+                        swaps = sum(map(str.__ne__, spelling[start:end], lower[start:end]))
+                        bits = log2(rank) + swaps + _case_bits(value[start:end])
+                        yield Part("word", start, end, bits)
 
     def _repeats(self, value: str) -> Iterator[Part]:
         for found in _REPEAT.finditer(value):
