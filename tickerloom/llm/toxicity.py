@@ -217,8 +217,13 @@ def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> p
         .groupBy("term")
         .agg(
             F.expr("sum(clean) as clean"),
-            F.expr("size(array_distinct(flatten(collect_list(forms)))) as forms"),
-            F.expr("sort_array(array_distinct(flatten(collect_list(toxic)))) as toxic"),
+            F.expr("collect_list(struct(toxic, forms)) filter (where size(toxic) > 0) as found"),
+        )
+        .selectExpr(
+            "term",
+            "clean",
+            "size(array_distinct(flatten(found.forms))) as forms",
+            "sort_array(array_distinct(flatten(found.toxic))) as toxic",
         )
         .where((share > (1 + 2 * toxic_share) / 3) & (leaning >= _LEAST_LEANING))
         .where(~F.col("term").endswith(_STEM_MARK) | (F.col("forms") >= _LEAST_FORMS))
