@@ -6,7 +6,17 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
-from tickerloom.operators import bar_audits, broker_flows, closes, market_stats, splits
+from tickerloom.operators import (
+    bar_audits,
+    broker_flows,
+    broker_network,
+    broker_totals,
+    closes,
+    market_stats,
+    splits,
+    watchlist,
+)
+from tickerloom.operators.broker_concentration import broker_concentration
 from tickerloom.operators.candles import period_candles
 from tickerloom.operators.quote_loads import audit_responses
 
@@ -177,3 +187,89 @@ def test_a_streak_spans_closed_days_but_not_days_sat_out(trades):
 def test_a_flip_is_at_most_what_was_bought(trades):
     records = trades((0, "a", 9, 10, 0), (3, "a", 9, 0, 99), (4, "a", 9, 30, 0), (5, "a", 9, 7, 0))
     assert rows_of(broker_flows.overnight_flips(records)) == [("a", 2, 1, 40, 10, 0.25)]
+
+
+def test_a_position_weighs_prices_by_shares_and_carries_over(trades):
+    records = trades((0, "a", 10, 100, 0), (0, "a", 13, 50, 30), (2, "a", 12, 0, 70))
+    assert_same_rows(
+        broker_flows.broker_positions(records).drop("symbol", "broker"),
+        [(day(0), 150, 30, 120, 11, 13, 120), (day(2), 0, 70, -70, None, 12, 50)],
+    )
+
+
+def test_market_share_counts_both_sides_and_starts_anew_each_month(trades):
+    records = trades(
+        (0, "a", 10, 30, 10), (1, "b", 20, 20, 0), (30, "c", 10, 0, 20), (31, "c", 10, 1, 0)
+    )
+    shares = broker_totals.broker_market_share(records)
+    assert_same_rows(
+        shares.select("broker", "turnover", "market_share", "place"),
+        [("a", 400, 0.4, 1), ("b", 400, 0.4, 1), ("c", 200, 0.2, 3), ("c", 10, 1, 1)],
+    )
+
+
+def test_profit_values_what_is_left_at_the_last_close_that_is_not_blank(trades, bars):
+    records = trades((0, "a", 10, 100, 0), (1, "a", 11, 0, 40), (0, "b", 10, 0, 100))
+    ranking = broker_totals.broker_profit_ranking(records, bars(A=[10, 12, 0]))
+    assert_same_rows(
+        ranking.select("broker", "n_winning", "profit", "place"),
+        [("a", 1, 160, 1), ("b", 0, -200, 2)],
+    )
+
+
+def test_the_lower_of_two_equally_busy_prices_is_the_peak(trades):
+    buys = (0, "a", 9, 20, 0), (1, "b", 9, 20, 0), (0, "a", 10, 40, 5), (0, "a", 11, 20, 0)
+    assert_same_rows(
+        broker_totals.volume_at_price(trades(*buys, (0, "c", 12, 0, 50))).drop("symbol"),
+        [(9, 40, 2, 0.4, True), (10, 40, 1, 0.8, False), (11, 20, 1, 1, False)],
+    )
+
+
+def test_each_way_in_which_a_broker_day_can_differ_from_its_bar(trades, bars):
+    records = trades(
+        (0, "a", 10, 100, 100), (2, "a", 10, 100, 90), (3, "a", 11, 50, 50), (4, "a", 10, 5, 5)
+    )
+    days = broker_totals.reconcile_volumes(records, bars(A=[10] * 4)).orderBy("trade_date")
+    assert rows_of(days.select("outcome", "n_outside")) == [
+        ("ok", 0),
+        ("no_report", 0),
+        ("unbalanced", 0),
+        ("volume_differs", 1),
+        ("no_bar", 0),
+    ]
+
+
+def test_concentration_nets_each_broker_over_the_window_before_ranking(trades):
+    first_day = (0, "a", 9, 60, 0), (0, "b", 9, 40, 0), (0, "c", 9, 0, 100)
+    records = trades(*first_day, (3, "a", 9, 0, 100), (3, "b", 9, 100, 0))
+    assert_same_rows(
+        broker_concentration(records, windows=(1, 2), n=1).drop("symbol"),
+        [
+            (day(0), 1, 3, 100, 60, 100, -0.4),
+            (day(3), 1, 2, 100, 100, 100, 0),
+            (day(3), 2, 3, 200, 140, 100, 0.2),
+        ],
+    )
+
+
+def test_one_day_together_makes_neither_a_pair_nor_a_group(trades):
+    days = enumerate(["ab", "ab", "ac"])
+    records = trades(*[(n, broker, 9, 10, 0) for n, buyers in days for broker in buyers])
+    assert_same_rows(broker_network.co_buying(records), [("a", "b", 2, 3, 2, 2 / 3)])
+    assert_same_rows(
+        broker_network.broker_groups(records),
+        [("a", "b", "a", 2), ("b", "a", "a", 2), ("c", None, "c", 1)],
+    )
+
+
+def test_a_listed_symbol_is_ready_from_its_63rd_bar(spark, trades, bars):
+    entries = [("A", "x"), ("A", "y"), ("B", None), ("A ", "padded"), (None, "z")]
+    coverage = watchlist.watchlist_coverage(
+        frame(spark, "watchlist", entries),
+        bars(A=range(1, 64), B=range(1, 63)),
+        trades((0, "a", 9, 1, 0), (0, "b", 9, 0, 1), (1, "a", 9, 1, 1)),
+    )
+    assert_same_rows(
+        coverage.select("symbol", "n_entries", "n_bars", "n_broker_days", "readiness"),
+        [("A", 2, 63, 2, "ready"), ("B", 1, 62, 0, "too_short"), ("A ", 1, 0, 0, "no_bars")],
+    )
