@@ -18,7 +18,8 @@ ODD_ROWS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "_metadata anchor anchors bucket component_id content copies digest kept lane length locator "
-    "n_links n_tokens node others prompt route row score size spans start target turns weight a.b"
+    "n_links n_tokens node others prompt route row score size spans start target turns weight a.b "
+    "dropped entry high holder id is_anchor low n place shard vector whitened width window"
 ).split()
 
 

@@ -34,8 +34,9 @@ def digest(content: bytes) -> str:
     [
         (queries.exact_copies, queries_sql.EXACT_COPIES),
         (queries.near_copies, queries_sql.NEAR_COPIES),
+        (queries.repeated_lines, queries_sql.REPEATED_LINES),
     ],
-    ids=["exact copies", "near copies"],
+    ids=["exact copies", "near copies", "repeated lines"],
 )
 def test_copies_match_their_sql(spark, sample_dir, query, sql):
     with duckdb.connect() as database:

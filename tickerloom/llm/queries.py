@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm import (
     embedding_dedup,
     exact_dedup,
+    line_dedup,
     mixing,
     near_dedup,
     packing,
@@ -74,6 +75,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines belong to an earlier document, and what is left."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(text, 256) as kept_sha256"
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.8 on pairs of words."""
     method = near_dedup.MinHash(words=2)

@@ -53,3 +53,22 @@ select doc_id, coalesce(n_shingles, 0) as n_shingles,
     coalesce(components.component_id, doc_id) = doc_id as kept
 from documents left join sizes using (doc_id) left join components on id = doc_id
 """
+
+REPEATED_LINES = rf"""
+with split as (select doc_id, string_split(coalesce(text, ''), chr(10)) as lines from documents),
+lines as (
+    select doc_id, unnest(lines) as text, generate_subscripts(lines, 1) as line_no from split
+),
+keyed as (
+    select *, regexp_replace({_LOWER_CASE}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') as key
+    from lines
+),
+judged as (
+    select *, length(key) >= 10 and doc_id > min(doc_id) over (partition by key) as dropped
+    from keyed
+)
+select doc_id, count(*) as n_lines, count(*) filter (dropped) as n_dropped,
+    sha256(coalesce(string_agg(text, chr(10) order by line_no) filter (not dropped), ''))
+        as kept_sha256
+from judged group by doc_id
+"""
