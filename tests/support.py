@@ -127,9 +127,12 @@ def stopping_after(n_writes):
 
 
 def land(folder, name, rows, number):
-    """Add tuples to a table as its file `number`, which arrives after those with lower numbers."""
+    """Add tuples to a table as its file `number`.
+
+    File 0 is dated a year after all the others, which so come as a backfill that kept its times.
+    """
     path = Path(folder, f"{name}.parquet", f"part-{number}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    os.utime(path, (1_700_000_000 + (number or 366 * 86_400),) * 2)
     return str(path.parent)

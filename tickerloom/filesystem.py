@@ -20,10 +20,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def modified_millis(spark: SparkSession, location: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is a single file."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.getFileStatus(path).getModificationTime()
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
 
 
 def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:

@@ -13,16 +13,15 @@ Spark's own reader skips files of no bytes, so those are looked up separately.
 """
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom import filesystem
-from tickerloom.sources.tables import is_parquet, read_parquet, stream_parquet
+from tickerloom.sources.listing import list_files
+from tickerloom.sources.tables import is_parquet, read_parquet, stream_files, stream_parquet
 
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_WHOLE_TREE = {"recursiveFileLookup": "true"}
 
 # What the path of a page must yield. Other feeds judge their names as they parse.
 _WELL_FILED = {
@@ -31,65 +30,58 @@ _WELL_FILED = {
 }
 
 
+def is_raw(location: str, name: str) -> bool:
+    """Whether the table `name` at `location` is a folder of raw files."""
+    return name in _LAYOUTS and not is_parquet(location)
+
+
 def read_feed(spark: SparkSession, location: str, name: str) -> DataFrame:
     """What has landed at `location`, with the columns of the standard table `name`."""
-    if is_parquet(location) or name not in _LAYOUTS:
+    if not is_raw(location, name):
         return read_parquet(spark, location, name)
-    return _as_table(_all_files(spark, location), name).where(_WELL_FILED.get(name, "true"))
+    return as_table(_all_files(spark, location), name)
 
 
 def stream_feed(
     spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same as a stream, oldest file first, but without `read_empty_files`."""
-    if is_parquet(location) or name not in _LAYOUTS:
+    """The same as a stream, oldest file first, but without the files of no bytes."""
+    if not is_raw(location, name):
         return stream_parquet(spark, location, name, files_per_batch)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_table(_raw_files(reader, location), name).where(_WELL_FILED.get(name, "true"))
+    return as_table(stream_raw_files(spark, location, files_per_batch), name)
+
+
+def stream_raw_files(
+    spark: SparkSession, location: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The `path`, `modificationTime`, `length` and `content` of the files that have any."""
+    return stream_files(spark, location, "binaryFile", _RAW_FILE, files_per_batch, **_WHOLE_TREE)
 
 
-def read_empty_files(spark: SparkSession, location: str, name: str) -> DataFrame | None:
-    """The raw files of no bytes, if there are any, with the columns of the table `name`."""
-    if is_parquet(location) or name not in _LAYOUTS:
-        return None
-    empty = _empty_files(_raw_files(spark.read, location))
-    return None if empty is None else _as_table(empty, name).where(_WELL_FILED.get(name, "true"))
+def with_empty_files(files: DataFrame, empty: DataFrame) -> DataFrame:
+    """Add to scanned raw `files` those of no bytes, given by `path` and `modificationTime`."""
+    if empty.isEmpty():
+        return files
+    return files.union(empty.selectExpr("path", "modificationTime", "0L", "x''"))
+
+
+def as_table(files: DataFrame, name: str) -> DataFrame:
+    """Raw files as rows of the standard table `name`, without those of `read_misfiled`."""
+    return _laid_out(files, name).where(_WELL_FILED.get(name, "true"))
 
 
 def read_misfiled(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The `page_id` and `content` of the raw pages that `read_feed` cannot place."""
-    pages = _as_table(_all_files(spark, location), name).where(f"not ({_WELL_FILED[name]})")
+    pages = _laid_out(_all_files(spark, location), name).where(f"not ({_WELL_FILED[name]})")
     return pages.select("page_id", F.col(pages.columns[-1]).alias("content"))
 
 
-def _raw_files(reader, location: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_RAW_FILE).option("recursiveFileLookup", "true")
-    return files.load(location)
-
-
 def _all_files(spark: SparkSession, location: str) -> DataFrame:
-    files = _raw_files(spark.read, location)
-    empty = _empty_files(files)
-    return files if empty is None else files.unionByName(empty)
-
-
-def _empty_files(files: DataFrame) -> DataFrame | None:
-    """The files that Spark has listed but does not scan. No content is read to find them."""
-    spark = files.sparkSession
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = [row.path for row in listed.join(files, "path", "left_anti").collect()]
-    if not empty:
-        return None
-    times = [filesystem.modified_millis(spark, path) for path in empty]
-    return spark.createDataFrame(pa.table({"path": empty, "millis": times})).selectExpr(
-        "path", "timestamp_millis(millis) as modificationTime", "0L as length", "x'' as content"
-    )
+    scanned = spark.read.load(location, "binaryFile", _RAW_FILE, **_WHOLE_TREE)
+    return with_empty_files(scanned, list_files(spark, location).where("length = 0"))
 
 
-def _as_table(files: DataFrame, name: str) -> DataFrame:
+def _laid_out(files: DataFrame, name: str) -> DataFrame:
     return _LAYOUTS[name](
         files.selectExpr(
             "xxhash64(path, modificationTime) as id",

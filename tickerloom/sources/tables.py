@@ -1,6 +1,7 @@
 """The standard tables, as `<name>.parquet` files or folders inside one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerloom import filesystem
 from tickerloom.schemas import TABLES
@@ -16,6 +17,8 @@ _DOCUMENT_IDS = {
 }
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
+# By default a stream passes over any file that is a week older than the newest one it has seen.
+_ANY_AGE = "3650000d"
 
 
 def is_parquet(location: str) -> bool:
@@ -34,27 +37,47 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A Parquet table with the declared schema of the standard table `name`."""
-    return _spread(spark.read.schema(TABLES[name]).parquet(location), location, name)
+    """A Parquet file, folder or partitioned folder, as the standard table `name`."""
+    return _as_declared(spark.read.schema(TABLES[name]).parquet(location), location, name)
 
 
 def stream_parquet(
     spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same as a stream, oldest file first."""
-    reader = spark.readStream.schema(TABLES[name])
+    """The same as a stream."""
+    rows = stream_files(spark, location, "parquet", TABLES[name], files_per_batch)
+    return _as_declared(rows, location, name)
+
+
+def stream_files(
+    spark: SparkSession,
+    location: str,
+    file_format: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    **options: str,
+) -> DataFrame:
+    """The files at or under `location` as a stream: oldest first, each once, and none too old."""
+    options["maxFileAge"] = _ANY_AGE
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _spread(reader.parquet(stream_pattern(location)), location, name)
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    if filesystem.is_file(spark, location):
+        location = stream_pattern(location)
+    return spark.readStream.load(location, file_format, schema, **options)
 
 
 def stream_pattern(location: str) -> str:
-    """A pattern that matches just `location`, as a file stream refuses the path of one file."""
+    """A pattern that matches just one file, as a stream refuses its plain path.
+
+    A folder must keep its plain path, or Spark would not read columns from its partition folders.
+    """
     folder, separator, last = location.rstrip("/").rpartition("/")
     return f"{folder}{separator}{{{last}}}"
 
 
-def _spread(rows: DataFrame, location: str, name: str) -> DataFrame:
+def _as_declared(rows: DataFrame, location: str, name: str) -> DataFrame:
+    """The columns in their declared order, since Spark puts those of partition folders last."""
+    rows = rows.selectExpr(*(column.split()[0] for column in TABLES[name].split(", ")))
     return share_out(rows, location, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else rows
 
 

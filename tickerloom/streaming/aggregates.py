@@ -14,7 +14,6 @@ from tickerloom.operators.quote_loads import BY_DATE
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import DAY, PRICES
 from tickerloom.sources.broker_reports import parse_reports
-from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
 from tickerloom.sources.symbol_list import read_watchlist
 from tickerloom.streaming.runner import (
@@ -22,6 +21,7 @@ from tickerloom.streaming.runner import (
     Pace,
     for_each_batch,
     for_each_landing,
+    landings,
     stream_table,
 )
 from tickerloom.workspace import materialize
@@ -34,7 +34,7 @@ def track_latest_quotes(
     spark: SparkSession, snapshots: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each symbol's latest traded quote. A correction replaces it; a backfill does not."""
-    files = stream_feed(spark, snapshots, "quote_files", pace.files_per_batch)
+    files = landings(spark, snapshots, "quote_files", pace)
     shown = [f"quote.{name}" for name in ("trade_date", *PRICES, "volume", "file_id")]
     latest = (
         accepted_quotes(snapshot_lines(files))
@@ -51,7 +51,7 @@ def track_weekly_flows(
 ) -> DataFrame:
     """Keep each broker's buying, selling and net value per week, from Monday to Sunday."""
     flows = (
-        stream_feed(spark, trades, "broker_trades", pace.files_per_batch)
+        landings(spark, trades, "broker_trades", pace)
         .groupBy("broker", F.trunc("trade_date", "week").alias("week_start"))
         .agg(
             F.expr("count(*) as n_records"),

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import join_groups, on_dates_of
 from tickerloom.schemas import DAY
 from tickerloom.sources.broker_reports import shares_traded, usable_reports
-from tickerloom.sources.feeds import stream_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, snapshot_lines
-from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch, stream_table
+from tickerloom.streaming.runner import CATCH_UP, Pace, for_each_batch, landings, stream_table
 from tickerloom.workspace import cached
 
 _MATCHES = (
@@ -30,8 +29,8 @@ def match_feeds(
     `agrees` tells whether the report's buys and sells both equal the quote's volume.
     """
     arrivals = _arrivals(
-        stream_feed(spark, snapshots, "quote_files", pace.files_per_batch),
-        stream_feed(spark, reports, "broker_reports", pace.files_per_batch),
+        landings(spark, snapshots, "quote_files", pace),
+        landings(spark, reports, "broker_reports", pace),
     )
     matches = stream_table(spark, output, _MATCHES, partition_by=["trade_date"])
     seen = stream_table(spark, f"{output}/arrivals", arrivals.schema, partition_by=["trade_date"])

@@ -1,5 +1,6 @@
 """How the streaming jobs are paced, checkpointed and run."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tickerloom.schemas import TABLES
 from tickerloom.settings import MAX_LIVE_BATCHES
-from tickerloom.sinks.ledger import handle_new
 from tickerloom.sinks.table import Table
-from tickerloom.sources.feeds import read_empty_files, stream_feed
+from tickerloom.sources import feeds
+from tickerloom.streaming.progress import files_of_batch
+from tickerloom.workspace import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,20 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_SECONDS_BETWEEN_LOOKS = 5
+
+
+def landings(spark: SparkSession, feed: str, name: str, pace: Pace) -> DataFrame:
+    """What lands at `feed`, as a stream of the standard table `name`.
+
+    Spark learns a table's partition folders only when a stream starts. So one that keeps running
+    first waits for the table to have a file.
+    """
+    if pace.interval and not feeds.is_raw(feed, name):
+        while spark.read.schema(TABLES[name]).parquet(feed).isEmpty():
+            time.sleep(_SECONDS_BETWEEN_LOOKS)
+    return feeds.stream_feed(spark, feed, name, pace.files_per_batch)
+
 
 def stream_table(spark: SparkSession, location: str, schema: StructType | str, **layout) -> Table:
     """A table that gets a batch folder from each micro-batch, and so compacts itself."""
@@ -35,7 +52,7 @@ def stream_table(spark: SparkSession, location: str, schema: StructType | str, *
 def run(writer: DataStreamWriter, table_location: str, pace: Pace) -> None:
     """Run a stream, resuming from the checkpoint kept beside the table that it feeds."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = f"{table_location}/checkpoint"
+    checkpoint = _checkpoint(table_location)
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -63,12 +80,19 @@ def for_each_landing(
     pace: Pace,
 ) -> None:
     """`for_each_batch` over what lands at `feed` as the table `name`, empty files included."""
+    if not feeds.is_raw(feed, name):
+        for_each_batch(landings(spark, feed, name, pace), handle, table_location, pace)
+        return
+
+    def handle_files(scanned: DataFrame, batch_id: int) -> None:
+        noted = files_of_batch(scanned.sparkSession, _checkpoint(table_location), batch_id)
+        with cached(scanned):
+            empty = materialize(noted.join(scanned, "path", "left_anti"))
+            handle(feeds.as_table(feeds.with_empty_files(scanned, empty), name))
+
+    files = feeds.stream_raw_files(spark, feed, pace.files_per_batch)
+    run(files.writeStream.foreachBatch(handle_files), table_location, pace)
 
-    def handle_all(batch: DataFrame) -> None:
-        handle(batch)
-        empty = read_empty_files(spark, feed, name)
-        if empty is not None:
-            handle_new(empty, empty.columns[:1], f"{table_location}/handled/empty", handle)
 
-    landed = stream_feed(spark, feed, name, pace.files_per_batch)
-    for_each_batch(landed, handle_all, table_location, pace)
+def _checkpoint(table_location: str) -> str:
+    return f"{table_location}/checkpoint"
