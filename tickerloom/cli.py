@@ -40,6 +40,7 @@ JOBS = {
     "build-symbol-list": listings.build_symbol_list,
     "update-symbol-history": listings.update_symbol_history,
     "archive-quotes": quotes.archive_quotes,
+    "verify-archive": quotes.verify_archive,
     "retrieve-snapshot": quotes.retrieve_snapshot,
     "load-quotes": quotes.load_quotes,
     "merge-quotes-by-date": quotes.merge_quotes_by_date,
@@ -78,7 +79,7 @@ JOBS = {
     "compact": maintenance.compact_table,
     "view": maintenance.view_table,
 }
-_READ_ONLY = {quotes.retrieve_snapshot, maintenance.view_table}
+_READ_ONLY = {quotes.verify_archive, quotes.retrieve_snapshot, maintenance.view_table}
 
 _OPTION_HELP = {
     "archive": "the archive of quote snapshots",

@@ -2,11 +2,12 @@
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators import quote_loads
+from tickerloom.operators import archive_audit, quote_loads
 from tickerloom.operators.candles import is_traded, one_bar_per_day
 from tickerloom.operators.joins import not_stored, on_dates_of
 from tickerloom.schemas import BAR_COLUMNS
@@ -44,13 +45,23 @@ def archive_quotes(spark: SparkSession, responses: str, archive: str) -> DataFra
                 usable = not_stored(usable, logged, ["response_id"])
                 rivals = usable.unionByName(logged, allowMissingColumns=True)
             snapshots.upsert(quote_loads.latest_responses(rivals).where("body is not null"))
-            log.append(usable.drop("body"))
+            log.append(usable.withColumn("body_sha256", F.sha2("body", 256)).drop("body"))
 
     landed = read_feed(spark, responses, "quote_responses")
     handle_new(landed, ["response_id"], f"{archive}/handled", file_away)
     return quote_loads.standing_snapshots(log.read())
 
 
+def verify_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Read the whole archive back, and tell for each snapshot whether it is still intact.
+
+    Every other job stops at a damaged line. This one reads on, to show what must be fetched again.
+    """
+    snapshots = Table.open(spark, archive)
+    forgiving = replace(snapshots, options={**snapshots.options, "mode": "PERMISSIVE"})
+    return archive_audit.audit_archive(forgiving.read(), response_log(spark, archive).read())
+
+
 def retrieve_snapshot(
     spark: SparkSession, archive: str, board: str, trade_date: datetime.date
 ) -> DataFrame:

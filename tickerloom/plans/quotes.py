@@ -26,6 +26,13 @@ def archive_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.archive_quotes(spark, table_path(data_dir, "quote_responses"), archive)
 
 
+def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived snapshot as read back: its records, bytes and digest, and if it is intact."""
+    archive = scratch_folder(spark, "archive")
+    quotes.archive_quotes(spark, table_path(data_dir, "quote_responses"), archive)
+    return quotes.verify_archive(spark, archive)
+
+
 def quote_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each answer of the quote feed is archived, replaced or unusable, and why."""
     return quote_loads.audit_responses(read_table(spark, data_dir, "quote_responses"))

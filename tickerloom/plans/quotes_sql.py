@@ -84,6 +84,11 @@ ARCHIVE_DAILY_QUOTES = f"""
 SELECT board, trade_date, file_name, response_id, len(elements) AS n_records, n_replaced
 FROM {_ARCHIVED}"""
 
+ARCHIVE_INTEGRITY_AUDIT = f"""
+SELECT board, trade_date, response_id, len(elements) AS n_records, strlen(body) AS n_bytes,
+    sha256(body) AS body_sha256, 'intact' AS outcome
+FROM {_ARCHIVED}"""
+
 NORMALIZE_QUOTES = f"SELECT * EXCLUDE (landed_at) FROM {_records()}"
 
 LOAD_DAILY_QUOTES = f"SELECT * FROM {_added()} UNION ALL SELECT {_BAR}, NULL FROM daily_bars"

@@ -4,6 +4,9 @@ PRICE = "decimal(18,4)"
 AMOUNT = "decimal(24,4)"
 TOTAL = "decimal(38,4)"
 
+# A reader's option: by default Spark takes a JSON string of over 20 million characters for a fault.
+ANY_JSON_STRING = {"maxStringLen": str(2**31 - 1)}
+
 DAY = ["symbol", "trade_date"]
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_COLUMNS = ("symbol", "trade_date", *PRICES, "volume")

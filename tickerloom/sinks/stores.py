@@ -58,9 +58,10 @@ def snapshot_archive(spark: SparkSession, location: str) -> Table:
 
 
 def response_log(spark: SparkSession, archive: str) -> Table:
-    """Every usable answer that was offered to an archive, replaced ones too, without its body."""
+    """Every usable answer that was offered to an archive, replaced ones too, with a digest."""
     location, limit = f"{archive}/responses", MAX_LIVE_BATCHES.of(spark)
-    return Table(spark, location, _RESPONSE, sort_by=("trade_date",), compact_after=limit)
+    schema = f"{_RESPONSE}, body_sha256 string"
+    return Table(spark, location, schema, sort_by=("trade_date",), compact_after=limit)
 
 
 def read_bars(spark: SparkSession, location: str) -> DataFrame:

@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom import filesystem
+from tickerloom.schemas import ANY_JSON_STRING
 
 _log = logging.getLogger(__name__)
 
 _BATCH_FOLDER = re.compile(r"/batch_no=(\d+)/batch_mode=(\w+)$")
 _LAYOUT = ("key", "partition_by", "buckets", "sort_by", "file_format", "options", "compact_after")
+# By default a line of JSON that cannot be read becomes a row of nulls.
+_READING = {"json": {"mode": "FAILFAST", **ANY_JSON_STRING}}
 
 
 class _Batch(NamedTuple):
@@ -201,7 +204,8 @@ class Table:
         return Table.open(self.spark, self.location).schema if self.schema is None else self.schema
 
     def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
-        return self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
+        options = {**_READING.get(self.file_format, {}), **self.options, **options}
+        return self.spark.read.load(paths, self.file_format, schema, **options)
 
     def _bucket(self) -> Column:
         return F.expr(f"int(pmod(xxhash64(symbol), {self.buckets}))")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import first_that_applies, once
 from tickerloom.functions.dates import is_weekend, publication_date, snapshot_date
 from tickerloom.functions.numbers import plain_decimal, plain_integer
-from tickerloom.schemas import PRICES
+from tickerloom.schemas import ANY_JSON_STRING, PRICES
 
 # The feed's keys for our columns. Other keys are ignored.
 _KEYS = {
@@ -18,7 +18,7 @@ _KEYS = {
     "volume": "TradeVolume",
 }
 _RECORD = f"struct<{', '.join(f'{key}: string' for key in _KEYS.values())}>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_JSON_STRING}
 _UNQUOTED_NUMBER = (
     rf'("(?:{"|".join(_KEYS.values())})"\s*:\s*)'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
@@ -46,6 +46,12 @@ def _with_records(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def with_record_count(snapshots: DataFrame) -> DataFrame:
+    """Add `n_records`, null unless `body` is a complete JSON array of objects."""
+    count = F.expr("bigint(array_size(records))")
+    return _with_records(snapshots).withColumn("n_records", count).drop("records")
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add each feed answer's `trade_date` and `n_records`, or the `reason` it is unusable."""
     reason = first_that_applies(
@@ -56,9 +62,8 @@ def check_responses(responses: DataFrame) -> DataFrame:
         }
     )
     return (
-        _with_records(responses)
+        with_record_count(responses)
         .withColumn("trade_date", publication_date(F.col("last_modified")))
-        .selectExpr("* except (records)", "bigint(array_size(records)) as n_records")
         .withColumn("reason", reason)
     )
 
