@@ -5,7 +5,8 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, settings
 from tickerloom.operators import skew
-from tickerloom.operators.joins import fits_broadcast, join_groups, lookup, not_stored
+from tickerloom.operators.bloom import BloomFilter
+from tickerloom.operators.joins import fits_broadcast, join_groups, lookup, not_stored, stored_under
 from tickerloom.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 KEYS = ["symbol", "day"]
@@ -59,3 +60,23 @@ def test_broadcasts_are_measured_in_bytes(spark):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 1000) as name"))
         assert not fits_broadcast(spark.range(1).selectExpr("array_repeat(0L, 200) as months"))
+
+
+@pytest.mark.parametrize(
+    ("limit", "most_others"), [(100_000, 0.01), (21_000, 0.05), (6_500, 0.45)], ids=str
+)
+def test_a_large_batch_cuts_the_store_down_with_a_bloom_filter(spark, limit, most_others):
+    store = spark.range(220_000).selectExpr("string(id % 997) as symbol", "id as day")
+    batch = store.where("day % 11 = 0")
+    with settings(spark, {MAX_BROADCAST_BYTES.name: str(limit)}):
+        likely = stored_under(batch.union(batch), store, KEYS)
+        assert not_stored(batch, store.where("day > 0"), KEYS).collect() == [("0", 0)]
+    assert likely.columns == store.columns
+    n_matches, n_others = likely.selectExpr(*(f"count_if(day % 11 {t} 0)" for t in "=>")).first()
+    assert n_matches == 20_000
+    assert 0 < n_others < most_others * 200_000
+
+
+def test_a_bloom_filter_stays_within_its_limit_or_is_not_built():
+    assert BloomFilter.sized(100_000_000, 32 << 20).n_blocks * 512 <= 32 << 20
+    assert BloomFilter.sized(200_000_000, 32 << 20) is None

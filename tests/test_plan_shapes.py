@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 from tickerloom.operators import broker_loads, fundamentals, joins, statement_audits
 from tickerloom.operators.quote_loads import new_bars
 from tickerloom.plans.catalog import QUERIES
@@ -78,11 +78,17 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "struct<symbol:string,trade_date:date,close_price:decimal(18,4)>" in closes
 
 
-def test_a_small_load_cuts_the_store_down_before_any_shuffle(spark, awkward_dir, plan_of):
+@pytest.mark.parametrize(("limit", "bloom"), [("1000000", False), ("600", True)])
+def test_a_load_cuts_the_store_down_before_any_shuffle(spark, awkward_dir, plan_of, limit, bloom):
     quotes = accepted_quotes(snapshot_lines(read_table(spark, awkward_dir, "quote_files")))
-    plan = plan_of(new_bars(quotes, read_table(spark, awkward_dir, "daily_bars")))
+    stored = read_table(spark, awkward_dir, "daily_bars")
+    with settings(spark, {MAX_BROADCAST_BYTES.name: limit}):
+        added = new_bars(quotes, stored)
+    plan = plan_of(added)
     above_the_store = plan[plan.index("BroadcastHashJoin") : plan.index("daily_bars.parquet")]
     assert "Exchange" not in above_the_store
+    assert ("bit_or" in plan) == bloom
+    assert_same_rows(added, new_bars(quotes, stored))
 
 
 def shuffles_carrying(rows, *columns):

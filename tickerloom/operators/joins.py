@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tickerloom.functions.dates import date_sql
+from tickerloom.operators.bloom import BloomFilter
 from tickerloom.operators.skew import hot_keys
 from tickerloom.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tickerloom.workspace import materialize
@@ -100,13 +101,16 @@ def stored_under(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> Dat
 
     A join that keeps the batch's unmatched rows cannot broadcast the batch, so alone it would
     shuffle the whole store for each day's load. The key hashes of a small batch cut the store
-    down while it is scanned. A large batch gets the store as it is.
+    down while it is scanned. Where they are too many to broadcast, a Bloom filter within the same
+    limit serves up to thirty times as many keys. A still larger batch gets the store as it is.
     """
     key_hash = F.xxhash64(*keys)
     hashes = batch.select(key_hash.alias("_hash"))
-    if not fits_broadcast(hashes):
-        return store
-    return store.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+    if fits_broadcast(hashes):
+        return store.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+    n_keys = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
+    bloom = BloomFilter.sized(n_keys, MAX_BROADCAST_BYTES.of(store.sparkSession))
+    return store if bloom is None else bloom.likely_among(store, key_hash, hashes)
 
 
 def not_stored(batch: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:
