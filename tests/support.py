@@ -114,8 +114,8 @@ def stopping_after(n_writes):
     """Expect the enclosed job to be stopped right after it has finished `n_writes` table writes."""
     write, finished = Table._write, []
 
-    def write_then_stop(table, rows, mode):
-        batch = write(table, rows, mode)
+    def write_then_stop(table, *arguments):
+        batch = write(table, *arguments)
         finished.append(table.location)
         if len(finished) >= n_writes:
             raise Stopped("stopped on purpose")

@@ -288,8 +288,8 @@ def test_repair_touches_only_its_days_and_only_once(spark, awkward_dir, tmp_path
     totals |= {row[:2]: row[-3:] for row in rows_of(brokers.repair_days(spark, reports, store))}
 
     assert brokers.repair_days(spark, reports, store).collect() == []
-    compacted = maintenance.compact_table(spark, store)
-    assert_same_rows(day_totals(compacted), [day + sums for day, sums in totals.items()])
+    for tidy in (maintenance.compact_table, maintenance.rewrite_table):
+        assert_same_rows(day_totals(tidy(spark, store)), [day + n for day, n in totals.items()])
 
 
 def test_the_symbol_list_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):

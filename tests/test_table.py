@@ -57,7 +57,8 @@ def test_a_table_can_compact_itself(table, rows):
     table.compact_after = 2
     for version in range(3):
         table.upsert(rows(("a", version), (str(version), 0)))
-    assert all("batch_mode=replace" in path for path in table.read().inputFiles())
+    assert len(table.batch_numbers()) == 2
+    assert any("batch_mode=merged_upsert" in path for path in table.read().inputFiles())
     assert_same_rows(table.read(), [("a", 2), ("0", 0), ("1", 0), ("2", 0)])
 
 

@@ -77,9 +77,16 @@ JOBS = {
     "adopt-history": maintenance.adopt_history,
     "export": exports.export_store,
     "compact": maintenance.compact_table,
+    "rewrite": maintenance.rewrite_table,
+    "batches": maintenance.list_batches,
     "view": maintenance.view_table,
 }
-_READ_ONLY = {quotes.verify_archive, quotes.retrieve_snapshot, maintenance.view_table}
+_READ_ONLY = {
+    quotes.verify_archive,
+    quotes.retrieve_snapshot,
+    maintenance.list_batches,
+    maintenance.view_table,
+}
 
 _OPTION_HELP = {
     "archive": "the archive of quote snapshots",
@@ -101,6 +108,7 @@ _OPTION_HELP = {
     "run_id": "a name for this run, such as its date; repeat it to resume",
     "short": "bars in the short average",
     "since": "the earliest archived date to load",
+    "small_rows": "a batch with fewer rows is small (default: a quarter of the table)",
     "snapshots": "landed quote snapshots: a folder of files or a .parquet table",
     "store": "the price or broker store",
     "trades": "a Parquet folder in which broker records land",
@@ -114,6 +122,7 @@ _ARGUMENT_TYPES = {
     datetime.date: _DATE,
     datetime.date | None: _DATE,
     list[str]: {"nargs": "+"},
+    list[str] | None: {"nargs": "+"},
 }
 
 

@@ -27,7 +27,7 @@ def load_reports(spark: SparkSession, watchlist: str, reports: str, store: str)
 
 def add_reports(reports: DataFrame, watchlist: DataFrame, trades: Table) -> DataFrame:
     """Quarantine the held-back `reports`, and append and return the others' new records."""
-    days = broker_loads.wanted_days(reports, watchlist, trades.read())
+    days = broker_loads.wanted_days(reports, watchlist, trades.read(symbols_of=watchlist))
     with cached(parse_reports(broker_loads.reports_for(days, reports))) as parsed:
         held_back = broker_loads.held_back(parsed, days)
         quarantine(held_back, trades.location, "report_id", "broker_report")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom import filesystem
 from tickerloom.schemas import TOTAL
-from tickerloom.sinks.stores import broker_store, price_store, read_existing
+from tickerloom.sinks.stores import STORES, read_existing
 from tickerloom.sources.symbol_list import CSV_READING, CSV_WRITING, read_watchlist
 from tickerloom.workspace import materialize
 
@@ -33,7 +33,7 @@ def export_store(
         rows.write.options(**CSV_WRITING, **_UNMARKED).csv(output)
         written = spark.read.schema(rows.schema).options(**CSV_READING).csv(output)
     else:
-        rows = read_existing((price_store if kind == "prices" else broker_store)(spark, store))
+        rows = read_existing(STORES[kind](spark, store))
         rows.write.options(**_UNMARKED).parquet(output)
         written = spark.read.parquet(output)
 

@@ -2,30 +2,64 @@
 
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.sinks import stores
+from tickerloom.sinks.stores import STORES
 from tickerloom.sinks.table import Table
 
-_STORES = {"prices": stores.price_store, "brokers": stores.broker_store}
-
 
 def adopt_history(
     spark: SparkSession, kind: Literal["prices", "brokers"], existing: str, store: str
 ) -> DataFrame:
     """Start a new store from an existing Parquet table, which is neither copied nor changed."""
-    table = _STORES[kind](spark, store)
+    table = STORES[kind](spark, store)
     table.start_from(existing)
     return table.read()
 
 
-def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite a store or other table as one batch; its earlier batches are then no longer read."""
+def compact_table(spark: SparkSession, table: str, small_rows: int | None = None) -> DataFrame:
+    """Merge the small batches of a store or other table into one, and leave the large ones alone.
+
+    A batch is small if it has under `small_rows` rows, by default a quarter of the table's.
+    No row changes, and a stop at any point leaves the table wholly as before or wholly merged.
+    """
+    opened = Table.open(spark, table)
+    counts = dict(_rows_per_batch(opened).collect())
+    limit = sum(counts.values()) / 4 if small_rows is None else small_rows
+    opened.merge([number for number in opened.batch_numbers() if counts.get(number, 0) < limit])
+    return opened.read()
+
+
+def rewrite_table(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite a whole table as one batch, which drops replaced rows and files adopted ones."""
     opened = Table.open(spark, table)
     opened.compact()
     return opened.read()
 
 
-def view_table(spark: SparkSession, table: str, where: str = "true") -> DataFrame:
-    """Select current rows of a table by a SQL condition, such as "symbol = '0050'"."""
-    return Table.open(spark, table).read().where(where)
+def list_batches(spark: SparkSession, table: str) -> DataFrame:
+    """List the batches that a table still reads, with their bytes and current rows."""
+    opened = Table.open(spark, table)
+    numbers, sizes = zip(*opened.batch_bytes().items())
+    batches = spark.createDataFrame(pa.table({"batch_no": numbers, "n_bytes": sizes}))
+    return batches.join(_rows_per_batch(opened), "batch_no", "left").fillna(0).orderBy("batch_no")
+
+
+def view_table(
+    spark: SparkSession, table: str, where: str = "true", symbols: list[str] | None = None
+) -> DataFrame:
+    """Select current rows of a table by a SQL condition, such as "volume > 0".
+
+    With `symbols`, only their rows are shown and only their part of a store is opened.
+    """
+    opened = Table.open(spark, table)
+    if not symbols:
+        return opened.read().where(where)
+    listed = spark.createDataFrame(pa.table({"symbol": symbols}))
+    return opened.read(symbols_of=listed).where(F.col("symbol").isin(symbols)).where(where)
+
+
+def _rows_per_batch(table: Table) -> DataFrame:
+    return table.read_traced().groupBy("batch_no").agg(F.expr("count(*) as n_rows"))

@@ -8,6 +8,7 @@ from tickerloom.operators.watchlist import watched, watchlist_history
 from tickerloom.sinks.stores import read_bars
 from tickerloom.sinks.table import publish
 from tickerloom.sources.symbol_list import read_watchlist
+from tickerloom.workspace import materialize
 
 # Files sorted like this let a reader of one symbol skip the rest by Parquet's statistics.
 _BY_SYMBOL = ("symbol", "bar_no")
@@ -22,18 +23,23 @@ def screen_watchlist(
     long: int = STANDARD_RULE.long,
 ) -> DataFrame:
     """Write the listed symbols whose short average has just broken above the long one."""
-    bars = watched(read_bars(spark, store), read_watchlist(spark, watchlist))
+    bars = _bars_of(read_watchlist(spark, watchlist), store)
     return publish(screen.hits(screen.verdicts(bars, Rule(short, long))), output)
 
 
 def export_candles(spark: SparkSession, watchlist: str, store: str, output: str) -> DataFrame:
     """Screen the watchlist and write the candle-chart series of every hit."""
-    bars = read_bars(spark, store)
-    hits = screen.hits(screen.verdicts(watched(bars, read_watchlist(spark, watchlist))))
-    return publish(screen.candle_series(watched(bars, hits)), output, _BY_SYMBOL)
+    hits = screen.hits(screen.verdicts(_bars_of(read_watchlist(spark, watchlist), store)))
+    bars = _bars_of(materialize(hits.select("symbol")), store)
+    return publish(screen.candle_series(bars), output, _BY_SYMBOL)
 
 
 def export_histories(spark: SparkSession, watchlist: str, store: str, output: str) -> DataFrame:
     """Write the whole price history of every listed symbol, in time order."""
-    histories = watchlist_history(read_watchlist(spark, watchlist), read_bars(spark, store))
+    listed = read_watchlist(spark, watchlist)
+    histories = watchlist_history(listed, read_bars(spark, store, symbols_of=listed))
     return publish(histories, output, _BY_SYMBOL)
+
+
+def _bars_of(listed: DataFrame, store: str) -> DataFrame:
+    return watched(read_bars(listed.sparkSession, store, symbols_of=listed), listed)

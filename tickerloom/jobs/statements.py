@@ -87,5 +87,6 @@ def _answer(requests: DataFrame, pages: str, store: str, output: str) -> DataFra
     refused = periods.where("timing = 'future'").withColumn("reason", F.lit("future_year"))
     quarantine(refused, output, "request_id", "ratio_request")
     statement_pages = read_feed(spark, pages, "statement_pages")
-    ratios = fundamentals.answer_requests(periods, statement_pages, read_bars(spark, store))
+    bars = read_bars(spark, store, symbols_of=requests)
+    ratios = fundamentals.answer_requests(periods, statement_pages, bars)
     return publish(ratios, output)

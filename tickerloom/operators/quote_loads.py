@@ -9,14 +9,10 @@ from tickerloom.functions.dates import snapshot_name
 from tickerloom.operators.candles import is_traded
 from tickerloom.operators.joins import stored_under
 from tickerloom.operators.picks import greatest_by, least_by
-from tickerloom.schemas import DAY, PRICES
+from tickerloom.schemas import BAR_KEY, DAY, PRICES
 from tickerloom.sources.quote_snapshots import accepted_quotes, check_responses, snapshot_lines
 from tickerloom.workspace import materialize
 
-# On a holiday the feed repeats the day before under a new date. So a bar is known by its
-# prices, whatever its date and volume.
-BAR_KEY = ("symbol", *PRICES)
-
 # Which of several records with the same key wins.
 BY_ARRIVAL = ("landed_at", "file_id", "record_no")
 BY_DATE = ("trade_date", *BY_ARRIVAL)

@@ -22,8 +22,11 @@ MAX_GROUP_ROWS = Setting("spark.tickerloom.maxGroupRows", 200_000)
 # The most bytes that are broadcast; a larger table is shuffled.
 MAX_BROADCAST_BYTES = Setting("spark.tickerloom.maxBroadcastBytes", 32 << 20)
 
-# A table that is written in many small batches is compacted once it has more than this many.
+# A store or a stream's table merges its small batches once it has more than this many in all.
 MAX_LIVE_BATCHES = Setting("spark.tickerloom.maxLiveBatches", 64)
 
 # Into how many folders a new store of bars deals its symbols. A load reads only those it touches.
 SYMBOL_BUCKETS = Setting("spark.tickerloom.symbolBuckets", 16)
+
+# The same for each date of a new store of broker records.
+BROKER_BUCKETS = Setting("spark.tickerloom.brokerBuckets", 4)

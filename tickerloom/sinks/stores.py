@@ -1,15 +1,18 @@
 """The long-lived tables, with their schemas and layouts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.settings import MAX_LIVE_BATCHES, SYMBOL_BUCKETS
+from tickerloom.settings import BROKER_BUCKETS, MAX_LIVE_BATCHES, SYMBOL_BUCKETS
 from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import is_parquet
 
 _RESPONSE = (
     "board string, trade_date date, response_id bigint, fetched_at timestamp, n_records bigint"
 )
+# A list this short is also named to the scan, which then skips other symbols' row groups.
+_FEW_SYMBOLS = 100
 
 
 def price_store(spark: SparkSession, location: str) -> Table:
@@ -19,7 +22,8 @@ def price_store(spark: SparkSession, location: str) -> Table:
     it.
     """
     schema = f"{schemas.DAILY_BARS}, file_id bigint, record_no int, run_id string"
-    return Table(spark, location, schema, buckets=SYMBOL_BUCKETS.of(spark), sort_by=schemas.DAY)
+    key, buckets = schemas.BAR_KEY, SYMBOL_BUCKETS.of(spark)
+    return _store(spark, location, schema, key=key, buckets=buckets, sort_by=schemas.DAY)
 
 
 def dated_price_store(spark: SparkSession, location: str) -> Table:
@@ -28,24 +32,25 @@ def dated_price_store(spark: SparkSession, location: str) -> Table:
         f"{schemas.DAILY_BARS}, outcome string, landed_at timestamp, file_id bigint, record_no int"
     )
     key = ("symbol", "trade_date")
-    return Table(spark, location, schema, key=key, sort_by=key)
+    return _store(spark, location, schema, key=key, sort_by=key)
 
 
 def broker_store(spark: SparkSession, location: str) -> Table:
     """Broker records. All rows of a symbol and date come from one report."""
-    return Table(
+    return _store(
         spark,
         location,
         f"{schemas.BROKER_TRADES}, report_id bigint, record_no int",
         key=("symbol", "trade_date"),
         partition_by=("trade_date",),
+        buckets=BROKER_BUCKETS.of(spark),
         sort_by=("symbol",),
     )
 
 
 def snapshot_archive(spark: SparkSession, location: str) -> Table:
     """One answer of the quote feed per board and date, unchanged, as JSON lines filed by date."""
-    return Table(
+    return _store(
         spark,
         location,
         f"{_RESPONSE}, body string",
@@ -59,25 +64,42 @@ def snapshot_archive(spark: SparkSession, location: str) -> Table:
 
 def response_log(spark: SparkSession, archive: str) -> Table:
     """Every usable answer that was offered to an archive, replaced ones too, with a digest."""
-    location, limit = f"{archive}/responses", MAX_LIVE_BATCHES.of(spark)
     schema = f"{_RESPONSE}, body_sha256 string"
-    return Table(spark, location, schema, sort_by=("trade_date",), compact_after=limit)
+    return _store(spark, f"{archive}/responses", schema, sort_by=("trade_date",))
 
 
-def read_bars(spark: SparkSession, location: str) -> DataFrame:
-    """The bars of a price store, or of a plain table whose name ends in `.parquet`."""
-    return read_existing(price_store(spark, location)).select(*schemas.BAR_COLUMNS)
+STORES = {"prices": price_store, "brokers": broker_store}
 
 
-def read_trades(spark: SparkSession, location: str) -> DataFrame:
-    """The records of a broker store, or of a plain table whose name ends in `.parquet`."""
-    return read_existing(broker_store(spark, location)).select(*schemas.TRADE_COLUMNS)
+def read_bars(spark: SparkSession, location: str, symbols_of: DataFrame | None = None) -> DataFrame:
+    """The bars that `read_existing` gives for a price store."""
+    return read_existing(price_store(spark, location), symbols_of).select(*schemas.BAR_COLUMNS)
 
 
-def read_existing(store: Table) -> DataFrame:
-    """All columns of a store that must exist, or of a plain table in its place."""
+def read_trades(
+    spark: SparkSession, location: str, symbols_of: DataFrame | None = None
+) -> DataFrame:
+    """The records that `read_existing` gives for a broker store."""
+    return read_existing(broker_store(spark, location), symbols_of).select(*schemas.TRADE_COLUMNS)
+
+
+def read_existing(store: Table, symbols_of: DataFrame | None = None) -> DataFrame:
+    """All columns of a store that must exist, or of a plain `.parquet` table in its place.
+
+    With `symbols_of`, only the parts that can hold those rows' symbols are opened. Other symbols
+    may come along.
+    """
     if is_parquet(store.location):
-        return store.spark.read.schema(store.schema).parquet(store.location)
-    if not store.exists():
+        rows = store.spark.read.schema(store.schema).parquet(store.location)
+    elif store.exists():
+        rows = store.read(symbols_of)
+    else:
         raise FileNotFoundError(f"no store at {store.location}")
-    return store.read()
+    if symbols_of is None:
+        return rows
+    symbols = [row.symbol for row in symbols_of.select("symbol").take(_FEW_SYMBOLS + 1)]
+    return rows if len(symbols) > _FEW_SYMBOLS else rows.where(F.col("symbol").isin(symbols))
+
+
+def _store(spark: SparkSession, location: str, schema: str, **layout) -> Table:
+    return Table(spark, location, schema, compact_after=MAX_LIVE_BATCHES.of(spark), **layout)

@@ -8,9 +8,12 @@
 
 Each write is one ordinary Spark write into a new folder, and counts only once Spark has left
 its `_SUCCESS` marker there. So a write is seen whole or not at all, and a stop never loses what
-was stored, which Spark's overwrite modes cannot promise. Nothing is ever deleted: folders before
-the last `replace` are ignored, and whoever runs the jobs may clear them. They are not even listed,
-since each `replace` leaves its number in `_restarts`.
+was stored, which Spark's overwrite modes cannot promise.
+
+A `replace` makes all earlier batches obsolete. So does a merge of small batches, except for those
+that it names in `_keeps.json`. Nothing is ever deleted: obsolete folders are ignored, and whoever
+runs the jobs may clear them. They are not even listed, since both kinds of write leave their number
+in `_restarts`.
 
 A table takes one writer at a time.
 """
@@ -18,8 +21,9 @@ A table takes one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import count, takewhile
 from typing import NamedTuple, Self
 
@@ -29,11 +33,13 @@ from pyspark.sql.types import StructType
 
 from tickerloom import filesystem
 from tickerloom.schemas import ANY_JSON_STRING
+from tickerloom.sinks.compaction import similar_small
 
 _log = logging.getLogger(__name__)
 
 _BATCH_FOLDER = re.compile(r"/batch_no=(\d+)/batch_mode=(\w+)$")
 _LAYOUT = ("key", "partition_by", "buckets", "sort_by", "file_format", "options", "compact_after")
+_TRACE = ("batch_no", "origin_no", "origin_mode")
 # By default a line of JSON that cannot be read becomes a row of nulls.
 _READING = {"json": {"mode": "FAILFAST", **ANY_JSON_STRING}}
 
@@ -43,6 +49,14 @@ class _Batch(NamedTuple):
     mode: str
     folder: str
 
+    @property
+    def is_merged(self) -> bool:
+        return self.mode.startswith("merged")
+
+    @property
+    def has_upserts(self) -> bool:
+        return self.mode.endswith("upsert")
+
 
 @dataclass
 class Table:
@@ -51,7 +65,7 @@ class Table:
     `key` names the non-null columns that `upsert` replaces by; a key may have many rows.
     `partition_by` makes folders and `sort_by` orders each file, so that filters skip data.
     `buckets` makes that many folders by a hash of `symbol`; a table keeps the number it began with.
-    With `compact_after`, the table is compacted whenever it has more batches than that.
+    With `compact_after`, small batches are merged whenever the table has more batches than that.
     """
 
     spark: SparkSession
@@ -88,38 +102,35 @@ class Table:
 
         With `symbols_of`, buckets that hold none of those rows' symbols are left out.
         """
-        batches = self._live_batches()
-        if not batches:
-            return self.spark.createDataFrame([], self._known_schema()).limit(0)
-
-        def scan(some: Sequence[_Batch]) -> DataFrame:
-            if symbols_of is None or not self.buckets:
-                return self._scan(some)
-            return self._scan(some, symbols_of.agg(F.collect_set(self._bucket())).first()[0])
-
-        first, *later = batches
-        if first.mode == "link":
-            target = filesystem.read_text(self.spark, f"{first.folder}/target")
-            rows = self._load([target], self._known_schema())
-            if later:
-                rows = rows.withColumn("batch_no", F.lit(first.number))
-                rows = rows.unionByName(scan(later))
-        else:
-            rows = scan(batches)
-
-        upserts = [batch for batch in later if batch.mode == "upsert"]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.expr("max(batch_no) as _newest"))
-            rows = (
-                rows.join(newest, list(self.key), "left")
-                .where("_newest is null or batch_no >= _newest")
-                .selectExpr(*rows.columns)
-            )
-        return rows.drop("batch_no")
+        return self.read_traced(symbols_of).drop(*_TRACE)
+
+    def read_traced(self, symbols_of: DataFrame | None = None, after: int = 0) -> DataFrame:
+        """The current rows that were written `after` a batch number; older batches stay unread.
+
+        Each has the `batch_no` in which it lies, and the `origin_no` and `origin_mode` of the batch
+        that wrote it, which a merge does not change.
+        """
+        batches = [batch for batch in self._live_batches() if batch.number > after]
+        buckets = None
+        if symbols_of is not None and self.buckets and any(b.mode != "link" for b in batches):
+            buckets = symbols_of.agg(F.collect_set(self._bucket())).first()[0]
+        rows = self._current(batches, buckets)
+        return rows.where(f"origin_no > {after}") if after else rows
+
+    def batch_numbers(self) -> list[int]:
+        """The numbers of the batches that are not obsolete, rising."""
+        return [batch.number for batch in self._live_batches()]
+
+    def batch_bytes(self) -> dict[int, int]:
+        """The size of each of those batches, by its number."""
+        return {
+            batch.number: filesystem.files_and_bytes(self.spark, self._files(batch))[1]
+            for batch in self._live_batches()
+        }
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._scan([self._write(rows, "append")]).drop("batch_no")
+        return self._scan([self._write(rows, "append")]).drop(*_TRACE)
 
     def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Let `rows` replace all stored rows of their keys.
@@ -143,8 +154,17 @@ class Table:
         """Let `rows` take the place of everything stored."""
         self._write(rows, "replace")
 
+    def merge(self, numbers: Collection[int]) -> None:
+        """Rewrite these batches, if there are several, as one. The others are not even read."""
+        batches = self._live_batches()
+        merged = [batch for batch in batches if batch.number in numbers]
+        if len(merged) > 1:
+            mode = "merged_upsert" if any(b.has_upserts for b in merged) else "merged_append"
+            keeps = [batch for batch in batches if batch not in merged]
+            self._write(self._current(merged).drop("batch_no"), mode, keeps)
+
     def compact(self) -> None:
-        """Rewrite the current rows as one batch, so that reads have nothing to merge."""
+        """Rewrite all current rows as one batch, so that reads have nothing to merge."""
         self.replace(self.read())
 
     def start_from(self, existing: str) -> None:
@@ -158,17 +178,19 @@ class Table:
         filesystem.create_text(self.spark, f"{folder}/target", found[0])
         filesystem.create_text(self.spark, f"{folder}/_SUCCESS", "")
 
-    def _write(self, rows: DataFrame, mode: str) -> _Batch:
+    def _write(self, rows: DataFrame, mode: str, keeps: Sequence[_Batch] = ()) -> _Batch:
         if self.schema is None:
             self.schema = rows.schema
-        folders = list(self.partition_by)
+        batch, folders = self._begin(mode), list(self.partition_by)
         if self.buckets:
             rows, folders = rows.withColumn("bucket", self._bucket()), [*folders, "bucket"]
-        if folders:
+        if folders or batch.is_merged:
             rows = rows.hint("rebalance", *folders)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        batch = self._begin(mode)
+        if batch.is_merged:
+            named = json.dumps([(kept.number, kept.mode) for kept in keeps])
+            filesystem.create_text(self.spark, self._keeps(batch.number), named)
         (
             rows.write.format(self.file_format)
             .options(**self.options)
@@ -177,10 +199,10 @@ class Table:
             .save(batch.folder)
         )
         _log.info("wrote %s", batch.folder)
-        if mode == "replace":
+        if mode == "replace" or batch.is_merged:
             filesystem.create_text(self.spark, f"{self.location}/_restarts/{batch.number}", "")
         if self.compact_after and len(self._live_batches()) > self.compact_after:
-            self.compact()
+            self.merge(similar_small(self.batch_bytes()))
         return batch
 
     def _begin(self, mode: str) -> _Batch:
@@ -189,8 +211,19 @@ class Table:
         layout = {name: getattr(self, name) for name in _LAYOUT}
         definition = json.dumps(layout | {"schema": self.schema.jsonValue()})
         filesystem.create_text(self.spark, self._definition(number), definition)
+        return self._batch(number, mode)
+
+    def _batch(self, number: int, mode: str) -> _Batch:
         return _Batch(number, mode, f"{self.location}/batch_no={number}/batch_mode={mode}")
 
+    def _files(self, batch: _Batch) -> str:
+        if batch.mode == "link":
+            return filesystem.read_text(self.spark, f"{batch.folder}/target")
+        return batch.folder
+
+    def _keeps(self, number: int) -> str:
+        return f"{self.location}/batch_no={number}/_keeps.json"
+
     def _definition(self, number: int) -> str:
         return f"{self.location}/batch_no={number}/_table.json"
 
@@ -210,26 +243,59 @@ class Table:
     def _bucket(self) -> Column:
         return F.expr(f"int(pmod(xxhash64(symbol), {self.buckets}))")
 
+    def _current(self, batches: Sequence[_Batch], buckets: list[int] | None = None) -> DataFrame:
+        """The traced rows of `batches` that no upsert among them has replaced."""
+        rows = self._scan(batches, buckets)
+        # The first batch has nothing to replace, unless older rows were merged into a later one.
+        later = batches if any(batch.is_merged for batch in batches[1:]) else batches[1:]
+        upserts = [batch for batch in later if batch.has_upserts]
+        if not upserts:
+            return rows
+        newest = (
+            self._scan(upserts, buckets)
+            .where("origin_mode = 'upsert'")
+            .groupBy(*self.key)
+            .agg(F.expr("max(origin_no) as _newest"))
+        )
+        return (
+            rows.join(newest, list(self.key), "left")
+            .where("_newest is null or origin_no >= _newest")
+            .selectExpr(*rows.columns)
+        )
+
     def _scan(self, batches: Sequence[_Batch], buckets: list[int] | None = None) -> DataFrame:
-        """The rows of `batches` with their `batch_no`, in the declared order of columns."""
-        numbered = StructType([*self._known_schema().fields]).add("batch_no", "integer")
-        names = numbered.fieldNames()
-        if self.buckets:
-            numbered.add("bucket", "integer")
-        rows = self._load([batch.folder for batch in batches], numbered, basePath=self.location)
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        return rows.selectExpr(*names)
+        """All traced rows of `batches`, in the declared order of columns."""
+        schema, parts = self._known_schema(), []
+        names = schema.fieldNames()
+        for link in (batch for batch in batches if batch.mode == "link"):
+            trace = str(link.number), str(link.number), "'link'"
+            parts.append(self._load([self._files(link)], schema).selectExpr(*names, *trace))
+        if folders := [batch.folder for batch in batches if batch.mode != "link"]:
+            stored = StructType([*schema]).add("batch_no", "integer").add("batch_mode", "string")
+            origin = "batch_no", "batch_mode"
+            if any(batch.is_merged for batch in batches):
+                stored.add("origin_no", "integer").add("origin_mode", "string")
+                origin = "coalesce(origin_no, batch_no)", "coalesce(origin_mode, batch_mode)"
+            if self.buckets:
+                stored.add("bucket", "integer")
+            rows = self._load(folders, stored, basePath=self.location)
+            if buckets is not None:
+                rows = rows.where(F.col("bucket").isin(buckets))
+            parts.append(rows.selectExpr(*names, "batch_no", *origin))
+        if not parts:
+            nothing = self.spark.createDataFrame([], schema).limit(0)
+            parts.append(nothing.selectExpr(*names, "0", "0", "''"))
+        return reduce(DataFrame.union, (part.toDF(*names, *_TRACE) for part in parts))
 
     def _recent_numbers(self) -> list[int]:
-        """The numbers claimed since the last noted `replace`, which follow it without a gap."""
+        """The numbers claimed since the last noted restart, which follow it without a gap."""
         restarts = filesystem.glob(self.spark, f"{self.location}/_restarts/*")
         first = max((int(path.rpartition("/")[2]) for path in restarts), default=1)
         claimed = takewhile(
             lambda number: filesystem.exists(self.spark, f"{self.location}/batch_no={number}"),
             count(first),
         )
-        # Only if a `replace` was stopped before its note and the older folders are gone.
+        # Only if a restart was stopped before its note and the older folders are gone.
         return list(claimed) or [
             int(folder.rpartition("=")[2])
             for folder in filesystem.glob(self.spark, f"{self.location}/batch_no=*")
@@ -240,8 +306,12 @@ class Table:
         markers = (path for pattern in patterns for path in filesystem.glob(self.spark, pattern))
         matches = (_BATCH_FOLDER.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
         finished = sorted(_Batch(int(found[1]), found[2], found.string) for found in matches)
-        restarts = [i for i, batch in enumerate(finished) if batch.mode == "replace"]
-        return finished[max(restarts, default=0) :]
+        restarts = [i for i, b in enumerate(finished) if b.mode == "replace" or b.is_merged]
+        live = finished[max(restarts, default=0) :]
+        if not live or not live[0].is_merged:
+            return live
+        keeps = json.loads(filesystem.read_text(self.spark, self._keeps(live[0].number)))
+        return [*(self._batch(number, mode) for number, mode in keeps), *live]
 
 
 def publish(rows: DataFrame, location: str, sort_by: Sequence[str] = ()) -> DataFrame:
