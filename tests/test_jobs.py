@@ -250,8 +250,9 @@ def test_the_evening_run_can_be_stopped_after_any_write(spark, awkward_dir, tmp_
         # With the parsers taken away, a second run shows that it needs neither.
         smooth_run()
     run = runner(tmp_path / "stopped")
-    # Finished steps are skipped, so the count restarts for the archive, each load and the hits.
-    for n_writes in [1, 2, 3, 4, 1, 2, 3, 1, 2, 3, 1]:
+    # Finished steps are skipped, so the count restarts for the archive, the sums, the opening
+    # verdicts, each load, the sums again and the hits.
+    for n_writes in [1, 2, 3, 4, 1, 1, 1, 2, 3, 1, 2, 3, 1, 1]:
         with stopping_after(n_writes):
             run()
     assert_same_rows(run(), expected_rows("daily_close_run", awkward_dir))

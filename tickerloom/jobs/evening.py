@@ -2,20 +2,24 @@
 
 import datetime
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs.quotes import add_archived, add_snapshots, archive_quotes
+from tickerloom.jobs.screening import update_screen
 from tickerloom.operators import screen
 from tickerloom.operators.quote_loads import archived_files
 from tickerloom.operators.watchlist import watched
+from tickerloom.schemas import LANDED_FILE
 from tickerloom.sinks.ledger import handle_new
 from tickerloom.sinks.stores import price_store, snapshot_archive
-from tickerloom.sinks.table import publish
+from tickerloom.sinks.table import Table, publish
 from tickerloom.sources.feeds import read_feed
 from tickerloom.sources.symbol_list import read_watchlist
-from tickerloom.workspace import materialize
+
+_OPENING = "symbol string, n_bars bigint, passes boolean"
 
 
 def daily_close(
@@ -31,29 +35,34 @@ def daily_close(
 ) -> DataFrame:
     """Archive the feed, load all snapshots, screen the watchlist and show what changed.
 
-    Every step skips what is already done, and added bars are stamped with `run_id`. So a run
-    that is started again under the same id ends with the same tables and the same summary.
-    No answer or snapshot is parsed on a second evening, and `since` also spares a long archive from
-    being scanned before that date.
+    Every step skips what is already done, and the verdicts from before the load are kept under
+    `run_id`. So a run that is started again under the same id ends with the same tables and the
+    same summary. A second evening parses no answer or snapshot again, and screens from running
+    sums without sorting the histories. `since` spares a long archive from being scanned before
+    that date.
     """
     archive_quotes(spark, responses, archive)
     archived = snapshot_archive(spark, archive).read()
     if since:
         archived = archived.where(F.col("trade_date") >= since)
-    prices = price_store(spark, store)
+    prices, listed = price_store(spark, store), read_watchlist(spark, watchlist)
+    opening = Table(spark, f"{store}/screen/before-{quote(run_id, safe='')}", _OPENING)
+    if not opening.exists():
+        verdicts = opening.read()
+        if prices.exists():
+            verdicts = update_screen(spark, store).select(*verdicts.columns)
+        opening.replace(verdicts)
     for origin, files, add in (
         ("landed", read_feed(spark, snapshots, "quote_files"), add_snapshots),
         ("archived", archived_files(archived), add_archived),
     ):
         load = partial(add, prices=prices, run_id=run_id)
-        handle_new(files, ["file_id", "landed_at"], f"{store}/handled/{origin}", load)
+        handle_new(files, LANDED_FILE, f"{store}/handled/{origin}", load)
 
-    bars = watched(prices.read(), read_watchlist(spark, watchlist))
-    both = materialize(screen.verdicts_before_and_after(bars, F.col("run_id").eqNullSafe(run_id)))
-    after = both.where("is_after").drop("is_after")
+    after = watched(update_screen(spark, store).drop("outcome"), listed)
     publish(screen.hits(after), hits)
 
-    before = both.where("not is_after").selectExpr("symbol", "n_bars as n_old", "passes as passed")
+    before = opening.read().toDF("symbol", "n_old", "passed")
     return after.join(before, "symbol", "left").selectExpr(
         "symbol",
         "n_bars",

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import screen
+from tickerloom.operators import running_screen, screen
 from tickerloom.operators.screen import STANDARD_RULE, Rule
 from tickerloom.operators.watchlist import watched, watchlist_history
-from tickerloom.sinks.stores import read_bars
-from tickerloom.sinks.table import publish
+from tickerloom.sinks.stores import price_store, read_bars, screen_states
+from tickerloom.sinks.table import Table, publish
 from tickerloom.sources.symbol_list import read_watchlist
+from tickerloom.sources.tables import is_parquet
 from tickerloom.workspace import materialize
 
 # Files sorted like this let a reader of one symbol skip the rest by Parquet's statistics.
@@ -23,13 +24,35 @@ def screen_watchlist(
     long: int = STANDARD_RULE.long,
 ) -> DataFrame:
     """Write the listed symbols whose short average has just broken above the long one."""
-    bars = _bars_of(read_watchlist(spark, watchlist), store)
-    return publish(screen.hits(screen.verdicts(bars, Rule(short, long))), output)
+    return publish(_hits(read_watchlist(spark, watchlist), store, Rule(short, long)), output)
+
+
+def update_screen(
+    spark: SparkSession,
+    store: str,
+    short: int = STANDARD_RULE.short,
+    long: int = STANDARD_RULE.long,
+) -> DataFrame:
+    """Bring the screen's running sums up to date with a price store, and judge every symbol.
+
+    The first call reads all histories. Later ones read the batches written since, and the history
+    only of a symbol with a deep backfill or a revised bar. `outcome` tells what the latest update
+    did for each symbol. Once the sums exist, the other screening jobs use them too.
+    """
+    rule, batches = Rule(short, long), price_store(spark, store).batch_numbers()
+    if not batches:
+        raise FileNotFoundError(f"no store at {store}")
+    saved = screen_states(spark, store, short, long)
+    if (through := _through(saved)) < batches[-1]:
+        states = _states(saved, through, store, rule)
+        saved.replace(states.selectExpr("*", f"{batches[-1]} as through"))
+    verdicts = running_screen.verdicts(saved.read(), rule)
+    return verdicts.selectExpr("* except (outcome)", "outcome")
 
 
 def export_candles(spark: SparkSession, watchlist: str, store: str, output: str) -> DataFrame:
     """Screen the watchlist and write the candle-chart series of every hit."""
-    hits = screen.hits(screen.verdicts(_bars_of(read_watchlist(spark, watchlist), store)))
+    hits = _hits(read_watchlist(spark, watchlist), store, STANDARD_RULE)
     bars = _bars_of(materialize(hits.select("symbol")), store)
     return publish(screen.candle_series(bars), output, _BY_SYMBOL)
 
@@ -41,5 +64,32 @@ def export_histories(spark: SparkSession, watchlist: str, store: str, output: st
     return publish(histories, output, _BY_SYMBOL)
 
 
+def _hits(listed: DataFrame, store: str, rule: Rule) -> DataFrame:
+    saved = screen_states(listed.sparkSession, store, rule.short, rule.long)
+    if is_parquet(store) or not (through := _through(saved)):
+        return screen.hits(screen.verdicts(_bars_of(listed, store), rule))
+    states = _states(saved, through, store, rule, listed)
+    return screen.hits(running_screen.verdicts(states, rule)).drop("outcome")
+
+
+def _through(saved: Table) -> int:
+    """The last batch of the price store that the saved states account for."""
+    row = saved.read().select("through").first() if saved.exists() else None
+    return row.through if row else 0
+
+
+def _states(
+    saved: Table, through: int, store: str, rule: Rule, listed: DataFrame | None = None
+) -> DataFrame:
+    """The current states of all symbols, or of the `listed` ones."""
+    if not through:
+        return running_screen.from_histories(read_bars(saved.spark, store), rule)
+    states, changes = saved.read(), price_store(saved.spark, store).read_traced(listed, through)
+    if listed is not None:
+        states, changes = watched(states, listed), watched(changes, listed)
+    changes = changes.selectExpr("*", "origin_mode <> 'append' as is_revision")
+    return running_screen.advance(states, changes, lambda stale: _bars_of(stale, store), rule)
+
+
 def _bars_of(listed: DataFrame, store: str) -> DataFrame:
     return watched(read_bars(listed.sparkSession, store, symbols_of=listed), listed)

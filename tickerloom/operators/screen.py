@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import TICKS_PER_UNIT
 from tickerloom.operators.candles import direction
-from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import scan_in_order, so_far
 from tickerloom.schemas import PRICES
 
@@ -150,7 +149,9 @@ def measure_bars(
     ).withColumns(trends)
 
 
-def _measure_last_bars(numbered: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
+def _measure_last_bars(
+    numbered: DataFrame, keys: Sequence[str], rule: Rule, earlier_trend: str
+) -> DataFrame:
     """What `measure_bars` gives for each history's last bar, as one aggregate."""
     short, long = rule.short, rule.long
 
@@ -163,20 +164,21 @@ def _measure_last_bars(numbered: DataFrame, keys: Sequence[str], rule: Rule) ->
     weight = f"({final} - {first} + 1) * ({final} + {first} - {short} - n_rows)"
     recent = ", ".join(last(short, skipped) for skipped in range(DIP_LOOKBACK))
     return numbered.groupBy(*keys).agg(
-        F.expr("count(*) as bar_no"),
+        F.expr("max(n_rows) as bar_no"),
         F.expr("max(trade_date) as trade_date"),
         F.expr("max(if(bar_no = n_rows, close_price, null)) as close_price"),
         F.expr(f"{last(short)} as sum{short}"),
         F.expr(f"{last(long)} as sum{long}"),
         F.expr(f"least({recent}) as lowest{short}"),
-        F.expr(f"sum(cast(ticks * {weight} as {_WIDE})) as trend{short}"),
+        F.expr(f"sum(cast(ticks * {weight} as {_WIDE})) + {earlier_trend} as trend{short}"),
     )
 
 
-def _numbered(bars: DataFrame, rule: Rule, **totals: Column) -> DataFrame:
+def number_bars(bars: DataFrame, rule: Rule) -> DataFrame:
+    """Add each bar's `bar_no` among its symbol's `n_rows`, and its close in `ticks`."""
     longest, ticks = _profile(bars, rule.long + DIP_LOOKBACK)
     return scan_in_order(
-        bars, ["symbol"], BAR_ORDER, number_as="bar_no", totals=totals, largest_group=longest
+        bars, ["symbol"], BAR_ORDER, number_as="bar_no", largest_group=longest
     ).withColumn("ticks", ticks)
 
 
@@ -233,28 +235,17 @@ def first_of_each_run(breakouts: DataFrame) -> DataFrame:
 
 def verdicts(bars: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """Each symbol's last bar, however old, with its averages, slope and the result of each test."""
-    return _judge(_numbered(bars, rule), ["symbol"], rule)
+    return judge(number_bars(bars, rule), ["symbol"], rule)
 
 
-def verdicts_before_and_after(
-    bars: DataFrame, is_new: Column, rule: Rule = STANDARD_RULE
+def judge(
+    numbered: DataFrame, keys: Sequence[str], rule: Rule, earlier_trend: str = "0"
 ) -> DataFrame:
-    """The `verdicts` without the new bars and with them (`is_after`), from a single sort."""
-    bars = bars.withColumn("is_new", is_new)
-    added = bars.where("is_new").groupBy("symbol").agg(F.expr("count(*) as n_new"))
-    numbered = _numbered(
-        lookup(bars, added, ["symbol"], "left"), rule, new_so_far=F.col("is_new").cast("int")
-    )
-    eras = """inline(array(
-        struct(true as is_after, bar_no, n_rows),
-        struct(false as is_after, int(bar_no - new_so_far) as bar_no,
-               n_rows - coalesce(n_new, 0) as n_rows)))"""
-    both = numbered.selectExpr("symbol", "trade_date", "close_price", "ticks", "is_new", eras)
-    return _judge(both.where("is_after or not is_new"), ["symbol", "is_after"], rule)
+    """The verdict on each history in `number_bars`.
 
-
-def _judge(numbered: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
-    return _measure_last_bars(numbered, keys, rule).select(
+    The latest bars are enough if the aggregate `earlier_trend` gives the others' part of the trend.
+    """
+    return _measure_last_bars(numbered, keys, rule, earlier_trend).select(
         *keys,
         F.expr("bar_no as n_bars"),
         "trade_date",

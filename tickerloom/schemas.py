@@ -16,6 +16,9 @@ TRADE_COLUMNS = ("symbol", "trade_date", "broker", "price", "buy", "sell")
 # prices, whatever its date and volume.
 BAR_KEY = ("symbol", *PRICES)
 
+# What tells one landed snapshot from another, even across feeds that reuse ids.
+LANDED_FILE = ("file_id", "landed_at")
+
 # Of two copies of a page, the greater by these columns is the later one.
 PAGE_VERSION = ("fetched_at", "page_id")
 

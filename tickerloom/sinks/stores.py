@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
+from tickerloom.operators.joins import lookup
 from tickerloom.settings import BROKER_BUCKETS, MAX_LIVE_BATCHES, SYMBOL_BUCKETS
 from tickerloom.sinks.table import Table
 from tickerloom.sources.tables import is_parquet
@@ -68,6 +69,29 @@ def response_log(spark: SparkSession, archive: str) -> Table:
     return _store(spark, f"{archive}/responses", schema, sort_by=("trade_date",))
 
 
+def screen_states(spark: SparkSession, store: str, short: int, long: int) -> Table:
+    """A price store's running sums and latest bars per symbol, `through` one of its batches."""
+    return Table(spark, f"{store}/screen/{short}-{long}", sort_by=("symbol",))
+
+
+def withdrawn_files(spark: SparkSession, store: str) -> Table:
+    """The snapshots that were taken back out of a price store."""
+    schema = (
+        "file_id bigint, landed_at timestamp, board string, trade_date date, "
+        "true_date date, original_id bigint"
+    )
+    return _store(spark, f"{store}/withdrawn", schema)
+
+
+def not_withdrawn(files: DataFrame, store: str) -> DataFrame:
+    """Those snapshot `files` that the price store may still take."""
+    withdrawn = withdrawn_files(files.sparkSession, store)
+    if not withdrawn.exists():
+        return files
+    keys = withdrawn.read().select(*schemas.LANDED_FILE)
+    return lookup(files, keys, schemas.LANDED_FILE, "left_anti")
+
+
 STORES = {"prices": price_store, "brokers": broker_store}
 
 
