@@ -46,6 +46,7 @@ def build(seed):
     for name, rows in numbered.items():
         rng.shuffle(rows)
         tables[name] = [(number, *row) for number, row in enumerate(rows, 1)]
+    tables["quote_files"] += _replays(rng, tables["quote_files"])
     return tables
 
 
@@ -155,6 +156,15 @@ def _quote_files(rng, bars):
     ]
 
 
+def _replays(rng, files):
+    """Copies of snapshots that land at the same time or later, mostly under other dates."""
+    days = [DAYS[20], DAYS[-10], *NEW_DAYS]
+    return [
+        (number, board, f"trading_{rng.choice(days)}", landed + timedelta(rng.randrange(2)), body)
+        for number, (_, board, _, landed, body) in enumerate(files[:10] * 2, len(files) + 1)
+    ]
+
+
 def _responses(rng, bars):
     good = "{:%a, %d %b %Y} 21:00:00 GMT"
     bad = ["", "{}", "Fri, 31 Apr 2024 21:00:00 GMT", "{:%a, %d %b %Y} 25:00:00 GMT", good + " "]

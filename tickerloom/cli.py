@@ -14,6 +14,7 @@ from tickerloom.jobs import (
     evening,
     exports,
     financials,
+    imports,
     listings,
     maintenance,
     quotes,
@@ -21,6 +22,7 @@ from tickerloom.jobs import (
     statements,
     summaries,
     training,
+    withdrawals,
 )
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.sinks.table import publish
@@ -44,6 +46,8 @@ JOBS = {
     "retrieve-snapshot": quotes.retrieve_snapshot,
     "load-quotes": quotes.load_quotes,
     "merge-quotes-by-date": quotes.merge_quotes_by_date,
+    "withdraw-misdated": withdrawals.withdraw_misdated,
+    "update-screen": screening.update_screen,
     "screen": screening.screen_watchlist,
     "export-candles": screening.export_candles,
     "export-histories": screening.export_histories,
@@ -75,6 +79,7 @@ JOBS = {
     "stream-statement-ratios": ratios.track_statement_ratios,
     "stream-feed-matches": matching.match_feeds,
     "adopt-history": maintenance.adopt_history,
+    "import-dump": imports.import_dump,
     "export": exports.export_store,
     "compact": maintenance.compact_table,
     "rewrite": maintenance.rewrite_table,
@@ -93,6 +98,7 @@ _OPTION_HELP = {
     "as_of": "the day on which the question is asked",
     "bars": "a Parquet folder in which daily bars land",
     "cutoff": "the first day that is held out from training",
+    "dump": "a SQL text dump: one file or a folder of its parts",
     "existing": "the Parquet table to start from",
     "held_out": "latest months kept back as a test; 0 forecasts the future",
     "hits": "where to write the symbols that pass",

@@ -15,6 +15,7 @@ from tickerloom.sinks.ledger import handle_new
 from tickerloom.sinks.quarantine import quarantine
 from tickerloom.sinks.stores import (
     dated_price_store,
+    not_withdrawn,
     price_store,
     read_bars,
     response_log,
@@ -95,8 +96,11 @@ def add_snapshots(
     source: str = "quote_file",
     run_id: str | None = None,
 ) -> None:
-    """Quarantine what is bad in `files` and append their new bars to `prices`."""
-    with cached(snapshot_lines(files)) as lines:
+    """Quarantine what is bad in `files` and append their new bars to `prices`.
+
+    Files that were withdrawn from the store are skipped.
+    """
+    with cached(snapshot_lines(not_withdrawn(files, prices.location))) as lines:
         quarantine(lines, prices.location, "file_id", source)
         quotes = accepted_quotes(lines)
         added = quote_loads.new_bars(quotes, prices.read(symbols_of=quotes), order)

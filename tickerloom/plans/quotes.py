@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs import evening, quotes
+from tickerloom.jobs import evening, quotes, screening, withdrawals
 from tickerloom.operators import quote_loads
 from tickerloom.operators.joins import lookup
 from tickerloom.schemas import BAR_COLUMNS
@@ -75,6 +75,21 @@ def upsert_bars_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def withdraw_misdated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that leave and enter the loaded store when misdated snapshots are withdrawn."""
+    snapshots, store = table_path(data_dir, "quote_files"), _new_store(spark, data_dir)
+    quotes.load_quotes(spark, snapshots, store)
+    return withdrawals.withdraw_misdated(spark, snapshots, store)
+
+
+def incremental_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's verdict after the load, from running sums, and whether it took its history."""
+    store = _new_store(spark, data_dir)
+    screening.update_screen(spark, store)
+    quotes.load_quotes(spark, table_path(data_dir, "quote_files"), store)
+    return screening.update_screen(spark, store)
+
+
 def daily_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the evening run adds for each watchlist symbol, and its verdict before and after."""
     return evening.daily_close(

@@ -134,6 +134,32 @@ SELECT *, 'kept' FROM (FROM latest INTERSECT FROM stored)
 UNION ALL
 SELECT *, 'kept' FROM stored ANTI JOIN latest USING (symbol, trade_date)"""
 
+WITHDRAW_MISDATED_SNAPSHOTS = f"""
+WITH rightly_dated AS (
+    SELECT file_id, file_name, landed_at, body FROM {_files("quote_files")}
+    WHERE isodow(trade_date) <= 5 AND elements IS NOT NULL
+    QUALIFY trade_date = first(trade_date) OVER (
+        PARTITION BY board, body ORDER BY landed_at, file_id)
+), old AS {_added()}, new AS {_added("rightly_dated")}
+SELECT 'removed' AS outcome, * FROM (FROM old EXCEPT FROM new)
+UNION ALL
+SELECT 'restored', * FROM (FROM new EXCEPT FROM old)"""
+
+INCREMENTAL_SCREEN = f"""
+WITH loaded AS ({LOAD_DAILY_QUOTES}),
+outcomes AS (
+    SELECT symbol, count(file_id) AS n_new,
+        min(trade_date) FILTER (file_id IS NOT NULL) AS earliest,
+        list(trade_date ORDER BY trade_date DESC) FILTER (file_id IS NULL) AS old_dates
+    FROM loaded GROUP BY symbol
+)
+SELECT symbol, CAST(bar_no AS BIGINT) AS n_bars, trade_date, close_price,
+    short_mean AS ma5, long_mean AS ma63, slope, is_above, is_rising, has_dip, passes,
+    CASE WHEN n_new = 0 THEN 'kept'
+         WHEN n_new > 63 OR (len(old_dates) > 63 AND earliest <= old_dates[63]) THEN 'rebuilt'
+         ELSE 'extended' END AS outcome
+FROM {screened("loaded")} JOIN outcomes USING (symbol) WHERE is_last"""
+
 DAILY_CLOSE_RUN = f"""
 WITH snapshots AS (
     SELECT response_id AS file_id, file_name, fetched_at AS landed_at, body FROM {_ARCHIVED}
