@@ -1,12 +1,13 @@
 """The abusive sentences in this file are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 from tickerloom.llm.scratch import session_settings
-from tickerloom.llm.toxicity import ClauseReader, ToxicityModel, drop_toxic, fit
+from tickerloom.llm.toxicity import ENGLISH_CUES, ClauseReader, ToxicityModel, drop_toxic, fit
 from tickerloom.llm.transducers import ABUSE, INSULT, OTHER, PERSON, Arc, Transducer
 
 LABELS = "doc_id long, toxic int"
@@ -15,12 +16,17 @@ TOXIC = [
     "I will kill you!",
     "He said nothing. You stupid loser.",
     "It is not raining but you’re a moron",
+    "No, you are an idiot.",
+    "No, I will kill you.",
+    "I will kill all of you.",
+    "That was stupid, you idiot.",
 ]
 CLEAN = [
     "You are not an idiot.",
     'She said "you are an idiot" and was sent out.',
     "He shouted that he will kill you.",
     "I will never hurt you.",
+    "I will not hurt any single one of you.",
     "I will kill the process for you.",
     "That was a stupid mistake.",
     "An oxymoron, idiotically long.",
@@ -37,6 +43,35 @@ def test_context_changes_the_weight_of_the_same_word():
     assert evidence("you. idiot") == evidence("idiot")
 
 
+def plain_score(words):
+    """The grammar's rules as searches backwards from each word, with no machine."""
+    letters = dict(zip(ENGLISH_CUES, "PQTC,WVNR'"))
+    cues = {word: letters[cue] for cue, listed in ENGLISH_CUES.items() for word in listed.split()}
+    clause = "".join("I" if word == "idiot" else cues.get(word, "o") for word in words)
+    total = 0
+    for at, letter in enumerate(clause):
+        before, weight = clause[:at], 0
+        if letter == "I":
+            is_aimed = re.search("P([^PI]{0,3}I)*[^PI]{0,3}$", before.replace(",", ""))
+            weight = 2.7 if is_aimed else 0.9
+        elif letter == "P":
+            weight = 4 * bool(re.search("W([^WV]{0,3}V+P)+$", clause[: at + 1].replace("Q", "")))
+        if re.search("N[^,]{0,3}$", before.replace("Q", "")):
+            weight *= 0.05
+        if before.count("'") % 2 or "R" in before.rpartition("'")[2]:
+            weight *= 0.1
+        total += weight
+    return total
+
+
+def test_the_composed_machine_agrees_with_a_plain_scorer():
+    rng, reader = random.Random(1), ClauseReader(ToxicityModel())
+    vocabulary = 'you you all , will will kill kill not said " idiot idiot ka ka ka'.split()
+    for _ in range(5000):
+        words = rng.choices(vocabulary, k=rng.randrange(14))
+        assert sum(reader.clause_scores(" ".join(words))) == pytest.approx(plain_score(words))
+
+
 def test_composition_chains_outputs_and_multiplies_weights():
     def every_second(odd, symbol):
         return Arc(not odd, INSULT if odd and symbol == PERSON else OTHER, 2)

@@ -16,7 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,10 @@ from tickerloom.llm.shingles import shingle_hashes
 # Everyday English words for each symbol of the grammar.
 ENGLISH_CUES = {
     transducers.PERSON: "you your you're yourself yourselves u ur him her them he's she's they're",
+    transducers.QUANTIFIER: "all each every both any some one single last of",
+    transducers.THING: "it that this these those",
+    transducers.COPULA: "is was are were seems sounds looks",
+    transducers.PAUSE: ", : – —",
     transducers.INTENT: "will i'll we'll gonna going should must want wanna go let's",
     transducers.VIOLENCE: "kill murder shoot stab strangle lynch torture punch hurt destroy",
     transducers.NEGATION: "not no never nobody isn't aren't wasn't don't doesn't won't wouldn't",
@@ -40,7 +44,7 @@ ENGLISH_INSULTS = dict.fromkeys(
 )
 
 _WORD = re.compile(r"\w+(?:'\w+)*")
-_TOKEN = re.compile(rf"{_WORD.pattern}|[^\w\s,]")
+_TOKEN = re.compile(rf"{_WORD.pattern}|[^\w\s]")
 _CLAUSE_END = re.compile(r"[.!?;\n]|\bbut\b")
 # A term of the lexicon is a word, or a stem of one of these lengths followed by this mark.
 _STEM_LENGTHS, _STEM_MARK = range(3, 9), "*"
@@ -90,7 +94,10 @@ class ToxicityModel:
         return clause_evidence(text_bytes())
 
     def score(self) -> Column:
-        """The probability that `text` is toxic."""
+        """The probability that `text` is toxic.
+
+        A text of any length is read whole, and must fit in a task at up to ten times its size.
+        """
         logit = self.bias + self.slope * F.log1p(self.evidence()) + self.length_slope * _length()
         return 1 / (1 + F.exp(-logit))
 
@@ -133,16 +140,15 @@ def fit(
     labels: DataFrame,
     prior: ToxicityModel = ToxicityModel(),
     max_examples: int = 200_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Adapt `prior` to the `text` of those `docs` that `labels` mark as `toxic` (1) or not (0).
 
     It learns from at most `max_examples` labelled ids, chosen by hash, which bounds what is
-    broadcast and what is gathered for the fit. All their terms are counted, and the `max_terms`
-    that lean most to the toxic side compete for the lexicon. How the rows are partitioned does not
-    matter. Copies count once, or else every word of a much copied text would seem to be an insult.
-    Null labels and ids are ignored, and an id with both labels is toxic. Without examples of both
-    kinds the prior is returned.
+    broadcast and what is gathered for the fit. All their terms are counted, and all that lean to
+    the toxic side compete for the lexicon. How the rows are partitioned does not matter. Copies
+    count once, or else every word of a much copied text would seem to be an insult. Null labels and
+    ids are ignored, and an id with both labels is toxic. Without examples of both kinds the prior
+    is returned.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
@@ -164,7 +170,7 @@ def fit(
 
     examples = texts.join(F.broadcast(originals), "doc_id")
     toxic_share = counts[True] / sum(counts.values())
-    learned = _weigh_terms(_leaning_terms(examples, toxic_share, max_terms), toxic_share)
+    learned = _weigh_terms(save(_leaning_terms(examples, toxic_share), "terms"), toxic_share)
     model = replace(prior, lexicon={**prior.lexicon, **learned})
     scored = examples.groupBy("doc_id", "toxic").agg(
         F.max(F.log1p(model.evidence())).alias("evidence"), F.max(_length()).alias("length")
@@ -200,7 +206,7 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:length] + _STEM_MARK for length in _STEM_LENGTHS if length < len(word))]
 
 
-def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
+def _leaning_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
     """Each `term` that leans to toxic examples, with their ids and its number of `clean` ones."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,9 +233,6 @@ def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> p
         )
         .where((share > (1 + 2 * toxic_share) / 3) & (leaning >= _LEAST_LEANING))
         .where(~F.col("term").endswith(_STEM_MARK) | (F.col("forms") >= _LEAST_FORMS))
-        .orderBy(leaning.desc(), "term")
-        .limit(max_terms)
-        .toArrow()
     )
 
 
@@ -269,30 +272,28 @@ def _lists_by(numbers: np.ndarray, values: pa.Array, size: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, values.take(order))
 
 
-def _weigh_terms(terms: pa.Table, toxic_share: float) -> dict[str, float]:
+def _weigh_terms(terms: DataFrame, toxic_share: float) -> dict[str, float]:
     """How far each term lifts the chance of toxicity, from 0 (not at all) to 1 (to certainty).
 
     The terms first compete for the credit of each toxic example, by EM for a noisy-OR model, so one
     that merely keeps company with true insults is explained away and left out. The stem of several
-    insults stays, to stand for forms that have not been seen.
+    insults stays, to stand for forms that have not been seen. A term has at most one row per
+    labelled example, which bounds the windows.
     """
-    if not len(terms):
-        return {}
-    lists = terms["toxic"].combine_chunks()
-    term = pc.list_parent_indices(lists).to_numpy()
-    example = lists.flatten().dictionary_encode().indices.to_numpy()
-    n_toxic = pc.list_value_length(lists).to_numpy()
-    seen = n_toxic + terms["clean"].to_numpy()
-    credit = np.full(len(terms), 0.5)
+    counted = terms.withColumn("seen", F.size("toxic") + F.col("clean"))
+    claims = counted.selectExpr("term", "seen", "explode(toxic) as example", "0.5D as credit")
+    explained = -F.expm1(F.sum(F.log1p(-F.col("credit"))).over(Window.partitionBy("example")))
+    earned = F.sum(F.col("credit") / F.col("explained")).over(Window.partitionBy("term"))
     for _ in range(_EM_STEPS):
-        explained = -np.expm1(np.bincount(example, np.log1p(-credit)[term]))
-        credit = credit * np.bincount(term, 1 / explained[example]) / (seen + 1)
-    weights = (n_toxic / (seen + _DOUBT) - toxic_share) / (1 - toxic_share)
-    credited = terms["term"].filter(credit >= _LEAST_CREDIT).to_pylist()
+        claims = claims.withColumn("explained", explained)
+        claims = claims.withColumn("credit", earned / (F.col("seen") + 1))
+    winners = claims.where(F.col("credit") >= _LEAST_CREDIT).select("term").distinct()
+    credited = [row.term for row in winners.collect()]
     stems = Counter(stem for term in credited for stem in _terms(term)[1:])
     useful = {*credited, *(stem for stem, forms in stems.items() if forms >= _LEAST_FORMS)}
-    found = zip(terms["term"].to_pylist(), weights.tolist())
-    return {term: weight for term, weight in found if term in useful and weight > 0}
+    weight = (F.size("toxic") / (F.col("seen") + _DOUBT) - toxic_share) / (1 - toxic_share)
+    listed = terms.sparkSession.createDataFrame(pa.table({"term": pa.array(useful, pa.string())}))
+    return dict(counted.join(listed, "term").where(weight > 0).select("term", weight).collect())
 
 
 def _calibrate(model: ToxicityModel, scored: pa.Table) -> ToxicityModel:

@@ -3,7 +3,8 @@
 Each word of a clause is first given a symbol. The transducers read symbols, write symbols for the
 next one, and put a weight on every arc. Composition multiplies the weights, and an arc that writes
 `ABUSE` adds its weight to the score of the clause. So "you idiot" outscores "idiot", which
-outscores "not an idiot" and "he said idiot", and "kill" scores only with someone to aim at.
+outscores "that was stupid", "not an idiot" and "he said idiot", and "kill" scores only with someone
+to aim at.
 """
 
 from collections.abc import Callable, Hashable, Iterable
@@ -17,6 +18,10 @@ SYMBOLS = (
     VIOLENCE := "violence",
     INTENT := "intent",
     PERSON := "person",
+    QUANTIFIER := "quantifier",
+    THING := "thing",
+    COPULA := "copula",
+    PAUSE := "pause",
     NEGATION := "negation",
     REPORT := "report",
     QUOTE := "quote",
@@ -76,6 +81,7 @@ class Grammar:
 
     aimed: float = 3.0
     threat: float = 4.0
+    impersonal: float = 0.2
     negated: float = 0.05
     reported: float = 0.1
     reach: int = 4
@@ -85,7 +91,7 @@ class Grammar:
         stages = [
             Transducer.from_rule("direct", self._reported_speech),
             Transducer.from_rule(0, self._negation),
-            Transducer.from_rule(0, self._target),
+            Transducer.from_rule((OTHER, 0), self._target),
             Transducer.from_rule((OTHER, 0), self._threat),
             Transducer.from_rule(0, self._insult),
         ]
@@ -100,22 +106,37 @@ class Grammar:
         return Arc(voice, symbol, 1.0 if voice == "direct" else self.reported)
 
     def _negation(self, words_left: int, symbol: str) -> Arc:
-        """A negation takes the force out of the next few words."""
+        """A negation takes the force out of the next few words, up to a pause."""
         if symbol == NEGATION:
             return Arc(self.reach, OTHER)
+        if symbol == PAUSE:
+            return Arc(0, symbol)
+        if symbol == QUANTIFIER:
+            return Arc(words_left, symbol)
         return Arc(max(words_left - 1, 0), symbol, self.negated if words_left else 1.0)
 
-    def _target(self, words_left: int, symbol: str) -> Arc:
-        """An insult shortly after a person is aimed at them, and so are those that follow it."""
-        if symbol == PERSON:
-            return Arc(self.reach, symbol)
-        if symbol == INSULT and words_left:
-            return Arc(self.reach, symbol, self.aimed)
-        return Arc(max(words_left - 1, 0), symbol)
+    def _target(self, state: tuple[str, int], symbol: str) -> Arc:
+        """An insult shortly after a person is aimed at them, and one after "that is" at a thing.
+
+        The insults that follow it have the same target.
+        """
+        target, words_left = state
+        if symbol == PERSON or (symbol == COPULA and target == THING):
+            return Arc((symbol, self.reach), symbol)
+        if symbol == THING and target == OTHER:
+            return Arc((THING, 1), symbol)
+        if symbol == INSULT and target in (PERSON, COPULA):
+            weight = self.aimed if target == PERSON else self.impersonal
+            return Arc((target, self.reach), symbol, weight)
+        if symbol == PAUSE:
+            return Arc(state if target == PERSON else (OTHER, 0), symbol)
+        return Arc((target, words_left - 1) if words_left > 1 else (OTHER, 0), symbol)
 
     def _threat(self, state: tuple[str, int], symbol: str) -> Arc:
-        """An intent, then violence, then a person."""
+        """An intent, then violence, then a person, as in "will hurt every one of you"."""
         seen, words_left = state
+        if symbol == QUANTIFIER:
+            return Arc(state, OTHER)
         if symbol == INTENT:
             return Arc((INTENT, self.reach), OTHER)
         if symbol == VIOLENCE and seen != OTHER:
