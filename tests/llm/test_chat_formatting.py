@@ -8,10 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import python_steps, table
-from tickerloom.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, gather_turns
+from tickerloom.llm.chat_layouts import (
+    LAYOUTS,
+    Layout,
+    Turn,
+    canonical_turns,
+    gather_turns,
+    join_records,
+)
 from tickerloom.llm.chat_template import audit, format_chats, loss_text, parse_turns
 
 RECORDS = "conv_id long, record string"
+PARTS = "conv_id long, part long, record string"
 CHATS = "conv_id long, turns array<struct<role: string, text: string>>"
 ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -34,10 +42,13 @@ def test_every_layout_gives_the_same_turns(spark):
         "response": {"response": "Hello", "prompt": "Hi", "system": None},
         "instruction": {"instruction": "Hi", "input": "", "output": "Hello"},
         "question": {"question": "Hi", "answer": "Hello"},
+        "prompt only": {"prompt": "Hi"},
+        "instruction only": {"instruction": "Hi"},
+        "completion only": {"completion": "Hello"},
     }
     found = converted(spark, records.values())
     assert [row.layout for row in found] == list(records) == [layout.name for layout in LAYOUTS]
-    assert all(row.turns == EXCHANGE for row in found)
+    assert [row.turns for row in found] == [EXCHANGE] * 8 + [EXCHANGE[:1]] * 2 + [EXCHANGE[1:]]
     assert found[1].paths == ["messages", "messages[].content", "messages[].role"]
     assert found[1].fingerprint == hashlib.sha256("\n".join(found[1].paths).encode()).hexdigest()
 
@@ -58,6 +69,28 @@ def test_a_very_long_turn_is_read_whole(spark):
     assert canonical_turns(records).selectExpr("length(turns[1].text)").head() == (21_000_000,)
 
 
+def test_parts_in_different_layouts_are_joined_in_order(spark):
+    parts = [(None, {"prompt": "z", "response": "a"}), (10, {"completion": "Hello"})]
+    parts += [(2, {"system": "Be brief", "prompt": "Hi"})]
+    rows = [(1, part, json.dumps(record)) for part, record in parts]
+    turns = [("system", "Be brief"), *EXCHANGE, ("user", "z"), ("assistant", "a")]
+    assert join_records(table(spark, rows, PARTS)).collect() == [(1, turns)]
+    with pytest.raises(Exception, match="no layout fits part 3 of conversation 1"):
+        join_records(table(spark, [*rows, (1, 3, "{cut")], PARTS)).collect()
+
+
+def test_a_conversation_too_large_for_one_record_is_refused_there_and_taken_in_parts(spark):
+    def records(n_turns, size):
+        record = f"to_json(named_struct('completion', repeat(string(id % 10), {size}))) as record"
+        return spark.range(n_turns).selectExpr("1L as conv_id", "id as part", record)
+
+    answers = "".join(str(turn % 10) * 1_000_000 for turn in range(140))
+    found = audit(format_chats(join_records(records(140, 1_000_000)))).first()
+    assert (found.n_turns, found.loss_sha256) == (140, hashlib.sha256(answers.encode()).hexdigest())
+    with pytest.raises(Exception, match="too large to parse"):
+        canonical_turns(records(1, 140_000_000)).select("layout").collect()
+
+
 def test_a_layout_can_be_added_unless_it_is_ambiguous(spark):
     asking = Layout("ask", [Turn("user", ["ask.text"])])
     assert converted(spark, [{"ask": {"text": "Hi"}}], [*LAYOUTS, asking])[0].turns == EXCHANGE[:1]

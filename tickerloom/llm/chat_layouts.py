@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 _TURNS = "array<struct<role: string, text: string>>"
 # By default the parser refuses a string of more than 20 million characters.
 _JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+# A variant holds 128 MiB. A record of half that size that fails to parse may simply be too large.
+_SURELY_HELD_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,9 @@ LAYOUTS = (
         "question",
         [_SYSTEM, Turn("user", ["question", "context"]), Turn("assistant", ["answer"])],
     ),
+    Layout("prompt only", [_SYSTEM, Turn("user", ["prompt"])]),
+    Layout("instruction only", [_SYSTEM, Turn("user", ["instruction", "input"])]),
+    Layout("completion only", [Turn("assistant", ["completion"])]),
 )
 
 
@@ -130,10 +135,30 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """For each row its `conv_id`, and the `fingerprint`, `layout` and `turns` of its JSON `record`.
 
     Fields that no layout reads do not count, so metadata does no harm. Null roles and texts become
-    empty. A record that is null, malformed, beyond Spark's 128 MiB for a variant or of an unknown
-    layout keeps its row, with null `layout` and `turns`; its `paths` show what a layout for it
-    would have to read.
+    empty. A record that is null, malformed or of an unknown layout keeps its row, with null
+    `layout` and `turns`; its `paths` show what a layout for it would have to read. A record beyond
+    Spark's 128 MiB for a variant raises an error; give such a conversation to `join_records` in
+    parts.
     """
+    mapped = _mapped(records.select("conv_id", "record"), layouts)
+    return mapped.select("conv_id", "fingerprint", "layout", "turns", "paths")
+
+
+def join_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The `turns` of each `conv_id` whose JSON `record`s each hold the `part` of that number.
+
+    Every record is mapped by itself, as in `canonical_turns`, so the parts may differ in layout and
+    their total is not bound by the size of a variant. They are put in order as in `gather_turns`. A
+    record that no layout fits raises an error, since it would leave a gap in its conversation.
+    """
+    mapped = _mapped(records.select("conv_id", "part", "record"), layouts)
+    complaint = F.format_string("no layout fits part %s of conversation %s", "part", "conv_id")
+    turns = F.posexplode(F.coalesce("turns", F.raise_error(complaint))).alias("place", "said")
+    turn = "struct(part is null, part, place) as turn"
+    return gather_turns(mapped.select("*", turns).selectExpr("conv_id", turn, "said.*"))
+
+
+def _mapped(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     names: dict[str, str] = {}
     for layout in layouts:
         for fingerprint in layout.fingerprints():
@@ -148,13 +173,15 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         mapped = F.concat(*(part.turns(record) for part in layout.parts))
         turns = F.when(F.col("layout") == layout.name, mapped).otherwise(turns)
     fields = F.from_json("record", "map<string, variant>", _JSON_OPTIONS)
+    too_large = F.format_string("a record of conversation %s is too large to parse", "conv_id")
+    unread = F.when(F.octet_length("record") > _SURELY_HELD_BYTES, F.raise_error(too_large))
     read_paths = F.array_join(F.array_intersect(F.lit(known), "paths"), "\n")
     return (
-        records.select("conv_id", F.to_variant_object(fields).alias("record"))
+        records.withColumn("record", F.coalesce(F.to_variant_object(fields), unread))
         .withColumn("paths", F.sort_array(_paths_below(record, None, depth)))
         .withColumn("fingerprint", F.sha2(read_paths, 256))
         .withColumn("layout", _look_up(names, F.col("fingerprint")))
-        .select("conv_id", "fingerprint", "layout", turns.alias("turns"), "paths")
+        .withColumn("turns", turns)
     )
 
 
