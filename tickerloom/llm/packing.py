@@ -9,7 +9,7 @@ shuffled, and a task that is run again makes the same sequences.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -65,7 +65,10 @@ def pack(
 
     An example is the ids of the column named by `prompt`, if any, which bear no loss, then those of
     `text`, then `end_id`. Null counts as empty. Every row is an example of its own, even with a
-    null or repeated `doc_id`. It is cut only if it exceeds a limit by itself.
+    null or repeated `doc_id`. It is cut only if it exceeds a limit by itself, and however long it
+    is, it is tokenized whole and must fit in a task. The copies of a repeated row go to different
+    sequences. Of pieces that suit a sequence equally well, the one that has waited longest is
+    taken; a task reads its examples in the order of a hash of their ids.
 
     `input_ids` are little-endian unsigned 32-bit numbers, padded to the token limit unless there is
     a power of two of them. A segment tells its `doc_id`, its `start` among that example's
@@ -141,6 +144,8 @@ class _Pool:
         self.pieces: dict[int, Piece] = {}
         self._capacity = np.array(limits, float)
         self._vacant = list(range(size))
+        self._tickets = count()
+        self._arrivals, self._contents = np.zeros((2, size), np.int64)
         # A vacant slot demands more than any bin has.
         self._demands = np.tile(self._capacity[:, None] + 1, size)
 
@@ -148,12 +153,16 @@ class _Pool:
         slot = self._vacant.pop()
         self.pieces[slot] = piece
         self._demands[:, slot] = piece.length, 1, piece.loss_tokens
+        self._arrivals[slot], self._contents[slot] = next(self._tickets), hash(piece)
 
     def take_bin(self) -> list[Piece]:
-        room, taken = self._capacity.copy(), []
-        while (fits := (self._demands <= room[:, None]).all(axis=0)).any():
+        room, taken, slots = self._capacity.copy(), [], np.arange(len(self._contents))
+        while len(slots := slots[(self._demands.take(slots, 1) <= room[:, None]).all(axis=0)]):
             # Both vectors count as shares of the capacity, so that no dimension's unit matters.
-            slot = int(((room / self._capacity**2) @ self._demands * fits).argmax())
+            scores = (room / self._capacity**2) @ self._demands.take(slots, 1)
+            tied = slots[scores == scores.max()]
+            slot = int(tied[self._arrivals[tied].argmin()])
+            slots = slots[self._contents[slots] != self._contents[slot]]
             room -= self._demands[:, slot]
             taken.append(self.pieces.pop(slot))
             self._demands[:, slot] = self._capacity + 1

@@ -147,7 +147,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = packing.list_pieces(pack_documents(read_documents(spark, data_dir)))
+    pieces = packing.list_pieces(pack_documents(read_table(spark, data_dir, "documents")))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
