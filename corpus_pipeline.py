@@ -29,9 +29,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id; one without words is taken once."""
+    """Take each document up to three times, under its own id; one without words is taken once.
+
+    All documents of a source have the same rate, so that the mix does not favour any length.
+    """
     weights = mixing.cycle_weights(docs, queries.SOURCE_WEIGHTS)
-    return mixing.take_copies(mixing.plan_copies(docs, weights, word_count()))
+    return mixing.take_copies(mixing.plan_copies(docs, weights, word_count(), per_token=True))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
