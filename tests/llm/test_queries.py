@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm import test_repeated_spans
+from tests.llm import test_embedding_dedup, test_repeated_spans
 from tests.llm.corpus import ODD_ROWS, bag, table
 from tests.llm.test_secret_scan import by_shape
 from tests.llm.test_token_counts import library
-from tickerloom.llm import queries, queries_sql
+from tests.llm.test_toxicity import CLEAN, TOXIC
+from tickerloom.llm import queries, queries_sql, toxicity
 from tickerloom.llm.scratch import save
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -70,6 +71,25 @@ def test_document_secrets(spark, sample_dir, texts):
     assert bag(queries.document_secrets(spark, sample_dir).drop("weakest_bits")) == bag(expected)
 
 
+def test_planted_secrets_are_listed(spark, tmp_path):
+    # Both credentials are made up for the test.
+    rows = [(1, "token=abc123 and my password is r8Kq#0zVm!2x."), (2, "the password is required.")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_secrets(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
+    assert sorted(found.collect()) == [(1, 1, "assign:6:12,strong:32:44"), (2, 0, "")]
+
+
+def test_planted_near_vectors_are_linked(spark, sample_dir, tmp_path):
+    given = np.array(pq.read_table(f"{sample_dir}/embeddings.parquet")["embedding"].to_pylist())
+    rng = np.random.default_rng(1)
+    planted = (test_embedding_dedup.turned(rng, given[:20], cosine) for cosine in (0.99, 0.94))
+    vectors = np.vstack([given, *planted])
+    rows = table(spark, list(enumerate(vectors.tolist())), test_embedding_dedup.VECTORS)
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_vectors(spark, str(tmp_path))
+    assert bag(found) == bag(test_embedding_dedup.brute_force(vectors))
+
+
 def test_source_mix(spark, sample_dir, texts):
     mix = queries.source_mix(spark, sample_dir).toPandas()
     sizes = {name: len(text.encode().split()) for name, text in texts.items()}
@@ -89,6 +109,20 @@ def test_toxicity_on_held_out_labels(spark, large_dir):
     assert counts[1, 1] >= 0.95 * (counts[1, 1] + counts[0, 1])
 
 
+def test_the_grammar_decides_under_the_fitted_model(spark, large_dir):
+    sentences = table(spark, list(enumerate(TOXIC + CLEAN)))
+    kept = toxicity.drop_toxic(sentences, queries.toxicity_model(spark, large_dir))
+    assert sorted(row.text for row in kept.collect()) == sorted(CLEAN)
+
+
+def test_the_mix_keeps_long_documents_at_their_source_s_rate(spark, sample_dir):
+    lengths = {"a": [10] * 400 + [1000] * 40, "b": [1000] * 31}
+    rows = [(None, "word " * n, None, name, n) for name, found in lengths.items() for n in found]
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, rows, COLUMNS), sample_dir)
+    kept = bag(mixed.where("source = 'a'").select("n_chars"))
+    assert [kept[10,] / 400, kept[1000,] / 40] == pytest.approx([25 / 44] * 2, abs=0.08)
+
+
 def test_packed_pieces(spark, sample_dir, texts):
     encode = library(queries.PACKING_TOKENIZER)
     ids = {name: np.array([*encode(text), 1], "<u4") for name, text in texts.items()}
@@ -105,6 +139,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     # The texts, the insult among them, are made up for the test.
     story = " ".join(f"word{i}" for i in range(200))
     planted = [(1, story), (2, story + " "), (3, story + " more"), (4, "You stupid idiot.")]
+    planted += [(5, f"{story}. " * 1000 + "You stupid idiot. " * 50)]
     rows = [(name, text, None, "web", None) for name, text in planted * 2]
     docs = table(spark, rows + [(*row, None, None, None) for row in ODD_ROWS], COLUMNS)
     columns, left = docs.dtypes, {}

@@ -57,7 +57,8 @@ def plan_copies(
     which gives all documents of a source the same rate.
 
     A row of null or zero `size` costs nothing and keeps one copy. Repeated rows are separate
-    documents. `doc_id` only breaks ties among documents of one source and size, and may be null.
+    documents. `doc_id` only breaks ties among documents of one source and size, and may be null. A
+    very long document is never cut, so its source may miss the target by a part of its size.
     """
     sized = docs.select(
         F.struct("*").alias("row"),

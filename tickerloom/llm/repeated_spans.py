@@ -60,6 +60,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     another row or the same one. Overlaps count, every occurrence goes, and matches never cross
     documents. Spans are maximal, in order, and exclude their end. They may cut a character, so
     `kept` is binary. Null counts as empty. Repeated rows repeat each other, and ids may be null.
+    A text of any length is searched whole. It must fit in a task, with a hash for each byte.
     """
     texts = docs.select(doc_id(), text_bytes()).withColumns(
         {

@@ -29,7 +29,8 @@ def count_tokens(
     By default that changes nothing more, since even white space can change a count. Each distinct
     content that the table at `cache` lacks for this version of the tokenizer is encoded once and
     appended, in one write that is seen whole or not at all. Ids are only passed through, so they
-    may be null or repeated.
+    may be null or repeated. A text of any length is encoded whole, and must fit in a task together
+    with its ids.
     """
     spark, version = docs.sparkSession, tokenizer.version()
     table = Table(spark, cache, _CACHE, compact_after=MAX_LIVE_BATCHES.of(spark))
