@@ -3,10 +3,12 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, bag, prose, table
+from tickerloom.llm import exact_dedup
 from tickerloom.llm.exact_dedup import drop_copies, find_copies
 
 
@@ -43,22 +45,26 @@ def corpus():
 
 
 @pytest.mark.parametrize("digest_bytes", [16, 1], ids=["usual", "colliding digests"])
-def test_groups_match_brute_force(spark, tmp_path, digest_bytes):
+def test_groups_of_a_partitioned_table_match_brute_force(spark, tmp_path, digest_bytes):
     rows, source = corpus(), str(tmp_path / "source")
-    table(spark, rows).write.parquet(source)
+    table(spark, rows).selectExpr("*", "doc_id % 2 as lang").write.parquet(source, None, "lang")
     found = find_copies(spark, source, str(tmp_path / "index"), digest_bytes=digest_bytes)
     assert bag(found.drop("locator")) == bag(brute_force(rows))
 
 
 def test_state_is_on_disk_and_outlives_a_restart(spark, tmp_path):
     source, index = str(tmp_path / "source"), str(tmp_path / "index")
-    seen = []
-    for rows in ([(5, "a b"), (6, "c")], [(7, "a  b"), (4, "c"), (8, "d")], []):
+    seen, fetched = [], []
+    for rows in ([(5, "a b"), (6, "c")], [(7, "a  b"), (4, "c"), (8, "d")], [(9, "c")], []):
         seen += rows
         if rows:
             spark.createDataFrame(rows, DOCUMENTS).coalesce(2).write.parquet(source, mode="append")
-        found = find_copies(spark, source, index, files_per_batch=1)
+        with mock.patch.object(exact_dedup, "_fetch", wraps=exact_dedup._fetch) as fetch:
+            found = find_copies(spark, source, index, files_per_batch=1)
+        fetched.append(fetch.call_args.args[0].count())
         assert bag(found.drop("locator")) == bag(brute_force(seen))
+    # The third call compares its one new hit with one confirmed row.
+    assert fetched == [0, 4, 2, 0]
     assert glob.glob(f"{index}/keepers/checkpoint/state/0/*/*.changelog")
 
 

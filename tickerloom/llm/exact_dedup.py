@@ -4,21 +4,23 @@ Texts are equal when they are identical without their white space; null counts a
 texts the row with the most code points stays, then that with the smallest id (null last), then
 the first by file and position. A repeated row is thus a copy like any other.
 
-    <index>/ledger    a narrow row for each document seen: digest, id, length and locator
-    <index>/keepers   what the keyed state holds for each digest: a count and the best such row
+    <index>/ledger      a narrow row for each document seen: digest, id, length and locator
+    <index>/keepers     what the keyed state holds for each digest: a count and the best such row
+    <index>/confirmed   the rows whose bytes are known to equal those of their digest's other rows
 
 The state lives in RocksDB, has no watermark and so never expires. It holds no text. When a digest
 is hit again, the texts are fetched by their locators and compared in full, so that two different
-texts are never merged even if their digests collide.
+texts are never merged even if their digests collide. A later call compares only its new hits.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickerloom.llm.columns import WHITE_SPACE, doc_id, sha256, whole_text
 from tickerloom.llm.scratch import land, save, session_settings
-from tickerloom.sources.tables import stream_pattern
+from tickerloom.operators.joins import stored_under
+from tickerloom.sinks.table import Table
+from tickerloom.sources.tables import stream_files
 from tickerloom.streaming import runner
 from tickerloom.workspace import scratch_folder
 
@@ -52,7 +54,8 @@ def find_copies(
     Gives one row per input row: `doc_id`, the `keep_id` of the row that stays, `group_size`,
     `kept`, the `text_sha256` of the text without white space, and the row's `locator`. The state
     is keyed by the first `digest_bytes` of that hash, which must stay the same for an index. Files
-    that the index has seen must stay where they are. A stopped run resumes where it was.
+    that the index has seen must stay where they are. A stopped run resumes where it was. A text of
+    any length is hashed and compared whole, and must fit in a task a few times over.
     """
     pace = runner.Pace(files_per_batch)
     schema = spark.read.parquet(source).select("doc_id", "text").schema
@@ -60,7 +63,7 @@ def find_copies(
     ledger = f"{index}/ledger"
     keepers = runner.stream_table(spark, f"{index}/keepers", _KEEPERS, key=["digest"])
 
-    entries = _stream(spark, stream_pattern(source), schema, pace).select(
+    entries = stream_files(spark, source, "parquet", schema, files_per_batch).select(
         doc_id(),
         F.length(whole_text()).alias("length"),
         _locator(),
@@ -69,12 +72,13 @@ def find_copies(
     entries = entries.withColumn("digest", F.substring("sha256", 1, digest_bytes))
     runner.run(entries.writeStream.format("parquet").option("path", f"{ledger}/rows"), ledger, pace)
     with session_settings(spark, _STATE_ON_DISK):
-        state = _elect(_stream(spark, f"{ledger}/rows", _LEDGER, pace), "digest")
-        runner.for_each_batch(state, keepers.upsert, keepers.location, pace)
+        listed = stream_files(spark, f"{ledger}/rows", "parquet", _LEDGER, files_per_batch)
+        runner.for_each_batch(_elect(listed, "digest"), keepers.upsert, keepers.location, pace)
 
     seen = spark.read.schema(_LEDGER).parquet(f"{ledger}/rows")
     judged = seen.join(save(keepers.read(), "keepers"), "digest")
-    return _confirm(save(judged, "judged"), documents).select(
+    confirmed = runner.stream_table(spark, f"{index}/confirmed", f"locator {_LOCATOR}")
+    return _confirm(save(judged, "judged"), documents, confirmed).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
@@ -105,14 +109,6 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _stream(
-    spark: SparkSession, location: str, schema: StructType | str, pace: runner.Pace
-) -> DataFrame:
-    options = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
-    # By default a stream ignores files that are a week older than the newest one it has seen.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(location)
-
-
 def _content() -> Column:
     return F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]", "").alias("content")
 
@@ -134,19 +130,39 @@ def _elect(entries: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.count("*").alias("group_size"), F.min(rank).alias("keeper"))
 
 
-def _confirm(judged: DataFrame, documents: DataFrame) -> DataFrame:
-    """Compare each hit with its keeper, and regroup by content the digests where any differs."""
-    hits = judged.where("group_size > 1")
-    fetched = documents.select("text", _locator()).join(hits, "locator")
-    fetched = save(fetched.select(*judged.columns, _content()), "hits")
-    if fetched.count() != hits.count():
-        raise FileNotFoundError("the index refers to documents that are no longer in the source")
+def _confirm(judged: DataFrame, documents: DataFrame, confirmed: Table) -> DataFrame:
+    """Compare the hits of each digest, and regroup by content the digests where any differ.
 
-    originals = fetched.where(_is_keeper()).selectExpr("digest", "content as original")
-    differing = fetched.join(originals.hint("merge"), "digest").where("content <> original")
-    collided = save(differing.select("digest"), "collisions").distinct()
-    if collided.isEmpty():
+    One confirmed row stands in for all those of its digest.
+    """
+    new = wanted = judged.where("group_size > 1")
+    if confirmed.exists():
+        old = wanted.join(confirmed.read(), "locator", "left_semi")
+        new = save(wanted.join(confirmed.read(), "locator", "left_anti"), "new-hits")
+        witnesses = old.groupBy("digest").agg(F.min("locator").alias("locator"))
+        wanted = witnesses.join(new.select("digest").distinct(), "digest")
+        wanted = save(wanted.union(new.select(*wanted.columns)), "wanted-hits")
+
+    compared = _fetch(wanted, documents).groupBy("digest").agg(
+        F.expr("count(*) as n"), F.expr("min(content) <> max(content) as differs")
+    )
+    compared = save(compared, "compared")
+    n_fetched, any_differs = compared.selectExpr("zeroifnull(sum(n))", "any(differs)").first()
+    if n_fetched != wanted.count():
+        raise FileNotFoundError("the index refers to documents that are no longer in the source")
+    if not any_differs:
+        confirmed.append(new.select("locator"))
         return judged
-    mixed = fetched.join(collided, "digest", "left_semi").drop("group_size", "keeper")
+
+    collided = compared.where("differs").select("digest")
+    confirmed.append(new.join(collided, "digest", "left_anti").select("locator"))
+    mixed = save(judged.join(collided, "digest").drop("group_size", "keeper"), "collisions")
+    mixed = save(_fetch(mixed, documents), "collided-texts")
     regrouped = mixed.join(save(_elect(mixed, "content"), "regrouped").hint("merge"), "content")
     return judged.join(collided, "digest", "left_anti").unionByName(regrouped.drop("content"))
+
+
+def _fetch(entries: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the `content` at each entry's locator. Other texts are left behind at the scan."""
+    located = stored_under(entries, documents.select("text", _locator()), ["locator"])
+    return located.select("locator", _content()).join(entries, "locator")
