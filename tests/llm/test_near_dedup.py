@@ -1,12 +1,15 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, edited, prose, smallest_reachable, table
+from tickerloom.llm import near_dedup
 from tickerloom.llm.components import connected_components, first_reachable
 from tickerloom.llm.near_dedup import MinHash, drop_near_copies, find_near_copies
+from tickerloom.llm.prefix_filter import prefixes
 from tickerloom.llm.shingles import CirculantMinHash, shingle_hashes
 
 
@@ -58,6 +61,33 @@ def test_components_match_brute_force(spark, method):
     assert bag(find_near_copies(table(spark, rows), method)) == bag(brute_force(rows, method.words))
 
 
+def test_pages_that_share_a_template_are_not_all_compared(spark):
+    rng = random.Random(1)
+    template = prose(rng, 75)
+    tails = [" ".join(f"own{page}x{n}" for n in range(15)) for page in range(600)]
+    tails += [edited(rng, tail, rng.randrange(3, 9)) for tail in tails[:100]]
+    rows = list(enumerate(f"{template} {tail}" for tail in tails))
+    with mock.patch.object(near_dedup, "_confirm", wraps=near_dedup._confirm) as confirm:
+        found = bag(find_near_copies(table(spark, rows), MinHash(words=2, tile_rows=20)))
+    assert found == bag(brute_force(rows, 2))
+    assert 30 < sum(not kept for *_, kept in found) < 100
+    # Whole grids would take each text to over 300 tiles.
+    assert confirm.call_args.args[0].count() < 3 * len(rows)
+
+
+def test_similar_sets_share_a_shingle_that_leads_in_one_of_them(spark):
+    rng = random.Random(2)
+    sets = [set(rng.sample(range(14), rng.randint(1, 14))) for _ in range(200)]
+    nodes = [(node, " ".join(map(str, words)).encode()) for node, words in enumerate(sets)]
+    nodes = spark.createDataFrame(nodes, "node long, text binary")
+    early = [{} for _ in sets]
+    for node, shingle, leads in prefixes(nodes, 1, MinHash().exact_threshold).collect():
+        early[node][shingle] = leads
+    for (a, one), (b, other) in combinations(zip(sets, early), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            assert any(one[shingle] or other[shingle] for shingle in one.keys() & other.keys())
+
+
 def test_the_filter_keeps_one_whole_row_of_each_group(spark):
     text = prose(random.Random(1), 100)
     docs = table(spark, [(2, text), (1, text + " more"), (3, "other"), *ODD_ROWS])

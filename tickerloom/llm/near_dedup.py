@@ -10,6 +10,9 @@ only a spanning forest of the confirmed links leaves a tile:
    a group of near copies of any size in linear time.
 2. A bucket is still open if its nodes are neither all connected nor were all in one tile. There,
    the nodes outside the largest connected part are compared with all others, in a grid of tiles.
+3. A grid with several rows grows with the square of its bucket, as it does for pages that share a
+   template. Such a bucket is cut up by `prefix_filter`, which loses no link, wherever the grids of
+   its parts take less work. Buckets with the same members are compared once.
 """
 
 import math
@@ -26,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm.columns import doc_id, sha256, text_bytes
 from tickerloom.llm.components import first_reachable, with_components
+from tickerloom.llm.prefix_filter import prefixes
 from tickerloom.llm.scratch import save
 from tickerloom.llm.shingles import CirculantMinHash, overlaps, shingle_hashes
 
@@ -69,6 +73,11 @@ class MinHash:
         miss_in_band = max(1 - self.threshold**self.band_rows, self.miss_rate)
         return math.ceil(math.log(self.miss_rate) / math.log(miss_in_band))
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the decimal number that it was written as."""
+        return Fraction(str(self.threshold))
+
     def lanes(self, weight: Column) -> Column:
         """Into how many sides of a tile nodes of this total weight are dealt."""
         return F.ceil(weight / self.tile_bytes)
@@ -84,7 +93,8 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     The component is the smallest id that links lead to, and the document with that id is kept. A
     text that is null or has no words is linked with nothing, and so is a row without an id. Rows
-    with the same id count as one document that has the links of all their texts.
+    with the same id count as one document that has the links of all their texts. A text of any
+    length is compared whole, and takes about 100 bytes a word in the tasks that hold it.
     """
     texts = docs.select(doc_id(), sha256(text_bytes()).alias("digest"), text_bytes())
     signed = save(_sign(texts, method), "signatures")
@@ -102,7 +112,7 @@ def find_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     candidates = save(fetched.drop("digest"), "candidate-texts")
 
     in_families = save(_confirm(_family_tiles(candidates, method), method), "family-links")
-    grid = save(_open_bucket_tiles(members, in_families, method), "grid")
+    grid = save(_open_bucket_tiles(members, in_families, candidates, method), "grid")
     in_buckets = _confirm(grid.join(candidates, "node"), method)
 
     copies = linkable.join(nodes, "digest").select("doc_id", "first_id")
@@ -165,29 +175,75 @@ def _family_tiles(candidates: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _open_bucket_tiles(members: DataFrame, confirmed: DataFrame, method: MinHash) -> DataFrame:
-    """The grid of each open bucket: a row per lane of outsiders, a column per lane of all nodes."""
+def _open_bucket_tiles(
+    members: DataFrame, confirmed: DataFrame, candidates: DataFrame, method: MinHash
+) -> DataFrame:
+    """The tiles of each open bucket, or of its parts if those cost less."""
     labels = confirmed.groupBy("node", "weight").agg(
         F.expr("min(label) as label"), F.expr("min(tile) as tile")
     )
-    labelled = save(members.drop("first_node").join(labels, "node"), "labelled-buckets")
-    parts = labelled.groupBy("bucket", "label").agg(
-        F.expr("sum(weight) as weight"), F.expr("min(tile) as low"), F.expr("max(tile) as high")
+    whole = members.selectExpr("node", "bucket", "bucket as whole", "true as leads")
+    labelled = save(whole.join(labels, "node"), "labelled-buckets")
+    grids = save(_open_grids(labelled, method), "open-buckets")
+
+    crowded = grids.where("n_rows > 1")
+    if not crowded.isEmpty():
+        crowd = save(labelled.join(crowded, "bucket", "left_semi").drop("leads"), "crowd")
+        texts = candidates.join(crowd.select("node").distinct(), "node")
+        parts = crowd.join(prefixes(texts, method.words, method.exact_threshold), "node")
+        parts = parts.withColumn("bucket", F.xxhash64("whole", "shingle")).drop("shingle")
+        parts = save(parts, "bucket-parts")
+        part_grids = save(_open_grids(parts, method), "open-parts")
+        costs = part_grids.groupBy("whole").agg(F.expr("sum(cost) as cost_of_parts"))
+        cut = crowded.join(costs, "whole", "left").where("zeroifnull(cost_of_parts) < cost")
+        cut = save(cut.select("whole"), "cut-buckets")
+        grids = grids.join(cut, "whole", "left_anti").unionByName(part_grids.join(cut, "whole"))
+        labelled = labelled.unionByName(parts)
+
+    distinct = grids.dropDuplicates(["members"]).drop("whole", "members", "cost")
+    return _grid_tiles(labelled, save(distinct, "grids"))
+
+
+def _open_grids(labelled: DataFrame, method: MinHash) -> DataFrame:
+    """The shape and `cost` of each open bucket's grid, whose columns hold all its nodes.
+
+    A link that is still unknown has an end outside the largest connected part, and an end that
+    leads. The rows hold whichever of those two kinds weighs less.
+    """
+    connected = labelled.groupBy("whole", "bucket", "label").agg(
+        F.expr("sum(weight) as weight"),
+        F.expr("sum(if(leads, weight, 0)) as leading"),
+        F.expr("min(tile) as low"),
+        F.expr("max(tile) as high"),
+        F.expr("min(node) as node"),
+        F.expr("bit_xor(xxhash64(node, leads)) as members"),
     )
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("max(struct(weight, label)).label as largest"),
-        method.lanes(F.sum("weight") - F.max("weight")).alias("n_rows"),
-        method.lanes(F.sum("weight")).alias("n_columns"),
-        F.expr("min(low) <> max(high) as was_split"),
+    outsiders, leaders = F.sum("weight") - F.max("weight"), F.sum("leading")
+    in_rows, in_columns = F.least(outsiders, leaders), F.sum("weight")
+    n_rows, n_columns = method.lanes(in_rows), method.lanes(in_columns)
+    return (
+        connected.groupBy("whole", "bucket")
+        .agg(
+            F.expr("max(struct(weight, label)).label as largest"),
+            (leaders < outsiders).alias("by_leaders"),
+            n_rows.alias("n_rows"),
+            n_columns.alias("n_columns"),
+            (1.0 * in_rows * n_columns + 1.0 * in_columns * n_rows).alias("cost"),
+            F.expr("struct(min(node), bit_xor(members)) as members"),
+            F.expr("min(low) <> max(high) as was_split"),
+        )
+        .where("n_rows > 0 and was_split")
+        .dropDuplicates(["whole", "members"])
     )
-    opened = save(buckets.where("n_rows > 0 and was_split"), "open-buckets")
 
-    row = F.when(F.col("label") != F.col("largest"), _own_lane("n_rows"))
+
+def _grid_tiles(labelled: DataFrame, grids: DataFrame) -> DataFrame:
+    row = F.when(F.expr("if(by_leaders, leads, label <> largest)"), _own_lane("n_rows"))
     column = _own_lane("n_columns")
     along_row = F.transform(_every_lane("n_columns"), lambda at: F.xxhash64("bucket", row, at))
     along_column = F.transform(_every_lane("n_rows"), lambda at: F.xxhash64("bucket", at, column))
     return (
-        labelled.join(opened, "bucket")
+        labelled.join(grids, "bucket")
         .select(
             "node",
             F.when(row.isNotNull(), along_row).otherwise(F.array()).alias("along_row"),
@@ -217,7 +273,7 @@ def _confirm(tiles: DataFrame, method: MinHash) -> DataFrame:
 
     Nodes that are connected inside a tile get the same label, that of one that `leads` if possible.
     """
-    needed = Fraction(str(method.threshold))
+    needed = method.exact_threshold
 
     def confirm(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("leads", "descending"), ("first_id", "ascending")])
