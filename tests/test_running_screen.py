@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -13,6 +14,7 @@ from tickerloom.jobs import maintenance, screening
 from tickerloom.operators import running_screen, screen
 from tickerloom.operators.screen import Rule
 from tickerloom.sinks.stores import price_store
+from tickerloom.sinks.table import Table
 
 
 def bar(symbol, day, close):
@@ -33,7 +35,7 @@ def test_the_sums_by_hand(spark):
     assert [recent.open_price for recent in state.recent] == [4, 5, 6, 7, 8, 9]
 
 
-@pytest.mark.parametrize("rule", [Rule(1, 2), Rule(3, 8)], ids=str)
+@pytest.mark.parametrize("rule", [Rule(1, 2), Rule(3, 8)], ids=["1 and 2", "3 and 8"])
 def test_day_after_day_equals_the_full_screen(spark, store, rule):
     rng, outcomes = random.Random(1), set()
     for evening in range(5):
@@ -81,3 +83,17 @@ def test_merges_revisions_and_rewrites_count_no_bar_twice(spark, store):
     assert outcomes() == {"A": "extended", "B": "rebuilt", "C": "kept"}
     maintenance.rewrite_table(spark, store.location)
     assert set(outcomes().values()) == {"rebuilt"}
+
+
+def test_a_batch_that_arrives_during_an_update_counts_once(spark, store):
+    store.append(frame(spark, "daily_bars", [bar("A", 0, 1)]))
+    read_traced = Table.read_traced
+
+    def load_then_read(table, *arguments):
+        if table.location == store.location:
+            store.append(frame(spark, "daily_bars", [bar("A", 1, 2)]))
+        return read_traced(table, *arguments)
+
+    with mock.patch.object(Table, "read_traced", load_then_read):
+        assert screening.update_screen(spark, store.location).first().n_bars == 1
+    assert screening.update_screen(spark, store.location).first().n_bars == 2

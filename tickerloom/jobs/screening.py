@@ -39,15 +39,13 @@ def update_screen(
     only of a symbol with a deep backfill or a revised bar. `outcome` tells what the latest update
     did for each symbol. Once the sums exist, the other screening jobs use them too.
     """
-    rule, batches = Rule(short, long), price_store(spark, store).batch_numbers()
-    if not batches:
+    rule, prices = Rule(short, long), price_store(spark, store)
+    if not prices.exists():
         raise FileNotFoundError(f"no store at {store}")
     saved = screen_states(spark, store, short, long)
-    if (through := _through(saved)) < batches[-1]:
-        states = _states(saved, through, store, rule)
-        saved.replace(states.selectExpr("*", f"{batches[-1]} as through"))
-    verdicts = running_screen.verdicts(saved.read(), rule)
-    return verdicts.selectExpr("* except (outcome)", "outcome")
+    if (through := _through(saved)) < prices.batch_numbers()[-1]:
+        saved.replace(_current_states(prices, saved, through, rule))
+    return running_screen.verdicts(saved.read(), rule).selectExpr("* except (outcome)", "outcome")
 
 
 def export_candles(spark: SparkSession, watchlist: str, store: str, output: str) -> DataFrame:
@@ -68,7 +66,7 @@ def _hits(listed: DataFrame, store: str, rule: Rule) -> DataFrame:
     saved = screen_states(listed.sparkSession, store, rule.short, rule.long)
     if is_parquet(store) or not (through := _through(saved)):
         return screen.hits(screen.verdicts(_bars_of(listed, store), rule))
-    states = _states(saved, through, store, rule, listed)
+    states = _current_states(price_store(saved.spark, store), saved, through, rule, listed)
     return screen.hits(running_screen.verdicts(states, rule)).drop("outcome")
 
 
@@ -78,17 +76,24 @@ def _through(saved: Table) -> int:
     return row.through if row else 0
 
 
-def _states(
-    saved: Table, through: int, store: str, rule: Rule, listed: DataFrame | None = None
+def _current_states(
+    prices: Table, saved: Table, through: int, rule: Rule, listed: DataFrame | None = None
 ) -> DataFrame:
-    """The current states of all symbols, or of the `listed` ones."""
-    if not through:
-        return running_screen.from_histories(read_bars(saved.spark, store), rule)
-    states, changes = saved.read(), price_store(saved.spark, store).read_traced(listed, through)
-    if listed is not None:
-        states, changes = watched(states, listed), watched(changes, listed)
-    changes = changes.selectExpr("*", "origin_mode <> 'append' as is_revision")
-    return running_screen.advance(states, changes, lambda stale: _bars_of(stale, store), rule)
+    """The states of all symbols, or of the `listed` ones, `through` the store's latest batch."""
+    latest = prices.batch_numbers()[-1]
+
+    def bars(symbols: DataFrame | None, after: int = 0) -> DataFrame:
+        # A batch that a running stream adds meanwhile is left for the next update.
+        rows = prices.read_traced(symbols, after).where(f"origin_no <= {latest}")
+        return rows if symbols is None else watched(rows, symbols)
+
+    if through:
+        earlier = saved.read() if listed is None else watched(saved.read(), listed)
+        changes = bars(listed, through).selectExpr("*", "origin_mode <> 'append' as is_revision")
+        states = running_screen.advance(earlier, changes, bars, rule)
+    else:
+        states = running_screen.from_histories(bars(listed), rule)
+    return states.selectExpr("*", f"{latest} as through")
 
 
 def _bars_of(listed: DataFrame, store: str) -> DataFrame:
