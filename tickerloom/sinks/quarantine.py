@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.settings import MAX_LIVE_BATCHES
 from tickerloom.sinks.table import Table
-from tickerloom.sources.feeds import read_misfiled
+from tickerloom.sources.feeds import misfiled, read_raw_files
 from tickerloom.sources.tables import is_parquet
 
 _SCHEMA = "source string, source_id bigint, record_no int, reason string, content binary"
@@ -51,6 +51,12 @@ def quarantine(
 def quarantine_misfiled(spark: SparkSession, pages: str, source: str, table_location: str) -> None:
     """Keep the raw 'market' or 'statement' pages whose path does not tell their period."""
     if not is_parquet(pages):
-        misfiled = read_misfiled(spark, pages, f"{source}_pages")
-        rejected = misfiled.withColumn("reason", F.lit("bad_path"))
-        quarantine(rejected, table_location, "page_id", source)
+        quarantine_misfiled_among(read_raw_files(spark, pages), f"{source}_pages", table_location)
+
+
+def quarantine_misfiled_among(files: DataFrame, name: str, table_location: str) -> None:
+    """The same for some raw `files` of the standard table `name`."""
+    pages = misfiled(files, name)
+    if pages is not None:
+        rejected = pages.withColumn("reason", F.lit("bad_path"))
+        quarantine(rejected, table_location, "page_id", name.removesuffix("_pages"))

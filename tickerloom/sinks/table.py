@@ -20,7 +20,6 @@ A table takes one writer at a time.
 
 import json
 import logging
-import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -37,7 +36,6 @@ from tickerloom.sinks.compaction import similar_small
 
 _log = logging.getLogger(__name__)
 
-_BATCH_FOLDER = re.compile(r"/batch_no=(\d+)/batch_mode=(\w+)$")
 _LAYOUT = ("key", "partition_by", "buckets", "sort_by", "file_format", "options", "compact_after")
 _TRACE = ("batch_no", "origin_no", "origin_mode")
 # By default a line of JSON that cannot be read becomes a row of nulls.
@@ -78,6 +76,8 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     compact_after: int | None = None
+    # A finished batch never changes, so a long-lived writer looks each one up only once.
+    _finished: dict[int, _Batch] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -291,21 +291,24 @@ class Table:
         """The numbers claimed since the last noted restart, which follow it without a gap."""
         restarts = filesystem.glob(self.spark, f"{self.location}/_restarts/*")
         first = max((int(path.rpartition("/")[2]) for path in restarts), default=1)
-        claimed = takewhile(
-            lambda number: filesystem.exists(self.spark, f"{self.location}/batch_no={number}"),
-            count(first),
-        )
         # Only if a restart was stopped before its note and the older folders are gone.
-        return list(claimed) or [
+        return list(takewhile(self._is_claimed, count(first))) or [
             int(folder.rpartition("=")[2])
             for folder in filesystem.glob(self.spark, f"{self.location}/batch_no=*")
         ]
 
+    def _is_claimed(self, number: int) -> bool:
+        folder = f"{self.location}/batch_no={number}"
+        return number in self._finished or filesystem.exists(self.spark, folder)
+
     def _live_batches(self) -> list[_Batch]:
-        patterns = (f"{self.location}/batch_no={n}/*/_SUCCESS" for n in self._recent_numbers())
-        markers = (path for pattern in patterns for path in filesystem.glob(self.spark, pattern))
-        matches = (_BATCH_FOLDER.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        finished = sorted(_Batch(int(found[1]), found[2], found.string) for found in matches)
+        numbers = self._recent_numbers()
+        for number in set(numbers) - self._finished.keys():
+            any_mode = self._batch(number, "*").folder
+            for marker in filesystem.glob(self.spark, f"{any_mode}/_SUCCESS"):
+                mode = marker.removesuffix("/_SUCCESS").rpartition("=")[2]
+                self._finished[number] = self._batch(number, mode)
+        finished = [self._finished[number] for number in sorted(self._finished.keys() & numbers)]
         restarts = [i for i, b in enumerate(finished) if b.mode == "replace" or b.is_merged]
         live = finished[max(restarts, default=0) :]
         if not live or not live[0].is_merged:

@@ -23,7 +23,7 @@ from tickerloom.sources.tables import is_parquet, read_parquet, stream_files, st
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _WHOLE_TREE = {"recursiveFileLookup": "true"}
 
-# What the path of a page must yield. Other feeds judge their names as they parse.
+# What the path of a page must yield.
 _WELL_FILED = {
     "market_pages": "report_year is not null",
     "statement_pages": "report_year is not null and period_no is not null",
@@ -39,7 +39,7 @@ def read_feed(spark: SparkSession, location: str, name: str) -> DataFrame:
     """What has landed at `location`, with the columns of the standard table `name`."""
     if not is_raw(location, name):
         return read_parquet(spark, location, name)
-    return as_table(_all_files(spark, location), name)
+    return as_table(read_raw_files(spark, location), name)
 
 
 def stream_feed(
@@ -54,7 +54,7 @@ def stream_feed(
 def stream_raw_files(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The `path`, `modificationTime`, `length` and `content` of the files that have any."""
+    """`read_raw_files` as a stream, but without the files of no bytes."""
     return stream_files(spark, location, "binaryFile", _RAW_FILE, files_per_batch, **_WHOLE_TREE)
 
 
@@ -66,17 +66,23 @@ def with_empty_files(files: DataFrame, empty: DataFrame) -> DataFrame:
 
 
 def as_table(files: DataFrame, name: str) -> DataFrame:
-    """Raw files as rows of the standard table `name`, without those of `read_misfiled`."""
+    """Raw files as rows of the standard table `name`, without the `misfiled` ones."""
     return _laid_out(files, name).where(_WELL_FILED.get(name, "true"))
 
 
-def read_misfiled(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The `page_id` and `content` of the raw pages that `read_feed` cannot place."""
-    pages = _laid_out(_all_files(spark, location), name).where(f"not ({_WELL_FILED[name]})")
+def misfiled(files: DataFrame, name: str) -> DataFrame | None:
+    """The `page_id` and `content` of the raw pages whose path does not place them.
+
+    Other feeds have none, as they judge their names while they parse.
+    """
+    if name not in _WELL_FILED:
+        return None
+    pages = _laid_out(files, name).where(f"not ({_WELL_FILED[name]})")
     return pages.select("page_id", F.col(pages.columns[-1]).alias("content"))
 
 
-def _all_files(spark: SparkSession, location: str) -> DataFrame:
+def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `path`, `modificationTime`, `length` and `content` of every file."""
     scanned = spark.read.load(location, "binaryFile", _RAW_FILE, **_WHOLE_TREE)
     return with_empty_files(scanned, list_files(spark, location).where("length = 0"))
 

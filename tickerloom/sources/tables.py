@@ -62,11 +62,11 @@ def stream_files(
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     if filesystem.is_file(spark, location):
-        location = stream_pattern(location)
+        location = _as_pattern(location)
     return spark.readStream.load(location, file_format, schema, **options)
 
 
-def stream_pattern(location: str) -> str:
+def _as_pattern(location: str) -> str:
     """A pattern that matches just one file, as a stream refuses its plain path.
 
     A folder must keep its plain path, or Spark would not read columns from its partition folders.

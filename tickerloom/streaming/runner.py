@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.schemas import TABLES
 from tickerloom.settings import MAX_LIVE_BATCHES
+from tickerloom.sinks.quarantine import quarantine_misfiled_among
 from tickerloom.sinks.table import Table
 from tickerloom.sources import feeds
 from tickerloom.streaming.progress import files_of_batch
@@ -79,7 +80,10 @@ def for_each_landing(
     table_location: str,
     pace: Pace,
 ) -> None:
-    """`for_each_batch` over what lands at `feed` as the table `name`, empty files included."""
+    """`for_each_batch` over what lands at `feed` as the table `name`, empty files included.
+
+    Pages whose path does not place them go straight to the quarantine.
+    """
     if not feeds.is_raw(feed, name):
         for_each_batch(landings(spark, feed, name, pace), handle, table_location, pace)
         return
@@ -88,7 +92,9 @@ def for_each_landing(
         noted = files_of_batch(scanned.sparkSession, _checkpoint(table_location), batch_id)
         with cached(scanned):
             empty = materialize(noted.join(scanned, "path", "left_anti"))
-            handle(feeds.as_table(feeds.with_empty_files(scanned, empty), name))
+            landed = feeds.with_empty_files(scanned, empty)
+            quarantine_misfiled_among(landed, name, table_location)
+            handle(feeds.as_table(landed, name))
 
     files = feeds.stream_raw_files(spark, feed, pace.files_per_batch)
     run(files.writeStream.foreachBatch(handle_files), table_location, pace)
