@@ -1,5 +1,6 @@
 """Small markets, made up for the tests, whose results are worked out by hand."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
@@ -7,18 +8,21 @@ import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
 from tickerloom.operators import (
+    backtest,
     bar_audits,
     broker_flows,
     broker_network,
+    broker_sketches,
     broker_totals,
     closes,
     market_stats,
+    screen,
     splits,
     watchlist,
 )
 from tickerloom.operators.broker_concentration import broker_concentration
 from tickerloom.operators.candles import period_candles
-from tickerloom.operators.quote_loads import audit_responses
+from tickerloom.operators.quote_loads import audit_quote_files, audit_responses
 
 
 def day(number):
@@ -273,3 +277,66 @@ def test_a_listed_symbol_is_ready_from_its_63rd_bar(spark, trades, bars):
         coverage.select("symbol", "n_entries", "n_bars", "n_broker_days", "readiness"),
         [("A", 2, 63, 2, "ready"), ("B", 1, 62, 0, "too_short"), ("A ", 1, 0, 0, "no_bars")],
     )
+
+
+def test_a_step_up_is_four_breakouts_and_the_next_step_is_their_return(bars):
+    # From the fifth bar at 110 on, none of the last five short averages is below the long one.
+    market, march = bars(A=[100] * 62 + [110] * 5 + [121] * 20), date(2024, 3, 1)
+    assert_same_rows(
+        backtest.forward_returns(market),
+        [
+            (march, 5, True, 4, 4, 0.1),
+            (march, 5, False, 16, 1, 0.1 / 16),
+            (march, 20, True, 4, 4, 0.1),
+            (march, 20, False, 1, 1, 0.1),
+        ],
+    )
+    assert_same_rows(
+        backtest.parameter_sweep(market).where("short_len = 5 and long_len >= 63"),
+        [(5, 63, 4, 1, 4, 0.1), (5, 126, 0, 0, 0, None)],
+    )
+
+
+def test_the_portfolio_misses_the_breakout_itself_and_takes_the_fall_that_ends_it(bars):
+    days = backtest.portfolio(bars(A=[100] * 62 + [110, 121, 55, 110], B=[10] * 66))
+    assert_same_rows(
+        days.where(days.trade_date >= day(62)).drop("market_value"),
+        [
+            (day(62), 0, 1.0, 1.05, 1.0, 1.0),
+            (day(63), 1, 1.1, 1.05, 1.1, 1.0),
+            (day(64), 1, 5 / 11, 8 / 11, 0.5, 5 / 11),
+            (day(65), 0, 1.0, 1.5, 0.5, 5 / 11),
+        ],
+    )
+
+
+def test_the_week_before_a_breakout_leaves_out_its_day_and_the_eighth_before(bars, trades):
+    breakouts = screen.breakout_history(bars(A=[100] * 62 + [110]))
+    inside = [(55, "a", 9, 30, 0), (61, "a", 9, 0, 10), *[(60, "b", 9, 10, 0)] * 2]
+    records = trades(*inside, (54, "c", 9, 99, 0), (62, "c", 9, 99, 0), (60, "d", 9, 5, 5))
+    assert_same_rows(
+        broker_flows.flow_before(breakouts, records),
+        [("A", day(62), 1, "a", 20, 2), ("A", day(62), 2, "b", 20, 1)],
+    )
+
+
+def test_a_pair_is_heavy_from_exactly_its_share(trades):
+    records = trades(*((0, name, 9, 1, 0) for name in "aaaaaaaabbbc"))
+    assert_same_rows(broker_sketches.heavy_pairs(records, 4), [("a", "A", 8), ("b", "A", 3)])
+
+
+def test_each_record_of_a_file_is_rejected_a_duplicate_or_added(spark, bars):
+    noon = datetime(2024, 1, 9, 12, tzinfo=UTC)
+    body = json.dumps([{"Code": "stored"}, {"Code": "new"}, {"Code": "new"}, {"Code": ""}])
+    named = [("01-03", body), ("01-02", body), ("01-06", body), ("02-30", body), ("01-04", "[")]
+    files = [(n, "A", f"trading_2024-{name}", noon, text) for n, (name, text) in enumerate(named)]
+    assert_same_rows(
+        audit_quote_files(frame(spark, "quote_files", files), bars(stored=[0])),
+        [
+            (0, day(2), "read", 4, 1, 3, 0),
+            (1, day(1), "read", 4, 1, 2, 1),
+            (2, day(5), "weekend", 0, 0, 0, 0),
+            (3, None, "bad_name", 0, 0, 0, 0),
+            (4, day(3), "bad_body", 0, 0, 0, 0),
+        ],
+    )
