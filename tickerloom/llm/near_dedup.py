@@ -44,6 +44,7 @@ _SIGNED = pa.schema(
 )
 # About this many members of a family, besides its first, sit in every one of its tiles.
 _TIES = 8
+_IS_CROWDED = "n_rows > 1"
 
 
 @dataclass(frozen=True)
@@ -185,25 +186,37 @@ def _open_bucket_tiles(
     whole = members.selectExpr("node", "bucket", "bucket as whole", "true as leads")
     labelled = save(whole.join(labels, "node"), "labelled-buckets")
     grids = save(_open_grids(labelled, method), "open-buckets")
-
-    crowded = grids.where("n_rows > 1")
-    if not crowded.isEmpty():
-        crowd = save(labelled.join(crowded, "bucket", "left_semi").drop("leads"), "crowd")
-        texts = candidates.join(crowd.select("node").distinct(), "node")
-        parts = crowd.join(prefixes(texts, method.words, method.exact_threshold), "node")
-        parts = parts.withColumn("bucket", F.xxhash64("whole", "shingle")).drop("shingle")
-        parts = save(parts, "bucket-parts")
-        part_grids = save(_open_grids(parts, method), "open-parts")
-        costs = part_grids.groupBy("whole").agg(F.expr("sum(cost) as cost_of_parts"))
-        cut = crowded.join(costs, "whole", "left").where("zeroifnull(cost_of_parts) < cost")
-        cut = save(cut.select("whole"), "cut-buckets")
-        grids = grids.join(cut, "whole", "left_anti").unionByName(part_grids.join(cut, "whole"))
-        labelled = labelled.unionByName(parts)
-
+    if not grids.where(_IS_CROWDED).isEmpty():
+        labelled, grids = _cut_crowded(labelled, grids, candidates, method)
     distinct = grids.dropDuplicates(["members"]).drop("whole", "members", "cost")
     return _grid_tiles(labelled, save(distinct, "grids"))
 
 
+def _cut_crowded(
+    labelled: DataFrame, grids: DataFrame, candidates: DataFrame, method: MinHash
+) -> tuple[DataFrame, DataFrame]:
+    """The members and grids once buckets have given way to their parts, where those cost less.
+
+    The nodes of crowded buckets also meet in many small ones, so those are tried as well.
+    """
+    crowd = labelled.join(grids.where(_IS_CROWDED), "bucket", "left_semi").select("node").distinct()
+    crowd = save(crowd, "crowd")
+    mixed = labelled.join(crowd, "node", "left_anti").select("bucket").distinct()
+    tried = save(grids.join(mixed, "bucket", "left_anti").select("whole", "cost"), "tried-buckets")
+
+    early = prefixes(candidates.join(crowd, "node"), method.words, method.exact_threshold)
+    parts = labelled.join(tried, "whole", "left_semi").drop("leads").join(early, "node")
+    parts = parts.withColumn("bucket", F.xxhash64("whole", "shingle")).drop("shingle")
+    parts = save(parts, "bucket-parts")
+    part_grids = save(_open_grids(parts, method), "open-parts")
+
+    costs = part_grids.groupBy("whole").agg(F.expr("sum(cost) as cost_of_parts"))
+    cut = tried.join(costs, "whole", "left").where("zeroifnull(cost_of_parts) < cost")
+    cut = save(cut.select("whole"), "cut-buckets")
+    uncut = grids.join(cut, "whole", "left_anti")
+    return labelled.unionByName(parts), uncut.unionByName(part_grids.join(cut, "whole"))
+
+
 def _open_grids(labelled: DataFrame, method: MinHash) -> DataFrame:
     """The shape and `cost` of each open bucket's grid, whose columns hold all its nodes.
 
