@@ -138,34 +138,38 @@ def fill_bins(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> Iterat
 
 
 class _Pool:
-    """Pieces that wait for a bin, with a column of demands for each slot."""
+    """Pieces that wait for a bin, each in a slot of a few arrays."""
 
     def __init__(self, limits: Limits, size: int) -> None:
         self.pieces: dict[int, Piece] = {}
-        self._capacity = np.array(limits, float)
-        self._vacant = list(range(size))
-        self._tickets = count()
+        self._limits, self._vacant, self._tickets = limits, list(range(size)), count()
+        self._is_filled = np.zeros(size, bool)
+        self._demands = np.zeros((2, size))
         self._arrivals, self._contents = np.zeros((2, size), np.int64)
-        # A vacant slot demands more than any bin has.
-        self._demands = np.tile(self._capacity[:, None] + 1, size)
 
     def add(self, piece: Piece) -> None:
         slot = self._vacant.pop()
-        self.pieces[slot] = piece
-        self._demands[:, slot] = piece.length, 1, piece.loss_tokens
+        self.pieces[slot], self._is_filled[slot] = piece, True
+        self._demands[:, slot] = piece.length, piece.loss_tokens
         self._arrivals[slot], self._contents[slot] = next(self._tickets), hash(piece)
 
     def take_bin(self) -> list[Piece]:
-        room, taken, slots = self._capacity.copy(), [], np.arange(len(self._contents))
-        while len(slots := slots[(self._demands.take(slots, 1) <= room[:, None]).all(axis=0)]):
+        """Every piece takes one segment, so that dimension limits a bin but favours no piece."""
+        (tokens, segments, loss), (lengths, losses) = self._limits, self._demands
+        fits, taken = self._is_filled.copy(), []
+        while len(taken) < segments:
+            fits &= (lengths <= tokens) & (losses <= loss)
+            if not fits.any():
+                break
             # Both vectors count as shares of the capacity, so that no dimension's unit matters.
-            scores = (room / self._capacity**2) @ self._demands.take(slots, 1)
-            tied = slots[scores == scores.max()]
+            room = tokens / self._limits.tokens**2, loss / self._limits.loss_tokens**2
+            scores = np.dot(room, self._demands) * fits
+            [tied] = (scores == scores[scores.argmax()]).nonzero()
             slot = int(tied[self._arrivals[tied].argmin()])
-            slots = slots[self._contents[slots] != self._contents[slot]]
-            room -= self._demands[:, slot]
+            fits &= self._contents != self._contents[slot]
             taken.append(self.pieces.pop(slot))
-            self._demands[:, slot] = self._capacity + 1
+            tokens, loss = tokens - taken[-1].length, loss - taken[-1].loss_tokens
+            self._is_filled[slot] = False
             self._vacant.append(slot)
         return taken
 
