@@ -9,6 +9,7 @@ shuffled, and a task that is run again makes the same sequences.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ _SEQUENCE = pa.schema(
     }
 )
 _SEQUENCES_PER_BATCH = 256
+# These take about 90 MB in each Python worker.
+_REMEMBERED_WORDS = 690_000
 
 
 class Limits(NamedTuple):
@@ -77,10 +80,9 @@ def pack(
     """
     if min(*limits, pool_size) < 1:
         raise ValueError("the limits and the pool size must be positive")
-    encoder = Encoder(tokenizer)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = fill_bins(_pieces(batches, encoder, end_id, limits), limits, pool_size)
+        bins = fill_bins(_pieces(batches, _encoder(tokenizer), end_id, limits), limits, pool_size)
         while some := list(islice(bins, _SEQUENCES_PER_BATCH)):
             rows = [_sequence(pieces, limits.tokens, pad_id) for pieces in some]
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCE)
@@ -105,6 +107,12 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(F.transform("segments", with_ids)))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: TokenizerFile) -> Encoder:
+    """A worker's encoder, which keeps the words that it has met from one task to the next."""
+    return Encoder(tokenizer, _REMEMBERED_WORDS)
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, limits: Limits
 ) -> Iterator[Piece]:

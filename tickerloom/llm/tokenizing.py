@@ -107,8 +107,8 @@ class Encoder:
     every occurrence. The ids are the same either way.
     """
 
-    def __init__(self, file: TokenizerFile) -> None:
-        self._file = file
+    def __init__(self, file: TokenizerFile, remembered_words: int = _REMEMBERED_WORDS) -> None:
+        self._file, self._room = file, remembered_words
         self._by_word = file.keeps_words_apart()
         self._separator = file.special_token() if self._by_word else None
         self._library: Callable[[str], list[int]] | None = None
@@ -131,7 +131,7 @@ class Encoder:
             some = missing[first : first + _WORDS_PER_CALL]
             for at, ids in zip(some, self._ask_for_each([parts[at] for at in some])):
                 found[at] = ids
-                if len(self._known) < _REMEMBERED_WORDS and len(parts[at]) < _REMEMBERED_WORD_BYTES:
+                if len(self._known) < self._room and len(parts[at]) < _REMEMBERED_WORD_BYTES:
                     self._known[parts[at]] = ids
         return found
 
