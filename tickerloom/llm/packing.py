@@ -63,6 +63,7 @@ def pack(
     prompt: str | None = None,
     pad_id: int = 0,
     pool_size: int = 4096,
+    keep_encoder: bool = False,
 ) -> DataFrame:
     """One row per sequence: `sequence_id`, `input_ids`, `n_tokens` before padding and `segments`.
 
@@ -77,12 +78,16 @@ def pack(
     a power of two of them. A segment tells its `doc_id`, its `start` among that example's
     `doc_tokens`, its `length`, how many `loss_tokens` end it, and its `offset` in the sequence.
     Sequence ids are unique but not consecutive.
+
+    With `keep_encoder`, a Python worker keeps the words that it has encoded for its later tasks.
+    That saves about a third of the time, but holds their memory for as long as the worker lives.
     """
     if min(*limits, pool_size) < 1:
         raise ValueError("the limits and the pool size must be positive")
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = fill_bins(_pieces(batches, _encoder(tokenizer), end_id, limits), limits, pool_size)
+        encoder = _kept_encoder(tokenizer) if keep_encoder else Encoder(tokenizer)
+        bins = fill_bins(_pieces(batches, encoder, end_id, limits), limits, pool_size)
         while some := list(islice(bins, _SEQUENCES_PER_BATCH)):
             rows = [_sequence(pieces, limits.tokens, pad_id) for pieces in some]
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCE)
@@ -108,8 +113,7 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: TokenizerFile) -> Encoder:
-    """A worker's encoder, which keeps the words that it has met from one task to the next."""
+def _kept_encoder(tokenizer: TokenizerFile) -> Encoder:
     return Encoder(tokenizer, _REMEMBERED_WORDS)
 
 

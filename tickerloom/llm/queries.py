@@ -147,13 +147,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = packing.list_pieces(pack_documents(read_table(spark, data_dir, "documents")))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.list_pieces(pack_documents(docs, keep_encoder=True))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, keep_encoder: bool = False) -> DataFrame:
     """Training sequences of 2,048 tokens, each document followed by its end mark."""
-    return packing.pack(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    tokenizer = TokenizerFile.load(PACKING_TOKENIZER)
+    return packing.pack(docs, tokenizer, END_OF_DOCUMENT, keep_encoder=keep_encoder)
