@@ -89,7 +89,7 @@ def test_late_bars_revise_alerts(
         lambda bars: alerts.alert_on_breakouts(spark, watchlist, bars, output, FILE_BY_FILE),
         "daily_bars",
         awkward_tables["daily_bars"],
-        writes_per_batch=2,
+        writes_per_batch=3,
     )
     assert_same_rows(standing, expected_rows("stream_breakout_alerts", awkward_dir))
     assert alerts.alert_table(spark, output).read().where("not is_standing").count() > 0

@@ -21,10 +21,17 @@ from tickerloom.functions.numbers import TICKS_PER_UNIT
 from tickerloom.operators import screen
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.screen import BAR_ORDER, DIP_LOOKBACK, STANDARD_RULE, Rule
+from tickerloom.schemas import PRICE, PRICES
 from tickerloom.workspace import materialize
 
 _BAR = f"struct({', '.join(BAR_ORDER)})"
 _SUM = "decimal(38,0)"
+_PRICE_FIELDS = ", ".join(f"{name} {PRICE}" for name in PRICES)
+
+STATE = (
+    f"symbol string, n_bars bigint, level {_SUM}, moment {_SUM}, "
+    f"recent array<struct<trade_date date, {_PRICE_FIELDS}>>, outcome string"
+)
 
 
 def n_recent(rule: Rule) -> int:
@@ -67,43 +74,74 @@ def advance(
     stale = news.join(states, "symbol", "left").where(f"is_upheaval or {too_old}")
     stale = materialize(stale.select("symbol"))
     if stale.isEmpty():
-        return _extend(states, changes, rule)
+        return extend(states, changes, rule)
     sound = (lookup(rows, stale, ["symbol"], "left_anti") for rows in (states, changes))
-    return _extend(*sound, rule).unionByName(from_histories(histories_of(stale), rule))
+    return extend(*sound, rule).unionByName(from_histories(histories_of(stale), rule))
 
 
 def verdicts(states: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """What `screen.verdicts` gives for the histories behind `states`, with each `outcome`."""
+    return _judged(states, "outcome", rule)
+
+
+def extend(states: DataFrame, added: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
+    """Sort a few new bars in among the recent ones, and move those that overflow into the sums."""
+    size = n_recent(rule)
+    leaving = f"slice(bars, 1, greatest(size(bars) - {size}, 0))"
+    sums = (
+        f"aggregate(transform({leaving}, (bar, i) -> {term}), {name}, "
+        f"(total, term) -> total + term) as {name}"
+        for name, term in _terms(_ticks("bar"), "(n_summed + i + 1)", rule).items()
+    )
+    return _with_arrivals(states, added, rule).selectExpr(
+        "symbol",
+        "n_summed + size(bars) as n_bars",
+        *sums,
+        f"slice(bars, -least(size(bars), {size}), {size}) as recent",
+        "if(n_added = 0, 'kept', 'extended') as outcome",
+    )
+
+
+def latest_breakouts(states: DataFrame, added: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
+    """What `screen.breakout_history` gives from each state's last bar on.
+
+    A symbol's `added` bars must be few, and later than those of its state. Each is judged from the
+    state as it would be had the history ended there.
+    """
+    cuts = "explode(sequence(greatest(size(bars) - n_added, 1), size(bars))) as cut"
+    cut_short = (
+        _with_arrivals(states, added, rule)
+        .selectExpr("*", cuts)
+        .selectExpr("*", "n_summed + cut as n_bars", "slice(bars, 1, cut) as recent")
+    )
+    details = "trade_date", "close_price", f"ma{rule.short}", f"ma{rule.long}"
+    passed = _judged(cut_short, "cut", rule).where("passes")
+    return passed.selectExpr("symbol", "int(n_bars) as bar_no", *details)
+
+
+def _judged(states: DataFrame, label: str, rule: Rule) -> DataFrame:
+    """The verdict on each state, of which a symbol has one for each value in the column `label`."""
     numbered = states.selectExpr(
         "symbol",
-        "outcome",
+        label,
         "n_bars as n_rows",
         f"moment - ({rule.short} + n_bars) * level as earlier_trend",
         "posexplode(reverse(recent)) as (age, bar)",
     ).selectExpr("*", "bar.*", "n_rows - age as bar_no", f"{_ticks('bar')} as ticks")
-    return screen.judge(numbered, ["symbol", "outcome"], rule, earlier_trend="max(earlier_trend)")
+    return screen.judge(numbered, ["symbol", label], rule, earlier_trend="max(earlier_trend)")
 
 
-def _extend(states: DataFrame, added: DataFrame, rule: Rule) -> DataFrame:
-    """Sort the new bars in among the recent ones, and move those that overflow into the sums."""
-    size = n_recent(rule)
+def _with_arrivals(states: DataFrame, added: DataFrame, rule: Rule) -> DataFrame:
+    """Each symbol's sums over its first `n_summed` bars, and all later `bars` in order."""
     arrivals = added.groupBy("symbol").agg(F.expr(f"collect_list({_BAR}) as added"))
-    joined = states.join(arrivals, "symbol", "full").selectExpr(
+    return states.join(arrivals, "symbol", "full").selectExpr(
         "symbol",
-        "level",
-        "moment",
-        f"greatest(n_bars - {size}, 0) as n_summed",
+        "zeroifnull(level) as level",
+        "zeroifnull(moment) as moment",
+        f"greatest(n_bars - {n_recent(rule)}, 0) as n_summed",
         "sort_array(concat(coalesce(recent, array()), coalesce(added, array()))) as bars",
-        "if(added is null, 'kept', 'extended') as outcome",
-    )
-    leaving = f"slice(bars, 1, greatest(size(bars) - {size}, 0))"
-    sums = (
-        f"aggregate(transform({leaving}, (bar, i) -> {term}), zeroifnull({name}), "
-        f"(total, term) -> total + term) as {name}"
-        for name, term in _terms(_ticks("bar"), "(n_summed + i + 1)", rule).items()
+        "zeroifnull(array_size(added)) as n_added",
     )
-    recent = f"slice(bars, -least(size(bars), {size}), {size}) as recent"
-    return joined.selectExpr("symbol", "n_summed + size(bars) as n_bars", *sums, recent, "outcome")
 
 
 def _terms(ticks: str, bar_no: str, rule: Rule) -> dict[str, str]:

@@ -1,7 +1,10 @@
 """Alerts for symbols that start to pass the screen."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.operators import running_screen
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.quote_loads import new_bars
 from tickerloom.operators.screen import breakout_history, first_of_each_run
 from tickerloom.operators.watchlist import watched
@@ -14,6 +17,10 @@ from tickerloom.workspace import cached, materialize
 
 _KEY = ["symbol", "bar_no"]
 _DETAILS = "struct(trade_date, close_price, ma5, ma63)"
+# Each new bar is judged from all the recent ones, so beyond this many the history is cheaper.
+_FEW_BARS = 10
+# A day's batch supersedes nearly every state, so the old ones are merged away early.
+_LIVE_SUM_BATCHES = 8
 
 
 def alert_table(spark: SparkSession, location: str) -> Table:
@@ -33,27 +40,71 @@ def alert_on_breakouts(
 ) -> DataFrame:
     """Keep an alert for the first bar of each run of breakouts, as bars arrive in any order.
 
-    The slope spans a whole history and a late bar renumbers all later ones, so the bars seen so
-    far are kept in a table. A batch reads its own symbols' buckets once, and screens those symbols
-    afresh. Returns the standing alerts.
+    A few bars that follow on from a symbol's last one are judged from its running sums. A late bar
+    renumbers all later ones, so the bars seen so far are kept too, and its symbol is screened
+    afresh from them. Otherwise they are only scanned for repeats. Returns the standing alerts.
     """
     alerts = alert_table(spark, output)
     buckets = SYMBOL_BUCKETS.of(spark)
     seen = stream_table(spark, f"{output}/bars", DAILY_BARS, buckets=buckets, sort_by=["symbol"])
-
-    def standing() -> DataFrame:
-        return alerts.read().where("is_standing").drop("is_standing")
+    sums = Table(
+        spark,
+        f"{output}/sums",
+        f"{running_screen.STATE}, through int",
+        key=["symbol"],
+        buckets=buckets,
+        compact_after=_LIVE_SUM_BATCHES,
+    )
 
     def revise(batch: DataFrame) -> None:
         with cached(watched(batch, read_watchlist(spark, watchlist))) as arrived:
-            touched = materialize(arrived.select("symbol").distinct())
-            earlier = materialize(watched(seen.read(symbols_of=touched), touched))
-            added = seen.append(new_bars(arrived, earlier, ["trade_date", "volume"]))
-        due = first_of_each_run(breakout_history(earlier.unionByName(added)))
-        alerts.upsert(_changes(watched(standing(), touched), due))
+            seen.append(new_bars(arrived, seen.read(symbols_of=arrived), ["trade_date", "volume"]))
+        _catch_up(seen, sums, alerts)
 
     for_each_landing(spark, bars, "daily_bars", revise, output, pace)
-    return standing()
+    return _standing(alerts)
+
+
+def _standing(alerts: Table) -> DataFrame:
+    return alerts.read().where("is_standing").drop("is_standing")
+
+
+def _catch_up(seen: Table, sums: Table, alerts: Table) -> None:
+    """Revise the alerts for the bars that the sums do not account for yet.
+
+    The sums are written last, so after a stop the same bars are judged again, to the same effect.
+    """
+    through = sums.read().selectExpr("zeroifnull(max(through))").first()[0]
+    added = seen.read_traced(after=through)
+    touched = materialize(_touched(sums.read(symbols_of=added), added))
+    steady, upset = touched.where("follows_on"), touched.where("not follows_on")
+
+    following = watched(added, steady)
+    breakouts = running_screen.latest_breakouts(steady, following)
+    states = running_screen.extend(steady, following)
+    if not upset.isEmpty():
+        histories = watched(seen.read(symbols_of=upset), upset)
+        breakouts = breakouts.unionByName(breakout_history(histories))
+        states = states.unionByName(running_screen.from_histories(histories))
+
+    settled = touched.selectExpr("symbol", "if(follows_on, zeroifnull(n_bars), 0) as n_settled")
+    raised, due = (
+        lookup(rows, settled, ["symbol"], "inner").where("bar_no > n_settled")
+        for rows in (_standing(alerts), first_of_each_run(breakouts))
+    )
+    alerts.upsert(_changes(raised, due))
+    sums.upsert(states.withColumn("through", F.lit(seen.batch_numbers()[-1])))
+
+
+def _touched(states: DataFrame, added: DataFrame) -> DataFrame:
+    """Each symbol of the `added` bars with its state, if any, and whether they are its next few."""
+    is_later = "n_bars is null or earliest > element_at(recent, -1).trade_date"
+    return (
+        added.groupBy("symbol")
+        .agg(F.expr(f"count(*) <= {_FEW_BARS} as are_few"), F.expr("min(trade_date) as earliest"))
+        .join(states, "symbol", "left")
+        .selectExpr(*states.columns, f"are_few and ({is_later}) as follows_on")
+    )
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
