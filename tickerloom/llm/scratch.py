@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tickerloom.workspace import scratch_folder
 # Once a table is written nothing reads the shuffles that led to it, so their disk is given back.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROW_GROUP_BYTES = 16 << 20
+# While `run_stages` runs, the tables that `land` has made for it, oldest first.
+_landed: ContextVar[list[str]] = ContextVar("landed")
 
 
 @contextmanager
@@ -35,6 +38,7 @@ def land(rows: DataFrame, name: str) -> str:
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
             location, compression="zstd"
         )
+    _landed.get([]).append(location)
     return location
 
 
@@ -46,3 +50,24 @@ def save(rows: DataFrame, name: str) -> DataFrame:
     through a plain shuffle, which is the form in which Spark can split the other side's hot keys.
     """
     return rows.sparkSession.read.schema(rows.schema).parquet(land(rows, name))
+
+
+def run_stages(
+    rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Pass `rows` through the named stages, saving each result before the next stage reads it.
+
+    Once a result is saved, every table that this call saved before it is removed, so the disk holds
+    one stage's work at a time. Nothing else is touched, and a stage that fails removes nothing.
+    """
+    spark, made = rows.sparkSession, []
+    outer = _landed.set(made)
+    try:
+        for name, stage in stages:
+            rows = save(stage(rows), name)
+            while len(made) > 1:
+                spent = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(made.pop(0))
+                spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+    finally:
+        _landed.reset(outer)
+    return rows
