@@ -6,11 +6,13 @@ executor costs part of one stage at most. A stage treats odd rows as its operato
 but the last hand on the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from tickerloom.llm.columns import word_count
-from tickerloom.llm.scratch import save
+from tickerloom.llm.scratch import run_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`."""
-    docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the `documents` in `sf_dir`, giving back each stage's disk after it."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(queries.read_documents(spark, sf_dir), stages)
