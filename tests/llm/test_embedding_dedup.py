@@ -31,15 +31,15 @@ def test_the_transform_is_the_hadamard_matrix():
     assert np.allclose(hadamard(np.eye(16)) * 4, signs)
 
 
-@pytest.mark.parametrize("tile_rows", [256, 16])
-def test_links_of_dense_groups_are_counted_once(spark, tile_rows):
+@pytest.mark.parametrize(("tile_rows", "few_owners"), [(256, 8), (16, 8), (16, 0), (256, 500)])
+def test_links_of_dense_groups_are_counted_once(spark, tile_rows, few_owners):
     rng = np.random.default_rng(1)
     apart = unit(rng.standard_normal((200, 48)))
     around = turned(rng, np.repeat(apart[:1], 150, axis=0), 0.975)
     copies = [around[:5], 3 * around[:5], apart[[7] * 40]]
     vectors = rng.permutation(np.vstack([apart, around, *copies]))
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
-    found = find_near_vectors(rows, miss_rate=1e-8, tile_rows=tile_rows)
+    found = find_near_vectors(rows, miss_rate=1e-8, tile_rows=tile_rows, few_owners=few_owners)
     assert bag(found) == bag(brute_force(vectors))
 
 

@@ -1,14 +1,19 @@
 """Near-duplicate embeddings by cross-polytope hashing, with every candidate pair verified.
 
-Identical vectors become one node. Only ids go into the buckets, and vectors are fetched for those
-buckets that hold a candidate pair. A bucket is verified in tiles of bounded size, which give out
-each node's number of links and a spanning forest, never the pairs themselves. A pair is a candidate
-when the earlier node probes the later one's own bucket, and it counts in the first table where that
-happens.
+Identical vectors become one node, and only ids go into the buckets. A node owns one bucket in each
+table and probes a few more. A pair is a candidate when the earlier node visits a bucket that the
+later one owns. It is verified in one of two ways, and counted once:
+
+    A bucket with few owners names them to each visitor. These pairs of ids are made distinct across
+    the tables before any vector is fetched.
+
+    A crowded bucket is verified in tiles of bounded size, which give out each node's number of
+    links and a spanning forest, never the pairs themselves. A pair counts there only if it meets in
+    no bucket with few owners, and then in the first table where it meets.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,9 @@ from tickerloom.llm.scratch import save
 # A table has 2 ** 8 times as many buckets as there are vectors, so few meet by chance at any size.
 _SPARE_BITS = 8
 _VECTORS_AT_ONCE = 1024
+# A node's visits weigh several times its vector, so only a share of them is on disk at a time.
+_SWEEPS = 2
+_RANK = "struct(first_id, xxhash64(embedding) as tie) as rank"
 _FOUND = "node long, first_id long, links long, label long"
 _USABLE = (
     "vec_id is not null and exists(embedding, x -> x <> 0) "
@@ -37,12 +45,14 @@ def find_near_vectors(
     miss_rate: float = 1e-3,
     probes: int = 6,
     tile_rows: int = 256,
+    few_owners: int = 8,
 ) -> DataFrame:
     """For each row its `vec_id`, `n_links` to other rows, `component_id`, and whether it is `kept`.
 
     Rows are linked if the cosine of their `embedding`, in double precision, is `threshold` or more.
     A pair right at the threshold is missed with a chance of about `miss_rate`, and closer pairs far
     less often. The component is the smallest id that links lead to, and that vector is kept.
+    `tile_rows` and `few_owners` decide how the work is laid out, never the result.
 
     A vector that is null, empty, zero or has a null or non-finite component is linked with nothing,
     and so is a row without an id. Vectors of different lengths are never linked. Repeated rows link
@@ -61,21 +71,31 @@ def find_near_vectors(
     bits = count.bit_length() + _SPARE_BITS
     hasher = CrossPolytope.tuned(dimension, bits, probes, threshold, miss_rate)
 
-    hashed = save(_with_buckets(nodes, hasher), "hashed")
-    tiles = _tiles(hashed, hasher, tile_rows).repartition("tile")
+    hashed = save(_hashed(nodes, hasher), "hashed")
+    meetings = _meetings(hashed, hasher, few_owners)
+    tiles = _tiles(meetings.where("owner is null"), nodes, hashed, hasher, tile_rows)
     verify = partial(_verify, hasher=hasher, threshold=threshold)
-    found = save(tiles.sortWithinPartitions("tile", "rank").mapInArrow(verify, _FOUND), "found")
+    in_tiles = save(tiles.mapInArrow(verify, _FOUND), "tile-links")
+    found = in_tiles.union(save(_verify_pairs(meetings, nodes, hasher, threshold), "pair-links"))
 
     degrees = found.groupBy("node").agg(F.expr("sum(links) as links"))
-    totals = nodes.join(degrees, "node", "left").selectExpr(
-        "embedding", "first_id", "copies - 1 + zeroifnull(links) as n_links"
+    counted = _with_nodes(rows, nodes).join(degrees, "node", "left").selectExpr(
+        "vec_id", "first_id", "zeroifnull(copies - 1) + zeroifnull(links) as n_links"
     )
-    named = rows.withColumn("embedding", F.expr("if(vec_id is null, null, embedding)"))
-    counted = named.join(save(totals, "link-counts"), "embedding", "left").drop("embedding")
     counted = save(counted, "counted")
     links = found.select("first_id", "label").union(counted.select("vec_id", "first_id"))
-    result = counted.selectExpr("vec_id", "zeroifnull(n_links) as n_links")
-    return with_components(result, links, "vec_id")
+    return with_components(counted.drop("first_id"), links, "vec_id")
+
+
+def _with_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each row's id with its node, if it has one. A node without copies is its own row."""
+    named = rows.withColumn("embedding", F.expr("if(vec_id is null, null, embedding)"))
+    return (
+        named.join(nodes.where("copies > 1"), "embedding", "left")
+        .where(f"node is not null or ({_USABLE}) is not true")
+        .unionByName(nodes.where("copies = 1").withColumn("vec_id", F.col("first_id")))
+        .drop("embedding")
+    )
 
 
 def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
@@ -87,7 +107,7 @@ def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _with_buckets(nodes: DataFrame, hasher: CrossPolytope) -> DataFrame:
+def _hashed(nodes: DataFrame, hasher: CrossPolytope) -> DataFrame:
     @F.arrow_udf("array<long>")
     def buckets(embeddings: pa.Array) -> pa.Array:
         starts = range(0, len(embeddings), _VECTORS_AT_ONCE)
@@ -95,28 +115,88 @@ def _with_buckets(nodes: DataFrame, hasher: CrossPolytope) -> DataFrame:
         codes = np.concatenate([hasher.buckets(_matrix(some, hasher.dimension)) for some in slices])
         return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes[0].size, codes.ravel())
 
-    return nodes.withColumn("buckets", buckets("embedding"))
+    return nodes.select("node", "first_id", buckets("embedding").alias("buckets"))
+
+
+def _meetings(hashed: DataFrame, hasher: CrossPolytope, few_owners: int) -> DataFrame:
+    """Each `node` with every later `owner` that it finds, or else with the crowded `bucket`."""
+    visits = hashed.selectExpr("node", "first_id", "posexplode(buckets) as (visit, bucket)")
+    visits = visits.withColumn("sweep", F.expr(f"(visit div {hasher.probes}) % {_SWEEPS}"))
+    owners = visits.where(f"visit % {hasher.probes} = 0").selectExpr(
+        "bucket", "sweep", "node as owner", "first_id as owner_id"
+    )
+    crowded = owners.groupBy("bucket", "sweep").count().where(f"count > {few_owners}")
+    crowded = save(crowded.drop("count"), "crowded-buckets")
+    named = owners.join(crowded, "bucket", "left_anti")
+    owned = save(named.unionByName(crowded, allowMissingColumns=True), "owned-buckets")
+
+    def of_sweep(sweep: int) -> DataFrame:
+        in_sweep = F.col("sweep") == sweep
+        met = (
+            visits.where(in_sweep)
+            .join(owned.where(in_sweep).hint("merge"), "bucket")
+            .where("owner is null or (first_id <= owner_id and node <> owner)")
+            .selectExpr("node", "owner", "if(owner is null, bucket, null) as bucket")
+        )
+        return save(met, "meetings")
+
+    return reduce(DataFrame.union, map(of_sweep, range(_SWEEPS)))
+
+
+def _verify_pairs(
+    meetings: DataFrame, nodes: DataFrame, hasher: CrossPolytope, threshold: float
+) -> DataFrame:
+    """What `_verify` gives for tiles, for the two ends of each link in a bucket with few owners."""
+
+    @F.arrow_udf("boolean")
+    def is_close(ones: pa.Array, others: pa.Array) -> pa.Array:
+        ones, others = (_matrix(side, hasher.dimension) for side in (ones, others))
+        norms = np.linalg.norm(ones, axis=1) * np.linalg.norm(others, axis=1)
+        return pa.array((ones * others).sum(axis=1) / norms >= threshold)
+
+    pairs = meetings.where("owner is not null").select("node", "owner").distinct()
+    ends = nodes.selectExpr("node", f"struct({_RANK}, first_id, copies, embedding)")
+    both_ends = (
+        "node, one.first_id, other.copies, one.first_id, "
+        "owner, other.first_id, one.copies, one.first_id"
+    )
+    return (
+        save(pairs, "candidate-pairs")
+        .join(ends.toDF("node", "one"), "node")
+        .join(ends.toDF("owner", "other"), "owner")
+        .where("one.rank < other.rank and size(one.embedding) = size(other.embedding)")
+        .where(is_close("one.embedding", "other.embedding"))
+        .selectExpr(f"stack(2, {both_ends}) as (node, first_id, links, label)")
+    )
 
 
-def _tiles(hashed: DataFrame, hasher: CrossPolytope, tile_rows: int) -> DataFrame:
-    """The visitors of each bucket, dealt into lanes, with a tile for every two lanes."""
-    visits = hashed.selectExpr("node", "posexplode(buckets) as (visit, bucket)")
-    sizes = visits.groupBy("bucket").agg(
-        F.expr("count(*) as n"), F.expr(f"any(visit % {hasher.probes} = 0) as has_owner")
+def _tiles(
+    visits: DataFrame, nodes: DataFrame, hashed: DataFrame, hasher: CrossPolytope, tile_rows: int
+) -> DataFrame:
+    """The `visits` to each crowded bucket, dealt into lanes, with a tile for every two lanes."""
+    lanes = visits.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_rows}) as lanes"))
+    tours = (
+        visits.join(save(lanes, "lanes"), "bucket")
+        .groupBy("node")
+        .agg(F.expr("collect_list(struct(bucket, lanes)) as tour"))
     )
-    lanes = F.ceil(F.col("n") / tile_rows).alias("lanes")
-    shared = sizes.where("n > 1 and has_owner").select("bucket", lanes)
-    met = save(visits.join(save(shared, "shared-buckets"), "bucket"), "visits")
+    own_buckets = f"filter(buckets, (code, visit) -> visit % {hasher.probes} = 0)"
+    crowded = F.expr(f"transform({own_buckets}, own -> array_contains(tour.bucket, own))")
     return (
-        met.join(hashed, "node")
+        tours.join(nodes, "node")
+        .join(hashed.drop("first_id"), "node")
+        .withColumn("crowded", crowded)
+        .selectExpr("*", "inline(tour)")
         .withColumn("lane", F.expr("pmod(xxhash64(node), lanes)"))
         .withColumn("facing", F.expr("explode(sequence(0L, lanes - 1))"))
         .selectExpr(
             "xxhash64(bucket, size(embedding), sort_array(array(lane, facing))) as tile",
-            "struct(first_id, xxhash64(embedding) as tie) as rank",
             "tinyint(sign(lane - facing)) as side",
-            *("visit", "node", "first_id", "copies", "embedding", "buckets"),
+            "array_position(buckets, bucket) - 1 as visit",
+            *(_RANK, "node", "first_id", "copies", "embedding", "buckets", "crowded"),
         )
+        .repartition("tile")
+        .sortWithinPartitions("tile", "rank")
     )
 
 
@@ -127,10 +207,11 @@ def _verify(
     for batch, bounds in whole_groups(batches, ["tile"]):
         vectors = _matrix(batch["embedding"], hasher.dimension)
         buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), hasher.tables, -1)
+        crowded = batch["crowded"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
         sides, visits, copies = (batch[name].to_numpy() for name in ("side", "visit", "copies"))
         links, labels = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for tile in map(slice, bounds[:-1], bounds[1:]):
-            members = (column[tile] for column in (vectors, buckets, sides, visits))
+            members = (column[tile] for column in (vectors, buckets, crowded, sides, visits))
             ones, others = _links(*members, threshold)
             if len(ones):
                 np.add.at(links[tile], ones, copies[tile][others])
@@ -144,6 +225,7 @@ def _verify(
 def _links(
     vectors: np.ndarray,
     buckets: np.ndarray,
+    crowded: np.ndarray,
     sides: np.ndarray,
     visits: np.ndarray,
     threshold: float,
@@ -157,9 +239,11 @@ def _links(
     others = owners[others]
     counts_here = (ones < others) & (sides[ones] == -sides[others])
     ones, others = ones[counts_here], others[counts_here]
-    for table in range(tables[0]):
+    takes_precedence = ~crowded | (np.arange(crowded.shape[1]) < tables[0])
+    for table in np.flatnonzero(takes_precedence[owners].any(axis=0)):
         if not len(ones):
             break
-        is_new = (buckets[ones, table] != buckets[others, table, :1]).all(axis=1)
+        meets = (buckets[ones, table] == buckets[others, table, :1]).any(axis=1)
+        is_new = ~(meets & takes_precedence[others, table])
         ones, others = ones[is_new], others[is_new]
     return ones, others
