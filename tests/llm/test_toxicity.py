@@ -2,13 +2,14 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 from tickerloom.llm.scratch import session_settings
 from tickerloom.llm.toxicity import ENGLISH_CUES, ClauseReader, ToxicityModel, drop_toxic, fit
-from tickerloom.llm.transducers import ABUSE, INSULT, OTHER, PERSON, Arc, Transducer
+from tickerloom.llm.transducers import ABUSE, INSULT, OTHER, PERSON, Arc, Grammar, Transducer
 
 LABELS = "doc_id long, toxic int"
 TOXIC = [
@@ -113,6 +114,38 @@ def test_a_stem_is_learned_when_no_two_of_its_forms_share_a_batch(spark):
     assert "blarg*" in model.lexicon
 
 
+def labelled(spark, clauses, seed, n_each=60):
+    """Documents that each end in one of the `clauses`, and the labels that those are given."""
+    rng = random.Random(seed)
+    rows = list(enumerate([*clauses.items(), *[("", 0)] * 10] * n_each))
+    docs = table(spark, [(n, f"{prose(rng, 30)}. {clause}") for n, (clause, _) in rows])
+    return docs, table(spark, [(n, toxic) for n, (_, toxic) in rows], LABELS)
+
+
+def n_wrong(model, docs, labels):
+    judged = docs.select("doc_id", (model.score() >= 0.5).cast("int").alias("toxic"))
+    return judged.exceptAll(labels.select("doc_id", "toxic")).count()
+
+
+def test_a_negation_is_learned_and_a_word_that_negates_nothing_is_given_up(spark):
+    clauses = {"zorp": 1, "wel zorp": 1, "no zorp": 1, "niet wel zorp": 0, "niet zorp. zorp": 1}
+    clauses |= dict.fromkeys(["niet wel no", "wel no niet", "no niet wel"], 0)
+    model, unseen = fit(*labelled(spark, clauses, seed=1)), labelled(spark, clauses, seed=2)
+    before, after = (set(cues["negation"].split()) for cues in (ENGLISH_CUES, model.cues))
+    assert (after - before, before - after) == ({"niet"}, {"no"})
+    assert n_wrong(model, *unseen) == 0
+    assert n_wrong(replace(model, cues=ENGLISH_CUES), *unseen) == 120
+
+
+@pytest.mark.parametrize("is_quoting_toxic", [0, 1])
+def test_the_labels_decide_what_quoted_abuse_weighs(spark, is_quoting_toxic):
+    clauses = {"idiot": 1, '"idiot"': is_quoting_toxic, "not idiot": 0}
+    model = fit(*labelled(spark, clauses, seed=1))
+    assert n_wrong(model, *labelled(spark, clauses, seed=2)) == 0
+    assert (model.grammar.reported > Grammar().reported) == is_quoting_toxic
+    assert model.grammar.threat == Grammar().threat
+
+
 def test_without_both_kinds_of_label_the_prior_stands(spark):
     assert fit(table(spark, [(1, "a")]), table(spark, [(1, 0)], LABELS)) == ToxicityModel()
     assert fit(table(spark, []), table(spark, [], LABELS)) == ToxicityModel()

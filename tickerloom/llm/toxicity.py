@@ -1,15 +1,16 @@
-"""Toxicity scores from a weighted finite-state grammar, with its lexicon learned from labels.
+"""Toxicity scores from a weighted finite-state grammar that is fitted to labels.
 
 `transducers` scores each clause, and a document's evidence is the sum over its clauses. Labels
-serve two ends. They extend a small English lexicon of insults to whatever words and stems mark
-toxic documents in this corpus, in any language. They also set the curve that turns evidence into a
+serve three ends. They extend a small English lexicon of insults to whatever words and stems mark
+toxic documents in this corpus, in any language. They show which words take the force out of an
+insult. And they set the weights of the grammar's patterns, the curve that turns evidence into a
 probability, and how much more evidence a long text needs, since it holds more chance matches.
 """
 
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm import transducers
 from tickerloom.llm.batches import by_bytes, run_bounds
+from tickerloom.llm.calibration import calibrate
 from tickerloom.llm.columns import doc_id, text_bytes
 from tickerloom.llm.scratch import save
 from tickerloom.llm.shingles import shingle_hashes
@@ -57,7 +59,10 @@ _LEAST_CREDIT = 0.1
 _EM_STEPS = 10
 # A term is weighed as if it had also been seen in this many more clean examples.
 _DOUBT = 4
-_NEWTON_STEPS = 50
+# A cue is judged on at least this many toxic examples, seen or expected.
+_LEAST_CASES = 8
+# A negation leaves at most this share of the expected ones toxic.
+_EXCUSED_SHARE = 0.1
 _COUNTING_BYTES = 8 << 20
 _FAMILY_WORDS = 3
 _TERM_COUNTS = pa.schema(
@@ -68,6 +73,13 @@ _TERM_COUNTS = pa.schema(
         "forms": pa.list_(pa.string()),
     }
 )
+_READING = pa.schema(
+    {
+        "evidence": pa.float64(),
+        "matches": pa.list_(pa.struct({"patterns": pa.int32(), "strength": pa.float64()})),
+        "lead_ins": pa.list_(pa.string()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -98,7 +110,11 @@ class ToxicityModel:
 
         A text of any length is read whole, and must fit in a task at up to ten times its size.
         """
-        logit = self.bias + self.slope * F.log1p(self.evidence()) + self.length_slope * _length()
+        return self.probability(self.evidence(), _length())
+
+    def probability(self, evidence: Column, length: Column) -> Column:
+        """The curve at this `evidence`, for a text whose size in kB has the log1p `length`."""
+        logit = self.bias + self.slope * F.log1p(evidence) + self.length_slope * length
         return 1 / (1 + F.exp(-logit))
 
 
@@ -106,7 +122,7 @@ class ClauseReader:
     """Runs a model's grammar over texts inside a task."""
 
     def __init__(self, model: ToxicityModel) -> None:
-        self._lexicon = model.lexicon
+        self._lexicon, self._reach = model.lexicon, model.grammar.reach
         self._machine = model.grammar.compile()
         self._cues = {word: cue for cue, words in model.cues.items() for word in words.split()}
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -116,17 +132,37 @@ class ClauseReader:
 
     def clause_scores(self, text: str) -> list[float]:
         """Scores for those clauses of lower-case `text` that may hold an insult or violence."""
+        return [self._machine.score(map(self._symbol, words)) for words in self._clauses(text)]
+
+    def reading(self, text: str) -> dict:
+        """What a fit needs to know of lower-case `text`.
+
+        Beside its `evidence` stand the `matches`, as the total strength of each combination of
+        patterns, and the `lead_ins`, the words that come within reach before every insult.
+        """
+        evidence, strengths, before = 0.0, Counter(), []
+        for words in self._clauses(text):
+            symbols = list(map(self._symbol, words))
+            for arc, strength in self._machine.matches(symbols):
+                evidence += arc.weight * strength
+                strengths[arc.patterns] += strength
+            for at, (symbol, _) in enumerate(symbols):
+                if symbol == transducers.INSULT:
+                    before.append(set(words[max(at - self._reach, 0) : at]))
+        lead_ins = sorted(filter(_WORD.fullmatch, set.intersection(*before))) if before else []
+        return {"evidence": evidence, "matches": sorted(strengths.items()), "lead_ins": lead_ins}
+
+    def _clauses(self, text: str) -> Iterator[list[str]]:
         hits = [
             end
             for end, length in self._triggers.iter(text)
             if end < length or not text[end - length].isalnum()
         ]
         if not hits:
-            return []
+            return
         edges = [0, *(found.end() for found in _CLAUSE_END.finditer(text)), len(text)]
-        clauses = sorted({bisect_right(edges, hit) for hit in hits})
-        tokens = (_TOKEN.findall(text, edges[at - 1], edges[at]) for at in clauses)
-        return [self._machine.score(map(self._symbol, words)) for words in tokens]
+        for at in sorted({bisect_right(edges, hit) for hit in hits}):
+            yield _TOKEN.findall(text, edges[at - 1], edges[at])
 
     def _symbol(self, word: str) -> tuple[str, float]:
         if word in self._cues:
@@ -148,7 +184,7 @@ def fit(
     the toxic side compete for the lexicon. How the rows are partitioned does not matter. Copies
     count once, or else every word of a much copied text would seem to be an insult. Null labels and
     ids are ignored, and an id with both labels is toxic. Without examples of both kinds the prior
-    is returned.
+    is returned. Cues and patterns that no example shows stay as the prior has them.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
@@ -170,12 +206,22 @@ def fit(
 
     examples = texts.join(F.broadcast(originals), "doc_id")
     toxic_share = counts[True] / sum(counts.values())
-    learned = _weigh_terms(save(_leaning_terms(examples, toxic_share), "terms"), toxic_share)
-    model = replace(prior, lexicon={**prior.lexicon, **learned})
-    scored = examples.groupBy("doc_id", "toxic").agg(
-        F.max(F.log1p(model.evidence())).alias("evidence"), F.max(_length()).alias("length")
-    )
-    return _calibrate(model, scored.toArrow().sort_by("doc_id"))
+    terms = save(_leaning_terms(examples, toxic_share), "terms")
+    model = replace(prior, lexicon={**prior.lexicon, **_weigh_terms(terms, toxic_share)})
+    readings = _read_examples(model, examples)
+    # Cues come before weights, or one word that negates nothing would weaken all negations.
+    cues = _revised_cues(_calibrated(model, readings, free=()), readings)
+    if cues != model.cues:
+        model = replace(model, cues=cues)
+        readings = _read_examples(model, examples)
+    # A clean example that the grammar excuses says nothing against the insults in it.
+    strength = "aggregate(matches.strength, 0D, (total, part) -> total + part)"
+    excused = readings.where(f"not toxic and evidence < {strength} / 2").select("doc_id")
+    if not excused.isEmpty():
+        terms = save(_discounted(terms, examples.join(F.broadcast(excused), "doc_id")), "terms")
+        model = replace(model, lexicon={**prior.lexicon, **_weigh_terms(terms, toxic_share)})
+        readings = _read_examples(model, examples)
+    return _calibrated(model, readings, free=transducers.PATTERNS)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
@@ -208,18 +254,13 @@ def _terms(word: str) -> list[str]:
 
 def _leaning_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
     """Each `term` that leans to toxic examples, with their ids and its number of `clean` ones."""
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _COUNTING_BYTES):
-            yield _count_terms(batch)
-
     n_toxic = F.size("toxic")
     share = n_toxic / (n_toxic + F.col("clean"))
     leaning = n_toxic * F.ln(share / toxic_share) + F.zeroifnull(
         F.col("clean") * F.ln((1 - share) / (1 - toxic_share))
     )
     return (
-        examples.mapInArrow(count_terms, from_arrow_schema(_TERM_COUNTS))
+        _term_counts(examples)
         .groupBy("term")
         .agg(
             F.expr("sum(clean) as clean"),
@@ -236,6 +277,22 @@ def _leaning_terms(examples: DataFrame, toxic_share: float) -> DataFrame:
     )
 
 
+def _discounted(terms: DataFrame, excused: DataFrame) -> DataFrame:
+    """The `terms` with their counts of `clean` examples lowered by the `excused` ones."""
+    counts = _term_counts(excused).groupBy("term").agg(F.expr("sum(clean) as excused"))
+    return terms.join(counts, "term", "left").selectExpr(
+        "term", "toxic", "clean - zeroifnull(excused) as clean"
+    )
+
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", _COUNTING_BYTES):
+            yield _count_terms(batch)
+
+    return examples.mapInArrow(count_terms, from_arrow_schema(_TERM_COUNTS))
+
+
 def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
     """For each term in a batch, its count of `clean` examples and the ids of its `toxic` ones.
 
@@ -296,15 +353,53 @@ def _weigh_terms(terms: DataFrame, toxic_share: float) -> dict[str, float]:
     return dict(counted.join(listed, "term").where(weight > 0).select("term", weight).collect())
 
 
-def _calibrate(model: ToxicityModel, scored: pa.Table) -> ToxicityModel:
-    """Logistic regression on evidence and length, drawn gently towards the present curve."""
-    inputs = np.column_stack([np.ones(len(scored)), scored["evidence"], scored["length"]])
-    prior, pull = np.array([model.bias, model.slope, model.length_slope]), 0.1
-    curve = np.zeros_like(prior)
-    for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (chance - scored["toxic"].to_numpy()) + pull * (curve - prior)
-        hessian = inputs.T * (chance * (1 - chance)) @ inputs + pull * np.eye(len(prior))
-        curve -= np.linalg.solve(hessian, gradient)
-    bias, slope, length_slope = curve.tolist()
-    return replace(model, bias=bias, slope=slope, length_slope=length_slope)
+def _read_examples(model: ToxicityModel, examples: DataFrame) -> DataFrame:
+    """Each example's `length` and `ClauseReader.reading`; of one id's texts, the worst counts."""
+
+    @F.arrow_udf(from_arrow_schema(_READING))
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = ClauseReader(model)
+        for texts in batches:
+            yield pa.array([reader.reading(_folded(text)) for text in texts], pa.struct(_READING))
+
+    readings = (
+        examples.select("doc_id", "toxic", read("text").alias("found"), _length().alias("length"))
+        .groupBy("doc_id", "toxic")
+        .agg(F.expr("max(found) as found"), F.expr("max(length) as length"))
+    )
+    return save(readings.select("doc_id", "toxic", "length", "found.*"), "readings")
+
+
+def _revised_cues(model: ToxicityModel, readings: DataFrame) -> Mapping[str, str]:
+    """The model's cues, with the negations that the labels bear out.
+
+    A word becomes one if the examples whose insults it leads in are hardly ever toxic, though the
+    model takes many of them to be. A word ceases to be one if most such examples are toxic.
+    """
+    chance = model.probability(F.col("evidence"), F.col("length"))
+    words = (
+        readings.select(F.explode("lead_ins").alias("word"), "toxic", chance.alias("chance"))
+        .groupBy("word")
+        .agg(*map(F.expr, ["count(*) n", "count_if(toxic) toxic", "sum(chance) expected"]))
+        .selectExpr(
+            "word",
+            f"expected >= {_LEAST_CASES} and toxic <= expected * {_EXCUSED_SHARE} as excuses",
+            f"toxic >= {_LEAST_CASES} and 2 * toxic > n as is_idle",
+        )
+    )
+    negations = model.cues.get(transducers.NEGATION, "").split()
+    is_news = F.col("excuses") | F.col("is_idle") & F.col("word").isin(negations)
+    excuses = dict(words.where(is_news).select("word", "excuses").collect())
+    added = excuses.keys() - " ".join(model.cues.values()).split()
+    revised = [word for word in negations if excuses.get(word, True)] + sorted(added)
+    if revised == negations:
+        return model.cues
+    return {**model.cues, transducers.NEGATION: " ".join(revised)}
+
+
+def _calibrated(model: ToxicityModel, readings: DataFrame, free: Sequence[str]) -> ToxicityModel:
+    """`model` with its curve and the weights of the `free` patterns fitted to its readings."""
+    examples = readings.select("doc_id", "toxic", "length", "matches").toArrow().sort_by("doc_id")
+    curve = model.bias, model.slope, model.length_slope
+    (bias, slope, length_slope), grammar = calibrate(examples, curve, model.grammar, free)
+    return replace(model, grammar=grammar, bias=bias, slope=slope, length_slope=length_slope)

@@ -7,7 +7,7 @@ outscores "that was stupid", "not an idiot" and "he said idiot", and "kill" scor
 to aim at.
 """
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Self
@@ -27,14 +27,19 @@ SYMBOLS = (
     QUOTE := "quote",
     ABUSE := "abuse",
 )
+PATTERNS = ("aimed", "threat", "impersonal", "negated", "reported")
 
 
 class Arc(NamedTuple):
-    """The `state` that reading a symbol leads to, with the `output` written on the way."""
+    """The `state` that reading a symbol leads to, with the `output` written on the way.
+
+    `patterns` has a bit for each of the `PATTERNS` whose weight is part of the arc's.
+    """
 
     state: Hashable
     output: str
     weight: float = 1.0
+    patterns: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,18 +66,23 @@ class Transducer:
         def rule(state: tuple, symbol: str) -> Arc:
             first = self.arcs[state[0], symbol]
             second = then.arcs[state[1], first.output]
-            return Arc((first.state, second.state), second.output, first.weight * second.weight)
+            weight, patterns = first.weight * second.weight, first.patterns | second.patterns
+            return Arc((first.state, second.state), second.output, weight, patterns)
 
         return self.from_rule((self.start, then.start), rule)
 
-    def score(self, clause: Iterable[tuple[str, float]]) -> float:
-        """The total weight of the abuse in a clause of symbols, each with a weight of its own."""
-        state, total = self.start, 0.0
+    def matches(self, clause: Iterable[tuple[str, float]]) -> Iterator[tuple[Arc, float]]:
+        """The arcs that write abuse in a clause of symbols, each with its symbol's strength."""
+        state = self.start
         for symbol, strength in clause:
-            state, output, weight = self.arcs[state, symbol]
-            if output == ABUSE:
-                total += strength * weight
-        return total
+            arc = self.arcs[state, symbol]
+            state = arc.state
+            if arc.output == ABUSE:
+                yield arc, strength
+
+    def score(self, clause: Iterable[tuple[str, float]]) -> float:
+        """The total weight of the abuse in such a clause."""
+        return sum(arc.weight * strength for arc, strength in self.matches(clause))
 
 
 @dataclass(frozen=True)
@@ -97,13 +107,19 @@ class Grammar:
         ]
         return reduce(Transducer.compose, stages)
 
+    def _weighed(self, state: Hashable, output: str, pattern: str | None) -> Arc:
+        """An arc with the weight of `pattern`, if one applies."""
+        if pattern is None:
+            return Arc(state, output)
+        return Arc(state, output, getattr(self, pattern), 1 << PATTERNS.index(pattern))
+
     def _reported_speech(self, voice: str, symbol: str) -> Arc:
         """Words in quotes, or after a verb of reporting, are someone else's."""
         if symbol == QUOTE:
             return Arc("direct" if voice == "quoted" else "quoted", OTHER)
         if symbol == REPORT:
             return Arc("reported" if voice == "direct" else voice, OTHER)
-        return Arc(voice, symbol, 1.0 if voice == "direct" else self.reported)
+        return self._weighed(voice, symbol, None if voice == "direct" else "reported")
 
     def _negation(self, words_left: int, symbol: str) -> Arc:
         """A negation takes the force out of the next few words, up to a pause."""
@@ -113,7 +129,7 @@ class Grammar:
             return Arc(0, symbol)
         if symbol == QUANTIFIER:
             return Arc(words_left, symbol)
-        return Arc(max(words_left - 1, 0), symbol, self.negated if words_left else 1.0)
+        return self._weighed(max(words_left - 1, 0), symbol, "negated" if words_left else None)
 
     def _target(self, state: tuple[str, int], symbol: str) -> Arc:
         """An insult shortly after a person is aimed at them, and one after "that is" at a thing.
@@ -126,8 +142,8 @@ class Grammar:
         if symbol == THING and target == OTHER:
             return Arc((THING, 1), symbol)
         if symbol == INSULT and target in (PERSON, COPULA):
-            weight = self.aimed if target == PERSON else self.impersonal
-            return Arc((target, self.reach), symbol, weight)
+            pattern = "aimed" if target == PERSON else "impersonal"
+            return self._weighed((target, self.reach), symbol, pattern)
         if symbol == PAUSE:
             return Arc(state if target == PERSON else (OTHER, 0), symbol)
         return Arc((target, words_left - 1) if words_left > 1 else (OTHER, 0), symbol)
@@ -142,7 +158,7 @@ class Grammar:
         if symbol == VIOLENCE and seen != OTHER:
             return Arc((VIOLENCE, 1), OTHER)
         if symbol == PERSON and seen == VIOLENCE:
-            return Arc((INTENT, self.reach), ABUSE, self.threat)
+            return self._weighed((INTENT, self.reach), ABUSE, "threat")
         return Arc((seen, words_left - 1) if words_left > 1 else (OTHER, 0), symbol)
 
     def _insult(self, state: int, symbol: str) -> Arc:
