@@ -9,17 +9,23 @@ import pytest
 from tests.support import assert_same_rows, rows_of, stopping_after, write_table
 from tickerloom import filesystem
 from tickerloom.jobs import quotes
+from tickerloom.sinks.table import Table
 
 NOON = datetime(2024, 1, 8, 12, tzinfo=UTC)
+BODIES = [f'[{{"Code":"005{day}","ClosingPrice":"{day}"}}]' for day in range(1, 6)]
 
 
-def archive_of(spark, tmp_path, bodies):
-    """An archive in which body n is that of January n."""
+def answers_in(folder, bodies):
+    """A table of the feed's answers in which body n is that of January n."""
     answers = [
         (day, "A", NOON, 200, f"Mon, {day:02} Jan 2024 21:00:00 GMT", body)
         for day, body in enumerate(bodies, 1)
     ]
-    quotes.archive_quotes(spark, write_table(tmp_path, "quote_responses", answers), f"{tmp_path}/a")
+    return write_table(folder, "quote_responses", answers)
+
+
+def archive_of(spark, tmp_path, bodies):
+    quotes.archive_quotes(spark, answers_in(tmp_path, bodies), f"{tmp_path}/a")
     return f"{tmp_path}/a"
 
 
@@ -61,3 +67,58 @@ def test_a_run_that_stopped_before_its_log_shows_until_it_is_resumed(spark, tmp_
     assert quotes.verify_archive(spark, f"{tmp_path}/a").first().outcome == "unlogged"
     archive = archive_of(spark, tmp_path, ["[]"])
     assert rows_of(quotes.verify_archive(spark, archive).select("outcome")) == [("intact",)]
+
+
+@pytest.fixture
+def damaged(spark, tmp_path):
+    """An archive of two batches. In the first, day 2 is cut short, 3 altered and 4 gone."""
+    archive_of(spark, tmp_path, BODIES[:4])
+    archive = archive_of(spark, tmp_path, BODIES)
+    damage(spark, archive, 2, lambda line: line[:-9])
+    damage(spark, archive, 3, lambda line: line.replace("0053", "9999"))
+    damage(spark, archive, 4, lambda line: "")
+    return archive
+
+
+def outcomes_of(repair):
+    return [row.outcome for row in repair.orderBy("response_id").collect()]
+
+
+def bodies_in(spark, archive):
+    return sorted(row.body for row in Table.open(spark, archive).read().collect())
+
+
+def test_a_repair_restores_every_body_and_rewrites_only_the_damaged_batch(spark, damaged, tmp_path):
+    answers = answers_in(tmp_path / "again", BODIES)
+    repaired = quotes.repair_archive(spark, answers, damaged)
+    assert outcomes_of(repaired) == ["intact", "restored", "restored", "restored", "intact"]
+    assert bodies_in(spark, damaged) == BODIES
+    assert quotes.load_quotes(spark, damaged, f"{tmp_path}/store").count() == 5
+
+    assert outcomes_of(quotes.repair_archive(spark, answers, damaged)) == ["intact"] * 5
+    assert Table.open(spark, damaged).batch_numbers() == [2, 3, 4]
+    damage(spark, damaged, 5, lambda line: line[:-9])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        bodies_in(spark, damaged)
+
+
+def test_a_snapshot_that_cannot_be_restored_blocks_until_its_loss_is_accepted(
+    spark, damaged, tmp_path
+):
+    answers = answers_in(tmp_path / "again", [body.replace("0052", "9999") for body in BODIES])
+    repaired = quotes.repair_archive(spark, answers, damaged)
+    assert outcomes_of(repaired) == ["intact", "lost", "restored", "restored", "intact"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        bodies_in(spark, damaged)
+
+    quotes.repair_archive(spark, answers, damaged, losses="accept")
+    assert bodies_in(spark, damaged) == [BODIES[0], *BODIES[2:]]
+    assert outcomes_of(quotes.verify_archive(spark, damaged)) == ["intact", "lost", *["intact"] * 3]
+
+
+def test_a_stopped_repair_is_finished_by_the_next(spark, damaged, tmp_path):
+    answers = answers_in(tmp_path / "again", BODIES)
+    with stopping_after(1):
+        quotes.repair_archive(spark, answers, damaged)
+    assert outcomes_of(quotes.repair_archive(spark, answers, damaged)) == ["intact"] * 5
+    assert bodies_in(spark, damaged) == BODIES

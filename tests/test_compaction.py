@@ -1,8 +1,9 @@
 """Merging small batches, and reading only the part of a store that can hold some symbols."""
 
+import json
 import math
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -12,9 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.catalog import expected_rows
-from tests.support import Stopped, assert_same_rows, frame, rows_of, settings
+from tests.support import Stopped, assert_same_rows, frame, rows_of, settings, write_table
 from tickerloom import filesystem
-from tickerloom.jobs import maintenance, screening
+from tickerloom.jobs import brokers, maintenance, quotes, screening
 from tickerloom.settings import MAX_LIVE_BATCHES
 from tickerloom.sinks.compaction import similar_small
 from tickerloom.sinks.stores import broker_store, price_store, read_trades
@@ -157,3 +158,30 @@ def test_one_symbol_opens_one_bucket_of_the_broker_store(spark, awkward_tables,
     assert_same_rows(read_trades(spark, store.location, listed).where("symbol = '0007'"), expected)
     viewed = maintenance.view_table(spark, store.location, symbols=["0007"])
     assert_same_rows(viewed.drop("report_id", "record_no"), expected)
+
+
+def test_one_symbol_s_correction_opens_one_bucket(spark, awkward_dir, tmp_path):
+    def snapshot(file_id, close):
+        prices = {f"{name}Price": close for name in ("Opening", "Highest", "Lowest", "Closing")}
+        body = json.dumps([{"Code": "0007", "TradeVolume": "1", **prices}])
+        file = file_id, "A", "trading_2025-01-06", datetime(2025, 1, 6, file_id, tzinfo=UTC), body
+        return write_table(tmp_path / str(file_id), "quote_files", [file])
+
+    store = f"{tmp_path}/store"
+    quotes.merge_quotes_by_date(spark, snapshot(1, "5"), store, f"{awkward_dir}/daily_bars.parquet")
+    assert spoil_other_buckets(store, "0007") > 5
+    quotes.merge_quotes_by_date(spark, snapshot(2, "6"), store)
+    bars = maintenance.view_table(spark, store, "trade_date = '2025-01-06'", ["0007"])
+    assert rows_of(bars.select("close_price", "outcome")) == [(6, "updated")]
+
+
+def test_repairing_one_symbol_opens_one_bucket(spark, awkward_tables, awkward_dir, tmp_path):
+    store = broker_store(spark, f"{tmp_path}/store")
+    store.append(frame(spark, "broker_trades", awkward_tables["broker_trades"]))
+    repairs = expected_rows("repair_broker_days", awkward_dir)
+    symbol = repairs[0][0]
+    assert spoil_other_buckets(store.location, symbol) == 3
+
+    own = [report for report in awkward_tables["broker_reports"] if report[1] == symbol]
+    found = brokers.repair_days(spark, write_table(tmp_path, "broker_reports", own), store.location)
+    assert_same_rows(found, [repair for repair in repairs if repair[0] == symbol])

@@ -43,6 +43,7 @@ JOBS = {
     "update-symbol-history": listings.update_symbol_history,
     "archive-quotes": quotes.archive_quotes,
     "verify-archive": quotes.verify_archive,
+    "repair-archive": quotes.repair_archive,
     "retrieve-snapshot": quotes.retrieve_snapshot,
     "load-quotes": quotes.load_quotes,
     "merge-quotes-by-date": quotes.merge_quotes_by_date,
@@ -103,6 +104,7 @@ _OPTION_HELP = {
     "held_out": "latest months kept back as a test; 0 forecasts the future",
     "hits": "where to write the symbols that pass",
     "long": "bars in the long average",
+    "losses": "whether snapshots that cannot be restored go on blocking the archive",
     "model": "where the model is saved",
     "opening_bars": "a price store from which a new store is first filled",
     "output": "where to write the result",

@@ -42,11 +42,11 @@ def repair_days(spark: SparkSession, reports: str, store: str) -> DataFrame:
     """
     trades = broker_store(spark, store)
     landed = read_feed(spark, reports, "broker_reports")
-    repairs = materialize(broker_loads.fuller_reports(landed, trades.read()))
+    repairs = materialize(broker_loads.fuller_reports(landed, trades.read(symbols_of=landed)))
     trades.upsert(report_records(repairs).select(*trades.schema.names))
 
     before = repairs.select(*DAY, "report_id", "n_before", "buy_before", "sell_before")
-    repaired = lookup(on_dates_of(before, trades.read()), before, DAY, "left_semi")
+    repaired = lookup(on_dates_of(before, trades.read(symbols_of=before)), before, DAY, "left_semi")
     after = broker_loads.day_totals(repaired).toDF(*DAY, "n_after", "buy_after", "sell_after")
     return before.join(after, DAY)
 

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import replace
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tickerloom.sinks.table import Table
 from tickerloom.sources.feeds import read_feed
 from tickerloom.sources.quote_snapshots import accepted_quotes, check_responses, snapshot_lines
 from tickerloom.sources.tables import is_parquet
-from tickerloom.workspace import cached
+from tickerloom.workspace import cached, materialize
 
 
 def archive_quotes(spark: SparkSession, responses: str, archive: str) -> DataFrame:
@@ -58,9 +58,32 @@ def verify_archive(spark: SparkSession, archive: str) -> DataFrame:
 
     Every other job stops at a damaged line. This one reads on, to show what must be fetched again.
     """
-    snapshots = Table.open(spark, archive)
-    forgiving = replace(snapshots, options={**snapshots.options, "mode": "PERMISSIVE"})
-    return archive_audit.audit_archive(forgiving.read(), response_log(spark, archive).read())
+    snapshots = Table.open(spark, archive).forgiving().read()
+    return archive_audit.audit_archive(snapshots, response_log(spark, archive).read())
+
+
+def repair_archive(
+    spark: SparkSession, responses: str, archive: str, losses: Literal["block", "accept"] = "block"
+) -> DataFrame:
+    """Restore an archive's lost and altered snapshots from the feed's answers, and unblock it.
+
+    An answer is taken only if it has the logged digest. The batches with unreadable lines are then
+    rewritten without them; no other batch is, and the damaged files stay on disk. While a snapshot
+    cannot be restored, such lines go on blocking the loads, unless `losses` are accepted. A repair
+    that was stopped is finished by running it again.
+
+    Returns each snapshot's `outcome` as `verify_archive` found it, or 'restored'.
+    """
+    snapshots, log = snapshot_archive(spark, archive), response_log(spark, archive).read()
+    audit = materialize(verify_archive(spark, archive))
+    landed, names = read_feed(spark, responses, "quote_responses"), snapshots.schema.names
+    restored = materialize(archive_audit.originals(audit, log, landed).select(*names))
+    if not restored.isEmpty():
+        snapshots.upsert(restored)
+    outcomes = archive_audit.after_restoring(audit, restored)
+    if losses == "accept" or outcomes.where(archive_audit.IS_DAMAGED).isEmpty():
+        snapshots.salvage(F.expr(" and ".join(f"{name} is not null" for name in names)))
+    return outcomes
 
 
 def retrieve_snapshot(
@@ -122,5 +145,6 @@ def merge_quotes_by_date(
         table.replace(standing.withColumn("outcome", F.lit("kept")))
     with cached(snapshot_lines(read_feed(spark, snapshots, "quote_files"))) as lines:
         quarantine(lines, store, "file_id", "quote_file")
-        table.upsert(quote_loads.corrections_by_date(accepted_quotes(lines), table.read()))
+        quotes = accepted_quotes(lines)
+        table.upsert(quote_loads.corrections_by_date(quotes, table.read(symbols_of=quotes)))
     return table.read().select(*BAR_COLUMNS, "outcome")

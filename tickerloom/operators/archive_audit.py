@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.quote_loads import latest_responses
-from tickerloom.sources.quote_snapshots import with_record_count
+from tickerloom.sources.quote_snapshots import check_responses, with_record_count
+
+IS_DAMAGED = "outcome in ('lost', 'altered')"
 
 _SNAPSHOT = ["board", "trade_date", "response_id"]
 
@@ -31,3 +34,24 @@ def audit_archive(snapshots: DataFrame, log: DataFrame) -> DataFrame:
                            or body_sha256 <> logged.body_sha256 then 'altered'
                       else 'intact' end as outcome"""
     return found.join(logged, _SNAPSHOT, "full").selectExpr(*found.columns, outcome)
+
+
+def originals(audit: DataFrame, log: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each damaged snapshot in `audit`, the answer behind it, if `responses` still hold it.
+
+    An answer counts only if it agrees with the log. No other answer is parsed.
+    """
+    damaged = audit.where(IS_DAMAGED).select(*_SNAPSHOT)
+    logged = latest_responses(log.join(damaged, _SNAPSHOT, "left_semi")).drop("fetched_at")
+    ids = damaged.select("response_id").distinct()
+    offered = check_responses(lookup(responses, ids, ["response_id"], "left_semi"))
+    matched = lookup(offered.where("reason is null"), logged, [*_SNAPSHOT, "n_records"], "inner")
+    return latest_responses(matched.where("body_sha256 is null or body_sha256 = sha2(body, 256)"))
+
+
+def after_restoring(audit: DataFrame, restored: DataFrame) -> DataFrame:
+    """Each snapshot's `outcome` in `audit`, or 'restored' if it is one of those."""
+    marks = restored.selectExpr(*_SNAPSHOT, "'restored' as mark")
+    return audit.join(marks, _SNAPSHOT, "left").selectExpr(
+        *_SNAPSHOT, "coalesce(mark, outcome) as outcome"
+    )

@@ -33,7 +33,7 @@ def dated_price_store(spark: SparkSession, location: str) -> Table:
         f"{schemas.DAILY_BARS}, outcome string, landed_at timestamp, file_id bigint, record_no int"
     )
     key = ("symbol", "trade_date")
-    return _store(spark, location, schema, key=key, sort_by=key)
+    return _store(spark, location, schema, key=key, buckets=SYMBOL_BUCKETS.of(spark), sort_by=key)
 
 
 def broker_store(spark: SparkSession, location: str) -> Table:

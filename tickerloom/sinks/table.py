@@ -21,7 +21,7 @@ A table takes one writer at a time.
 import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import count, takewhile
 from typing import NamedTuple, Self
@@ -93,6 +93,10 @@ class Table:
             raise FileNotFoundError(f"no table at {location}")
         return cls(spark, location, StructType.fromJson(definition.pop("schema")), **definition)
 
+    def forgiving(self) -> Self:
+        """This table for reading only, with nulls in place of a line that cannot be read."""
+        return replace(self, options={**self.options, "mode": "PERMISSIVE"})
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_batches())
@@ -156,12 +160,16 @@ class Table:
 
     def merge(self, numbers: Collection[int]) -> None:
         """Rewrite these batches, if there are several, as one. The others are not even read."""
-        batches = self._live_batches()
-        merged = [batch for batch in batches if batch.number in numbers]
+        merged = [batch for batch in self._live_batches() if batch.number in numbers]
         if len(merged) > 1:
-            mode = "merged_upsert" if any(b.has_upserts for b in merged) else "merged_append"
-            keeps = [batch for batch in batches if batch not in merged]
-            self._write(self._current(merged).drop("batch_no"), mode, keeps)
+            self._write_instead(merged, self._current(merged))
+
+    def salvage(self, is_whole: Column) -> None:
+        """Merge the batches that hold damaged lines, keeping each row that `is_whole`."""
+        reader, batches = self.forgiving(), self._live_batches()
+        numbers = reader._scan(batches).where(~is_whole).agg(F.collect_set("batch_no")).first()[0]
+        if damaged := [batch for batch in batches if batch.number in numbers]:
+            self._write_instead(damaged, reader._current(damaged).where(is_whole))
 
     def compact(self) -> None:
         """Rewrite all current rows as one batch, so that reads have nothing to merge."""
@@ -205,6 +213,11 @@ class Table:
             self.merge(similar_small(self.batch_bytes()))
         return batch
 
+    def _write_instead(self, merged: Sequence[_Batch], traced: DataFrame) -> None:
+        mode = "merged_upsert" if any(batch.has_upserts for batch in merged) else "merged_append"
+        keeps = [batch for batch in self._live_batches() if batch not in merged]
+        self._write(traced.drop("batch_no"), mode, keeps)
+
     def _begin(self, mode: str) -> _Batch:
         """Claim the next number, past those of unfinished batches too, by defining the table."""
         number = 1 + max(self._recent_numbers(), default=0)
