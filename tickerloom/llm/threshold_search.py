@@ -129,6 +129,11 @@ class Search:
         needed = math.ceil(self.n_rows * self.width / self.shard_entries)
         n_shards = max(needed, spark.sparkContext.defaultParallelism)
         n_blocks = max(1, math.ceil(queries.count() / self.block_queries))
+        width, integer = self.width, np.int32 if self._score_bound < 2**31 else np.int64
+
+        def search_tile(rows: pa.Table, asking: pa.Table) -> pa.Table:
+            # Tasks must not refer to `self`: its class writes tables, which cannot be pickled.
+            return _search_tile(rows, asking, k, width, integer)
 
         def by_shard(rows: DataFrame, shard: str) -> GroupedData:
             # A task for each shard, as Spark would take them for too little work and merge them.
@@ -140,27 +145,25 @@ class Search:
             tiles = by_shard(candidates, f"int(pmod(xxhash64(id), {n_shards}))").cogroup(
                 by_shard(asked, f"explode(sequence(0, {n_shards - 1}))")
             )
-            hits = tiles.applyInArrow(
-                lambda rows, asking: self._search_tile(rows, asking, k), from_arrow_schema(_HIT)
-            )
+            hits = tiles.applyInArrow(search_tile, from_arrow_schema(_HIT))
             return top(hits, ["query_id", "window"], [F.desc("score"), "id"], k)
 
         return spark.read.parquet(*(land(search_block(n), "hits") for n in range(n_blocks)))
 
-    def _search_tile(self, rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-        integer = np.int32 if self._score_bound < 2**31 else np.int64
-        rows = rows.sort_by([("scope", "ascending"), ("id", "ascending")])
-        vectors = as_matrix(rows["vector"], self.width).astype(integer)
-        scopes, tags, ids = (rows[name].to_numpy() for name in ("scope", "tag", "id"))
-        lists, hits = {}, [np.empty((0, len(_HIT)), np.int64)]
-        asking = as_matrix(queries["vector"], self.width).astype(integer)
-        for query, vector in zip(queries.drop_columns("vector").to_pylist(), asking):
-            scope = query["scope"]
-            inside = slice(scopes.searchsorted(scope), scopes.searchsorted(scope, "right"))
-            if scope not in lists:
-                lists[scope] = SortedLists(vectors[inside], tags[inside])
-            windows = np.array(query["windows"], np.int64).reshape(-1, 2)
-            for window, found in enumerate(lists[scope].search(vector, query["tag"], windows, k)):
-                columns = query["id"], window, ids[inside][found.rows], found.scores
-                hits.append(np.column_stack(np.broadcast_arrays(*columns)))
-        return pa.table(list(np.concatenate(hits).T), schema=_HIT)
+
+def _search_tile(rows: pa.Table, queries: pa.Table, k: int, width: int, integer: type) -> pa.Table:
+    rows = rows.sort_by([("scope", "ascending"), ("id", "ascending")])
+    vectors = as_matrix(rows["vector"], width).astype(integer)
+    scopes, tags, ids = (rows[name].to_numpy() for name in ("scope", "tag", "id"))
+    lists, hits = {}, [np.empty((0, len(_HIT)), np.int64)]
+    asking = as_matrix(queries["vector"], width).astype(integer)
+    for query, vector in zip(queries.drop_columns("vector").to_pylist(), asking):
+        scope = query["scope"]
+        inside = slice(scopes.searchsorted(scope), scopes.searchsorted(scope, "right"))
+        if scope not in lists:
+            lists[scope] = SortedLists(vectors[inside], tags[inside])
+        windows = np.array(query["windows"], np.int64).reshape(-1, 2)
+        for window, found in enumerate(lists[scope].search(vector, query["tag"], windows, k)):
+            columns = query["id"], window, ids[inside][found.rows], found.scores
+            hits.append(np.column_stack(np.broadcast_arrays(*columns)))
+    return pa.table(list(np.concatenate(hits).T), schema=_HIT)
