@@ -64,7 +64,7 @@ def test_repeated_passages(spark, sample_dir, texts):
 def test_document_secrets(spark, sample_dir, texts):
     expected = []
     for name, text in texts.items():
-        spans = by_shape(text)
+        spans = by_shape(text, group=0)
         counts = [[span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((name, *counts, digest(listed.encode()), listed))
@@ -76,7 +76,24 @@ def test_planted_secrets_are_listed(spark, tmp_path):
     rows = [(1, "token=abc123 and my password is r8Kq#0zVm!2x."), (2, "the password is required.")]
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.document_secrets(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
-    assert sorted(found.collect()) == [(1, 1, "assign:6:12,strong:32:44"), (2, 0, "")]
+    assert sorted(found.collect()) == [(1, 1, "assign:0:12,strong:32:44"), (2, 0, "")]
+
+
+def test_secret_spans_are_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    # All credentials are made up for the test.
+    cases = {
+        f'😀 Token = "{"a1" * 12}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"API_KEY:AKIA{'Q' * 16}": (1, 1, 0, "assign:0:28,access:8:28"),
+        f"AKIA{'Q' * 11}TOKEN=abcdef": (1, 1, 0, "access:0:20,assign:15:27"),
+        "password=abcde": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    table(spark, list(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_secrets(spark, str(tmp_path)).drop("spans", "weakest_bits")
+    assert sorted(found.collect()) == [
+        (name, *counts, digest(listed.encode()))
+        for name, (*counts, listed) in enumerate(cases.values())
+    ]
 
 
 def test_planted_near_vectors_are_linked(spark, sample_dir, tmp_path):

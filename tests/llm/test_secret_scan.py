@@ -17,9 +17,10 @@ MODEL = GuessModel("the required correct horse battery staple".split())
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def by_shape(text):
+def by_shape(text, group=2):
+    assignments = re.finditer(ASSIGN, text, re.I | re.A)
     spans = [
-        *((m.start(2), 0, m.end(2), 6) for m in re.finditer(ASSIGN, text, re.I | re.A)),
+        *((m.start(group), 0, m.end(), 6) for m in assignments if len(m[2]) >= 6),
         *((m.start(), 1, m.end(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, m.end(), 24) for m in re.finditer("[0-9a-f]+", text)),
     ]

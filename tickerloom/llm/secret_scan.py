@@ -52,19 +52,25 @@ _SECRET = pa.struct(
         "end": pa.int64(),
         "bits": pa.float64(),
         "patterns": pa.list_(pa.string()),
+        "match_start": pa.int64(),
     }
 )
 _RESULT = pa.schema({"doc_id": pa.int64(), "secrets": pa.list_(_SECRET)})
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive, with its guess cost and the patterns it is made of."""
+    """A span in code points, end exclusive, with its guess cost and the patterns it is made of.
+
+    The span is the secret alone. An assignment's whole match begins earlier, with its name, at
+    `match_start`; for every other kind that equals `start`.
+    """
 
     kind: str
     start: int
     end: int
     bits: float
     patterns: list[str]
+    match_start: int
 
 
 def find_secrets(docs: DataFrame, words: Iterable[str] = (), strong_bits: float = 40) -> DataFrame:
@@ -96,7 +102,7 @@ def find_secrets(docs: DataFrame, words: Iterable[str] = (), strong_bits: float
 def scan_text(text: str, model: GuessModel, strong_bits: float) -> list[Secret]:
     """The secrets of one text."""
     secrets = [
-        _secret(kind, found.span(1), model.segment(found[1]))
+        _secret(kind, found.span(1), model.segment(found[1]), found.start())
         for kind, shape in _SHAPES.items()
         for found in re.finditer(shape.pattern, text, re.ASCII)
         if len(found[1]) >= shape.shortest
@@ -109,13 +115,13 @@ def scan_text(text: str, model: GuessModel, strong_bits: float) -> list[Secret]:
     for start, end in in_context - {(secret.start, secret.end) for secret in secrets}:
         parts = model.segment(text[start:end])
         if kind := _judge(text[start:end], parts, strong_bits):
-            secrets.append(_secret(kind, (start, end), parts))
+            secrets.append(_secret(kind, (start, end), parts, start))
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
-def _secret(kind: str, span: tuple[int, int], parts: list[Part]) -> Secret:
+def _secret(kind: str, span: tuple[int, int], parts: list[Part], match_start: int) -> Secret:
     patterns = list(dict.fromkeys(part.kind for part in parts))
-    return Secret(kind, *span, sum(part.bits for part in parts), patterns)
+    return Secret(kind, *span, sum(part.bits for part in parts), patterns, match_start)
 
 
 def _judge(value: str, parts: list[Part], strong_bits: float) -> str | None:
