@@ -1,15 +1,16 @@
 """Running a small Python decoder over a column of documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# Python objects are many times larger than the bytes they came from, so an Arrow batch is worked
-# off in slices of this many documents.
-_SLICE = 64
+# Parsed documents are many times larger than the bytes they came from, so an Arrow batch is worked
+# off in slices of at most this many bytes, and each result is sent back before the next is made.
+_SLICE_BYTES = 128 << 10
 
 
 def decoded_with(
@@ -27,11 +28,21 @@ def decoded_with(
             return None
 
     @F.arrow_udf(from_arrow_type(result))
-    def parse_documents(contents: pa.Array, codecs: pa.Array) -> pa.Array:
-        slices = [pa.array([], result)]
-        for start in range(0, len(contents), _SLICE):
-            inputs = (column.slice(start, _SLICE).to_pylist() for column in (contents, codecs))
-            slices.append(pa.array(list(map(parse_one, *inputs)), result))
-        return pa.concat_arrays(slices)
+    def parse_documents(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for contents, codecs in batches:
+            for rows in _slices(contents):
+                inputs = (column[rows].to_pylist() for column in (contents, codecs))
+                yield pa.array(list(map(parse_one, *inputs)), result)
 
     return parse_documents(content, charset)
+
+
+def _slices(contents: pa.Array) -> Iterator[slice]:
+    """All rows in runs of at most `_SLICE_BYTES`. A larger document is a run of its own."""
+    start = held = 0
+    for row, size in enumerate(pc.binary_length(contents).fill_null(0).to_pylist()):
+        if row > start and held + size > _SLICE_BYTES:
+            yield slice(start, row)
+            start, held = row, 0
+        held += size
+    yield slice(start, len(contents))
