@@ -5,15 +5,18 @@ import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, rows_of, stopping_after, write_table
+from tests.support import assert_same_rows, frame, rows_of, settings, stopping_after, write_table
 from tickerloom.jobs import quotes
 from tickerloom.jobs.imports import import_dump
 from tickerloom.operators.store_totals import control_totals
 from tickerloom.schemas import BAR_COLUMNS
 from tickerloom.sinks.quarantine import quarantine_table
+from tickerloom.workspace import shared_folder
 
 DAY = date(2024, 1, 5)
 
@@ -97,3 +100,45 @@ def test_a_rerun_adds_nothing_and_a_mended_line_completes_its_day(run_import):
     for _ in range(2):
         days = run_import("brokers", first, second).selectExpr("day(trade_date)")
         assert sorted(rows_of(days)) == [(4,), (5,), (5,), (8,)]
+
+
+@pytest.mark.parametrize("stored_day", [None, "2024-01-04", "2024-01-05"])
+def test_a_busy_day_is_sorted_in_bounded_pieces(spark, tmp_path, run_import, stored_day):
+    earlier = [f"INSERT INTO `0050` VALUES ('{stored_day}','A',1,-1,0);"] if stored_day else []
+    if earlier:
+        run_import("brokers", *earlier)
+    lines = [f"INSERT INTO `0050` VALUES ('2024-01-05','A',1,{n},0);" for n in range(3000)]
+    with settings(spark, {"spark.tickerloom.bulkTaskRows": "100"}):
+        stored = run_import("brokers", *earlier, *lines)
+    assert_same_rows(stored.select("buy"), [(n,) for n in range(-len(earlier), 3000)])
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 200
+
+
+def test_an_import_caches_nothing_and_leaves_no_scratch_files(spark, tmp_path, run_import):
+    line = "INSERT INTO `0050` VALUES ('2024-01-05','A',1,1,0);"
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
+    with mock.patch.object(type(spark.range(0)), "persist") as persist, stopping_after(1):
+        run_import("brokers", line)
+    persist.assert_not_called()
+    assert set(shared.iterdir()) == earlier
+    assert run_import("brokers", line).count() == 1
+    assert not list(shared.glob("staged-*")) and Path(tmp_path, "dump.sql.gz").exists()
+
+
+def test_only_a_busy_symbol_s_partial_sums_are_shuffled(spark, capsys):
+    most = 2**63 - 1
+    counts = {("0050", "A"): 30, ("0050", "B"): 20, ("50", "A"): 2, (None, "A"): 1}
+    trades = [(s, DAY, b, Decimal(2), most, 1) for (s, b), n in counts.items() for _ in range(n)]
+    with settings(spark, {"spark.tickerloom.maxGroupRows": "10"}):
+        totals = control_totals(frame(spark, "broker_trades", trades), "brokers")
+    totals.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert ["broker#" in shuffle for shuffle in shuffles] == [False, True]
+    assert_same_rows(
+        totals,
+        [
+            ("brokers", *pair, n, DAY, DAY, 2 * n, n * (most + 1), n * (most - 1))
+            for pair, n in counts.items()
+        ],
+    )

@@ -9,8 +9,8 @@ from tickerloom.operators.joins import lookup, stored_under
 from tickerloom.sinks.quarantine import quarantine
 from tickerloom.sinks.stores import STORES
 from tickerloom.sinks.table import Table
-from tickerloom.sources.sql_dumps import LAYOUTS, dump_records, read_inserts
-from tickerloom.workspace import cached, materialize
+from tickerloom.sources.sql_dumps import LAYOUTS, dump_entries, dump_records, read_inserts
+from tickerloom.workspace import materialize, staged
 
 
 def import_dump(
@@ -23,12 +23,12 @@ def import_dump(
     So a rerun adds nothing, and mended lines complete their days. Returns the whole store.
     """
     table = STORES[kind](spark, store)
-    with cached(read_inserts(spark, dump, LAYOUTS[kind])) as inserts:
-        quarantine(inserts, store, "line_id", "dump_line")
+    with staged(dump_entries(read_inserts(spark, dump, LAYOUTS[kind]))) as entries:
+        quarantine(entries, store, "line_id", "dump_line")
         if table.exists():
-            _complete(table, dump_records(inserts))
+            _complete(table, dump_records(entries))
         else:
-            table.append(dump_records(inserts))
+            table.append(dump_records(entries), bulk=True)
     return table.read()
 
 
@@ -41,4 +41,4 @@ def _complete(table: Table, records: DataFrame) -> None:
     for write, test in ((table.append, "n_stored is null"), (table.upsert, "n_stored > 0")):
         keys = lacking.where(test).select(*key)
         if not keys.isEmpty():
-            write(lookup(records, keys, key, "left_semi"))
+            write(lookup(records, keys, key, "left_semi"), bulk=True)

@@ -1,12 +1,13 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.settings import MAX_GROUP_ROWS
+from tickerloom.settings import BULK_TASK_ROWS, MAX_GROUP_ROWS
 
 MAX_LISTED_KEYS = 10_000
 
@@ -41,3 +42,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         # The hashes decide; naming the symbols or boards as well lets a scan skip other data.
         test = F.col(keys[0]).isin(set(first_columns)) & test
     return HotKeys(test, len(found) < MAX_LISTED_KEYS)
+
+
+def bulk_tasks(rows: DataFrame) -> int:
+    """Enough tasks to use all cores and keep to `spark.tickerloom.bulkTaskRows`. This counts rows.
+
+    Spark's own choice goes by shuffled bytes, of which narrow rows take five times as many to sort.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / BULK_TASK_ROWS.of(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import bulk_tasks, hot_keys
 from tickerloom.schemas import PRICES, TOTAL
 
 _SHARES = {"prices": "volume", "brokers": "cast(buy as decimal(20,0)) + sell"}
@@ -10,7 +11,21 @@ _COUNT = "decimal(38,0)"
 
 
 def control_totals(rows: DataFrame, kind: str) -> DataFrame:
-    """Per symbol and broker ('' for prices): rows, dates, and exact sums over all its figures."""
+    """Per symbol and broker ('' for prices): rows, dates, and exact sums over all its figures.
+
+    Broker records are filed by date, so a scan meets most pairs only once or twice, and their
+    partial sums would outweigh the records. These are therefore brought together by symbol first.
+    Those of a very busy symbol do repeat their pairs, and are summed where they are read.
+    """
+    if kind == "prices":
+        return _totals(rows, kind)
+    hot = hot_keys(rows, ["symbol"])
+    usual, busy = hot.separate(rows) if hot else (rows, None)
+    totals = _totals(usual.repartition(bulk_tasks(rows), "symbol"), kind)
+    return totals.union(_totals(busy, kind)) if hot else totals
+
+
+def _totals(rows: DataFrame, kind: str) -> DataFrame:
     broker, price, net = {
         "prices": ("''", " + ".join(PRICES), "null"),
         "brokers": ("broker", "price", "cast(buy as decimal(20,0)) - sell"),

@@ -19,6 +19,9 @@ class Setting(NamedTuple):
 # The most rows of one key that a single task is given; a larger group is split.
 MAX_GROUP_ROWS = Setting("spark.tickerloom.maxGroupRows", 200_000)
 
+# About how many rows one task sorts or sums when a whole history is written or checked.
+BULK_TASK_ROWS = Setting("spark.tickerloom.bulkTaskRows", 500_000)
+
 # The most bytes that are broadcast; a larger table is shuffled.
 MAX_BROADCAST_BYTES = Setting("spark.tickerloom.maxBroadcastBytes", 32 << 20)
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom import filesystem
+from tickerloom.operators.skew import bulk_tasks
 from tickerloom.schemas import ANY_JSON_STRING
 from tickerloom.sinks.compaction import similar_small
 
@@ -132,12 +133,16 @@ class Table:
             for batch in self._live_batches()
         }
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows`, and return them as stored."""
-        return self._scan([self._write(rows, "append")]).drop(*_TRACE)
+    def append(self, rows: DataFrame, bulk: bool = False) -> DataFrame:
+        """Add `rows`, and return them as stored.
 
-    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
-        """Let `rows` replace all stored rows of their keys.
+        `bulk` is for a whole history, which is then cut into ranges that a task can sort in memory.
+        That reads the rows three times, so they should come from files.
+        """
+        return self._scan([self._write(rows, "append", (), bulk)]).drop(*_TRACE)
+
+    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = (), bulk: bool = False) -> None:
+        """Let `rows` replace all stored rows of their keys. `bulk` is as for `append`.
 
         With `newer_by`, a key is replaced only by rows that are greater in those columns, so
         the order in which versions arrive does not matter.
@@ -152,7 +157,7 @@ class Table:
                 .where(f"_stored is null or {version} > _stored")
                 .selectExpr(*rows.columns)
             )
-        self._write(rows, "upsert")
+        self._write(rows, "upsert", (), bulk)
 
     def replace(self, rows: DataFrame) -> None:
         """Let `rows` take the place of everything stored."""
@@ -186,13 +191,19 @@ class Table:
         filesystem.create_text(self.spark, f"{folder}/target", found[0])
         filesystem.create_text(self.spark, f"{folder}/_SUCCESS", "")
 
-    def _write(self, rows: DataFrame, mode: str, keeps: Sequence[_Batch] = ()) -> _Batch:
+    def _write(
+        self, rows: DataFrame, mode: str, keeps: Sequence[_Batch] = (), bulk: bool = False
+    ) -> _Batch:
         if self.schema is None:
             self.schema = rows.schema
         batch, folders = self._begin(mode), list(self.partition_by)
         if self.buckets:
             rows, folders = rows.withColumn("bucket", self._bucket()), [*folders, "bucket"]
-        if folders or batch.is_merged:
+        if bulk:
+            # The other columns break ties, so the rows of one busy symbol and day are split too.
+            order = dict.fromkeys([*folders, *self.sort_by, *rows.columns])
+            rows = rows.repartitionByRange(bulk_tasks(rows), *order)
+        elif folders or batch.is_merged:
             rows = rows.hint("rebalance", *folders)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)

@@ -25,6 +25,7 @@ _FLOAT = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
 _DATE = r"\A'((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})'\z"
 # What a backslash makes of a character in a text. Any other character stands for itself.
 _ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
+_REJECTION = ("line_id", "reason", "content")
 
 
 def _date(value: Column) -> Column:
@@ -115,7 +116,7 @@ def read_inserts(spark: SparkSession, location: str, layout: DumpLayout) -> Data
         .withColumn("records", once(F.transform(firsts, record)))
         .withColumn("reason", reason)
         .select(
-            F.xxhash64("line").alias("line_id"),
+            F.expr("if(reason is null, null, xxhash64(line)) as line_id"),
             F.substr(name, F.lit(len(layout.table_prefix) + 1)).alias("symbol"),
             F.expr("if(reason is null, records, null) as records"),
             "reason",
@@ -124,6 +125,11 @@ def read_inserts(spark: SparkSession, location: str, layout: DumpLayout) -> Data
     )
 
 
-def dump_records(inserts: DataFrame) -> DataFrame:
-    """One row for each record of the lines that could be read."""
-    return inserts.selectExpr("symbol", "inline(records)")
+def dump_entries(inserts: DataFrame) -> DataFrame:
+    """One flat row for each record, and one for each line that could not be read."""
+    return inserts.selectExpr("symbol", "inline_outer(records)", *_REJECTION)
+
+
+def dump_records(entries: DataFrame) -> DataFrame:
+    """The records among those entries."""
+    return entries.where("reason is null").drop(*_REJECTION)

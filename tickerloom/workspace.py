@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A scan gives each task a few dozen files at most, so short files bound the rows that it gets.
+_STAGED_FILES = {"compression": "zstd", "maxRecordsPerFile": "100000"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as named in `spark.checkpoint.dir`.
@@ -36,6 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in a new scratch folder, which is removed when the block ends.
+
+    This is for rows that are too many to cache: it leaves the executors' memory to their tasks.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    try:
+        rows.write.options(**_STAGED_FILES).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them; lineage stays intact."""
